@@ -44,6 +44,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     ingest.unpack,
     ingest.load_files,
     ingest.triage_topic,
+    ingest.import_registry,
     ingest.update_registry,
     forecast.train,
     forecast.serve_forecasts,
@@ -111,7 +112,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
                 command.add_argument(flag, type=convert, required=True)
             else:
                 default = parameter.default
-                command.add_argument(flag, type=convert, default=default, help=f"default: {default}")
+                command.add_argument(flag, type=convert, default=default, help=f"[{default}]")
 
 
 def _arguments(function: Callable, options: argparse.Namespace) -> dict:
@@ -127,8 +128,9 @@ def _arguments(function: Callable, options: argparse.Namespace) -> dict:
 def _converter(annotation) -> Callable[[str], object] | None:
     if annotation == float | None:
         return _number_or_none
-    kinds = typing.get_args(annotation) if type(None) in typing.get_args(annotation) else [annotation]
-    return {str: str, int: int, float: float, datetime: _instant}.get(kinds[0])
+    is_optional = type(None) in typing.get_args(annotation)
+    kind = typing.get_args(annotation)[0] if is_optional else annotation
+    return {str: str, int: int, float: float, datetime: _instant}.get(kind)
 
 
 def _number_or_none(text: str) -> float | None:

@@ -1 +1 @@
-"""Fitting, applying and judging the models of tomorrow's price."""
+"""Fitting, applying and evaluating the models of tomorrow's price."""

@@ -1,6 +1,6 @@
 """A logistic model, per fuel, of whether a station changes its price tomorrow."""
 
-from functools import reduce
+import itertools
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +14,8 @@ FEATURES = ["changed", "saturday", "gap"]
 _SATURDAY = 5
 _GAP_LIMIT = 0.2
 _GAP_SCALE = 10
-_SETTLED = 1e-5
+# Newton's method converges quadratically: a step this small leaves an error of about its square.
+_SETTLED = 1e-4
 _MAX_STEPS = 100
 _MAX_STEP_SIZE = 2.0
 
@@ -55,14 +56,17 @@ def fit_change_probability(daily: DataFrame, ridge: float = 0.001) -> DataFrame:
     shrinkage = np.diag([0.0] + [ridge] * len(FEATURES))
     weights = {fuel: np.zeros(len(shrinkage)) for fuel in (PETROL, DIESEL)}
 
+    derivatives = _derivatives()
     for _ in range(_MAX_STEPS):
         largest_step = 0.0
-        for row in _with_both_outcomes(examples, *_derivatives(weights)).collect():
-            gradient = np.array(row["gradient"]) / row["n"] + shrinkage @ weights[row["fuel"]]
-            step = np.linalg.solve(np.array(row["hessian"]) / row["n"] + shrinkage, gradient)
-            size = np.abs(step).max()
-            weights[row["fuel"]] -= step / max(1.0, size / _MAX_STEP_SIZE)
-            largest_step = max(largest_step, size)
+        scored = examples.withColumn("chance", _chance(weights))
+        for fuel, n, changes, first, second in _totals(scored, *derivatives).collect():
+            if 0 < changes < n:
+                gradient = np.array(first) / n + shrinkage @ weights[fuel]
+                step = np.linalg.solve(_symmetric(second) / n + shrinkage, gradient)
+                size = np.abs(step).max()
+                weights[fuel] -= step / max(1.0, size / _MAX_STEP_SIZE)
+                largest_step = max(largest_step, size)
         if largest_step < _SETTLED:
             break
     else:
@@ -70,13 +74,12 @@ def fit_change_probability(daily: DataFrame, ridge: float = 0.001) -> DataFrame:
 
     names = ["intercept", *[f"w_{feature}" for feature in FEATURES]]
     fitted = {name: _of_fuel(weights)[index] for index, name in enumerate(names)}
-    return _with_both_outcomes(examples).withColumns(fitted)
+    return _totals(examples).where(F.col("changes").between(1, F.col("n") - 1)).withColumns(fitted)
 
 
-def _with_both_outcomes(examples: DataFrame, *aggregates: Column) -> DataFrame:
+def _totals(examples: DataFrame, *aggregates: Column) -> DataFrame:
     totals = [F.sum("n").alias("n"), F.sum("changes").alias("changes")]
-    fuels = examples.groupBy("fuel").agg(*totals, *aggregates)
-    return fuels.where(F.col("changes").between(1, F.col("n") - 1))
+    return examples.groupBy("fuel").agg(*totals, *aggregates)
 
 
 def _of_fuel(weights: dict[str, np.ndarray]) -> Column:
@@ -84,16 +87,26 @@ def _of_fuel(weights: dict[str, np.ndarray]) -> Column:
     return F.map_from_arrays(F.lit(list(weights)), values)[F.col("fuel")]
 
 
-def _derivatives(weights: dict[str, np.ndarray]) -> list[Column]:
-    """Aggregates for the gradient and the Hessian of the summed log-loss."""
+def _chance(weights: dict[str, np.ndarray]) -> Column:
+    own = _of_fuel(weights)
+    margin = sum((own[index] * F.col(name) for index, name in enumerate(FEATURES, 1)), own[0])
+    return 1 / (1 + F.exp(-margin))
+
+
+def _derivatives() -> list[Column]:
+    """Aggregates for the gradient of the summed log-loss, and its Hessian's upper triangle."""
     inputs = [F.lit(1.0), *map(F.col, FEATURES)]
-    current = _of_fuel(weights)
-    margin = reduce(Column.__add__, [current[index] * x for index, x in enumerate(inputs)])
-    chance = 1 / (1 + F.exp(-margin))
-    excess = F.col("n") * chance - F.col("changes")
-    curvature = F.col("n") * chance * (1 - chance)
-    hessian = [F.array(*[F.sum(curvature * x * y) for y in inputs]) for x in inputs]
+    expected = F.col("n") * F.col("chance")
+    excess, curvature = expected - F.col("changes"), expected * (1.0 - F.col("chance"))
+    products = itertools.combinations_with_replacement(inputs, 2)
     return [
         F.array(*[F.sum(excess * x) for x in inputs]).alias("gradient"),
-        F.array(*hessian).alias("hessian"),
+        F.array(*[F.sum(curvature * x * y) for x, y in products]).alias("hessian"),
     ]
+
+
+def _symmetric(upper: list[float]) -> np.ndarray:
+    matrix = np.zeros((len(FEATURES) + 1,) * 2)
+    rows, columns = np.triu_indices_from(matrix)
+    matrix[rows, columns] = matrix[columns, rows] = upper
+    return matrix

@@ -16,9 +16,8 @@ from fuelcast.forecasting.regression import (
 from fuelcast.functions.numbers import is_finite
 from fuelcast.operators.history import is_complete_pair, is_real_pair
 from fuelcast.operators.joins import join_lookup
-from fuelcast.operators.quantiles import order_statistics, value_counts
+from fuelcast.operators.quantiles import value_at, value_counts, with_ranks
 from fuelcast.schemas import SERIES
-from fuelcast.sources.scratch import materialize
 
 PENALTIES = (0.0001, 0.001, 0.01, 0.1, 0.3)
 MIXES = (0.0, 0.8, 1.0)
@@ -116,16 +115,17 @@ def accuracy(daily: DataFrame) -> DataFrame:
 
 def error_bands(daily: DataFrame, coverage_percent: int = 90) -> DataFrame:
     """Each series' current forecast with a band, from the exact quantiles of its fuel's errors."""
-    forecasts = materialize(with_outcomes(daily).where(is_finite("prediction")), "outcomes")
+    forecasts = with_outcomes(daily).where(is_finite("prediction"))
     settled = forecasts.where(F.col("actual").isNotNull())
     errors = value_counts(settled, ["fuel"], F.col("actual") - F.col("prediction"))
-    tails = order_statistics(
-        errors,
-        ["fuel"],
-        {
-            "low_error": lambda n: F.ceil(n * (100 - coverage_percent) / 200),
-            "high_error": lambda n: F.ceil(n * (100 + coverage_percent) / 200),
-        },
+    n = F.col("n")
+    tails = (
+        with_ranks(errors, ["fuel"])
+        .groupBy("fuel", n)
+        .agg(
+            value_at(F.ceil(n * (100 - coverage_percent) / 200)).alias("low_error"),
+            value_at(F.ceil(n * (100 + coverage_percent) / 200)).alias("high_error"),
+        )
     )
     return join_lookup(forecasts.where("is_latest"), tails, ["fuel"], "left").select(
         "station_id",

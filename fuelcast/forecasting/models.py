@@ -56,14 +56,14 @@ def fit_by_day(pairs: DataFrame, days: Sequence[date], net: ElasticNet = DEFAULT
 def fit_recent(
     pairs: DataFrame, positions: int = history.TWO_QUARTERS, net: ElasticNet = DEFAULT_NET
 ) -> DataFrame:
-    """One row per series, fitted on its last `positions` positions; `n` is 0 if they hold no pair."""
+    """One row per series, fitted on its last `positions` positions; `n` is 0 without a pair."""
     recent = history.recent_pairs(pairs, positions)
     fitted = net.solve(recent.groupBy(*SERIES, "last_seq").agg(*moments(is_complete_pair())))
     return fitted.select(*SERIES, "n", "last_seq", "slope", "intercept")
 
 
 def fit_unpenalised(pairs: DataFrame) -> DataFrame:
-    """The least-squares line of each series' real pairs, with its `r2` unless x or y is constant."""
+    """The least-squares line of each series' real pairs, with `r2` unless x or y is constant."""
     fitted = LEAST_SQUARES.solve(pairs.where(is_real_pair()).groupBy(*SERIES).agg(*moments()))
     r2 = F.when(both_vary(), F.col("slope") * F.col("cov") / F.col("var_y"))
     return fitted.select(*MODEL_COLUMNS, r2.alias("r2"))
@@ -89,12 +89,12 @@ def fit_with_mllib(pairs: DataFrame, net: ElasticNet = DEFAULT_NET) -> LinearReg
     return estimator.fit(assembler.transform(pairs.where(is_complete_pair())))
 
 
-def with_model(prices: DataFrame, models: DataFrame, keys: Sequence[str] = tuple(SERIES)) -> DataFrame:
+def with_model(prices: DataFrame, models: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add the `n`, `slope` and `intercept` of each price's model; null if it has none."""
     return join_lookup(prices, models.select(*keys, "n", "slope", "intercept"), keys, "left")
 
 
-def score(prices: DataFrame, models: DataFrame, keys: Sequence[str] = tuple(SERIES)) -> DataFrame:
+def score(prices: DataFrame, models: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add each price's `prediction` for the next day, and the `n` pairs that it rests on."""
     forecast = {"prediction": predicted(F.col("price")), "n": F.coalesce("n", F.lit(0))}
     return with_model(prices, models, keys).withColumns(forecast).drop("slope", "intercept")
@@ -131,7 +131,8 @@ def forecast_ahead(pairs: DataFrame, days: int = 7, net: ElasticNet = DEFAULT_NE
     forecasts = [predicted(F.col("start_price"))]
     while len(forecasts) < days:
         forecasts.append(predicted(forecasts[-1]))
-    return fitted.select("*", F.posexplode(F.array(*forecasts)).alias("index", "prediction")).select(
+    per_day = fitted.select("*", F.posexplode(F.array(*forecasts)).alias("index", "prediction"))
+    return per_day.select(
         *SERIES, (F.col("index") + 1).alias("days_ahead"), "start_price", "prediction"
     )
 

@@ -1,17 +1,18 @@
 """One non-linear model for the whole network, and how it compares with a model per series.
 
 A series' own model sees one price. This one, a random forest, also sees how that price stands
-against its recent past, its brand, its province and its neighbours, and learns the next change.
+against its recent past, the market and its neighbours, and how dear its brand and province are.
 """
 
+from datetime import date
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fuelcast.forecasting.models import fit_series, score
-from fuelcast.forecasting.regression import DEFAULT_NET, LEAST_SQUARES
-from fuelcast.functions.fuels import fuel_code
+from fuelcast.forecasting.regression import DEFAULT_NET, LEAST_SQUARES, moments, predicted
+from fuelcast.functions.fuels import fuel_code, fuel_name
 from fuelcast.functions.geo import is_position
 from fuelcast.operators.joins import join_lookup
 from fuelcast.operators.registry import MOTORWAY, station_attributes
@@ -24,53 +25,66 @@ FEATURES = [
     "on_motorway",
     "lat",
     "lon",
+    "brand_premium",
+    "province_premium",
     "last_change",
     "days_unchanged",
     "gap_to_own_week",
     "gap_to_market",
     "drift_from_market",
-    "gap_to_brand",
-    "gap_to_province",
     "gap_to_neighbours",
 ]
+SERIES_MODELS = {"series_elastic_net": DEFAULT_NET, "series_least_squares": LEAST_SQUARES}
 
-_DAY = ["snapshot_date", "fuel"]
-_PEER_GROUPS = ["brand", "province", "neighbours"]
-_NEIGHBOURHOOD_DEGREES = 0.1
+_DAY = ["snapshot_date", "fuel_code"]
+_SQUARES_PER_DEGREE = 10
 _PLAUSIBLE_SHARE = 0.3
 _LARGEST_LEARNED_CHANGE = 0.2
 
 
-def next_day_examples(daily: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every daily price with its `FEATURES` and, if there is one, the next calendar day's price.
+def price_levels(daily: DataFrame) -> DataFrame:
+    """Add each daily price's `level` and its `gap_to_market`, the day's median.
 
-    Features use nothing later than their own day. They start from `level`: the price, or the
-    day's median if the price is too far from it to be anything but a typing error.
+    The level is the price, or the median if the price is too far from it to have been meant.
     """
-    levels = materialize(_levels(daily, registry), "price-levels")
-    rows = levels
-    for group in _PEER_GROUPS:
-        rows = _with_gap_to_peers(rows, levels, group)
-
-    day, level = F.unix_date("snapshot_date"), F.col("level")
-    in_order = Window.partitionBy("station_id", "fuel").orderBy(day)
-    week = in_order.rangeBetween(-6, 0)
-    gap = level - F.col("market")
-    last_change = level - F.lag(level).over(in_order)
+    coded = daily.withColumn("fuel_code", fuel_code()).drop("fuel")
+    markets = coded.groupBy(*_DAY).agg(F.percentile_approx("price", 0.5, 1000).alias("market"))
+    price, market = F.col("price"), F.col("market")
+    level = F.when(F.abs(price - market) <= _PLAUSIBLE_SHARE * market, price).otherwise(market)
+    # Two rows per calendar day are broadcast, however many stations there are.
+    compared = coded.join(F.broadcast(markets), _DAY)
+    return compared.withColumns({"level": level, "gap_to_market": level - market}).drop("market")
+
+
+def next_day_examples(
+    levels: DataFrame, registry: DataFrame, known_until: date | None
+) -> DataFrame:
+    """Every price level with its `FEATURES` and, if there is one, the next calendar day's price.
+
+    The premiums of brands and provinces are learned from the days up to `known_until`. All other
+    features use nothing later than their own day.
+    """
+    known = F.when(F.col("snapshot_date") <= F.lit(known_until), F.col("gap_to_market"))
+    series = levels.groupBy(*SERIES).agg(F.avg(known).alias("premium"))
+    traits = materialize(series.join(_stations(registry), "station_id", "left"), "series-traits")
+    described = _with_premium(_with_premium(traits, traits, "brand"), traits, "province")
+    rows = _with_gap_to_neighbours(levels.join(traits.select(*SERIES, "square"), SERIES))
+
+    day, level, gap = F.unix_date("snapshot_date"), F.col("level"), F.col("gap_to_market")
+    in_order = Window.partitionBy(*SERIES).orderBy(day)
     changed_on = F.max(F.when(~F.col("last_change").eqNullSafe(0.0), day)).over(in_order)
     features = {
-        "fuel_code": fuel_code(),
         "weekday": F.weekday("snapshot_date"),
         "days_unchanged": day - changed_on,
-        "gap_to_own_week": level - F.avg(level).over(week),
-        "gap_to_market": gap,
+        "gap_to_own_week": level - F.avg(level).over(in_order.rangeBetween(-6, 0)),
         "drift_from_market": gap - F.avg(gap).over(in_order),
     }
     next_price = F.when(F.lead(day).over(in_order) == day + 1, F.lead("price").over(in_order))
     return (
-        rows.withColumn("last_change", last_change)
+        rows.withColumn("last_change", level - F.lag(level).over(in_order))
         .withColumns({**features, "next_price": next_price})
-        .select(*_DAY, "station_id", "price", "level", "next_price", *FEATURES)
+        .join(described, SERIES)
+        .select("snapshot_date", "station_id", "price", "level", "next_price", *FEATURES)
         .fillna(0, FEATURES)
     )
 
@@ -98,75 +112,72 @@ def compare_models(daily: DataFrame, registry: DataFrame, held_out_share: float
     All models are tested on the same prices. Where one has nothing to train on, it repeats
     today's price.
     """
-    examples = next_day_examples(daily, registry).where(F.col("next_price").isNotNull())
-    examples = materialize(examples, "next-day-examples")
+    levels = materialize(price_levels(daily), "price-levels")
     first, last = F.min("snapshot_date"), F.max("snapshot_date")
     held_out_days = F.ceil(F.datediff(last, first) * held_out_share).cast("int")
-    last_training_day = examples.agg(F.date_sub(last, held_out_days)).first()[0]
-    training = examples.where(F.col("snapshot_date") <= F.lit(last_training_day))
-    tested = examples.where(F.col("snapshot_date") > F.lit(last_training_day))
+    trained_until = levels.agg(F.date_sub(last, held_out_days + 1)).first()[0]
 
-    if last_training_day is None:
+    examples = next_day_examples(levels, registry, trained_until).dropna(subset="next_price")
+    examples = materialize(examples, "next-day-examples")
+    training = examples.where(F.col("snapshot_date") <= F.lit(trained_until))
+    tested = examples.where(F.col("snapshot_date") > F.lit(trained_until))
+    if training.isEmpty():
         tested = tested.withColumn("network_forest", F.col("price"))
     else:
         tested = with_forest_forecast(tested, fit_forest(training))
-    pairs = training.select(*SERIES, F.col("price").alias("x_price"), "next_price")
-    pairs = pairs.withColumnRenamed("next_price", "y_price")
-    per_series = {"series_elastic_net": DEFAULT_NET, "series_least_squares": LEAST_SQUARES}
-    for name, net in per_series.items():
-        scored = score(tested, fit_series(pairs, net))
-        tested = scored.withColumn(name, F.coalesce("prediction", "price")).drop("prediction", "n")
 
+    names = ["network_forest", *SERIES_MODELS, "repeat_today"]
     error = F.abs(F.col("forecast") - F.col("next_price"))
     return (
-        tested.withColumn("repeat_today", F.col("price"))
-        .unpivot(
-            ["fuel", "next_price"],
-            ["network_forest", *per_series, "repeat_today"],
-            "model",
-            "forecast",
-        )
+        _with_series_forecasts(tested, training)
+        .withColumns({"repeat_today": F.col("price"), "fuel": fuel_name()})
+        .unpivot(["fuel", "next_price"], names, "model", "forecast")
         .groupBy("fuel", "model")
         .agg(
-            F.lit(last_training_day).cast("date").alias("trained_until"),
+            F.lit(trained_until).cast("date").alias("trained_until"),
             F.count("*").alias("tested"),
             F.avg(error).alias("mae"),
             F.sqrt(F.avg(error * error)).alias("rmse"),
-            F.avg((error <= 0.01).cast("double")).alias("within_a_cent"),
+            F.avg((F.round(error, 6) <= 0.01).cast("double")).alias("within_a_cent"),
         )
     )
 
 
-def _levels(daily: DataFrame, registry: DataFrame) -> DataFrame:
+def _stations(registry: DataFrame) -> DataFrame:
     lat, lon = (F.when(is_position(F.col("lat"), F.col("lon")), F.col(c)) for c in ("lat", "lon"))
-    square = [F.floor(coordinate / _NEIGHBOURHOOD_DEGREES) for coordinate in (lat, lon)]
-    stations = station_attributes(registry, "brand", "province", "station_type", "lat", "lon").select(
+    row, column = (F.floor(degrees * _SQUARES_PER_DEGREE) for degrees in (lat, lon))
+    return station_attributes(registry, "brand", "province", "station_type", "lat", "lon").select(
         "station_id",
         F.upper(F.trim("brand")).alias("brand"),
         "province",
-        F.when(lat.isNotNull(), F.concat_ws(",", *square)).alias("neighbours"),
+        (row * 361 * _SQUARES_PER_DEGREE + column).alias("square"),
         (F.col("station_type") == MOTORWAY).cast("int").alias("on_motorway"),
         lat.alias("lat"),
         lon.alias("lon"),
     )
-    # Two rows per calendar day, however many stations there are.
-    markets = F.broadcast(daily.groupBy(*_DAY).agg(F.percentile_approx("price", 0.5).alias("market")))
-    price, market = F.col("price"), F.col("market")
-    level = F.when(F.abs(price - market) <= _PLAUSIBLE_SHARE * market, price).otherwise(market)
-    return daily.join(markets, _DAY).withColumn("level", level).join(stations, "station_id", "left")
 
 
-def _with_gap_to_peers(rows: DataFrame, levels: DataFrame, group: str) -> DataFrame:
-    """Add how far the level is above the mean of the group's other stations on that day."""
-    keys = [*_DAY, group]
-    totals = (
-        levels.where(F.col(group).isNotNull())
-        .groupBy(*keys)
-        .agg(F.sum("level").alias("total"), F.count("*").alias("members"))
-    )
+def _with_premium(rows: DataFrame, traits: DataFrame, group: str) -> DataFrame:
+    keys = ["fuel_code", group]
+    premiums = traits.groupBy(*keys).agg(F.avg("premium").alias(f"{group}_premium"))
+    return join_lookup(rows, premiums, keys, "left")
+
+
+def _with_gap_to_neighbours(levels: DataFrame) -> DataFrame:
+    """Add how far the level is above that day's mean of the other stations in its map square."""
+    keys = [*_DAY, "square"]
+    totals = levels.groupBy(*keys).agg(F.sum("level").alias("total"), F.count("*").alias("members"))
     others = F.try_divide(F.col("total") - F.col("level"), F.col("members") - 1)
-    compared = join_lookup(rows, totals, keys, "left")
-    return compared.withColumn(f"gap_to_{group}", F.col("level") - others).drop("total", "members")
+    compared = join_lookup(levels, totals, keys, "left")
+    return compared.withColumn("gap_to_neighbours", F.col("level") - others)
+
+
+def _with_series_forecasts(tested: DataFrame, training: DataFrame) -> DataFrame:
+    pairs = training.withColumnsRenamed({"price": "x_price", "next_price": "y_price"})
+    tested = tested.join(pairs.groupBy(*SERIES).agg(*moments()), SERIES, "left")
+    for name, net in SERIES_MODELS.items():
+        tested = net.solve(tested).withColumn(name, F.coalesce(predicted(F.col("price")), "price"))
+    return tested
 
 
 def _feature_vector() -> Column:

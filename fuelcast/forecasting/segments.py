@@ -1,22 +1,21 @@
 """Kinds of pricing: series clustered by how dear they are and how often their price changes."""
 
-import math
-from collections import Counter
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelcast.operators.history import is_real_pair
 from fuelcast.operators.joins import join_lookup
-from fuelcast.operators.quantiles import medians
+from fuelcast.operators.quantiles import median, with_ranks
 from fuelcast.schemas import SERIES
 from fuelcast.sources.scratch import materialize
 
 FEATURES = {"price_level": "u", "change_rate": "v"}
 
 # Starting centres, which split the series by whether each feature is above average.
-_QUADRANTS = [[-1.0, -1.0], [-1.0, 1.0], [1.0, -1.0], [1.0, 1.0]]
-_NOWHERE = [math.inf, math.inf]
+_QUADRANTS = np.array([[-1.0, -1.0], [-1.0, 1.0], [1.0, -1.0], [1.0, 1.0]])
+_CELLS_PER_DEVIATION = 8
+_OUTERMOST_CELL = 32
 
 
 def pricing_profiles(pairs: DataFrame, min_pairs: int = 10) -> DataFrame:
@@ -29,59 +28,83 @@ def pricing_profiles(pairs: DataFrame, min_pairs: int = 10) -> DataFrame:
             F.count_if(F.col("x_price") != F.col("y_price")).alias("changes"),
         )
     )
-    counts = materialize(counts, "price-counts")
-    rates = counts.groupBy(*SERIES).agg((F.sum("changes") / F.sum("count")).alias("change_rate"))
-    levels = medians(counts.drop("changes"), SERIES, "price_level")
-    return levels.where(F.col("n") >= min_pairs).join(rates, SERIES).drop("n")
+    ranked = with_ranks(counts, SERIES).where(F.col("n") >= min_pairs)
+    return ranked.groupBy(*SERIES).agg(
+        median().alias("price_level"), (F.sum("changes") / F.sum("count")).alias("change_rate")
+    )
 
 
 def with_segments(profiles: DataFrame, unsettled_share: float = 0.005) -> DataFrame:
     """Add a `segment` from 0 to 3, by k-means on the standardised features within each fuel.
 
-    Starting from the quadrants makes the result repeatable and never worse than that split. Each
-    pass is one aggregate for all fuels. The passes end when at most `unsettled_share` of each
-    fuel's series are nearer to another segment's mean than to their own.
+    Starting from the quadrants makes the result repeatable and never worse than that split. It is
+    final when at most `unsettled_share` of each fuel's series are nearer to another segment's mean
+    than to their own. To get there in few passes over the series, each pass summarises them on a
+    grid of fixed size, on which the centres can settle before the next.
     """
-    points = _standardised(materialize(profiles, "pricing-profiles"))
-    segment = F.lit(-1)
-    proposal = _nearest(F.lit(_QUADRANTS))
-    while True:
-        groups = (
-            points.select("fuel_code", "u", "v", segment.alias("old"), proposal.alias("new"))
-            .groupBy("fuel_code", "new")
-            .agg(F.avg("u"), F.avg("v"), F.count("*"), F.count_if(F.col("old") != F.col("new")))
-            .collect()
-        )
-        centres, sizes, moves = {}, Counter(), Counter()
-        for fuel, number, u, v, size, moved in groups:
-            centres.setdefault(fuel, [_NOWHERE] * len(_QUADRANTS))[number] = [u, v]
-            sizes[fuel] += size
-            moves[fuel] += moved
-        if all(moves[fuel] <= unsettled_share * size for fuel, size in sizes.items()):
-            return points.select(*SERIES, *FEATURES, segment.alias("segment"))
-        by_fuel = F.map_from_arrays(F.lit(list(centres)), F.lit(list(centres.values())))
-        segment, proposal = proposal, _nearest(by_fuel[F.col("fuel_code")])
+    points = _standardised(profiles)
+    segment = _nearest(F.lit(_QUADRANTS.tolist()))
+    while cells := _grid_cells(points, segment):
+        nearest_mean = _nearest(_of_fuel({fuel: _means(*grid) for fuel, grid in cells.items()}))
+        unsettled = F.avg((segment != nearest_mean).cast("double")).alias("share")
+        shares = points.groupBy("fuel_code").agg(unsettled)
+        if shares.where(F.col("share") > unsettled_share).isEmpty():
+            break
+        segment = _nearest(_of_fuel({fuel: _settled(*grid) for fuel, grid in cells.items()}))
+    return points.select(*SERIES, *FEATURES, segment.alias("segment"))
 
 
 def _standardised(profiles: DataFrame) -> DataFrame:
-    scales = profiles.groupBy("fuel_code").agg(
-        *[F.avg(name).alias(f"mean_{name}") for name in FEATURES],
-        *[
-            F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"sd_{name}")
-            for name in FEATURES
-        ],
-    )
-    scores = {
-        axis: F.coalesce(F.try_divide(F.col(name) - F.col(f"mean_{name}"), f"sd_{name}"), F.lit(0.0))
-        for name, axis in FEATURES.items()
-    }
-    scored = join_lookup(profiles, scales, ["fuel_code"]).withColumns(scores)
-    return materialize(scored.select(*profiles.columns, *scores), "standardised-profiles")
+    profiles = materialize(profiles, "pricing-profiles")
+    scales, scores = [], {}
+    for name, axis in FEATURES.items():
+        deviation = F.when(F.min(name) < F.max(name), F.stddev_pop(name))
+        scales += [F.avg(name).alias(f"mean_{axis}"), deviation.alias(f"sd_{axis}")]
+        score = F.try_divide(F.col(name) - F.col(f"mean_{axis}"), f"sd_{axis}")
+        scores[axis] = F.coalesce(score, F.lit(0.0))
+    scaled = join_lookup(profiles, profiles.groupBy("fuel_code").agg(*scales), ["fuel_code"])
+    return materialize(scaled.withColumns(scores).select(*profiles.columns, *scores), "scores")
+
+
+def _of_fuel(centres: dict[int, np.ndarray]) -> Column:
+    values = F.lit([own.tolist() for own in centres.values()])
+    return F.map_from_arrays(F.lit(list(centres)), values)[F.col("fuel_code")]
 
 
 def _nearest(centres: Column) -> Column:
-    def choice(number: int) -> Column:
-        du, dv = F.col("u") - centres[number][0], F.col("v") - centres[number][1]
-        return F.struct((du * du + dv * dv).alias("distance"), F.lit(number).alias("number"))
+    distances = F.transform(centres, lambda at: F.hypot(F.col("u") - at[0], F.col("v") - at[1]))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
-    return F.least(*map(choice, range(len(_QUADRANTS))))["number"]
+
+def _grid_cells(points: DataFrame, segment: Column) -> dict[int, tuple[np.ndarray, ...]]:
+    """Per fuel, the segment, size and mean of each occupied cell; outer cells reach to infinity."""
+    edge = F.lit(_OUTERMOST_CELL)
+    indices = [F.ceil(F.col(axis) * _CELLS_PER_DEVIATION) for axis in FEATURES.values()]
+    cell = F.array(*[F.greatest(-edge, F.least(edge, index)) for index in indices])
+    cells = (
+        points.groupBy("fuel_code", segment.alias("segment"), cell.alias("cell"))
+        .agg(F.count("*").alias("series"), F.avg("u").alias("u"), F.avg("v").alias("v"))
+        .drop("cell")
+    )
+    table = np.array(sorted(cells.collect())).reshape(-1, len(cells.columns))
+    by_fuel = {int(fuel): table[table[:, 0] == fuel] for fuel in np.unique(table[:, 0])}
+    return {fuel: (own[:, 1], own[:, 2], own[:, 3:]) for fuel, own in by_fuel.items()}
+
+
+def _means(segments: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Each segment's mean. An empty segment is put infinitely far away."""
+    means = np.full_like(_QUADRANTS, np.inf)
+    for number in np.unique(segments):
+        members = segments == number
+        means[int(number)] = np.average(places[members], axis=0, weights=sizes[members])
+    return means
+
+
+def _settled(segments: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The centres at which Lloyd's algorithm comes to rest on the cells."""
+    while True:
+        centres = _means(segments, sizes, places)
+        nearest = np.linalg.norm(places[:, None] - centres, axis=2).argmin(axis=1)
+        if (nearest == segments).all():
+            return centres
+        segments = nearest

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from fuelcast import schemas
 from fuelcast.operators import cleaning, history, price_files, snapshots
-from fuelcast.operators.archives import MANIFEST, daily_files, list_archives
+from fuelcast.operators.archives import MANIFEST, csv_members
 from fuelcast.operators.ranking import first_row
-from fuelcast.sources.inputs import read_archives, read_price_files, read_registry, read_table
+from fuelcast.sources.inputs import (
+    read_archives,
+    read_file_names,
+    read_price_files,
+    read_registry,
+    read_table,
+)
 from fuelcast.sources.paths import child
 from fuelcast.sources.scratch import cached
 from fuelcast.sources.stores import PairStore, read_station_files
@@ -32,21 +38,16 @@ def backfill_archives(
     An archive that does not unpack completely is left out. What each archive held, or that it was
     unreadable, is recorded in the table `archive_manifest` inside the store.
     """
-    packed = read_archives(spark, archives)
-    report = Table(spark, child(pair_store, "archive_manifest"), MANIFEST)
-    manifest = report.replace(list_archives(packed))
-    if unreadable := manifest.where(~F.col("readable")).count():
-        logger.warning("Left out %d unreadable archives; see %s", unreadable, report.path)
-
-    file_name = F.substring_index("member_name", "/", -1).alias("file_name")
-    pairs = _file_pairs(
-        daily_files(packed),
-        ["archive_name", "member_no"],
-        snapshots.calendar(manifest.where("readable").select(file_name), "file_name"),
-        read_registry(spark, registry),
-        marker,
-    )
-    return PairStore(spark, pair_store).replace(pairs)
+    manifest = Table(spark, child(pair_store, "archive_manifest"), MANIFEST)
+    stations = read_registry(spark, registry)
+    with cached(csv_members(read_archives(spark, archives))) as members:
+        listed = manifest.replace(members)
+        if unreadable := listed.where(~F.col("readable")).count():
+            logger.warning("Left out %d unreadable archives; see %s", unreadable, manifest.path)
+        names = snapshots.calendar(listed.where("readable"), "file_name")
+        files = members.where("readable")
+        pairs = _file_pairs(files, ["archive_name", "member_no"], names, stations, marker)
+        return PairStore(spark, pair_store).replace(pairs)
 
 
 def backfill_folder(
@@ -62,12 +63,13 @@ def backfill_folder(
     Files that share a name form one snapshot, and snapshots follow each other in name order.
     """
     files = read_price_files(spark, landing).where(price_files.is_csv())
+    names = read_file_names(spark, landing).where(price_files.is_csv())
     # A later copy of the same text cannot hold a first price, so it is dropped before parsing.
     texts = files.select("file_name", F.sha2("body", 256).alias("digest"), "file_path", "body")
     pairs = _file_pairs(
-        first_row(texts, ["file_name", "digest"], ["file_path"]),
+        first_row(texts, ["digest", "file_name"], ["file_path"]),
         ["file_path"],
-        snapshots.calendar(files, "file_name"),
+        snapshots.calendar(names, "file_name"),
         read_registry(spark, registry),
         marker,
     )
@@ -109,14 +111,19 @@ def roll_forward(
 
 
 def compact_pairs(
-    spark: SparkSession, *, pair_store: str, positions: int = history.TWO_QUARTERS
+    spark: SparkSession,
+    *,
+    pair_store: str,
+    source: str | None = None,
+    positions: int = history.TWO_QUARTERS,
 ) -> DataFrame:
     """Rewrite the pair store with one pair per position, no markers and only recent positions.
 
-    Readers see the old store until the new one is complete.
+    Readers see the old store until the new one is complete. The pairs come from the store itself,
+    unless `source` names another table.
     """
-    store = PairStore(spark, pair_store)
-    return store.replace(history.compact(store.read(), positions))
+    pairs = read_table(spark, source or pair_store, schemas.DATED_PAIRS)
+    return PairStore(spark, pair_store).replace(history.compact(pairs, positions))
 
 
 def import_pairs(spark: SparkSession, *, pairs: str, pair_store: str) -> DataFrame:

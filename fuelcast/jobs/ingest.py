@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from fuelcast import schemas
 from fuelcast.operators import envelopes, price_files
-from fuelcast.operators.archives import DAILY_FILES, MANIFEST, daily_files, list_archives
+from fuelcast.operators.archives import DAILY_FILES, MANIFEST, csv_members
 from fuelcast.operators.ranking import first_row
 from fuelcast.operators.registry import as_entries, merge_entries
-from fuelcast.sources.inputs import read_archives, read_price_files, read_registry, read_table
+from fuelcast.sources.inputs import (
+    read_archives,
+    read_price_files,
+    read_published_stations,
+    read_registry,
+    read_table,
+)
 from fuelcast.sources.paths import child
-from fuelcast.sources.scratch import materialize
+from fuelcast.sources.scratch import cached, materialize
 from fuelcast.sources.table import Table
 
 _LOADED_FILES = "digest string, file_path string, snapshot_date date, body string"
@@ -26,9 +32,9 @@ def unpack(spark: SparkSession, *, archives: str, output: str) -> DataFrame:
 
     An archive that does not unpack completely adds no file, and one unreadable manifest row.
     """
-    packed = read_archives(spark, archives)
-    Table(spark, child(output, "files"), DAILY_FILES).replace(daily_files(packed))
-    return Table(spark, child(output, "manifest"), MANIFEST).replace(list_archives(packed))
+    with cached(csv_members(read_archives(spark, archives))) as members:
+        Table(spark, child(output, "files"), DAILY_FILES).replace(members.where("readable"))
+        return Table(spark, child(output, "manifest"), MANIFEST).replace(members)
 
 
 def load_files(spark: SparkSession, *, landing: str, output: str) -> DataFrame:
@@ -45,13 +51,15 @@ def load_files(spark: SparkSession, *, landing: str, output: str) -> DataFrame:
     texts = fetches.withColumn("digest", F.sha2("body", 256))
     distinct = first_row(texts, ["digest"], ["fetched_at", "file_path"])
     new = distinct.join(loaded.read().select("digest"), "digest", "left_anti")
-    loaded.append(new.withColumn("snapshot_date", price_files.file_date()), uuid.uuid4().hex)
+    if not loaded.exists() or not new.isEmpty():
+        loaded.append(new.withColumn("snapshot_date", price_files.file_date()), uuid.uuid4().hex)
 
     for label in sorted(set(loaded.labels()) - set(accepted.labels())):
         files = price_files.strip_banner(loaded.read_write(label))
         lines = price_files.split_fields(price_files.explode_lines(files))
-        rejected.append(lines.where(price_files.has_extra_fields()), label)
-        accepted.append(price_files.type_fields(lines.where(~price_files.has_extra_fields())), label)
+        is_overlong = price_files.has_extra_fields()
+        rejected.append(lines.where(is_overlong), label)
+        accepted.append(price_files.type_fields(lines.where(~is_overlong)), label)
     return accepted.read()
 
 
@@ -64,6 +72,12 @@ def triage_topic(spark: SparkSession, *, topic: str, quarantine: str) -> DataFra
     return envelopes.triage(inspected)
 
 
+def import_registry(spark: SparkSession, *, stations: str, registry: str) -> DataFrame:
+    """Replace the registry with a Parquet file of stations that has the publisher's columns."""
+    table = Table(spark, registry, schemas.REGISTRY, sort_by=["station_id"])
+    return table.replace(read_published_stations(spark, stations))
+
+
 def update_registry(
     spark: SparkSession, *, registry: str, extracts: str, registry_store: str
 ) -> DataFrame:

@@ -1,12 +1,12 @@
 """Unpacking `tar.gz` archives of daily files, many at a time and without extracting to disk."""
 
 import gzip
-import hashlib
 import io
 import sys
 import tarfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,104 +18,88 @@ from pyspark.sql.types import StructType
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MANIFEST = """
-    archive_name string, member_no int, readable boolean, member_name string, size_bytes bigint,
-    digest string
-"""
-DAILY_FILES = "archive_name string, member_no int, member_name string, file_name string, body string"
+_MEMBER = "archive_name string, member_no int, member_name string"
+MANIFEST = f"{_MEMBER}, file_name string, readable boolean, size_bytes bigint, digest string"
+DAILY_FILES = f"{_MEMBER}, file_name string, body string"
 
-_MEMBERS = "archive_name string, member_no int, member_name string, content binary"
+_UNPACKED = f"{_MEMBER}, content binary"
+_UNREADABLE = -1
 _DAMAGE = (tarfile.TarError, zlib.error, EOFError, OSError, ValueError)
 _CHUNK_BYTES = 1 << 16
 _BATCH_BYTES = 32 << 20
 _BATCH_ROWS = 10_000
 
+_Member = tuple[int, str | None, bytes | None]
 
-def list_archives(archives: DataFrame) -> DataFrame:
-    """One row per CSV member of each sound archive, and one unreadable row for any other archive."""
-    return _unpack(archives, _manifest_rows, MANIFEST)
 
+def csv_members(archives: DataFrame) -> DataFrame:
+    """One row per CSV member, with its unchanged text, for each archive that unpacks completely.
 
-def daily_files(archives: DataFrame) -> DataFrame:
-    """The CSV members of the archives that unpack completely, with their unchanged text."""
-    return _unpack(archives, _member_rows, _MEMBERS).select(
+    Any other archive gives a single row that is not `readable`, even if it starts well.
+    """
+    archives = archives.select("archive_name", "archive_bytes")
+    # Splits are sized by compressed bytes, which understates the work that they hold.
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    if archives.rdd.getNumPartitions() < cores:
+        archives = archives.repartition(cores, "archive_name")
+    unpack = partial(_unpack, schema=to_arrow_schema(StructType.fromDDL(_UNPACKED)))
+    return archives.mapInArrow(unpack, _UNPACKED).select(
         "archive_name",
         "member_no",
+        (F.col("member_no") != _UNREADABLE).alias("readable"),
         "member_name",
         F.substring_index("member_name", "/", -1).alias("file_name"),
+        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        F.sha2("content", 256).alias("digest"),
         F.col("content").cast("string").alias("body"),
     )
 
 
-class _StrictHeader(tarfile.TarInfo):
-    """Reports a damaged header, which `tarfile` would take for the end of the archive."""
+def _unpack(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    rows, held_bytes = [], 0
+    for batch in batches:
+        for archive_name, data in zip(batch["archive_name"].to_pylist(), batch["archive_bytes"]):
+            for number, name, content in _checked_members(data.as_py()):
+                rows.append((archive_name, number, name, content))
+                held_bytes += len(content or b"")
+                if held_bytes >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
+                    yield pa.record_batch(list(zip(*rows)), schema=schema)
+                    rows, held_bytes = [], 0
+    if rows:
+        yield pa.record_batch(list(zip(*rows)), schema=schema)
 
-    @classmethod
-    def fromtarfile(cls, archive):
-        try:
-            return super().fromtarfile(archive)
-        except (tarfile.TruncatedHeaderError, tarfile.InvalidHeaderError) as error:
-            raise tarfile.ReadError(str(error)) from error
+
+def _checked_members(data: bytes) -> Iterable[_Member]:
+    """An archive's members, once it is known to be sound. A large one is read twice, not held."""
+    held, total_bytes = [], 0
+    try:
+        for number, name, content in _members(data):
+            total_bytes += len(content)
+            if total_bytes <= _BATCH_BYTES:
+                held.append((number, name, content))
+    except _DAMAGE:
+        return [(_UNREADABLE, None, None)]
+    return held if total_bytes <= _BATCH_BYTES else _members(data)
 
 
-def _csv_members(data: bytes) -> Iterator[tuple[str, bytes]]:
+def _members(data: bytes) -> Iterator[_Member]:
     with gzip.GzipFile(fileobj=io.BytesIO(data)) as stream:
         options = {"tarinfo": _StrictHeader, "encoding": "utf-8", "errors": "replace"}
         with tarfile.open(fileobj=stream, mode="r:", **options) as archive:
-            for member in archive:
-                if member.isfile() and member.name.endswith(".csv"):
-                    yield member.name, archive.extractfile(member).read()
+            wanted = (entry for entry in archive if entry.isfile() and entry.name.endswith(".csv"))
+            for number, entry in enumerate(wanted):
+                yield number, entry.name, archive.extractfile(entry).read()
         # The checksum is verified only at the very end of the compressed stream.
         while stream.read(_CHUNK_BYTES):
             pass
 
 
-def _manifest_rows(data: bytes) -> list[dict]:
-    try:
-        return [
-            {
-                "member_no": number,
-                "readable": True,
-                "member_name": name,
-                "size_bytes": len(content),
-                "digest": hashlib.sha256(content).hexdigest(),
-            }
-            for number, (name, content) in enumerate(_csv_members(data))
-        ]
-    except _DAMAGE:
-        return [{"member_no": -1, "readable": False}]
-
-
-def _member_rows(data: bytes) -> Iterator[dict]:
-    # A trial run first, so that an archive is never held in memory unpacked.
-    try:
-        for _ in _csv_members(data):
-            pass
-    except _DAMAGE:
-        return
-    for number, (name, content) in enumerate(_csv_members(data)):
-        yield {"member_no": number, "member_name": name, "content": content}
-
-
-def _unpack(archives: DataFrame, rows_of: Callable, schema: str) -> DataFrame:
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held_bytes = [], 0
-        for batch in batches:
-            for name, data in zip(batch["archive_name"], batch["archive_bytes"]):
-                for row in rows_of(data.as_py()):
-                    rows.append({"archive_name": name.as_py(), **row})
-                    held_bytes += len(row.get("content", b""))
-                    if held_bytes >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, held_bytes = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+class _StrictHeader(tarfile.TarInfo):
+    """Reports a damaged header, which `tarfile` would take for the end of the archive."""
 
-    archives = archives.select("archive_name", "archive_bytes")
-    # Splits are sized by compressed bytes, which understates the work that they hold.
-    cores = archives.sparkSession.sparkContext.defaultParallelism
-    if archives.rdd.getNumPartitions() < cores:
-        archives = archives.repartition(cores, "archive_name")
-    return archives.mapInArrow(unpack, schema)
+    @classmethod
+    def fromtarfile(cls, archive):
+        try:
+            return super().fromtarfile(archive)
+        except (tarfile.TruncatedHeaderError, tarfile.InvalidHeaderError) as error:
+            raise tarfile.ReadError(str(error)) from error

@@ -1,18 +1,27 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelcast.operators.joins import join_lookup
 from fuelcast.sources.scratch import materialize
 
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add `component`, which is equal for the rows whose `node` a chain of `links` connects.
 
-    `links` has the columns `a` and `b`. In each step every node merges into whichever of itself
-    and its neighbours has the lowest hash. That shrinks the graph by a constant factor whatever
-    its shape, so even a long chain takes a logarithmic number of steps.
+    `links` has the integer columns `a` and `b`. In each step every node merges into the node with
+    the lowest hash among its neighbours and whatever else its batch of links reaches. That shrinks
+    the graph by a constant factor whatever its shape, so even a long chain takes few steps.
     """
     merges = []
     links = _simplified(links)
@@ -37,17 +46,31 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    def priority(column: str):
-        return F.xxhash64(F.lit(seed), column)
-
-    offers = links.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b")).alias("offer"),
-    )
-    leaders = offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("leader"))
+    """Each node's leader: the node with the lowest hash that a batch of links connects it to."""
+    hashes = [F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in "ab"]
+    batches = links.sortWithinPartitions("a").select("a", "b", *hashes)
+    offers = batches.mapInArrow(_local_leaders, "node bigint, offer bigint, hash bigint")
+    leaders = offers.groupBy("node").agg(F.min_by("offer", "hash").alias("leader"))
     return materialize(leaders, "leaders")
 
 
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        a, b, hash_a, hash_b = (column.to_numpy() for column in batch.columns)
+        ends = np.column_stack([np.concatenate([hash_a, hash_b]), np.concatenate([a, b])])
+        by_hash, index = np.unique(ends, axis=0, return_inverse=True)
+        hashes, nodes = by_hash.T
+        left, right = index.reshape(2, -1)
+
+        root = np.arange(len(nodes))
+        while (root[left] != root[right]).any():
+            low, high = np.sort([root[left], root[right]], axis=0)
+            np.minimum.at(root, high, low)
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "offer": nodes[root], "hash": hashes[root]})
+
+
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders; a node without one stays."""
     steps = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))

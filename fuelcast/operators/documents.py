@@ -53,7 +53,7 @@ def as_documents(scored: DataFrame, clock: Column) -> DataFrame:
 
 def merge_copies(documents: DataFrame) -> DataFrame:
     """Keep the earliest of the documents that show one price, with the number of `copies`."""
-    key = [*DAILY_KEY, "price"]
+    key = ["station_id", "snapshot_date", "fuel", "price"]
     values = F.struct(*[name for name in documents.columns if name not in key])
     merged = documents.groupBy(*key).agg(
         F.min_by(values, F.struct("scored_at", "doc_id")).alias("first"),
@@ -63,7 +63,7 @@ def merge_copies(documents: DataFrame) -> DataFrame:
 
 
 def daily_documents(documents: DataFrame) -> DataFrame:
-    """Per day and series, the `price` and `prediction` of the first document with a finite price."""
+    """Per day and series, the first document that has a finite price."""
     return (
         documents.where(is_finite("price"))
         .groupBy(*DAILY_KEY)

@@ -82,11 +82,11 @@ def triage(inspected: DataFrame) -> DataFrame:
         .when(~F.col("has_lines"), "no_lines")
         .otherwise("new")
     )
-    judged = join_lookup(usable, firsts, ["hash"]).select(
+    classified = join_lookup(usable, firsts, ["hash"]).select(
         "message_id", status.alias("status"), "hash", "first_message_id"
     )
     unusable = inspected.where(F.col("defect").isNotNull())
-    return judged.unionByName(
+    return classified.unionByName(
         unusable.select("message_id", F.col("defect").alias("status")), allowMissingColumns=True
     )
 

@@ -40,7 +40,7 @@ def station_quotes(prices: DataFrame, snapshot: str, order: Sequence[str]) -> Da
         for code in FUEL_CODES
     ]
     with_station = prices.where(F.col("station_id").isNotNull())
-    return with_station.groupBy(snapshot, "station_id").agg(F.array(*firsts).alias("prices"))
+    return with_station.groupBy("station_id", snapshot).agg(F.array(*firsts).alias("prices"))
 
 
 def report_quotes(reports: DataFrame, registry: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def daily_updates(
 
 
 def recent_pairs(pairs: DataFrame, positions: int = TWO_QUARTERS) -> DataFrame:
-    """The rows in each series' last `positions` positions, repeats included, with its `last_seq`."""
+    """The rows in each series' last `positions` positions, repeats included, with `last_seq`."""
     ends = pairs.groupBy(*SERIES).agg(F.max("seq").alias("last_seq"))
     return join_lookup(pairs, ends, SERIES).where(F.col("seq") > F.col("last_seq") - positions)
 

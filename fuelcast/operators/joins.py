@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 10 << 20
-ONE_TASK_BYTES = 64 << 20
+from fuelcast.operators.sizes import fits_broadcast, fits_one_task
+
 ROWS_PER_TASK = 2_000_000
 MAX_HOT_KEYS = 10_000
 
@@ -19,9 +19,9 @@ def join_lookup(
     The lookup is broadcast if Spark estimates it to be small. Otherwise both sides are shuffled,
     with the hot keys salted unless all the rows together are no more than one task's work.
     """
-    if _estimated_bytes(lookup) <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if _input_bytes(rows) <= ONE_TASK_BYTES:
+    if fits_one_task(rows):
         return rows.join(lookup, list(keys), how)
     return salted_join(rows, lookup, keys, how, ROWS_PER_TASK)
 
@@ -51,12 +51,3 @@ def salted_join(
         "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
     )
     return salted.drop("_pieces").join(copies.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))

@@ -1,9 +1,9 @@
 """Exact searches for nearby sites that do not compare all pairs, even where sites crowd together.
 
-Space is cut into cubes twice as wide as the search radius, so a probe looks into eight of them.
-Where a smaller cube holds many sites it becomes a *cell*, summarised by its bounding box, and is cut
-again. A probe takes a cell that lies wholly within reach as one row, ignores one that is out of
-reach, and opens only the rest. It meets sites one by one only where they are sparse.
+Space is cut into cubes twice as wide as the search radius, so a probe looks into eight of them. A
+crowded cube is cut into smaller *cells*, each summarised by its bounding box, and so on. A probe
+takes a cell that lies wholly within reach as one row, ignores one that is out of reach, and opens
+only the rest. It meets sites one by one only where there are few of them.
 """
 
 import itertools
@@ -17,11 +17,12 @@ from fuelcast.functions.geo import cartesian_km, chord_km, distance_km
 from fuelcast.operators.joins import join_lookup
 from fuelcast.sources.scratch import materialize
 
-CROWD = 32
 MIN_RADIUS_KM = 0.02
 MAX_RADIUS_KM = 5000.0
 
 _AXES = "xyz"
+_SITES_PER_CUBE = 256
+_SITES_PER_CELL = 32
 _MAX_DEPTH = 14
 _SLACK_KM = 1e-9
 _PATCH_BITS = 21
@@ -42,13 +43,12 @@ class SiteIndex:
     columns. Probes have a `layer`, `lat` and `lon` too, and see only the sites of their layer.
     """
 
-    def __init__(self, sites: DataFrame, radius_km: float, crowd: int = CROWD):
-        """A cube with more than `crowd` sites becomes a cell."""
+    def __init__(self, sites: DataFrame, radius_km: float):
         if not MIN_RADIUS_KM <= radius_km <= MAX_RADIUS_KM:
             raise ValueError(f"The radius must be from {MIN_RADIUS_KM} to {MAX_RADIUS_KM} km")
         self._radius_km = radius_km
         self._chord_km = chord_km(radius_km)
-        self._levels = self._build(sites, crowd)
+        self._levels = self._build(sites)
 
     def patch(self) -> Column:
         """A number for the area around `lat` and `lon` in which all places reach each other."""
@@ -84,16 +84,15 @@ class SiteIndex:
             sites = self._sites_in_reach(frontier, level).where(F.col("site.value") < F.col(limit))
             found.append(sites.select(*probes.columns, "site", "distance_km"))
             if level.cells is not None:
-                # Each of these cells holds a match, so none beyond the closest far side can win.
-                bound = F.min("far").over(Window.partitionBy(*probes.columns))
+                # Each of these cells holds a match, so nothing beyond the closest far side can win.
                 cells = self._cells_in_reach(frontier, level).where(F.col("lowest") < F.col(limit))
-                contenders = cells.withColumn("bound", bound).where(
-                    F.col("near") <= F.col("bound") + _SLACK_KM
-                )
+                closest = F.min("far").over(Window.partitionBy(*probes.columns)) + _SLACK_KM
+                narrowed = cells.withColumn("reach", F.least("reach", closest))
+                contenders = narrowed.where(F.col("near") <= F.col("reach"))
                 frontier = materialize(self._open(contenders, probes), "contending-cells")
         return reduce(DataFrame.unionByName, found)
 
-    def _build(self, sites: DataFrame, crowd: int) -> list[_Level]:
+    def _build(self, sites: DataFrame) -> list[_Level]:
         members = self._located(sites).select(
             "layer",
             *_AXES,
@@ -103,14 +102,15 @@ class SiteIndex:
         )
         levels = []
         for depth in range(1, _MAX_DEPTH + 1):
-            placed = members.withColumn("cell", self._cube(depth))
-            cells = materialize(_crowded_cells(placed, crowd), "crowded-cells")
-            if cells.isEmpty():
+            limit = _SITES_PER_CUBE if depth == 1 else _SITES_PER_CELL
+            crowds = members.groupBy("parent").count().where(F.col("count") > limit)
+            if crowds.isEmpty():
                 break
-            marks = cells.select("cell", F.lit(True).alias("crowded"))
-            placed = materialize(join_lookup(placed, marks, ["cell"], "left"), "placed-sites")
-            levels.append(_Level(_as_leaves(placed.where(F.col("crowded").isNull())), cells))
-            members = placed.where("crowded").withColumn("parent", F.col("cell")).drop("crowded")
+            counted = materialize(join_lookup(members, crowds, ["parent"], "left"), "counted-sites")
+            is_crowded = F.col("count").isNotNull()
+            inner = counted.where(is_crowded).withColumn("cell", self._cube(depth))
+            levels.append(_Level(_as_leaves(counted.where(~is_crowded)), _as_cells(inner)))
+            members = inner.withColumn("parent", F.col("cell")).drop("count", "cell")
         return [*levels, _Level(_as_leaves(members), None)]
 
     def _scaled(self, coordinate: Column, depth: int) -> Column:
@@ -125,7 +125,7 @@ class SiteIndex:
         return rows.withColumns(cartesian_km(F.col("lat"), F.col("lon")))
 
     def _enter(self, probes: DataFrame) -> DataFrame:
-        """One row per probe and widest cube that its surroundings touch."""
+        """One row per probe and cube around it, with the straight-line `reach` of its search."""
         corners = F.lit([list(corner) for corner in itertools.product((0, 1), repeat=len(_AXES))])
         indices = [
             F.floor(self._scaled(F.col(axis), depth=0) - 0.5) + F.col("corner")[position]
@@ -133,17 +133,18 @@ class SiteIndex:
         ]
         parent = F.array(F.col("layer").cast("bigint"), *indices)
         entering = self._located(probes).withColumn("corner", F.explode(corners))
-        return entering.withColumn("parent", parent).drop("corner")
+        reach = F.lit(self._chord_km + _SLACK_KM)
+        return entering.withColumns({"parent": parent, "reach": reach}).drop("corner")
 
     @staticmethod
     def _open(cells: DataFrame, probes: DataFrame) -> DataFrame:
-        return cells.select(*probes.columns, *_AXES, F.col("cell").alias("parent"))
+        return cells.select(*probes.columns, *_AXES, "reach", F.col("cell").alias("parent"))
 
     def _sites_in_reach(self, frontier: DataFrame, level: _Level) -> DataFrame:
         straight = _length([F.col(axis) - F.col(f"site_{axis}") for axis in _AXES])
         distance = distance_km(F.col("lat"), F.col("lon"), F.col("site.lat"), F.col("site.lon"))
         # The straight line is cheap to measure, and decides all but the closest calls.
-        in_reach = (straight <= self._chord_km + _SLACK_KM) & (
+        in_reach = (straight <= F.col("reach")) & (
             (straight <= self._chord_km - _SLACK_KM) | (distance <= self._radius_km)
         )
         met = join_lookup(frontier, level.sites, ["parent"])
@@ -156,21 +157,15 @@ class SiteIndex:
         far = _length([F.greatest(-low, -high) for low, high in zip(below, above)])
         met = join_lookup(frontier, level.cells, ["parent"]).withColumns({"near": near, "far": far})
         box = [f"{side}_{axis}" for side in ("min", "max") for axis in _AXES]
-        return met.where(F.col("near") <= self._chord_km + _SLACK_KM).drop("parent", *box)
-
-
-def _crowded_cells(members: DataFrame, crowd: int) -> DataFrame:
-    return (
-        members.groupBy("parent", "cell", "near_patch")
-        .agg(
-            F.count("*").alias("sites"),
-            F.sum("site.weight").alias("near_weight"),
-            F.min("site.value").alias("lowest"),
-            *[F.min(axis).alias(f"min_{axis}") for axis in _AXES],
-            *[F.max(axis).alias(f"max_{axis}") for axis in _AXES],
-        )
-        .where(F.col("sites") > crowd)
-        .drop("sites")
+        return met.where(F.col("near") <= F.col("reach")).drop("parent", *box)
+
+
+def _as_cells(members: DataFrame) -> DataFrame:
+    return members.groupBy("parent", "cell", "near_patch").agg(
+        F.sum("site.weight").alias("near_weight"),
+        F.min("site.value").alias("lowest"),
+        *[F.min(axis).alias(f"min_{axis}") for axis in _AXES],
+        *[F.max(axis).alias(f"max_{axis}") for axis in _AXES],
     )
 
 

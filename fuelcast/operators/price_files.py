@@ -35,8 +35,8 @@ def has_extra_fields() -> Column:
 
 def banner_date() -> Column:
     """The valid date in the first line of `body`, or null."""
-    first_line = F.substring_index("body", "\n", 1)
-    return _date_in(first_line, rf"\A{BANNER_WORD} del ([0-9]{{4}})-([0-9]{{2}})-([0-9]{{2}})\r?\z")
+    first_line = F.substring_index(F.substring_index("body", "\r\n", 1), "\n", 1)
+    return _date_in(first_line, rf"\A{BANNER_WORD} del ([0-9]{{4}})-([0-9]{{2}})-([0-9]{{2}})\z")
 
 
 def file_date() -> Column:
@@ -52,7 +52,8 @@ def strip_preamble(files: DataFrame) -> DataFrame:
 
 def strip_banner(files: DataFrame) -> DataFrame:
     """Remove the header from `body`, and the banner before it if there is one."""
-    return files.withColumn("body", F.when(has_banner(), _after_lines(2)).otherwise(_after_lines(1)))
+    data_lines = F.when(has_banner(), _after_lines(2)).otherwise(_after_lines(1))
+    return files.withColumn("body", data_lines)
 
 
 def explode_lines(files: DataFrame, *, keep_empty: bool = False) -> DataFrame:

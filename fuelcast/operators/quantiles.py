@@ -1,18 +1,17 @@
 """Exact medians and other order statistics of groups of any size.
 
-Spark's own exact percentile holds all distinct values of a group in one task's memory. Here values
-are counted in narrow bands instead. The bands' totals show which band holds a wanted position, and
-only that band's values are ever put in order.
+Spark's own exact percentile holds all distinct values of a group in one task's memory. Here equal
+values are counted first, and a large group is ranked in narrow bands of values, each by itself.
 """
 
-import operator
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelcast.functions import ColumnOrName, as_column
+from fuelcast.operators.sizes import fits_one_task
+from fuelcast.sources.scratch import materialize
 
 _BANDS_PER_DOUBLING = 4096
 
@@ -22,49 +21,39 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> D
     return rows.groupBy(*keys, as_column(value).alias("value")).count()
 
 
-def order_statistics(
-    counts: DataFrame, keys: Sequence[str], positions: Mapping[str, Callable[[Column], Column]]
-) -> DataFrame:
-    """Per group, its size `n` and the values at the given positions in ascending order.
+def with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to value counts their group's size `n`, and how many values have been `reached` so far.
 
-    `counts` has the non-null keys, `value` and `count`, and is read twice. Each position is a
-    function of `n` and counts from 1.
+    Group the result by `keys`, which must not be null, to aggregate with `value_at` or `median`.
     """
-    value = F.col("value")
-    banded = counts.withColumn("band", _band(value))
-    wanted = {name: position(F.col("n")) for name, position in positions.items()}
-
     group = Window.partitionBy(*keys)
-    below, size = F.col("below"), F.col("size")
-    bands = (
-        banded.groupBy(*keys, "band")
-        .agg(F.sum("count").alias("size"))
-        .withColumn("below", F.sum(size).over(group.orderBy("band")) - size)
-        .withColumn("n", F.sum(size).over(group))
-        .where(reduce(operator.or_, [p.between(below + 1, below + size) for p in wanted.values()]))
+    if fits_one_task(counts):
+        reached = F.sum("count").over(group.orderBy("value"))
+        return counts.withColumns({"reached": reached, "n": F.sum("count").over(group)})
+
+    banded = materialize(counts.withColumn("band", _band(F.col("value"))), "value-counts")
+    size = F.sum("count")
+    bands = banded.groupBy(*keys, "band").agg(
+        (F.sum(size).over(group.orderBy("band")) - size).alias("below"),
+        F.sum(size).over(group).alias("n"),
     )
+    in_band = F.sum("count").over(Window.partitionBy(*keys, "band").orderBy("value"))
+    ranked = banded.join(bands, [*keys, "band"]).withColumn("reached", F.col("below") + in_band)
+    return ranked.drop("band", "below")
 
-    in_band = Window.partitionBy(*keys, "band").orderBy(value)
-    reached = F.col("reached")
-    return (
-        banded.join(bands, [*keys, "band"])
-        .withColumn("reached", below + F.sum("count").over(in_band))
-        .groupBy(*keys, "n")
-        .agg(*[F.min(F.when(reached >= p, value)).alias(name) for name, p in wanted.items()])
-    )
 
+def value_at(position: Column) -> Column:
+    """An aggregate for the value at an ascending position, from 1, which may depend on `n`."""
+    return F.min(F.when(F.col("reached") >= position, F.col("value")))
 
-def medians(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Per group, its size `n` and its median; for an even size, the mean of the middle two."""
-    middle = order_statistics(
-        counts,
-        keys,
-        {"lower": lambda n: F.floor((n + 1) / 2), "upper": lambda n: F.floor(n / 2) + 1},
-    )
-    return middle.select(*keys, "n", (F.col("lower") / 2 + F.col("upper") / 2).alias(name))
+
+def median() -> Column:
+    """An aggregate for the middle value; of an even number, the mean of the middle two."""
+    half = F.col("n") / 2
+    return value_at(F.ceil(half)) / 2 + value_at(F.floor(half) + 1) / 2
 
 
 def _band(value: Column) -> Column:
-    """A number that never falls as the value rises. Doubles span less than 1100 halvings from 1."""
+    """A number that never falls as the value rises. No double is 1100 halvings below 1."""
     magnitude = F.floor((F.log2(F.abs(value)) + 1100) * _BANDS_PER_DOUBLING)
     return F.coalesce(F.signum(value).cast("bigint") * magnitude, F.lit(0))

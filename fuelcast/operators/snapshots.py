@@ -18,7 +18,7 @@ def calendar(rows: DataFrame, snapshot: str) -> DataFrame:
 
 
 def with_place(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add the `place` of each row's snapshot. `snapshots` is a `calendar`, whose size is checked."""
+    """Add the `place` of each row's snapshot, from a `calendar`, which checks its own size."""
     return rows.join(F.broadcast(snapshots), snapshots.columns[0])
 
 

@@ -2,7 +2,9 @@
 
 from fuelcast.plans.shared_sql import DOCUMENTS, RECENT
 
-IN_VIEWPORT = "lon_lat[1] BETWEEN 14.58984 AND 15.46875 AND lon_lat[2] BETWEEN 37.43997 AND 37.71859"
+IN_VIEWPORT = """
+    lon_lat[1] BETWEEN 14.58984 AND 15.46875 AND lon_lat[2] BETWEEN 37.43997 AND 37.71859
+"""
 
 _LAST_ORDER = "ORDER BY scored_at, station_id, price NULLS FIRST, doc_id"
 LAST_VALUES = f"""
@@ -26,7 +28,7 @@ FROM documents GROUP BY ALL
 RECORD_COUNT_HISTOGRAM = f"""
 WITH {RECENT},
 minutes AS (
-    SELECT unnest(generate_series(newest - INTERVAL 2 HOUR, newest, INTERVAL 1 MINUTE)) AS bucket_start
+    SELECT newest - to_minutes(unnest(range(121))) AS bucket_start
     FROM (SELECT date_trunc('minute', max(scored_at)) AS newest FROM recent)
 )
 SELECT bucket_start, nullif(count(doc_id), 0) AS documents
@@ -112,10 +114,11 @@ latest AS (
         PARTITION BY station_id, fuel ORDER BY snapshot_date DESC, scored_at DESC, doc_id
     ) = 1
 )
-SELECT fuel,
-    (row_number() OVER (PARTITION BY fuel ORDER BY price - prediction DESC, station_id))::INT AS place,
-    station_id, municipality, snapshot_date, price, prediction, price - prediction AS expected_drop
-FROM latest WHERE isfinite(price) AND isfinite(prediction) AND prediction < price QUALIFY place <= 10
+SELECT fuel, (row_number() OVER by_drop)::INT AS place, station_id, municipality, snapshot_date,
+    price, prediction, price - prediction AS expected_drop
+FROM latest WHERE isfinite(price) AND isfinite(prediction) AND prediction < price
+WINDOW by_drop AS (PARTITION BY fuel ORDER BY price - prediction DESC, station_id)
+QUALIFY place <= 10
 """
 
 APPROX_FREQUENT_TERMS = f"""

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fuelcast.forecasting import change_probability, evaluation, models, multi_lag, network, segments
+from fuelcast.forecasting import (
+    change_probability,
+    evaluation,
+    models,
+    multi_lag,
+    network,
+    segments,
+)
 from fuelcast.jobs import forecast
 from fuelcast.operators.cleaning import daily_prices
 from fuelcast.operators.documents import daily_documents

@@ -82,7 +82,8 @@ forecasts AS (
     SELECT * REPLACE (days_ahead + 1 AS days_ahead, intercept + slope * prediction AS prediction)
     FROM forecasts WHERE days_ahead < 7
 )
-SELECT station_id, fuel_code, days_ahead, start_price, prediction FROM forecasts WHERE days_ahead > 0
+SELECT station_id, fuel_code, days_ahead, start_price, prediction
+FROM forecasts WHERE days_ahead > 0
 """
 
 COLD_START_FORECAST = f"""
@@ -133,7 +134,8 @@ trials AS (
     WHERE NOT held_out
 ),
 models AS (
-    SELECT station_id, fuel_code, penalty, mix, {fitted_line("penalty * mix", "penalty * (1 - mix)")}
+    SELECT station_id, fuel_code, penalty, mix,
+        {fitted_line("penalty * mix", "penalty * (1 - mix)")}
     FROM trials GROUP BY station_id, fuel_code, penalty, mix HAVING count(*) >= 10
 ),
 errors AS (
@@ -148,7 +150,7 @@ FROM (SELECT *, mae > min(mae) OVER (PARTITION BY fuel_code) + 1e-9 AS is_worse
 
 FORECAST_INTERVALS = f"""
 WITH {OUTCOMES},
-spreads AS (SELECT fuel, list_sort(list(actual - prediction)) AS sorted FROM outcomes GROUP BY fuel),
+spreads AS (SELECT fuel, list_sort(list(actual - prediction)) AS sorted FROM outcomes GROUP BY 1),
 latest AS (
     FROM counted QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY station_id, fuel)
 ),

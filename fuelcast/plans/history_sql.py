@@ -59,7 +59,8 @@ WITH unmarked AS (
 )
 FROM unmarked
 QUALIFY seq > max(seq) OVER (PARTITION BY station_id, fuel_code) - 182 AND row_number() OVER (
-    PARTITION BY station_id, fuel_code, seq ORDER BY y_price DESC NULLS LAST, x_price DESC NULLS LAST
+    PARTITION BY station_id, fuel_code, seq
+    ORDER BY y_price DESC NULLS LAST, x_price DESC NULLS LAST
 ) = 1
 """
 

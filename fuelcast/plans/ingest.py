@@ -10,9 +10,12 @@ from fuelcast.sources.scratch import scratch_folder
 
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack all archives into a table of daily files, and list what each one held."""
-    return ingest.unpack(
+    manifest = ingest.unpack(
         spark, archives=ARCHIVES.path(data_dir), output=scratch_folder(spark, "unpacked")
     )
+    return manifest.select(
+        "archive_name", "member_no", "readable", "member_name", "size_bytes", "digest"
+    )
 
 
 def load_price_files(spark: SparkSession, data_dir: str) -> DataFrame:

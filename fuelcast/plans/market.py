@@ -40,7 +40,8 @@ def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense each series into the spells during which its price stood still."""
     reports = REPORTS.read(spark, data_dir)
-    return series.spells(cleaning.daily_prices(reports), snapshots.calendar(reports, "snapshot_date"))
+    calendar = snapshots.calendar(reports, "snapshot_date")
+    return series.spells(cleaning.daily_prices(reports), calendar)
 
 
 def rolling_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:

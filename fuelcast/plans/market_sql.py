@@ -49,7 +49,8 @@ prices AS (
     FROM price_reports WHERE fuel IN ('Benzina', 'Gasolio') AND isfinite(price) AND price > 0
     GROUP BY ALL
 )
-SELECT brand, fuel, count(*) AS matches, count(*) FILTER (attended.price > unattended.price) AS dearer,
+SELECT brand, fuel, count(*) AS matches,
+    count(*) FILTER (attended.price > unattended.price) AS dearer,
     avg(unattended.price) AS mean_self, avg(attended.price) AS mean_attended
 FROM (FROM prices WHERE is_self = 1) AS unattended
 JOIN (FROM prices WHERE is_self = 0) AS attended USING (snapshot_date, station_id, fuel)
@@ -116,7 +117,8 @@ nearby AS (
     FROM distances JOIN latest ON latest.station_id = other_id WHERE distance_km <= 3
 )
 SELECT station_id, fuel, price, count(other_id) AS rivals,
-    first(other_id ORDER BY distance_km, other_id) FILTER (other_price < price) AS cheaper_station_id,
+    first(other_id ORDER BY distance_km, other_id) FILTER (other_price < price)
+        AS cheaper_station_id,
     first(other_price ORDER BY distance_km, other_id) FILTER (other_price < price) AS cheaper_price,
     min(distance_km) FILTER (other_price < price) AS distance_km
 FROM latest LEFT JOIN nearby USING (station_id, fuel) GROUP BY station_id, fuel, price

@@ -79,7 +79,9 @@ SNAPSHOT_CALENDAR = """
 WITH days AS (
     SELECT snapshot_date, row_number() OVER in_order AS place,
         lead(snapshot_date) OVER in_order AS next_date, ids, lead(ids) OVER in_order AS next_ids
-    FROM (SELECT snapshot_date, list_distinct(list(station_id)) AS ids FROM price_reports GROUP BY 1)
+    FROM (
+        SELECT snapshot_date, list_distinct(list(station_id)) AS ids FROM price_reports GROUP BY 1
+    )
     WINDOW in_order AS (ORDER BY snapshot_date)
 )
 SELECT snapshot_date, place::INT AS place, next_date,

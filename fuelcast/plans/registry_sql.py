@@ -43,7 +43,8 @@ SELECT station_id, manager, brand, station_type, station_name, address, municipa
     coalesce(extracted_on = (SELECT max(extracted_on) FROM registry_extracts), false) AS active,
     NOT {REGISTERED} AS is_new
 FROM (FROM registry_extracts UNION ALL BY NAME FROM station_registry)
-QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY extracted_on DESC NULLS LAST, row_no) = 1
+WINDOW newest_first AS (PARTITION BY station_id ORDER BY extracted_on DESC NULLS LAST, row_no)
+QUALIFY row_number() OVER newest_first = 1
 """
 
 REGISTRY_VERSIONS = f"""

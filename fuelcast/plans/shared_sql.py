@@ -4,10 +4,14 @@ MAIN_PRICE = "is_self = 1 AND fuel IN ('Benzina', 'Gasolio') AND isfinite(price)
 FUEL_CODE = "CASE fuel WHEN 'Benzina' THEN 0 ELSE 1 END"
 FUEL_NAME = "CASE fuel_code WHEN 0 THEN 'Benzina' ELSE 'Gasolio' END"
 REGISTERED = "station_id IN (SELECT station_id FROM station_registry)"
-ON_A_ROAD = "station_id IN (SELECT station_id FROM station_registry WHERE station_type = 'Stradale')"
+ON_A_ROAD = """station_id IN (
+    SELECT station_id FROM station_registry WHERE station_type = 'Stradale'
+)"""
 COMPLETE_PAIR = "isfinite(x_price) AND isfinite(y_price)"
 REAL_PAIR = f"{COMPLETE_PAIR} AND x_price > 0 AND y_price > 0"
-HAS_POSITION = "coalesce(abs(lat) <= 90 AND abs(lon) <= 180 AND (lat <> 0 OR lon <> 0), false)"
+HAS_POSITION = """coalesce(
+    isfinite(lat + lon) AND abs(lat) <= 90 AND abs(lon) <= 180 AND (lat <> 0 OR lon <> 0), false
+)"""
 
 
 def utc(instant: str) -> str:
@@ -120,7 +124,8 @@ all_lines AS (
 ),
 price_lines AS (
     SELECT *,
-        CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN try_cast(f[1] AS BIGINT) END AS station_id,
+        CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN try_cast(f[1] AS BIGINT) END
+            AS station_id,
         nullif(f[2], '') AS fuel,
         CASE WHEN regexp_full_match(f[3], '-?[0-9]+(\.[0-9]+)?')
             AND isfinite(try_cast(f[3] AS DOUBLE)) THEN try_cast(f[3] AS DOUBLE) END AS price,

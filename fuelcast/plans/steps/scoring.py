@@ -84,9 +84,8 @@ def geo_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape scored prices into the eleven fields that are served, without storing them."""
-    return _documents(spark, data_dir).select(
-        "station_id", "fuel", "price", "prediction", *cleaning.SERVED_ATTRIBUTES, "lon_lat", "scored_at"
-    )
+    fields = ["station_id", "fuel", "price", "prediction", *cleaning.SERVED_ATTRIBUTES]
+    return _documents(spark, data_dir).select(*fields, "lon_lat", "scored_at")
 
 
 def serving_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,12 +38,15 @@ FROM {_PRICES} LEFT JOIN models USING (station_id, fuel_code)
 """
 
 STAMP_SCORED_AT = f"""
-SELECT snapshot_date, line_no, date_trunc('second', {utc("ingested_at")}) AS scored_at FROM {_PRICES}
+SELECT snapshot_date, line_no, date_trunc('second', {utc("ingested_at")}) AS scored_at
+FROM {_PRICES}
 """
 
 GEO_POINT = "SELECT row_no, station_id, [lon, lat] AS lon_lat FROM station_registry"
 
-SERVING_DOCUMENTS = f"SELECT * EXCLUDE (snapshot_date, line_no, registry_row) FROM ({SCORE_AND_SERVE})"
+SERVING_DOCUMENTS = f"""
+SELECT * EXCLUDE (snapshot_date, line_no, registry_row) FROM ({SCORE_AND_SERVE})
+"""
 
 SERVING_SINK = f"""
 SELECT 'prices' AS index_name, snapshot_date, station_id, fuel, price, prediction, scored_at

@@ -80,7 +80,9 @@ def stream_dedup_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily prices from the landing folder, letting corrected files overwrite earlier ones."""
-    stored = landing.apply_corrections(spark, landing=FILES.path(data_dir), **stream_locations(spark))
+    stored = landing.apply_corrections(
+        spark, landing=FILES.path(data_dir), **stream_locations(spark)
+    )
     return stored.drop("fetched_at")
 
 

@@ -120,7 +120,8 @@ WITH ends AS (
 ),
 models AS (
     SELECT station_id, fuel_code, last_seq, {fitted_line()}
-    FROM ends WHERE seq > last_seq - 182 AND {COMPLETE_PAIR} GROUP BY station_id, fuel_code, last_seq
+    FROM ends WHERE seq > last_seq - 182 AND {COMPLETE_PAIR}
+    GROUP BY station_id, fuel_code, last_seq
 )
 SELECT station_id, fuel_code, n, last_seq, slope, intercept FROM models
 """

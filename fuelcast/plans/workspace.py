@@ -53,6 +53,7 @@ def stream_locations(spark: SparkSession) -> dict[str, str]:
 
 
 def line_forecasts(served: DataFrame) -> DataFrame:
-    """From a live job's serving table, each forecast with the line and registry row that it is for."""
+    """From a live job's serving table, each forecast with its line and registry row."""
     station_id = F.col("station_id").cast("bigint")
-    return served.select("hash", "line_no", "registry_row", station_id, "fuel", "price", "prediction")
+    origin = ["hash", "line_no", "registry_row"]
+    return served.select(*origin, station_id, "fuel", "price", "prediction")

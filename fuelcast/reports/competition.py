@@ -1,4 +1,4 @@
-"""Which stations compete with each other, judged by how close together they are."""
+"""Which stations compete with each other, going by how close together they are."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def nearest_cheaper(daily: DataFrame, registry: DataFrame, radius_km: float = 3.
     latest = daily.groupBy("station_id", fuel_code().alias("layer")).agg(
         F.max_by("price", "snapshot_date").alias("price")
     )
-    stations = materialize(latest.join(station_positions(registry), "station_id"), "priced-stations")
+    stations = materialize(latest.join(station_positions(registry), "station_id"), "stations")
     probe = [*_SITE, "price"]
     offers = stations.groupBy(*probe).agg(
         F.count("*").alias("stations"), F.min("station_id").alias("station_id")

@@ -8,10 +8,9 @@ from fuelcast.functions.numbers import is_positive
 from fuelcast.functions.times import week_start
 from fuelcast.operators.cleaning import DAILY_KEY
 from fuelcast.operators.joins import join_lookup
-from fuelcast.operators.quantiles import medians, value_counts
+from fuelcast.operators.quantiles import median, value_counts, with_ranks
 from fuelcast.operators.ranking import top_rows_per_group
 from fuelcast.operators.registry import MOTORWAY, ROAD, is_road_station, station_attributes
-from fuelcast.sources.scratch import materialize
 
 _PROVINCE_DAY = ["snapshot_date", "province", "fuel"]
 
@@ -19,14 +18,14 @@ _PROVINCE_DAY = ["snapshot_date", "province", "fuel"]
 def province_index(daily: DataFrame, registry: DataFrame) -> DataFrame:
     """Per day, province and fuel: the number of stations and their low, high, mean and median."""
     located = daily.join(_in_a_province(registry), "station_id")
-    counts = materialize(value_counts(located, _PROVINCE_DAY, "price"), "province-prices")
-    levels = counts.groupBy(*_PROVINCE_DAY).agg(
+    ranked = with_ranks(value_counts(located, _PROVINCE_DAY, "price"), _PROVINCE_DAY)
+    return ranked.groupBy(*_PROVINCE_DAY).agg(
         F.sum("count").alias("stations"),
         F.min("value").alias("min_price"),
         F.max("value").alias("max_price"),
         (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean_price"),
+        median().alias("median_price"),
     )
-    return levels.join(medians(counts, _PROVINCE_DAY, "median_price").drop("n"), _PROVINCE_DAY)
 
 
 def cheapest_road_stations(daily: DataFrame, registry: DataFrame, size: int = 5) -> DataFrame:

@@ -19,7 +19,9 @@ PRICE_REPORTS = f"{PRICE_LINE}, snapshot_date date, line_no bigint, ingested_at
 
 PAIRS = "station_id bigint, fuel_code int, seq bigint, x_price double, y_price double"
 DATED_PAIRS = f"{PAIRS}, x_date date, y_date date"
-MODELS = "station_id bigint, fuel_code int, n bigint, last_seq bigint, slope double, intercept double"
+MODELS = """
+    station_id bigint, fuel_code int, n bigint, last_seq bigint, slope double, intercept double
+"""
 
 DOCUMENT = """
     station_id string, fuel string, price double, prediction double, manager string, brand string,

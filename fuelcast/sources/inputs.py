@@ -1,5 +1,7 @@
 """Readers for the data that others produce: registries, price files, archives and reports."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -28,7 +30,7 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read plain Parquet data, or a table that one of the jobs wrote, with a declared schema."""
     table = Table(spark, location, schema)
-    return table.read() if table.exists() else spark.read.schema(schema).parquet(location)
+    return table.read() if table.attempts() else spark.read.schema(schema).parquet(location)
 
 
 def stream_table(
@@ -46,17 +48,13 @@ def stream_table(
 
 
 def read_registry(spark: SparkSession, location: str) -> DataFrame:
-    """Read a station registry that has either our column names or the publisher's.
+    """Read a station registry. A station may have several rows."""
+    return read_table(spark, location, schemas.REGISTRY)
 
-    A registry without `row_no` gets one from each row's position in its file.
-    """
-    stored = Table(spark, location, schemas.REGISTRY)
-    if stored.exists():
-        return stored.read()
-    names = spark.read.parquet(location).columns
-    if "row_no" in names and "station_id" in names:
-        return spark.read.schema(schemas.REGISTRY).parquet(location)
-    stations = spark.read.parquet(location).withColumn("row_no", F.col("_metadata.row_index"))
+
+def read_published_stations(spark: SparkSession, file: str) -> DataFrame:
+    """Read a Parquet file of stations with the publisher's column names as a registry."""
+    stations = spark.read.parquet(file).withColumn("row_no", F.col("_metadata.row_index"))
     fields = StructType.fromDDL(schemas.REGISTRY)
     return stations.withColumnsRenamed(_PUBLISHER_COLUMNS).select(
         *[F.col(field.name).try_cast(field.dataType) for field in fields]
@@ -75,7 +73,18 @@ def read_price_files(spark: SparkSession, landing: str) -> DataFrame:
     return _as_price_files(files, landing)
 
 
-def stream_price_files(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+def read_file_names(spark: SparkSession, landing: str) -> DataFrame:
+    """The `file_name`s that occur in a landing location, including those of empty files."""
+    files = read_price_files(spark, landing)
+    if paths.is_parquet(landing):
+        return files.select("file_name")
+    names = {unquote(file.rpartition("/")[2]) for file in files.inputFiles()}
+    return spark.createDataFrame(zip(names), "file_name string")
+
+
+def stream_price_files(
+    spark: SparkSession, landing: str, max_files: int | None = None
+) -> DataFrame:
     """Like `read_price_files`, as a stream with one record per new file."""
     if paths.is_parquet(landing):
         return stream_table(spark, landing, schemas.PRICE_FILES, max_files)

@@ -32,9 +32,8 @@ class PairStore(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(
-            spark, path, schemas.DATED_PAIRS, sort_by=[*SERIES, "seq"], optional=["x_date", "y_date"]
-        )
+        dates = ["x_date", "y_date"]
+        super().__init__(spark, path, schemas.DATED_PAIRS, sort_by=[*SERIES, "seq"], optional=dates)
 
 
 class ModelStore(KeyedTable):
@@ -49,8 +48,8 @@ class ModelStore(KeyedTable):
 
     def by_day(self) -> Table:
         """The models that the live job forecast with on each day."""
-        schema = "day date, station_id bigint, fuel_code int, n bigint, slope double, intercept double"
-        return Table(self.spark, paths.child(self.path, "by_day"), schema)
+        schema = f"day date, {schemas.MODELS}"
+        return Table(self.spark, paths.child(self.path, "by_day"), schema, optional=["last_seq"])
 
 
 class ServingTable(Table):
@@ -95,10 +94,11 @@ def _documents(
     def identified(table: str) -> DataFrame:
         name = F.lit(table.rpartition("/")[2])
         doc_id = F.xxhash64(name, "hash", "snapshot_date", "line_no", "registry_row")
-        rows = read(table, schemas.SERVING_TABLE).withColumns({"doc_id": doc_id, "index_name": name})
+        identity = {"doc_id": doc_id, "index_name": name}
+        rows = read(table, schemas.SERVING_TABLE).withColumns(identity)
         return rows.select(*StructType.fromDDL(schemas.SERVED_PRICES).names)
 
     tables = paths.matching(spark, serving, f"{prefix}*")
     if not tables:
-        raise FileNotFoundError(f"No serving table in {serving} has a name starting with {prefix!r}")
+        raise FileNotFoundError(f"No table in {serving} has a name that starts with {prefix!r}")
     return reduce(DataFrame.unionByName, map(identified, tables))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from fuelcast.sources import paths
 
@@ -57,6 +57,10 @@ class Table:
         """Whether any write has completed."""
         return bool(self._writes())
 
+    def attempts(self) -> list[str]:
+        """The folders of all writes that were ever begun, oldest first."""
+        return paths.matching(self.spark, self.path, f"{_WRITE}=*")
+
     def labels(self) -> list[str]:
         """The labels of all completed writes, oldest first."""
         return [write.label for write in self._writes() if write.label]
@@ -78,15 +82,15 @@ class Table:
         used = set(self.folders())
         if writes and writes[-1].label:
             used.update(self.folders(before=writes[-1].label))
-        return [folder for folder in self._attempts() if folder not in used]
+        return [folder for folder in self.attempts() if folder not in used]
 
     def read(self, before: str | None = None) -> DataFrame:
         """All rows, or those that were there before the write labelled `before`."""
-        return self._scan(self.folders(before)).drop(_WRITE)
+        return self._scan(self.folders(before))
 
     def read_write(self, label: str) -> DataFrame:
         """The rows of one labelled write."""
-        return self._scan([w.folder for w in self._writes() if w.label == label]).drop(_WRITE)
+        return self._scan([write.folder for write in self._writes() if write.label == label])
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -104,7 +108,7 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if label and label in self.labels():
             return self.read_write(label)
-        attempts = self._attempts()
+        attempts = self.attempts()
         number = int(_FOLDER.search(attempts[-1])["number"]) + 1 if attempts else 0
         name = f"{_WRITE}={number:010d}-{kind}-{label}"
         if not _FOLDER.match(name):
@@ -119,29 +123,19 @@ class Table:
         folder = paths.child(self.path, name)
         writer = rows.write.format(self._format).partitionBy(*self._partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
-        return self._scan([folder]).drop(_WRITE)
+        return self._scan([folder])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        lacking = set(self._optional) - set(rows.columns)
-        return rows.select(
-            *[
-                (F.lit(None) if field.name in lacking else F.col(field.name))
-                .cast(field.dataType)
-                .alias(field.name)
-                for field in self.schema
-            ]
-        )
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_WRITE, StringType())])
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.format(self._format).schema(schema).option("basePath", self.path)
-        return reader.load(folders).select(*schema.names)
+        if lacking := set(self.schema.names) - {*rows.columns, *self._optional}:
+            raise ValueError(f"Rows for {self.path} lack the columns {sorted(lacking)}")
+        return rows.to(self.schema)
 
-    def _attempts(self) -> list[str]:
-        return paths.matching(self.spark, self.path, f"{_WRITE}=*")
+    def _scan(self, folders: list[str], *, with_write: bool = False) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select().to(self.schema).limit(0)
+        reader = self.spark.read.format(self._format).schema(self.schema)
+        rows = reader.option("basePath", self.path).load(folders)
+        return rows.selectExpr(*self.schema.names, *([_WRITE] if with_write else []))
 
     def _writes(self) -> list[_Write]:
         writes = []
@@ -182,8 +176,9 @@ class KeyedTable(Table):
     def read(self, before: str | None = None) -> DataFrame:
         """The winning row of every key, now or before the write labelled `before`."""
         folders = self.folders(before)
-        rows = self._scan(folders)
-        return self._winners(rows) if len(folders) > 1 else rows.drop(_WRITE)
+        if len(folders) <= 1:
+            return self._scan(folders)
+        return self._winners(self._scan(folders, with_write=True))
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert or update the given rows, of which there must be one per key."""
@@ -193,7 +188,8 @@ class KeyedTable(Table):
         else:
             # Stored writes are named by digits, which sort before any word.
             incoming = self._conform(rows).withColumn(_WRITE, F.lit("incoming"))
-            self.replace(self._winners(incoming.unionByName(self._scan(folders))), label)
+            stored = self._scan(folders, with_write=True)
+            self.replace(self._winners(incoming.unionByName(stored)), label)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in self.schema.names if name not in self._key])

@@ -45,9 +45,10 @@ def for_each_new_file(
 
 
 def file_prices(files: DataFrame) -> DataFrame:
-    """The self-service petrol and diesel lines of received files, with the `day` of their arrival."""
+    """The self-service petrol and diesel lines of received files, with their `day` of arrival."""
     day = utc_date("received_at")
-    dated = files.withColumns({"day": day, "snapshot_date": F.coalesce(price_files.banner_date(), day)})
+    snapshot_date = F.coalesce(price_files.banner_date(), day)
+    dated = files.withColumns({"day": day, "snapshot_date": snapshot_date})
     lines = price_files.parse_lines(price_files.strip_preamble(dated), drop_overlong=False)
     return cleaning.keep_forecastable(lines).select(
         "hash", "message_id", "day", "snapshot_date", "line_no", *SERIES, "price"

@@ -20,7 +20,9 @@ logger = logging.getLogger(__name__)
 # The largest message value that the topic accepts.
 MAX_MESSAGE_BYTES = 10_485_880
 
-_RECEIPTS = "file_path string, hash string, ingested_at timestamp, body_bytes bigint, published boolean"
+_RECEIPTS = """
+    file_path string, hash string, ingested_at timestamp, body_bytes bigint, published boolean
+"""
 _CORRECTED_PRICES = """
     file_name string, station_id bigint, fuel_code int, price double, file_path string,
     fetched_at timestamp

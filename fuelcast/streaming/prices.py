@@ -65,7 +65,7 @@ def keep_daily_stats(
 ) -> DataFrame:
     """Keep price statistics per day and fuel, setting aside lines that come after the grace period.
 
-    Lateness is judged by each line's own arrival time rather than by a watermark, so it does not
+    Lateness follows from each line's own arrival time rather than a watermark, so it does not
     depend on batch boundaries, and late lines are counted instead of vanishing. A micro-batch
     reads back only the days that it touches.
     """

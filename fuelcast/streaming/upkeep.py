@@ -26,7 +26,9 @@ _DAILY_DOCUMENTS = """
     snapshot_date date, station_id string, fuel string, doc_id bigint, price double,
     prediction double
 """
-_ACCURACY = "target_date date, fuel string, matches bigint, mae double, rmse double, naive_mae double"
+_ACCURACY = """
+    target_date date, fuel string, matches bigint, mae double, rmse double, naive_mae double
+"""
 
 
 def keep_timeline(
