@@ -77,7 +77,8 @@ def _exact_first(row: Sequence) -> tuple:
 
 def _agree(got, wanted, tolerance: float) -> bool:
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
-        return len(got) == len(wanted) and all(_agree(*both, tolerance) for both in zip(got, wanted))
+        agreements = (_agree(*both, tolerance) for both in zip(got, wanted))
+        return len(got) == len(wanted) and all(agreements)
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
