@@ -32,6 +32,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     prices.alert_on_jumps,
     prices.track_outages,
     upkeep.keep_timeline,
+    upkeep.feed_search_index,
     upkeep.track_accuracy,
     upkeep.update_models,
     history.backfill_archives,

@@ -14,7 +14,7 @@ from fuelcast.forecasting.regression import (
     with_line,
 )
 from fuelcast.functions.numbers import is_finite
-from fuelcast.operators.history import is_complete_pair, is_real_pair
+from fuelcast.operators.history import is_complete_pair, is_real_pair, last_real_price
 from fuelcast.operators.joins import join_lookup
 from fuelcast.operators.quantiles import value_at, value_counts, with_ranks
 from fuelcast.schemas import SERIES
@@ -86,6 +86,31 @@ def compare_penalties(
     return ranked.drop("is_lowest")
 
 
+def marker_effects(pairs: DataFrame, net: ElasticNet = DEFAULT_NET) -> DataFrame:
+    """For each series with marked and real pairs, its next forecast with and without the marked.
+
+    A marker is trained on as if it were a price, so a few absent days can pull a forecast far down.
+    """
+    series = pairs.groupBy(*SERIES).agg(
+        last_real_price().alias("price"),
+        F.struct(*moments(is_complete_pair())).alias("stored"),
+        F.struct(*moments(is_real_pair())).alias("real"),
+    )
+    series = series.where(F.col("real.n").between(1, F.col("stored.n") - 1))
+    for pairs_used, name in (("stored", "with_markers"), ("real", "without_markers")):
+        fitted = net.solve(series.select("*", f"{pairs_used}.*"))
+        series = fitted.select(*series.columns, predicted(F.col("price")).alias(name))
+    return series.select(
+        *SERIES,
+        F.col("real.n").alias("real_pairs"),
+        (F.col("stored.n") - F.col("real.n")).alias("marked_pairs"),
+        "price",
+        "with_markers",
+        "without_markers",
+        (F.col("with_markers") - F.col("without_markers")).alias("distortion"),
+    )
+
+
 def with_outcomes(daily: DataFrame) -> DataFrame:
     """Add to daily documents the `actual` price of the next calendar day, and `is_latest`."""
     in_order = Window.partitionBy("station_id", "fuel").orderBy("snapshot_date")

@@ -19,7 +19,6 @@ from fuelcast.forecasting.regression import (
     running_moments,
 )
 from fuelcast.functions.fuels import fuel_code
-from fuelcast.functions.numbers import is_positive
 from fuelcast.operators import cleaning, history, snapshots
 from fuelcast.operators.history import is_complete_pair, is_real_pair
 from fuelcast.operators.joins import join_lookup
@@ -123,9 +122,8 @@ def forecast_newest_snapshot(
 
 def forecast_ahead(pairs: DataFrame, days: int = 7, net: ElasticNet = DEFAULT_NET) -> DataFrame:
     """Forecast `days` days from each series' last real price, feeding each forecast back in."""
-    last_real = F.max(F.when(is_positive("y_price"), F.struct("seq", "y_price")))
     series = pairs.groupBy(*SERIES).agg(
-        *moments(is_complete_pair()), last_real["y_price"].alias("start_price")
+        *moments(is_complete_pair()), history.last_real_price().alias("start_price")
     )
     fitted = net.solve(series.where((F.col("n") > 0) & F.col("start_price").isNotNull()))
     forecasts = [predicted(F.col("start_price"))]

@@ -75,6 +75,11 @@ def daily_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def index_fields() -> list[Column]:
+    """The columns of a fitted document under the names that the index gives them."""
+    return [F.col(ours).alias(theirs) for ours, theirs in INDEX_FIELDS.items()]
+
+
 def for_search_index(documents: DataFrame) -> DataFrame:
     """Fit documents to the index's mapping, and add `accepted` and the JSON `document`.
 
@@ -89,6 +94,5 @@ def for_search_index(documents: DataFrame) -> DataFrame:
             "prediction": finite_or_null(F.col("prediction").cast("float")),
         }
     )
-    fields = F.struct(*[F.col(ours).alias(theirs) for ours, theirs in INDEX_FIELDS.items()])
-    as_json = F.to_json(fields, {"ignoreNullFields": "true"})
+    as_json = F.to_json(F.struct(*index_fields()), {"ignoreNullFields": "true"})
     return fitted.withColumn("document", F.when(F.col("accepted"), as_json))

@@ -33,6 +33,11 @@ def is_real_pair() -> Column:
     return is_positive("x_price") & is_positive("y_price")
 
 
+def last_real_price() -> Column:
+    """An aggregate for a series' last label that is a real price; of several, the greatest."""
+    return F.max(F.when(is_positive("y_price"), F.struct("seq", "y_price")))["y_price"]
+
+
 def station_quotes(prices: DataFrame, snapshot: str, order: Sequence[str]) -> DataFrame:
     """One row per snapshot and station. `prices` holds its first price of each fuel, by code."""
     firsts = [

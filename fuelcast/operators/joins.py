@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelcast.operators.sizes import fits_broadcast, fits_one_task
+from fuelcast.sources.scratch import materialize
 
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 100_000
+MAX_PIECES = 10_000
 MAX_HOT_KEYS = 10_000
 
 
@@ -16,14 +18,17 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows with skewed keys to a lookup table that has few rows per key.
 
-    The lookup is broadcast if Spark estimates it to be small. Otherwise both sides are shuffled,
-    with the hot keys salted unless all the rows together are no more than one task's work.
+    A lookup that proves small is broadcast. Otherwise both sides are shuffled, with the hot keys
+    salted unless all the rows together are no more than one task's work.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    if fits_one_task(rows):
-        return rows.join(lookup, list(keys), how)
-    return salted_join(rows, lookup, keys, how, ROWS_PER_TASK)
+    if not fits_broadcast(lookup):
+        if fits_one_task(rows):
+            return rows.join(lookup, list(keys), how)
+        # Spark takes an aggregate to be as large as its input. Once written, its size is known.
+        lookup = materialize(lookup, "lookup")
+        if not fits_broadcast(lookup):
+            return salted_join(rows, lookup, keys, how, ROWS_PER_TASK)
+    return rows.join(F.broadcast(lookup), list(keys), how)
 
 
 def salted_join(
@@ -39,10 +44,11 @@ def salted_join(
     # one in MAX_HOT_KEYS of the rows.
     hot_keys = F.broadcast(
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"), *keys)
+        .agg(F.ceil(F.count("*") / rows_per_task).alias("_tasks"))
+        .where(F.col("_tasks") > 1)
+        .orderBy(F.desc("_tasks"), *keys)
         .limit(MAX_HOT_KEYS)
+        .select(*keys, F.least("_tasks", F.lit(MAX_PIECES)).alias("_pieces"))
     )
     pieces = F.coalesce("_pieces", F.lit(1))
     # The input partition separates even identical rows, and stays the same when a task is retried.

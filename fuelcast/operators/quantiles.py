@@ -27,11 +27,14 @@ def with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     Group the result by `keys`, which must not be null, to aggregate with `value_at` or `median`.
     """
     group = Window.partitionBy(*keys)
+    if not fits_one_task(counts):
+        # Prices repeat a lot, so the counts of a large input often turn out to be small.
+        counts = materialize(counts, "value-counts")
     if fits_one_task(counts):
         reached = F.sum("count").over(group.orderBy("value"))
         return counts.withColumns({"reached": reached, "n": F.sum("count").over(group)})
 
-    banded = materialize(counts.withColumn("band", _band(F.col("value"))), "value-counts")
+    banded = counts.withColumn("band", _band(F.col("value")))
     size = F.sum("count")
     bands = banded.groupBy(*keys, "band").agg(
         (F.sum(size).over(group.orderBy("band")) - size).alias("below"),

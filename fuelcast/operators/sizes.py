@@ -5,7 +5,8 @@ They read Spark's statistics, so they run no job. Both plans always give the sam
 
 from pyspark.sql import DataFrame
 
-ONE_TASK_BYTES = 64 << 20
+# Of compressed Parquet; about two million price lines.
+ONE_TASK_BYTES = 16 << 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -29,7 +29,7 @@ RECORD_COUNT_HISTOGRAM = f"""
 WITH {RECENT},
 minutes AS (
     SELECT newest - to_minutes(unnest(range(121))) AS bucket_start
-    FROM (SELECT date_trunc('minute', max(scored_at)) AS newest FROM recent)
+    FROM (SELECT date_trunc('minute', max(scored_at)) AS newest FROM recent HAVING count(*) > 0)
 )
 SELECT bucket_start, nullif(count(doc_id), 0) AS documents
 FROM minutes LEFT JOIN recent ON date_trunc('minute', scored_at) = bucket_start GROUP BY ALL

@@ -10,6 +10,7 @@ from fuelcast.forecasting import (
     network,
     segments,
 )
+from fuelcast.forecasting.regression import LEAST_SQUARES
 from fuelcast.jobs import forecast
 from fuelcast.operators.cleaning import daily_prices
 from fuelcast.operators.documents import daily_documents
@@ -25,6 +26,13 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def next_day_forecast_unpenalised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the same prices by least squares, without markers, so that they follow today's."""
+    return models.forecast_newest_snapshot(
+        REPORTS.read(spark, data_dir), REGISTRY.read(spark, data_dir), LEAST_SQUARES, marker=None
+    )
+
+
 def train_series_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save an elastic net for every registered station and fuel."""
     saved = forecast.train(
@@ -87,6 +95,11 @@ def tune_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_penalties(PAIRS.read(spark, data_dir))
 
 
+def marker_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far training on the markers for absent prices moves each series' forecast."""
+    return evaluation.marker_effects(PAIRS.read(spark, data_dir))
+
+
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 90 percent band, learned from past errors, around each series' current forecast."""
     return evaluation.error_bands(daily_documents(read_documents(spark, SERVED.path(data_dir))))

@@ -23,19 +23,29 @@ scored_lines AS (
     FROM (SELECT DISTINCT * FROM price_reports WHERE {MAIN_PRICE}) JOIN road_rows USING (station_id)
 )"""
 
-NEXT_DAY_FORECAST = f"""
-WITH {REPORT_PAIRS},{SCORED_LINES},
-models AS (
-    SELECT station_id, fuel_code, {fitted_line()}
-    FROM marked_pairs JOIN adjacent USING (station_id, seq)
-    WHERE y_snapshot < (SELECT max(snapshot) FROM snapshots) GROUP BY station_id, fuel_code
-)
+_BEFORE_NEWEST = "y_snapshot < (SELECT max(snapshot) FROM snapshots)"
+_NEWEST_FORECASTS = """
 SELECT line_no, registry_row, snapshot_date, station_id, fuel, price, coalesce(n, 0) AS n,
     intercept + slope * price AS prediction
 FROM scored_lines LEFT JOIN models USING (station_id, fuel_code)
 WHERE snapshot_date = (SELECT max(snapshot) FROM snapshots)
 """
 
+NEXT_DAY_FORECAST = f"""
+WITH {REPORT_PAIRS},{SCORED_LINES},
+models AS (
+    SELECT station_id, fuel_code, {fitted_line()}
+    FROM marked_pairs JOIN adjacent USING (station_id, seq)
+    WHERE {_BEFORE_NEWEST} GROUP BY station_id, fuel_code
+){_NEWEST_FORECASTS}"""
+
+NEXT_DAY_FORECAST_UNPENALISED = f"""
+WITH {REPORT_PAIRS},{SCORED_LINES},
+models AS (
+    SELECT station_id, fuel_code, {fitted_line("0", "0")}
+    FROM pairs WHERE {_BEFORE_NEWEST} AND {COMPLETE_PAIR} GROUP BY station_id, fuel_code
+){_NEWEST_FORECASTS}"""
+
 TRAIN_SERIES_MODELS = f"WITH {MODELS} FROM models WHERE {REGISTERED}"
 
 SCORE_AND_SERVE = f"""
@@ -148,6 +158,23 @@ SELECT * EXCLUDE (is_worse),
 FROM (SELECT *, mae > min(mae) OVER (PARTITION BY fuel_code) + 1e-9 AS is_worse FROM errors)
 """
 
+MARKER_DISTORTION = f"""
+WITH {MODELS},
+unmarked AS (
+    SELECT station_id, fuel_code, {fitted_line()}
+    FROM training_pairs WHERE {REAL_PAIR} GROUP BY station_id, fuel_code
+),
+latest AS (
+    SELECT station_id, fuel_code, last(y_price ORDER BY seq, y_price) AS price
+    FROM training_pairs WHERE isfinite(y_price) AND y_price > 0 GROUP BY ALL
+)
+SELECT station_id, fuel_code, u.n AS real_pairs, m.n - u.n AS marked_pairs, price,
+    m.intercept + m.slope * price AS with_markers, u.intercept + u.slope * price AS without_markers,
+    with_markers - without_markers AS distortion
+FROM models AS m JOIN unmarked AS u USING (station_id, fuel_code)
+JOIN latest USING (station_id, fuel_code) WHERE m.n > u.n
+"""
+
 FORECAST_INTERVALS = f"""
 WITH {OUTCOMES},
 spreads AS (SELECT fuel, list_sort(list(actual - prediction)) AS sorted FROM outcomes GROUP BY 1),

@@ -23,13 +23,15 @@ SELECT file_path, hash, ingested_at, strlen(body) AS body_bytes,
 FROM encoded
 """
 
-LOAD_PRICE_FILES = rf"""
+FILE_DATE = rf"""coalesce(
+    try_cast(regexp_extract(body, '^Estrazione del (\d{{4}}-\d\d-\d\d)(\r?\n|$)', 1) AS DATE),
+    try_strptime(regexp_extract(file_name, '^prices-(\d{{8}})\.csv$', 1), '%Y%m%d')::DATE,
+    {utc("fetched_at")}::DATE
+)"""
+
+LOAD_PRICE_FILES = f"""
 WITH texts AS (
-    SELECT file_path, body, {SKIPPED_BY_BANNER}, coalesce(
-        try_cast(regexp_extract(body, '^Estrazione del (\d{{4}}-\d\d-\d\d)(\r?\n|$)', 1) AS DATE),
-        try_strptime(regexp_extract(file_name, '^prices-(\d{{8}})\.csv$', 1), '%Y%m%d')::DATE,
-        {utc("fetched_at")}::DATE
-    ) AS snapshot_date
+    SELECT file_path, body, {SKIPPED_BY_BANNER}, {FILE_DATE} AS snapshot_date
     FROM price_files WHERE ends_with(file_name, '.csv')
     QUALIFY row_number() OVER (PARTITION BY body ORDER BY fetched_at, file_path) = 1
 ),{PRICE_LINES}

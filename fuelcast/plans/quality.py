@@ -17,6 +17,11 @@ def corrected_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.corrections(FILES.read(spark, data_dir))
 
 
+def feed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per feed and day, whether its file came, how late and in how many versions."""
+    return quality.deliveries(FILES.read(spark, data_dir))
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per snapshot, the lines that survive each cleaning rule and the rows to be scored."""
     return quality.funnel(REPORTS.read(spark, data_dir), REGISTRY.read(spark, data_dir))

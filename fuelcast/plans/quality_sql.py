@@ -1,5 +1,6 @@
 """The quality queries in DuckDB's SQL."""
 
+from fuelcast.plans.ingest_sql import FILE_DATE
 from fuelcast.plans.shared_sql import (
     DAILY,
     MAIN_PRICE,
@@ -8,6 +9,7 @@ from fuelcast.plans.shared_sql import (
     REGISTERED,
     ROAD_ROWS,
     SKIPPED_BY_BANNER,
+    utc,
 )
 
 FILE_QUALITY_REPORT = rf"""
@@ -58,6 +60,21 @@ FULL JOIN (FROM prices WHERE fetch_no = fetch_count) AS later
 WHERE earlier.price IS DISTINCT FROM later.price
 """
 
+FEED_DELIVERIES = f"""
+WITH dated AS (
+    SELECT *, {FILE_DATE} AS snapshot_date FROM price_files WHERE ends_with(file_name, '.csv')
+),
+days AS (
+    SELECT feed,
+        unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY))::DATE
+            AS snapshot_date
+    FROM dated GROUP BY feed
+)
+SELECT feed, snapshot_date, count(body) AS fetches, count(DISTINCT body) AS versions,
+    ({utc("min(fetched_at)")}::DATE - snapshot_date)::INT AS days_late
+FROM days LEFT JOIN dated USING (feed, snapshot_date) GROUP BY feed, snapshot_date
+"""
+
 CLEANING_FUNNEL = f"""
 WITH {ROAD_ROWS},
 scored AS (

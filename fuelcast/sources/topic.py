@@ -26,16 +26,21 @@ class FolderTopic:
 
         Offsets rise from write to write and, inside one, with the time stamp. They have gaps.
         """
-        highest = self._table.read().agg(F.max("message_id")).first()[0]
-        first_offset = 0 if highest is None else highest + 1
         messages = records.orderBy("timestamp", "key").select(
-            (F.monotonically_increasing_id() + first_offset).alias("message_id"),
+            (F.monotonically_increasing_id() + self._next_offset()).alias("message_id"),
             F.col("key").alias("message_key"),
             F.col("value").alias("message_value"),
             F.col("timestamp").alias("received_at"),
         )
         self._table.append(messages, label)
 
+    def _next_offset(self) -> int:
+        for label in reversed(self._table.labels()):
+            highest = self._table.read_write(label).agg(F.max("message_id")).first()[0]
+            if highest is not None:
+                return highest + 1
+        return 0
+
 
 class KafkaTopic:
     """A Kafka topic. Spark's Kafka connector must be on the class path."""

@@ -1,4 +1,4 @@
-"""Jobs that keep charts, accuracy figures and models current as documents and pairs arrive."""
+"""Jobs that keep charts, a search index, accuracy figures and models current as data arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,14 @@ from fuelcast.forecasting.regression import DEFAULT_NET, ElasticNet
 from fuelcast.functions.times import DAY
 from fuelcast.operators import history, snapshots
 from fuelcast.operators.cleaning import DAILY_KEY
-from fuelcast.operators.documents import daily_documents
+from fuelcast.operators.documents import daily_documents, for_search_index, index_fields
 from fuelcast.operators.joins import join_lookup
 from fuelcast.operators.ranking import reversed_order
 from fuelcast.reports.dashboard import timeline
 from fuelcast.schemas import SERIES
 from fuelcast.sources.inputs import stream_table
 from fuelcast.sources.paths import child
-from fuelcast.sources.stores import ModelStore, stream_documents
+from fuelcast.sources.stores import SERVING_PREFIX, ModelStore, stream_documents
 from fuelcast.sources.table import KeyedTable, Table
 from fuelcast.streaming.batches import CATCH_UP, Pace, run_batches
 
@@ -52,6 +52,33 @@ def keep_timeline(
     return table.read()
 
 
+def feed_search_index(
+    spark: SparkSession,
+    *,
+    serving: str,
+    nodes: str,
+    state: str,
+    index: str = SERVING_PREFIX,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Send new documents to an Elasticsearch index, and return those that it would refuse.
+
+    Documents are sent under their ids, so a retry overwrites instead of repeating them. The
+    Elasticsearch connector for Spark must be on the class path.
+    """
+    refused = Table(spark, child(state, "refused"), schemas.SERVED_PRICES)
+    options = {"es.nodes": nodes, "es.mapping.id": "doc_id", "es.mapping.exclude": "doc_id"}
+
+    def send(documents: DataFrame, label: str) -> None:
+        fitted = for_search_index(documents)
+        accepted = fitted.where("accepted").select("doc_id", *index_fields())
+        accepted.write.save(index, format="es", mode="append", **options)
+        refused.append(fitted.where(~F.col("accepted")), label)
+
+    run_batches(stream_documents(spark, serving, pace.batch_limit), send, state, pace)
+    return refused.read()
+
+
 def track_accuracy(
     spark: SparkSession, *, serving: str, output: str, state: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
