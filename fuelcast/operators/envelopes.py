@@ -49,9 +49,9 @@ def decode(messages: DataFrame) -> DataFrame:
 
 
 def carried_files(messages: DataFrame) -> DataFrame:
-    """The file that each usable message carries."""
+    """The usable messages, with the `hash` and `body` of their file in place of their bytes."""
     usable = decode(messages).where(F.col("defect").isNull())
-    return usable.select("hash", "message_id", "received_at", "body")
+    return usable.drop("message_key", "message_value", "published_at", "defect")
 
 
 def distinct_files(messages: DataFrame) -> DataFrame:

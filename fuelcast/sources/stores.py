@@ -66,7 +66,8 @@ def read_documents(spark: SparkSession, serving: str, prefix: str = SERVING_PREF
 
     `serving` is a folder of serving tables, or one `*.parquet` table that names them in
     `index_name`. Its files are listed here, once, so every query on the result sees the same
-    documents even while a job is adding more.
+    documents even while a job is adding more. A document without a `doc_id` of its own gets a
+    hash of its origin.
     """
     return _documents(spark, serving, prefix, partial(read_table, spark))
 
@@ -93,9 +94,9 @@ def _documents(
 
     def identified(table: str) -> DataFrame:
         name = F.lit(table.rpartition("/")[2])
-        doc_id = F.xxhash64(name, "hash", "snapshot_date", "line_no", "registry_row")
-        identity = {"doc_id": doc_id, "index_name": name}
-        rows = read(table, schemas.SERVING_TABLE).withColumns(identity)
+        origin = F.xxhash64(name, "hash", "snapshot_date", "line_no", "registry_row")
+        identity = {"doc_id": F.coalesce("doc_id", origin), "index_name": name}
+        rows = read(table, f"doc_id bigint, {schemas.SERVING_TABLE}").withColumns(identity)
         return rows.select(*StructType.fromDDL(schemas.SERVED_PRICES).names)
 
     tables = paths.matching(spark, serving, f"{prefix}*")

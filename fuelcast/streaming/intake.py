@@ -2,12 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelcast.functions.times import floor_time, micros, utc_date
 from fuelcast.operators import cleaning, envelopes, price_files, snapshots
-from fuelcast.schemas import SERIES
 from fuelcast.sources.inputs import read_registry
 from fuelcast.sources.paths import child
 from fuelcast.sources.scratch import cached
@@ -25,9 +24,17 @@ _CLEAN_PRICES = """
 
 
 def for_each_new_file(
-    spark: SparkSession, topic: str, handle: BatchHandler, state: str, pace: Pace
-) -> DataFrame:
-    """Call `handle` with each micro-batch's unseen files, and return the list of all files seen.
+    spark: SparkSession,
+    topic: str,
+    handle: BatchHandler,
+    state: str,
+    pace: Pace,
+    clock: Column | None = None,
+) -> None:
+    """Call `handle` with each micro-batch's unseen files.
+
+    They carry `taken_at`, the time on the `clock`. By default that is when the micro-batch was
+    first formed, which a retry does not change.
 
     Hashes are remembered in a table rather than with `dropDuplicates`, which would keep any one
     of a file's copies, not the first, and would send all of them to a single task.
@@ -40,8 +47,9 @@ def for_each_new_file(
             handle(files, label)
             seen.append(files, label)
 
-    run_batches(open_topic(spark, topic).stream(pace.batch_limit), take_new, state, pace)
-    return seen.read()
+    taken_at = F.current_timestamp() if clock is None else clock
+    stream = open_topic(spark, topic).stream(pace.batch_limit).withColumn("taken_at", taken_at)
+    run_batches(stream, take_new, state, pace)
 
 
 def file_prices(files: DataFrame) -> DataFrame:
@@ -50,9 +58,7 @@ def file_prices(files: DataFrame) -> DataFrame:
     snapshot_date = F.coalesce(price_files.banner_date(), day)
     dated = files.withColumns({"day": day, "snapshot_date": snapshot_date})
     lines = price_files.parse_lines(price_files.strip_preamble(dated), drop_overlong=False)
-    return cleaning.keep_forecastable(lines).select(
-        "hash", "message_id", "day", "snapshot_date", "line_no", *SERIES, "price"
-    )
+    return cleaning.keep_forecastable(lines).drop("received_at", "fuel", "is_self", "reported_at")
 
 
 def clean_prices(

@@ -6,17 +6,17 @@ the same whether a micro-batch holds part of a day or, after an outage, many day
 of Spark jobs depends on neither the days nor the stations.
 """
 
-from collections.abc import Callable
-from datetime import UTC, date, datetime
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast import schemas
 from fuelcast.forecasting.models import fit_by_day, fit_series, score
 from fuelcast.forecasting.regression import DEFAULT_NET, ElasticNet
+from fuelcast.functions.times import utc_date
 from fuelcast.jobs.history import backfill_archives
-from fuelcast.operators import cleaning, history, snapshots
+from fuelcast.operators import cleaning, history
 from fuelcast.operators.documents import as_documents
 from fuelcast.operators.registry import road_stations
 from fuelcast.schemas import SERIES
@@ -26,13 +26,6 @@ from fuelcast.sources.stores import ModelStore, PairStore, ServingTable
 from fuelcast.streaming.batches import CATCH_UP, Pace
 from fuelcast.streaming.intake import file_prices, for_each_new_file
 
-Clock = Callable[[], datetime]
-
-
-def utc_now() -> datetime:
-    """The wall clock."""
-    return datetime.now(UTC)
-
 
 def forecast_and_retrain(
     spark: SparkSession,
@@ -45,7 +38,7 @@ def forecast_and_retrain(
     state: str,
     net: ElasticNet = DEFAULT_NET,
     pace: Pace = CATCH_UP,
-    clock: Clock = utc_now,
+    clock: Column | None = None,
 ) -> DataFrame:
     """Retrain all models, forecast and serve the new prices, then add them to the history.
 
@@ -58,22 +51,21 @@ def forecast_and_retrain(
     serving.create()
 
     def forecast(files: DataFrame, label: str) -> None:
-        now = clock()
         stations = read_registry(spark, registry)
         with cached(_road_prices(files, stations)) as prices:
-            days = snapshots.distinct_days(prices, "day")
+            days = _arrival_days(prices)
             if not days:
                 return
             stored = pairs.read(before=label)
-            with cached(_new_pairs(stored, prices, days, pace, now)) as added:
-                fitted = fit_by_day(stored.unionByName(added), days, net)
+            with cached(_new_pairs(stored, prices, days, pace)) as added:
+                fitted = fit_by_day(stored.unionByName(added), list(days), net)
                 by_day = models.by_day().append(fitted, label)
-                models.replace(by_day.where(F.col("day") == days[-1]), label)
+                models.replace(by_day.where(F.col("day") == max(days)), label)
                 scored = cleaning.enrich(score(prices, by_day, [*SERIES, "day"]), stations)
-                serving.append(as_documents(scored, F.lit(now)), label)
+                serving.append(as_documents(scored, F.col("taken_at")), label)
                 pairs.append(added, label)
 
-    for_each_new_file(spark, topic, forecast, state, pace)
+    for_each_new_file(spark, topic, forecast, state, pace, clock)
     return serving.read()
 
 
@@ -88,7 +80,7 @@ def forecast_with_saved_models(
     state: str,
     net: ElasticNet = DEFAULT_NET,
     pace: Pace = CATCH_UP,
-    clock: Clock = utc_now,
+    clock: Column | None = None,
 ) -> DataFrame:
     """Forecast and serve the new prices with the saved models, leaving models and history alone.
 
@@ -100,9 +92,9 @@ def forecast_with_saved_models(
     def forecast(files: DataFrame, label: str) -> None:
         models = saved_or_new_models(spark, pair_store, model_store, net)
         scored = cleaning.enrich(score(file_prices(files), models), read_registry(spark, registry))
-        serving.append(as_documents(scored, F.lit(clock())), label)
+        serving.append(as_documents(scored, F.col("taken_at")), label)
 
-    for_each_new_file(spark, topic, forecast, state, pace)
+    for_each_new_file(spark, topic, forecast, state, pace, clock)
     return serving.read()
 
 
@@ -114,18 +106,17 @@ def extend_history(
     pair_store: str,
     state: str,
     pace: Pace = CATCH_UP,
-    clock: Clock = utc_now,
+    clock: Column | None = None,
 ) -> DataFrame:
     """Append one pair per day to every series, starting those that are new; return the store."""
     pairs = PairStore(spark, pair_store)
 
     def extend(files: DataFrame, label: str) -> None:
-        now = clock()
         with cached(_road_prices(files, read_registry(spark, registry))) as prices:
-            if days := snapshots.distinct_days(prices, "day"):
-                pairs.append(_new_pairs(pairs.read(before=label), prices, days, pace, now), label)
+            if days := _arrival_days(prices):
+                pairs.append(_new_pairs(pairs.read(before=label), prices, days, pace), label)
 
-    for_each_new_file(spark, topic, extend, state, pace)
+    for_each_new_file(spark, topic, extend, state, pace, clock)
     return pairs.read()
 
 
@@ -175,8 +166,13 @@ def _road_prices(files: DataFrame, registry: DataFrame) -> DataFrame:
     return cleaning.keep_registered(file_prices(files), road_stations(registry))
 
 
+def _arrival_days(prices: DataFrame) -> dict[date, bool]:
+    """The days of a micro-batch, and whether each was over when the batch was taken."""
+    return dict(prices.select("day", utc_date("taken_at") > F.col("day")).distinct().collect())
+
+
 def _new_pairs(
-    stored: DataFrame, prices: DataFrame, days: list[date], pace: Pace, now: datetime
+    stored: DataFrame, prices: DataFrame, days: dict[date, bool], pace: Pace
 ) -> DataFrame:
     """The pairs for a micro-batch's prices, and for the series that a closed day has left out.
 
@@ -186,7 +182,7 @@ def _new_pairs(
     """
     left_open = stored.agg(F.max("y_date")).first()[0]
     closed = sorted({*days, left_open} - {None})
-    if pace.batch_limit or closed[-1] >= now.astimezone(UTC).date():
+    if pace.batch_limit or not days.get(closed[-1]):
         closed.pop()
     firsts = cleaning.first_prices(prices, [*SERIES, "day"], ["message_id", "line_no"])
     return history.next_pairs(

@@ -16,6 +16,7 @@ from fuelcast.sources.dataset import MESSAGES, PAIRS, REGISTRY
 from fuelcast.sources.stores import ModelStore, PairStore
 from fuelcast.streaming import live
 from fuelcast.streaming.batches import Pace
+from fuelcast.streaming.intake import for_each_new_file
 from tests.builders import (
     day,
     deliver,
@@ -72,7 +73,7 @@ def test_failures_and_days_cut_in_two_change_nothing(spark, small_dataset, where
 
 def test_a_station_is_absent_only_once_its_day_is_over(spark, where, send):
     def run_at(on: int, hours: int):
-        return live.forecast_and_retrain(spark, clock=lambda: moment(on, hours), **where)
+        return live.forecast_and_retrain(spark, clock=F.lit(moment(on, hours)), **where)
 
     send(1, 11, {1: 1.0, 2: 2.0, 3: 3.0})
     send(2, 11, {1: 1.2})
@@ -97,6 +98,19 @@ def test_a_station_is_absent_only_once_its_day_is_over(spark, where, send):
     assert rows_of(saved, "station_id", "intercept") == [(1, 1.2), (2, 2.2)]
 
 
+def test_a_retried_batch_keeps_the_time_of_its_first_attempt(spark, where, send):
+    times = []
+
+    def note_time(files, label) -> None:
+        times.extend(rows_of(files, "taken_at"))
+
+    send(1, 11, {1: 1.8})
+    run_with_interruptions(
+        lambda: for_each_new_file(spark, where["topic"], note_time, where["state"], Pace())
+    )
+    assert len(times) == 2 and times[0] == times[1]
+
+
 def test_a_batch_without_prices_trains_nothing(spark, where, send):
     send(1, 11, {404: 1.8})
     assert not rows_of(live.forecast_and_retrain(spark, **where))
