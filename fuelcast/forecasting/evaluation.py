@@ -140,7 +140,9 @@ def accuracy(daily: DataFrame) -> DataFrame:
 
 def error_bands(daily: DataFrame, coverage_percent: int = 90) -> DataFrame:
     """Each series' current forecast with a band, from the exact quantiles of its fuel's errors."""
-    forecasts = with_outcomes(daily).where(is_finite("prediction"))
+    # The join would add the null check to one of the two uses only, and so keep them from sharing
+    # their scan and shuffles.
+    forecasts = with_outcomes(daily).where(is_finite("prediction") & F.col("fuel").isNotNull())
     settled = forecasts.where(F.col("actual").isNotNull())
     errors = value_counts(settled, ["fuel"], F.col("actual") - F.col("prediction"))
     n = F.col("n")
