@@ -55,6 +55,25 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     serving.export_documents,
 )
 
+_SHARED_OPTIONS = {
+    "archives": "folder of *.tar.gz files, or a *.parquet table of them",
+    "landing": "folder of price files, or a *.parquet table of them",
+    "topic": "kafka://<servers>/<name>, or a folder that stands for a topic",
+    "reports": "table of parsed price lines",
+    "registry": "table of stations",
+    "pair_store": "table of training pairs",
+    "model_store": "table of saved models",
+    "serving_table": "table that documents are added to; the dashboard reads those named prices*",
+    "serving": "folder of serving tables, or a *.parquet table of documents",
+    "output": "folder for the job's result",
+    "state": "folder for the stream's checkpoint and memory; pass the same one to resume",
+    "marker": "what is stored for an absent price, or 'none' for null",
+    "penalty": "strength of the elastic net; 0 gives least squares",
+    "mix": "share of the penalty that is L1",
+    "interval": "keep running, with a micro-batch this often, such as '1 minute'",
+    "batch_limit": "most files, or Kafka messages, in one micro-batch",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a job or a named query, and show or save its result."""
@@ -109,11 +128,13 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             _add_options(command, parameter.annotation)
         elif convert := _converter(parameter.annotation):
             flag = f"--{name.replace('_', '-')}"
-            if parameter.default is parameter.empty:
-                command.add_argument(flag, type=convert, required=True)
-            else:
-                default = parameter.default
-                command.add_argument(flag, type=convert, default=default, help=f"[{default}]")
+            is_required = parameter.default is parameter.empty
+            text = _SHARED_OPTIONS.get(name, "")
+            if not is_required and parameter.default is not None:
+                text += f" (default: {parameter.default})"
+            command.add_argument(
+                flag, type=convert, required=is_required, default=parameter.default, help=text
+            )
 
 
 def _arguments(function: Callable, options: argparse.Namespace) -> dict:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fuelcast.operators.sizes import ONE_TASK_BYTES, input_bytes
+
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,7 +42,7 @@ def csv_members(archives: DataFrame) -> DataFrame:
     archives = archives.select("archive_name", "archive_bytes")
     # Splits are sized by compressed bytes, which understates the work that they hold.
     cores = archives.sparkSession.sparkContext.defaultParallelism
-    if archives.rdd.getNumPartitions() < cores:
+    if input_bytes(archives) < cores * ONE_TASK_BYTES:
         archives = archives.repartition(cores, "archive_name")
     unpack = partial(_unpack, schema=to_arrow_schema(StructType.fromDDL(_UNPACKED)))
     return archives.mapInArrow(unpack, _UNPACKED).select(

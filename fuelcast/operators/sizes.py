@@ -17,8 +17,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether all the inputs behind the rows are no more than one task would be given anyway."""
+    return input_bytes(rows) <= ONE_TASK_BYTES
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the files and other inputs that the rows are computed from."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes(inputs.apply(index)) for index in range(inputs.size())) <= ONE_TASK_BYTES
+    return sum(_bytes(inputs.apply(index)) for index in range(inputs.size()))
 
 
 def _bytes(plan) -> int:

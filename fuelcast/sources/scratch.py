@@ -9,9 +9,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fuelcast.session import overridden
 from fuelcast.sources.paths import child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -43,7 +45,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes use them. Lost blocks are recomputed."""
-    rows.persist()
+    # Spark otherwise keeps every shuffle partition of a cached plan, and each write from a small
+    # batch would leave that many tiny files.
+    with overridden(rows.sparkSession, _MERGE_CACHED_PARTITIONS, True):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -4,8 +4,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from fuelcast.session import overridden
 from fuelcast.sources.paths import child
+from fuelcast.sources.table import KeyedTable
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -25,27 +28,51 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_batches(
-    stream: DataFrame, handle: BatchHandler, state: str, pace: Pace, output_mode: str = "append"
-) -> None:
+def run_batches(stream: DataFrame, handle: BatchHandler, state: str, pace: Pace) -> None:
     """Call `handle` with every micro-batch and its label, until the stream ends or fails.
 
     A retried batch has the same label, so tables skip the writes that it had already completed.
     The label includes the checkpoint's id, because a new checkpoint counts from 0 again.
     """
+    _await(_start(stream, "append", handle, state, pace))
+
+
+def upsert_aggregates(
+    aggregates: DataFrame, table: KeyedTable, state: str, pace: Pace, state_partitions: int
+) -> None:
+    """Keep a table equal to a streaming aggregation, by upserting the groups that change."""
+
+    def upsert(changed: DataFrame, label: str) -> None:
+        if label in table.labels():
+            # An aggregation saves its state only when its output is consumed, also on a retry.
+            changed.write.save(format="noop", mode="append")
+        else:
+            table.upsert(changed, label)
 
+    # Every partition writes a state file in every micro-batch, even if it holds nothing.
+    with overridden(aggregates.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
+        query = _start(aggregates, "update", upsert, state, pace)
+    _await(query)
+
+
+def _start(
+    stream: DataFrame, output_mode: str, handle: BatchHandler, state: str, pace: Pace
+) -> StreamingQuery:
     def labelled(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{query_id}-{batch_id}")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
+    return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", child(state, "checkpoint"))
         .trigger(**trigger)
         .foreachBatch(labelled)
         .start()
     )
+
+
+def _await(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:

@@ -130,6 +130,7 @@ def install(
     model_store: str,
     serving_table: str,
     state: str,
+    marker: float | None = history.BACKFILL_MARKER,
     net: ElasticNet = DEFAULT_NET,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -138,7 +139,9 @@ def install(
     A restart finds the pair store complete and skips the backfill, keeping what the stream added.
     """
     if not PairStore(spark, pair_store).exists():
-        backfill_archives(spark, archives=archives, registry=registry, pair_store=pair_store)
+        backfill_archives(
+            spark, archives=archives, registry=registry, pair_store=pair_store, marker=marker
+        )
     return forecast_and_retrain(
         spark,
         topic=topic,

@@ -19,9 +19,10 @@ from fuelcast.sources.inputs import stream_table
 from fuelcast.sources.paths import child
 from fuelcast.sources.stores import SERVING_PREFIX, ModelStore, stream_documents
 from fuelcast.sources.table import KeyedTable, Table
-from fuelcast.streaming.batches import CATCH_UP, Pace, run_batches
+from fuelcast.streaming.batches import CATCH_UP, Pace, run_batches, upsert_aggregates
 
 _TIMELINE = "fuel string, bucket_start timestamp, documents bigint, price double, prediction double"
+_TIMELINE_PARTITIONS = 4
 _DAILY_DOCUMENTS = """
     snapshot_date date, station_id string, fuel string, doc_id bigint, price double,
     prediction double
@@ -39,16 +40,8 @@ def keep_timeline(
     There is no watermark, so no document is too late. The state grows by two rows a minute.
     """
     table = KeyedTable(spark, output, _TIMELINE, key=["bucket_start", "fuel"])
-
-    def upsert(changed_minutes: DataFrame, label: str) -> None:
-        if label in table.labels():
-            # The aggregation saves its state only when its output is consumed, also on a retry.
-            changed_minutes.write.save(format="noop", mode="append")
-        else:
-            table.upsert(changed_minutes, label)
-
     minutes = timeline(stream_documents(spark, serving, pace.batch_limit), ["fuel"])
-    run_batches(minutes, upsert, state, pace, output_mode="update")
+    upsert_aggregates(minutes, table, state, pace, _TIMELINE_PARTITIONS)
     return table.read()
 
 

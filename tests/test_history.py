@@ -104,6 +104,15 @@ def test_the_newest_snapshot_is_forecast_from_the_earlier_ones(spark, tmp_path,
     assert_same_rows(forecasts, [(1, 2, 1.83), (2, 0, None)])
 
 
+def test_a_station_lies_in_one_stretch_of_one_file(spark, medium_dataset, places, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    inputs = {"reports": REPORTS.path(medium_dataset), "registry": REGISTRY.path(medium_dataset)}
+    stored = history.rebuild_pairs(spark, **inputs, **places("pair_store"))
+    files = [pq.read_table(file)["station_id"].to_pylist() for file in stored.inputFiles()]
+    assert len(files) > 1 and all(stations == sorted(stations) for stations in files)
+    assert sum(len(set(stations)) for stations in files) == len(set().union(*files))
+
+
 def test_compacting_again_changes_nothing(spark, odd_dataset, places):
     once = history.compact_pairs(spark, source=PAIRS.path(odd_dataset), **places("pair_store"))
     assert rows_of(history.compact_pairs(spark, **places("pair_store"))) == rows_of(once)

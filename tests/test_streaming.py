@@ -6,17 +6,18 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fuelcast import schemas
 from fuelcast.plans import streams_sql as sql
 from fuelcast.sources.dataset import FILES, MESSAGES, PAIRS, REGISTRY, REPORTS, SERVED, DatasetTable
-from fuelcast.sources.inputs import read_table
+from fuelcast.sources.inputs import read_table, stream_table
 from fuelcast.sources.stores import ModelStore
 from fuelcast.streaming import intake, landing, prices, upkeep
-from fuelcast.streaming.batches import Pace
+from fuelcast.streaming.batches import Pace, run_batches
 from tests.builders import NAN, day, deliver, envelope, moment, report
 from tests.comparing import assert_matches_sql, connect, rows_of
-from tests.interruptions import run_with_interruptions
+from tests.interruptions import Interruption, run_with_interruptions
 
 ONE_FILE_AT_A_TIME = Pace(batch_limit=1)
 
@@ -89,6 +90,22 @@ def test_three_deliveries_with_failures_equal_one(spark, odd_dataset, inbox, pla
     assert_matches_sql(result, case.expected, connect(odd_dataset))
 
 
+def test_with_an_interval_a_job_waits_for_new_input(spark, tmp_path, inbox):
+    seen = []
+
+    def handle(batch, label) -> None:
+        seen.extend(rows_of(batch))
+        if len(seen) == 2:
+            raise Interruption
+        deliver(inbox, "number int", [(2,)])
+
+    deliver(inbox, "number int", [(1,)])
+    stream = stream_table(spark, inbox, "number int")
+    with pytest.raises(StreamingQueryException, match="Interruption"):
+        run_batches(stream, handle, str(tmp_path / "state"), Pace(interval="100 milliseconds"))
+    assert seen == [(1,), (2,)]
+
+
 def test_a_hash_blocks_for_exactly_two_days_and_is_then_forgotten(spark, tmp_path, inbox, places):
     arrivals = [("a", 0), ("old", 1), ("a", 48), ("a", 96), ("a", 144.001)]
     messages = [

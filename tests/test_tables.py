@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fuelcast.sources.inputs import read_table, stream_table
-from fuelcast.sources.scratch import materialize, scratch_folder
+from fuelcast.sources.scratch import cached, materialize, scratch_folder
 from fuelcast.sources.table import KeyedTable, Table
 from fuelcast.streaming.batches import CATCH_UP, run_batches
 from tests.builders import frame
@@ -106,6 +106,13 @@ def test_upserts_keep_the_greatest_version_then_the_last_write(spark, tmp_path,
     assert len(table.folders()) == (1 if merge_after else 3)
 
 
+def test_a_small_cached_batch_is_written_as_one_file(spark, table):
+    with cached(frame(spark, SCHEMA, enumerate(range(100))).distinct()) as batch:
+        assert len(table.append(batch).inputFiles()) == 1
+    assert not batch.is_cached
+    assert spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning") == "false"
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark, rows):
     files = materialize(rows((1, 1)), "test").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
