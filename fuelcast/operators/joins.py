@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key, such as a chain's station id, holds many of the rows."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,8 +53,11 @@ def salted_join(
         .select(*keys, F.least("_tasks", F.lit(MAX_PIECES)).alias("_pieces"))
     )
     pieces = F.coalesce("_pieces", F.lit(1))
+    # A null key matches nothing, so such rows can be spread without copying anything.
+    has_key = reduce(operator.and_, [F.col(key).isNotNull() for key in keys])
     # The input partition separates even identical rows, and stays the same when a task is retried.
-    salted = rows.join(hot_keys, keys, "left").withColumn("_salt", F.spark_partition_id() % pieces)
+    salt = F.spark_partition_id() % F.when(has_key, pieces).otherwise(MAX_PIECES)
+    salted = rows.join(hot_keys, keys, "left").withColumn("_salt", salt)
     copies = lookup.join(hot_keys, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
     )

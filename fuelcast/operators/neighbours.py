@@ -7,6 +7,7 @@ only the rest. It meets sites one by one only where there are few of them.
 """
 
 import itertools
+import operator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -114,6 +115,7 @@ class SiteIndex:
         return [*levels, _Level(_as_leaves(members), None)]
 
     def _scaled(self, coordinate: Column, depth: int) -> Column:
+        """A coordinate in cube widths. Each depth cuts a cube into four along every axis."""
         return coordinate / (2 * (self._chord_km + _SLACK_KM)) * 4**depth
 
     def _cube(self, depth: int) -> Column:
@@ -180,4 +182,4 @@ def _as_leaves(members: DataFrame) -> DataFrame:
 
 
 def _length(sides: list[Column]) -> Column:
-    return F.sqrt(reduce(Column.__add__, [side * side for side in sides]))
+    return F.sqrt(reduce(operator.add, [side * side for side in sides]))

@@ -106,7 +106,7 @@ class Table:
         return self._write(rows, "added", label)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        if label and label in self.labels():
+        if label in self.labels():
             return self.read_write(label)
         attempts = self.attempts()
         number = int(_FOLDER.search(attempts[-1])["number"]) + 1 if attempts else 0
@@ -143,8 +143,14 @@ class Table:
             folder = marker.rpartition("/")[0]
             name = _FOLDER.search(folder)
             writes.append(_Write(folder, name["kind"] == "full", name["label"]))
+        if not writes and self._holds_other_data():
+            raise ValueError(f"{self.path} holds plain Parquet data, which a table would ignore")
         return writes
 
+    def _holds_other_data(self) -> bool:
+        files = paths.matching(self.spark, self.path, "*.parquet")
+        return bool(files) or paths.is_file(self.spark, self.path)
+
 
 class KeyedTable(Table):
     """A table with one row per key, kept current by upserts.

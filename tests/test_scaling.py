@@ -41,8 +41,9 @@ def test_salting_does_not_change_a_join(spark, skewed, how, first_key):
     assert rows_of(salted) == rows_of(skewed.join(lookup, "key", how))
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, skewed, at_scale):
-    joined = join_lookup(skewed, spark.range(400).toDF("key"), ["key"])
+@pytest.mark.parametrize(("hot_key", "how"), [(0, "inner"), (None, "left")])
+def test_a_hot_key_is_spread_over_tasks(spark, skewed, at_scale, hot_key, how):
+    joined = join_lookup(skewed.replace(0, hot_key), spark.range(400).toDF("key"), ["key"], how)
     sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert max(sizes) < sum(sizes) / 4
 

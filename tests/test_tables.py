@@ -11,7 +11,7 @@ from fuelcast.sources.inputs import read_table, stream_table
 from fuelcast.sources.scratch import cached, materialize, scratch_folder
 from fuelcast.sources.table import KeyedTable, Table
 from fuelcast.streaming.batches import CATCH_UP, run_batches
-from tests.builders import frame
+from tests.builders import frame, write_rows
 from tests.comparing import rows_of
 
 SCHEMA = "id bigint, version int"
@@ -87,6 +87,16 @@ def test_the_state_that_a_retry_would_read_is_not_reported_unused(table, rows):
     assert [folder[-7:] for folder in table.unused_folders()] == ["batch-0"]
 
 
+def test_plain_parquet_is_never_mistaken_for_an_empty_table(spark, table, rows):
+    file = write_rows(f"{table.path}/history.parquet", SCHEMA, [(1, 1)])
+    for location in (table.path, file):
+        assert rows_of(read_table(spark, location, SCHEMA)) == [(1, 1)]
+        with pytest.raises(ValueError, match="plain Parquet"):
+            Table(spark, location, SCHEMA).read()
+    with pytest.raises(ValueError, match="plain Parquet"):
+        table.append(rows((2, 1)))
+
+
 def test_wrong_writes_are_refused(table, rows):
     with pytest.raises(ValueError, match="version"):
         table.append(rows((1, 1)).drop("version"))
