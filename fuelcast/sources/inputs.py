@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from fuelcast import schemas
 from fuelcast.sources import paths
-from fuelcast.sources.table import Table
+from fuelcast.sources.table import Table, open_table
 
 # Column names in the publisher's station list, and ours.
 _PUBLISHER_COLUMNS = {
@@ -30,7 +30,9 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """Read plain Parquet data, or a table that one of the jobs wrote, with a declared schema."""
     table = Table(spark, location, schema)
-    return table.read() if table.attempts() else spark.read.schema(schema).parquet(location)
+    if not table.attempts():
+        return spark.read.schema(schema).parquet(location)
+    return open_table(spark, location, schema).read().to(table.schema)
 
 
 def stream_table(

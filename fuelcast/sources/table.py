@@ -6,17 +6,19 @@ place or deleted, so a job that stops midway leaves the table as it was, and a D
 showing the state in which it was read. A table has one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fuelcast.sources import paths
 
 _WRITE = "write"
+_KEY_FILE = "_key.json"
 _FOLDER = re.compile(rf"{_WRITE}=(?P<number>\d+)-(?P<kind>full|added)-(?P<label>[\w-]*)\Z")
 
 
@@ -155,7 +157,8 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, kept current by upserts.
 
-    An upsert writes only the rows that it is given; a read picks each key's winning row.
+    An upsert writes only the rows that it is given; a read picks each key's winning row. The rule
+    for that is saved with the table, so that `open_table` can apply it too.
     """
 
     def __init__(
@@ -165,19 +168,20 @@ class KeyedTable(Table):
         schema: str,
         *,
         key: Sequence[str],
-        version: Sequence[Column] = (),
+        version: Sequence[str] = (),
         merge_after: int | None = 16,
         optional: Sequence[str] = (),
     ):
-        """Of a key's rows the greatest by `version` wins, then the one written last.
+        """Of a key's rows the greatest by the SQL expressions in `version` wins, then the newest.
 
-        After `merge_after` writes the table is rewritten as one. Pass None for a table whose keys
-        keep growing and are seldom updated, where rewriting would cost more than it saves.
+        `~column` makes the lowest integer win. After `merge_after` writes the table is rewritten
+        as one; pass None if its keys keep growing, so that rewriting costs more than it saves.
         """
         super().__init__(spark, path, schema, sort_by=key, optional=optional)
         self._key = list(key)
         self._version = list(version)
         self._merge_after = merge_after
+        self._rule = json.dumps({"schema": schema, "key": self._key, "version": self._version})
 
     def read(self, before: str | None = None) -> DataFrame:
         """The winning row of every key, now or before the write labelled `before`."""
@@ -197,8 +201,21 @@ class KeyedTable(Table):
             stored = self._scan(folders, with_write=True)
             self.replace(self._winners(incoming.unionByName(stored)), label)
 
+    def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+        if not self.exists():
+            paths.write_text(self.spark, paths.child(self.path, _KEY_FILE), self._rule)
+        return super()._write(rows, kind, label)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in self.schema.names if name not in self._key])
-        winner = F.max_by(values, F.struct(*self._version, _WRITE)).alias("winner")
+        winner = F.max_by(values, F.struct(*map(F.expr, self._version), _WRITE)).alias("winner")
         winners = rows.groupBy(*self._key).agg(winner).select(*self._key, "winner.*")
         return winners.select(*self.schema.names)
+
+
+def open_table(spark: SparkSession, path: str, schema: str) -> Table:
+    """The table at a path, for reading: a keyed one if it was written as such."""
+    key_file = paths.child(path, _KEY_FILE)
+    if paths.is_file(spark, key_file):
+        return KeyedTable(spark, path, **json.loads(paths.read_text(spark, key_file)))
+    return Table(spark, path, schema)

@@ -79,7 +79,7 @@ def apply_corrections(
     A later fetch that lacks a line, such as a cut-off one, deletes nothing.
     """
     key = ["file_name", *SERIES]
-    fetch = [F.col("fetched_at"), F.col("file_path")]
+    fetch = ["fetched_at", "file_path"]
     table = KeyedTable(spark, output, _CORRECTED_PRICES, key=key, version=fetch, merge_after=None)
 
     def upsert(files: DataFrame, label: str) -> None:

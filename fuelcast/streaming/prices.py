@@ -9,7 +9,7 @@ from fuelcast import schemas
 from fuelcast.functions.numbers import is_finite
 from fuelcast.functions.times import micros, utc_midnight
 from fuelcast.operators import cleaning, snapshots
-from fuelcast.operators.ranking import last_row, reversed_order
+from fuelcast.operators.ranking import last_row
 from fuelcast.sources.inputs import stream_table
 from fuelcast.sources.paths import child
 from fuelcast.sources.scratch import cached
@@ -41,11 +41,11 @@ def keep_latest_prices(
     The first line of the newest snapshot counts, so a late line never replaces a newer price.
     """
     key = [*_SERIES, "is_self"]
-    recency = [F.col("snapshot_date"), reversed_order("line_no")]
+    recency = ["snapshot_date", "~line_no"]
     table = KeyedTable(spark, output, _LATEST_PRICES, key=key, version=recency)
 
     def upsert(lines: DataFrame, label: str) -> None:
-        table.upsert(last_row(lines, key, recency), label)
+        table.upsert(last_row(lines, key, [F.expr(term) for term in recency]), label)
 
     stream = _stream_reports(spark, reports, pace).dropna(subset=_SERIES)
     priced = stream.where(F.col("is_self").isin(0, 1) & is_finite("price"))

@@ -12,7 +12,6 @@ from fuelcast.operators import history, snapshots
 from fuelcast.operators.cleaning import DAILY_KEY
 from fuelcast.operators.documents import daily_documents, for_search_index, index_fields
 from fuelcast.operators.joins import join_lookup
-from fuelcast.operators.ranking import reversed_order
 from fuelcast.reports.dashboard import timeline
 from fuelcast.schemas import SERIES
 from fuelcast.sources.inputs import stream_table
@@ -86,7 +85,7 @@ def track_accuracy(
         child(state, "daily_documents"),
         _DAILY_DOCUMENTS,
         key=DAILY_KEY,
-        version=[reversed_order("doc_id")],
+        version=["~doc_id"],
         merge_after=None,
     )
 

@@ -107,12 +107,13 @@ def test_wrong_writes_are_refused(table, rows):
 @pytest.mark.parametrize("merge_after", [None, 2])
 def test_upserts_keep_the_greatest_version_then_the_last_write(spark, tmp_path, merge_after):
     schema = f"{SCHEMA}, note string"
-    rules = {"key": ["id"], "version": [F.col("version")], "merge_after": merge_after}
+    rules = {"key": ["id"], "version": ["version"], "merge_after": merge_after}
     table = KeyedTable(spark, str(tmp_path), schema, **rules)
     table.upsert(frame(spark, schema, [(1, 5, "a"), (2, 1, "a")]))
     table.upsert(frame(spark, schema, [(2, 1, "b"), (3, 1, "b")]))
     table.upsert(frame(spark, schema, [(1, 4, "c"), (3, 1, "c")]))
     assert rows_of(table.read()) == [(1, 5, "a"), (2, 1, "b"), (3, 1, "c")]
+    assert rows_of(read_table(spark, table.path, "note string")) == [("a",), ("b",), ("c",)]
     assert len(table.folders()) == (1 if merge_after else 3)
 
 
