@@ -14,7 +14,7 @@ from fuelcast.forecasting.regression import (
     with_line,
 )
 from fuelcast.functions.numbers import is_finite
-from fuelcast.operators.history import is_complete_pair, is_real_pair, last_real_price
+from fuelcast.operators.history import is_complete_pair, is_real_pair, last_real_price, stretch_of
 from fuelcast.operators.joins import join_lookup
 from fuelcast.operators.quantiles import value_at, value_counts, with_ranks
 from fuelcast.schemas import SERIES
@@ -27,11 +27,17 @@ _SAME_ERROR = 1e-9
 def walk_forward(pairs: DataFrame, net: ElasticNet = DEFAULT_NET, min_past: int = 10) -> DataFrame:
     """Per series, the error of retraining before every real pair, and of repeating the price.
 
-    All of a series' successive models come from one running total of its moments.
+    All of a series' successive models come from one running total of its moments. Each stretch
+    of a long series is totalled by itself, starting from the sum of the stretches before it.
     """
-    position = [*SERIES, "seq"]
-    parts = pairs.where(is_complete_pair()).groupBy(*position).agg(*moments())
-    past = running_moments(parts, SERIES, "seq", include_current=False)
+    position, stretch = [*SERIES, "seq"], [*SERIES, "stretch"]
+    complete = pairs.where(is_complete_pair()).withColumn("stretch", stretch_of(F.col("seq")))
+    totals = complete.groupBy(*stretch).agg(*moments())
+    # These rows have no `seq`, and so come first in their stretch.
+    openings = running_moments(totals, SERIES, "stretch", include_current=False).dropna(subset="n")
+    steps = complete.groupBy(*stretch, "seq").agg(*moments())
+    parts = steps.unionByName(openings, allowMissingColumns=True)
+    past = running_moments(parts, stretch, "seq", include_current=False)
     models = net.solve(past.where(F.col("n") >= min_past)).select(*position, "slope", "intercept")
     return (
         join_lookup(pairs.where(is_real_pair()), models, position)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelcast.forecasting.regression import DEFAULT_NET, ElasticNet
-from fuelcast.operators.history import PAIR_COLUMNS, is_real_pair, one_pair_per_position
+from fuelcast.operators.history import PAIR_COLUMNS, is_real_pair, one_pair_per_position, stretch_of
 from fuelcast.schemas import SERIES
 
 _SETTLED = 1e-12
@@ -26,11 +26,15 @@ def fit_multi_lag(
 
     An example needs real pairs at `lags` consecutive positions.
     """
-    in_order = Window.partitionBy(*SERIES).orderBy("seq")
+    seq = F.col("seq")
+    # A stretch's last pairs are lent to the next one too, where they are too few to be examples.
+    stretches = F.sequence(stretch_of(seq), stretch_of(seq + (lags - 1)))
+    in_order = Window.partitionBy(*SERIES, "stretch").orderBy(seq)
     features = {f"x{lag}": F.lag("x_price", lag).over(in_order) for lag in range(lags)}
-    is_unbroken = F.lag("seq", lags - 1).over(in_order) == F.col("seq") - (lags - 1)
+    is_unbroken = F.lag(seq, lags - 1).over(in_order) == seq - (lags - 1)
     examples = (
         one_pair_per_position(pairs.where(is_real_pair()).select(*PAIR_COLUMNS))
+        .withColumn("stretch", F.explode(stretches))
         .withColumns({**features, "is_unbroken": is_unbroken})
         .where("is_unbroken")
     )

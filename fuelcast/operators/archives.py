@@ -27,7 +27,8 @@ DAILY_FILES = f"{_MEMBER}, file_name string, body string"
 _UNPACKED = f"{_MEMBER}, content binary"
 _UNREADABLE = -1
 _DAMAGE = (tarfile.TarError, zlib.error, EOFError, OSError, ValueError)
-_CHUNK_BYTES = 1 << 16
+_CHUNK_BYTES = 64 << 10
+_WORTH_A_TASK_BYTES = 256 << 10
 _BATCH_BYTES = 32 << 20
 _BATCH_ROWS = 10_000
 
@@ -41,9 +42,9 @@ def csv_members(archives: DataFrame) -> DataFrame:
     """
     archives = archives.select("archive_name", "archive_bytes")
     # Splits are sized by compressed bytes, which understates the work that they hold.
-    cores = archives.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(archives) < cores * ONE_TASK_BYTES:
-        archives = archives.repartition(cores, "archive_name")
+    cores, size = archives.sparkSession.sparkContext.defaultParallelism, input_bytes(archives)
+    if _WORTH_A_TASK_BYTES < size < cores * ONE_TASK_BYTES:
+        archives = archives.repartition(min(cores, 1 + size // _WORTH_A_TASK_BYTES), "archive_name")
     unpack = partial(_unpack, schema=to_arrow_schema(StructType.fromDDL(_UNPACKED)))
     return archives.mapInArrow(unpack, _UNPACKED).select(
         "archive_name",

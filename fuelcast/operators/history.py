@@ -10,7 +10,7 @@ from fuelcast.functions.fuels import FUEL_CODES
 from fuelcast.functions.numbers import finite_or_null, is_finite, is_positive, positive_or_null
 from fuelcast.operators.cleaning import first_prices, keep_forecastable, keep_registered, line_order
 from fuelcast.operators.joins import join_lookup
-from fuelcast.operators.ranking import last_row
+from fuelcast.operators.ranking import last_row, top_rows_per_group
 from fuelcast.operators.registry import road_stations
 from fuelcast.operators.snapshots import distinct_days, with_place
 from fuelcast.schemas import SERIES
@@ -20,6 +20,7 @@ BACKFILL_MARKER = -1.0
 UPDATE_MARKER = 0.0
 
 TWO_QUARTERS = 182
+STRETCH_BITS = 12
 PAIR_COLUMNS = [*SERIES, "seq", "x_price", "y_price"]
 
 
@@ -33,6 +34,11 @@ def is_real_pair() -> Column:
     return is_positive("x_price") & is_positive("y_price")
 
 
+def stretch_of(seq: Column) -> Column:
+    """The run of 4096 positions that a position lies in. Windows take a long series run by run."""
+    return F.shiftright(seq, STRETCH_BITS)
+
+
 def last_real_price() -> Column:
     """An aggregate for a series' last label that is a real price; of several, the greatest."""
     return F.max(F.when(is_positive("y_price"), F.struct("seq", "y_price")))["y_price"]
@@ -192,6 +198,7 @@ def one_pair_per_position(pairs: DataFrame) -> DataFrame:
 def compact(pairs: DataFrame, positions: int = TWO_QUARTERS) -> DataFrame:
     """One pair per position, without markers, for each series' last `positions` positions."""
     unmarked = pairs.withColumns({name: positive_or_null(name) for name in ("x_price", "y_price")})
-    last_seq = F.max("seq").over(Window.partitionBy(*SERIES))
-    settled = one_pair_per_position(unmarked).withColumn("last_seq", last_seq)
-    return settled.where(F.col("seq") > F.col("last_seq") - positions).drop("last_seq")
+    settled = one_pair_per_position(unmarked)
+    newest = top_rows_per_group(settled, SERIES, [F.desc("seq")], positions)
+    age = F.max("seq").over(Window.partitionBy(*SERIES)) - F.col("seq")
+    return newest.withColumn("age", age).where(F.col("age") < positions).select(*pairs.columns)

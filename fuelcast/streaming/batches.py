@@ -19,6 +19,7 @@ class Pace:
 
     With an `interval`, such as "1 minute", it keeps running; without one it works through what
     has arrived and stops. `batch_limit` bounds the files, or Kafka messages, per micro-batch.
+    Files are then taken by modification time, so those written together may come in any order.
     """
 
     interval: str | None = None

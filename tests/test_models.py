@@ -99,6 +99,13 @@ def test_multi_lag_weights_are_optimal(spark, data_dir):
         assert (np.abs(pull[~in_use]) <= 0.24 + 1e-8).all()
 
 
+@pytest.mark.parametrize("run", [forecasts.walk_forward_backtest, forecasts.train_multi_lag_models])
+def test_cutting_series_into_stretches_changes_nothing(spark, odd_dataset, monkeypatch, run):
+    whole = rows_of(run(spark, odd_dataset))
+    monkeypatch.setattr("fuelcast.operators.history.STRETCH_BITS", 2)
+    assert_same_rows(rows_of(run(spark, odd_dataset)), whole)
+
+
 def test_the_logistic_loss_is_flat_at_the_fitted_weights(spark, data_dir):
     examples = f"""
     WITH {DAILY},
