@@ -1,4 +1,4 @@
-"""Stopping a job at every point at which it has changed something."""
+"""Failures at every point at which a job has changed something."""
 
 import itertools
 from collections.abc import Callable
@@ -40,3 +40,16 @@ def run_with_interruptions(job: Callable[[], DataFrame]) -> DataFrame:
                 raise
             assert restarts, "the job wrote nothing"
             return result
+
+
+def run_with_lost_caches(job: Callable[[], DataFrame]) -> DataFrame:
+    """Drop all cached rows after each write to a table, as the loss of the executors would."""
+    write = Table._write
+
+    def write_and_forget(table: Table, *arguments) -> DataFrame:
+        written = write(table, *arguments)
+        table.spark.catalog.clearCache()
+        return written
+
+    with patch.object(Table, "_write", write_and_forget):
+        return job()

@@ -29,7 +29,7 @@ from tests.builders import (
     write_rows,
 )
 from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
-from tests.interruptions import run_with_interruptions
+from tests.interruptions import run_with_interruptions, run_with_lost_caches
 
 
 @pytest.fixture
@@ -63,7 +63,7 @@ def test_failures_and_days_cut_in_two_change_nothing(spark, small_dataset, where
     deliver(where["topic"], schemas.MESSAGES, messages[7:13])
     run_with_interruptions(partial(job, pace=Pace(batch_limit=1)))
     deliver(where["topic"], schemas.MESSAGES, messages)
-    served = job()
+    served = run_with_lost_caches(job)
 
     connection = connect(small_dataset)
     assert_matches_sql(line_forecasts(served), STREAM_FORECAST_AND_RETRAIN, connection)

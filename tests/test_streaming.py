@@ -17,7 +17,7 @@ from fuelcast.streaming import intake, landing, prices, upkeep
 from fuelcast.streaming.batches import Pace, run_batches
 from tests.builders import NAN, day, deliver, envelope, moment, report
 from tests.comparing import assert_matches_sql, connect, rows_of
-from tests.interruptions import Interruption, run_with_interruptions
+from tests.interruptions import Interruption, run_with_interruptions, run_with_lost_caches
 
 ONE_FILE_AT_A_TIME = Pace(batch_limit=1)
 
@@ -86,7 +86,7 @@ def test_three_deliveries_with_failures_equal_one(spark, odd_dataset, inbox, pla
     run_with_interruptions(job)
     deliver(inbox, case.table.schema, [])
     deliver(inbox, case.table.schema, rows[-third:])
-    result = job(pace=ONE_FILE_AT_A_TIME).drop("fetched_at")
+    result = run_with_lost_caches(partial(job, pace=ONE_FILE_AT_A_TIME)).drop("fetched_at")
     assert_matches_sql(result, case.expected, connect(odd_dataset))
 
 
