@@ -62,8 +62,8 @@ def backfill_folder(
 
     Files that share a name form one snapshot, and snapshots follow each other in name order.
     """
-    files = read_price_files(spark, landing).where(price_files.is_csv())
-    names = read_file_names(spark, landing).where(price_files.is_csv())
+    files = read_price_files(spark, landing, price_files.SUFFIX)
+    names = read_file_names(spark, landing, price_files.SUFFIX)
     # A later copy of the same text cannot hold a first price, so it is dropped before parsing.
     texts = files.select("file_name", F.sha2("body", 256).alias("digest"), "file_path", "body")
     pairs = _file_pairs(

@@ -47,7 +47,7 @@ def load_files(spark: SparkSession, *, landing: str, output: str) -> DataFrame:
     rejected = Table(spark, child(output, "rejected"), _REJECTED_LINES)
     accepted = Table(spark, child(output, "lines"), _LOADED_LINES, partition_by=["snapshot_date"])
 
-    fetches = read_price_files(spark, landing).where(price_files.is_csv()).drop("feed")
+    fetches = read_price_files(spark, landing, price_files.SUFFIX).drop("feed")
     texts = fetches.withColumn("digest", F.sha2("body", 256))
     distinct = first_row(texts, ["digest"], ["fetched_at", "file_path"])
     new = distinct.join(loaded.read().select("digest"), "digest", "left_anti")

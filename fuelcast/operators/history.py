@@ -135,35 +135,31 @@ def next_pairs(
 
     A series gains a pair for each day on which it has a price, and one labelled `marker` for each
     of the `closed_days` on which it has none. Days up to its last dated pair are passed over, so
-    applying a day again adds nothing. The arrays below hold one element per day.
+    applying a day again adds nothing.
     """
+    # A series has at most one quote per day, so its list is bounded by the calendar.
     quoted = prices.groupBy(*SERIES).agg(F.collect_list(F.struct("day", "price")).alias("quotes"))
     series = tails.join(quoted, SERIES, "full" if start_new_series else "left")
 
-    quotes = F.coalesce("quotes", F.array().cast("array<struct<day: date, price: double>>"))
-    silent_days = F.array_except(F.lit(list(closed_days)).cast("array<date>"), quotes["day"])
-    absent = F.lit(marker).cast("double").alias("price")
-    silences = F.transform(silent_days, lambda day: F.struct(day.alias("day"), absent))
-    first_day = F.when(F.col("last_seq").isNull(), F.array_min(quotes["day"])).otherwise(
-        F.date_add("last_day", 1)
-    )
+    is_new = F.col("last_seq").isNull()
+    first_day = F.when(is_new, F.array_min("quotes.day")).otherwise(F.date_add("last_day", 1))
     due = F.filter(
-        F.sort_array(F.concat(quotes, silences)),
-        lambda step: F.coalesce(step["day"] >= F.col("first_day"), F.lit(True)),
+        _quote_per_day(closed_days, marker),
+        lambda quote: F.col("first_day").isNull() | (quote["day"] >= F.col("first_day")),
     )
     tail = F.struct(F.col("last_day").alias("day"), F.col("last_price").alias("price"))
-    step, previous = F.col("step"), F.coalesce(F.get("due", F.col("index") - 1), tail)
+    current, previous = F.col("quote"), F.coalesce(F.get("due", F.col("index") - 1), tail)
     return (
         series.withColumn("first_day", first_day)
         .withColumn("due", due)
-        .select("*", F.posexplode("due").alias("index", "step"))
+        .select("*", F.posexplode("due").alias("index", "quote"))
         .select(
             *SERIES,
             (F.coalesce("last_seq", F.lit(-1)) + 1 + F.col("index")).alias("seq"),
             previous["price"].alias("x_price"),
-            step["price"].alias("y_price"),
+            current["price"].alias("y_price"),
             previous["day"].alias("x_date"),
-            step["day"].alias("y_date"),
+            current["day"].alias("y_date"),
         )
     )
 
@@ -202,3 +198,12 @@ def compact(pairs: DataFrame, positions: int = TWO_QUARTERS) -> DataFrame:
     newest = top_rows_per_group(settled, SERIES, [F.desc("seq")], positions)
     age = F.max("seq").over(Window.partitionBy(*SERIES)) - F.col("seq")
     return newest.withColumn("age", age).where(F.col("age") < positions).select(*pairs.columns)
+
+
+def _quote_per_day(days: Sequence[date], marker: float | None) -> Column:
+    """A series' `quotes` in order, with one at the price `marker` for each day that lacks one."""
+    quotes = F.coalesce("quotes", F.array().cast("array<struct<day: date, price: double>>"))
+    silent_days = F.array_except(F.lit(list(days)).cast("array<date>"), quotes["day"])
+    absent = F.lit(marker).cast("double").alias("price")
+    silences = F.transform(silent_days, lambda day: F.struct(day.alias("day"), absent))
+    return F.sort_array(F.concat(quotes, silences))

@@ -12,7 +12,8 @@ from fuelcast import schemas
 from fuelcast.functions.numbers import parse_decimal, parse_integer
 from fuelcast.functions.times import calendar_date, utc_date
 
-# The first word of a file's banner, and the layout of its lines.
+# The ending of a finished file's name, the first word of its banner, and the layout of its lines.
+SUFFIX = ".csv"
 BANNER_WORD = "Estrazione"
 SEPARATOR = ";"
 FIELD_COUNT = 5
@@ -20,7 +21,7 @@ FIELD_COUNT = 5
 
 def is_csv() -> Column:
     """Whether `file_name` is that of a finished price file."""
-    return F.col("file_name").endswith(".csv")
+    return F.col("file_name").endswith(SUFFIX)
 
 
 def has_banner() -> Column:

@@ -8,12 +8,13 @@ from fuelcast.operators import cleaning, history, price_files, snapshots
 from fuelcast.operators.history import PAIR_COLUMNS
 from fuelcast.plans.workspace import started_pair_store
 from fuelcast.sources.dataset import FILES, PAIRS, REGISTRY, REPORTS
-from fuelcast.sources.inputs import read_table
+from fuelcast.sources.inputs import read_file_names, read_table
 
 
 def snapshot_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the landed snapshots in the order in which a backfill takes them, by file name."""
-    return snapshots.calendar(FILES.read(spark, data_dir).where(price_files.is_csv()), "file_name")
+    names = read_file_names(spark, FILES.path(data_dir), price_files.SUFFIX)
+    return snapshots.calendar(names, "file_name")
 
 
 def snapshot_successor(spark: SparkSession, data_dir: str) -> DataFrame:

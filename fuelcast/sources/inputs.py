@@ -2,7 +2,7 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -63,55 +63,58 @@ def read_published_stations(spark: SparkSession, file: str) -> DataFrame:
     )
 
 
-def read_price_files(spark: SparkSession, landing: str) -> DataFrame:
-    """One row per fetched file, with its whole text.
+def read_price_files(spark: SparkSession, landing: str, suffix: str = "") -> DataFrame:
+    """One row per fetched file whose name ends in `suffix`, with its whole text.
 
     `landing` is a folder of files, with one subfolder per feed, or a `*.parquet` table into which
     such files were packed. Spark passes over files of zero bytes; a packed table keeps them.
     """
     if paths.is_parquet(landing):
-        return read_table(spark, landing, schemas.PRICE_FILES)
-    files = spark.read.load(landing, format="binaryFile", recursiveFileLookup=True)
-    return _as_price_files(files, landing)
+        packed = read_table(spark, landing, schemas.PRICE_FILES)
+        return packed.where(F.col("file_name").endswith(suffix))
+    return _as_price_files(_raw_files(spark.read, landing, suffix), landing)
 
 
-def read_file_names(spark: SparkSession, landing: str) -> DataFrame:
+def read_file_names(spark: SparkSession, landing: str, suffix: str = "") -> DataFrame:
     """The `file_name`s that occur in a landing location, including those of empty files."""
-    files = read_price_files(spark, landing)
+    files = read_price_files(spark, landing, suffix)
     if paths.is_parquet(landing):
         return files.select("file_name")
     names = {unquote(file.rpartition("/")[2]) for file in files.inputFiles()}
-    return spark.createDataFrame(zip(names), "file_name string")
+    listed = spark.createDataFrame(zip(names), "file_name string")
+    return listed.where(F.col("file_name").endswith(suffix))
 
 
 def stream_price_files(
-    spark: SparkSession, landing: str, max_files: int | None = None
+    spark: SparkSession, landing: str, max_files: int | None = None, suffix: str = ""
 ) -> DataFrame:
     """Like `read_price_files`, as a stream with one record per new file."""
     if paths.is_parquet(landing):
-        return stream_table(spark, landing, schemas.PRICE_FILES, max_files)
-    reader = _stream_reader(spark, max_files).schema(_BINARY_FILE)
-    files = reader.load(landing, format="binaryFile", recursiveFileLookup=True)
-    return _as_price_files(files, landing)
+        packed = stream_table(spark, landing, schemas.PRICE_FILES, max_files)
+        return packed.where(F.col("file_name").endswith(suffix))
+    return _as_price_files(_raw_files(_stream_reader(spark, max_files), landing, suffix), landing)
 
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """One row per archive, from a folder of `*.tar.gz` files or a `*.parquet` table of them."""
     if paths.is_parquet(location):
         return read_table(spark, location, schemas.ARCHIVES)
-    files = spark.read.load(
-        location, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.tar.gz"
-    )
-    return files.select(
+    return _raw_files(spark.read, location, ".tar.gz").select(
         _path_inside(spark, location).alias("archive_name"), F.col("content").alias("archive_bytes")
     )
 
 
 def _stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark ignores a new file whose time stamp is a week behind the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
+def _raw_files(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str) -> DataFrame:
+    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}"}
+    return reader.load(folder, format="binaryFile", schema=_BINARY_FILE, **options)
+
+
 def _path_inside(spark: SparkSession, folder: str) -> Column:
     prefix = paths.child(paths.qualified(spark, folder), "")
     return F.substr("path", F.lit(len(prefix) + 1))

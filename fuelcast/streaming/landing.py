@@ -84,12 +84,13 @@ def apply_corrections(
 
     def upsert(files: DataFrame, label: str) -> None:
         # Only the last fetch of an unchanged text can win, so the others are not parsed.
-        texts = files.where(price_files.is_csv()).withColumn("digest", F.sha2("body", 256))
-        latest = last_row(texts.drop("feed"), ["file_name", "digest"], fetch)
+        texts = files.drop("feed").withColumn("digest", F.sha2("body", 256))
+        latest = last_row(texts, ["digest", "file_name"], fetch)
         lines = price_files.parse_lines(price_files.strip_banner(latest), drop_overlong=False)
         prices = cleaning.keep_forecastable(lines).where(F.col("station_id").isNotNull())
         offers = prices.select(*key, "price", *fetch, "line_no")
         table.upsert(last_row(offers, key, [*fetch, reversed_order("line_no")]), label)
 
-    run_batches(stream_price_files(spark, landing, pace.batch_limit), upsert, state, pace)
+    fetches = stream_price_files(spark, landing, pace.batch_limit, price_files.SUFFIX)
+    run_batches(fetches, upsert, state, pace)
     return table.read()

@@ -15,7 +15,7 @@ from fuelcast.sources.inputs import read_table, stream_table
 from fuelcast.sources.stores import ModelStore
 from fuelcast.streaming import intake, landing, prices, upkeep
 from fuelcast.streaming.batches import Pace, run_batches
-from tests.builders import NAN, day, deliver, envelope, moment, report
+from tests.builders import NAN, day, deliver, envelope, land, moment, price_file, report
 from tests.comparing import assert_matches_sql, connect, rows_of
 from tests.interruptions import Interruption, run_with_interruptions, run_with_lost_caches
 
@@ -106,6 +106,15 @@ def test_with_an_interval_a_job_waits_for_new_input(spark, tmp_path, inbox):
     assert seen == [(1,), (2,)]
 
 
+def test_a_file_counts_however_old_its_time_stamp_is(spark, tmp_path, places):
+    job = partial(landing.apply_corrections, spark, **places("landing", "output", "state"))
+    land(tmp_path / "landing/a/30.csv", price_file(day(30), "1;Benzina;1.3;1;x"), moment(30))
+    job()
+    land(tmp_path / "landing/a/1.csv", price_file(day(1), "1;Benzina;1.1;1;x"), moment(1))
+    land(tmp_path / "landing/a/2.csv.tmp", price_file(day(2), "1;Benzina;1.2;1;x"), moment(31))
+    assert rows_of(job(), "file_name", "price") == [("1.csv", 1.1), ("30.csv", 1.3)]
+
+
 def test_a_hash_blocks_for_exactly_two_days_and_is_then_forgotten(spark, tmp_path, inbox, places):
     arrivals = [("a", 0), ("old", 1), ("a", 48), ("a", 96), ("a", 144.001)]
     messages = [
