@@ -14,6 +14,7 @@ from fuelcast.sources.paths import child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -35,10 +36,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, into the shared folder, and return them without their lineage.
 
     A written table is used instead of `checkpoint()` because Spark then plans with its true size
-    and can prune its columns.
+    and can prune its columns. The shuffle files behind it are of no further use and are released.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    with overridden(rows.sparkSession, _RELEASE_SHUFFLE_FILES, True):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
