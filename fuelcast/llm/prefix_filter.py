@@ -134,9 +134,12 @@ def _entries(sets: DataFrame, percent: int) -> DataFrame:
 
 def _with_enough_matches(met: DataFrame, percent: int) -> DataFrame:
     overlap = least_overlap(F.col("a.size"), F.col("b.size"), percent)
+    # Either set may be the visitor, depending on the list, so pairs are turned probe first.
+    ends = F.when(F.col("a.is_probe"), F.array("a.node", "b.node"))
+    ends = ends.otherwise(F.array("b.node", "a.node"))
     return (
         met.where(F.least("a.reach", "a.shared", "b.reach", "b.shared") >= overlap)
-        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), "a.demand")
+        .select(ends[0].alias("a"), ends[1].alias("b"), "a.demand")
         .groupBy("a", "b", "demand")
         .count()
         .where(F.col("count") >= F.col("demand"))
