@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelcast.llm import prefix_filter
+from fuelcast.llm.bloom import split_by_filter
 from fuelcast.llm.expressions import digest_of, document_key
 from fuelcast.llm.texts import (
     Texts,
@@ -167,9 +168,9 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
         .select(key, "copies"),
         "hopeful-texts",
     )
+    likely, _ = split_by_filter(texts.select("*", key), hopeful, "key")
     sets = (
-        texts.select("*", key)
-        .join(hopeful, "key")
+        likely.join(hopeful, "key")
         .drop("key")
         .distinct()
         .withColumn("set", _shingles("text", similarity.width))
