@@ -3,7 +3,7 @@
 Words are runs of letters and digits, compared without case by 64-bit hashes. A seed is a run of
 `min_match` words. The corpus is read once, and each document is cut down to the stretches whose
 seeds may occur in the benchmark. Those seeds are joined to the items' seeds, and every pair that
-could reach the threshold is settled by greedy string tiling. No text is shuffled.
+could reach the threshold is settled by greedy string tiling. The search shuffles no text.
 
 In all functions here, a null or empty document is clean, a long one is searched whole, and repeated
 rows and rows with a null id are judged like any other. An item that is null or has fewer than
@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fuelcast.llm.bloom import HashFilter, build_filter, split_by_filter
 from fuelcast.llm.expressions import digest_of, document_key
 from fuelcast.llm.texts import (
     DIGIT,
@@ -35,9 +36,6 @@ from fuelcast.llm.tiling import greedy_tiles
 from fuelcast.operators.joins import join_lookup
 from fuelcast.sources.scratch import materialize
 
-# The seed filter takes at most 32 MB. A larger benchmark only lets more seeds through to the join.
-MAX_FILTER_WORDS = 1 << 22
-
 _ITEM = "struct<item_words: array<bigint>, seeds: array<bigint>>"
 _EXCERPT = "struct<words: array<bigint>, starts: array<int>, ends: array<int>, seeds: array<bigint>>"
 _TILES = "array<struct<pattern_start: int, text_start: int, length: int>>"
@@ -86,31 +84,9 @@ def drop_contaminated(
     """The rows that contain no item, each as it was, with all its columns."""
     _, matches = _search(docs, benchmark, tiling)
     keyed = docs.select(F.struct("*").alias("original"), _key().alias("key"))
-    clean = join_lookup(keyed, matches.select("key").distinct(), ["key"], "left_anti")
-    return clean.select("original.*")
-
-
-@dataclass(frozen=True, eq=False)
-class _SeedFilter:
-    """A Bloom filter that sets two bits of one 64-bit word for each seed."""
-
-    words: np.ndarray
-
-    @classmethod
-    def of(cls, seeds: DataFrame) -> "_SeedFilter":
-        """The filter of a column `seed`. Only its words, not the seeds, leave the executors."""
-        size = min(1 << (4 * seeds.count()).bit_length(), MAX_FILTER_WORDS)
-        bits = F.expr("shiftleft(1L, int(seed >> 32 & 63)) | shiftleft(1L, int(seed >> 40 & 63))")
-        word = F.col("seed").bitwiseAND(size - 1)
-        places, values = seeds.groupBy(word).agg(F.bit_or(bits)).toArrow().columns
-        words = np.zeros(size, np.int64)
-        words[places.to_numpy()] = values.to_numpy()
-        return cls(words)
-
-    def may_contain(self, seeds: np.ndarray) -> np.ndarray:
-        """Marks all seeds of the benchmark, and few others."""
-        bits = 1 << (seeds >> 32 & 63) | 1 << (seeds >> 40 & 63)
-        return self.words[seeds & (len(self.words) - 1)] & bits == bits
+    tainted = materialize(matches.select("key").distinct(), "contaminated")
+    suspect, clean = split_by_filter(keyed, tainted, "key")
+    return clean.unionByName(suspect.join(tainted, "key", "left_anti")).select("original.*")
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> tuple[DataFrame, DataFrame]:
@@ -128,7 +104,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, tiling: Tiling) -> tuple[Data
     seeds = items.select("item", needed, F.explode("seeds").alias("seed"))
     seeds = materialize(seeds.groupBy("seed", "item", "needed").count(), "benchmark-seeds")
 
-    known = _SeedFilter.of(seeds)
+    known = build_filter(seeds, "seed")
     cut = map_texts(lambda parts: (_excerpts(p, width, known) for p in parts), "text", _EXCERPT)
     excerpts = materialize(
         docs.select("doc_id", _key().alias("key"), cut.alias("excerpt")).select(
@@ -202,7 +178,7 @@ def _items(texts: Texts, width: int) -> pa.StructArray:
     return pa.StructArray.from_arrays(lists, ["item_words", "seeds"])
 
 
-def _excerpts(texts: Texts, width: int, known: _SeedFilter) -> pa.StructArray:
+def _excerpts(texts: Texts, width: int, known: HashFilter) -> pa.StructArray:
     """Each text's known seeds and the words under them, with a 0 for the word after each stretch."""
     words, hashes, firsts, seeds = _seeded(texts, width)
     is_known = known.may_contain(seeds)
