@@ -150,7 +150,7 @@ class _Words:
             yield pc.if_else(pc.greater(lengths, length), stems, None)
 
     def features(self, lexicon: Lexicon) -> np.ndarray:
-        """One row of features per text."""
+        """One row of features per text. Of equally good splits, trees take the earliest feature."""
         shares = np.append(lexicon.toxic_shares, 0)
         as_word, *as_stem = (
             shares[pc.index_in(terms, lexicon.terms).fill_null(-1).to_numpy()]
@@ -164,11 +164,11 @@ class _Words:
         marks = [*map(texts.is_kind, signs), texts.is_any_of(b"!"), texts.is_any_of(b"?")]
         return np.column_stack(
             [
-                np.log1p(self.tokens.counts),
                 *(density for is_listed in lists for density in self._densities(is_listed)),
                 *self._second_person(as_term >= GRADES[1]),
                 *(texts.count(marked) / np.maximum(np.diff(texts.offsets), 1) for marked in marks),
                 self._densities(self._is_obfuscated())[0],
+                np.log1p(self.tokens.counts),
             ]
         )
 
