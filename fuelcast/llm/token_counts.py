@@ -18,12 +18,12 @@ from fuelcast.sources.scratch import materialize
 COMMON_PRE_TOKEN_BYTES = 64
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, common_size: int = 250_000) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, common_size: int = 500_000) -> DataFrame:
     """`doc_id`, `n_bytes` and `n_tokens` of each row, for a byte-level BPE in a `tokenizers` file.
 
     Every distinct pre-token of the corpus goes through the tokenizer once. The piece counts are
-    then joined to each document's pre-token frequencies and summed. The `common_size` most
-    widespread short pre-tokens, which are the hot keys of that join, are broadcast; only the rare
+    then joined to each document's pre-token frequencies and summed. At most `common_size` of the
+    commonest short pre-tokens, which are the hot keys of that join, are broadcast; only the rare
     rest is shuffled. The result does not depend on `common_size`.
 
     A special token inside a text counts as one token, and none is added. A null or empty text has
@@ -42,12 +42,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_size: int = 250_00
         .withColumn("pieces", _piece_count(F.col("pre_token"), definition)),
         "piece-counts",
     )
-    common = (
-        vocabulary.where(F.octet_length("pre_token") <= COMMON_PRE_TOKEN_BYTES)
-        .orderBy(F.desc("uses"), "pre_token")
-        .limit(common_size)
-        .select("pre_token", "pieces")
-    )
+    common = _most_used(vocabulary, common_size).select("pre_token", "pieces")
 
     # Equal rows of one partition share these columns. They are summed together and split again.
     row = ["doc_id", "n_bytes", "digest"]
@@ -85,6 +80,17 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_size: int = 250_00
     ).drop("copy")
 
 
+def _most_used(vocabulary: DataFrame, size: int) -> DataFrame:
+    """Up to `size` short pre-tokens. A histogram finds the cut, so no task has to sort them all."""
+    short = vocabulary.where(F.octet_length("pre_token") <= COMMON_PRE_TOKEN_BYTES)
+    level = F.floor(8 * F.log2("uses"))
+    for lowest, count in sorted(short.groupBy(level).count().collect(), reverse=True):
+        size -= count
+        if size < 0:
+            return short.where(level > lowest)
+    return short
+
+
 def _special_tokens(definition: dict) -> list[str]:
     """The tokenizer's special tokens, once it is known to split texts as `pre_tokens` does."""
     splitter = definition["pre_tokenizer"] or {}
