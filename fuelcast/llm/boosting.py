@@ -49,8 +49,12 @@ def fit_trees(
     depth: int = 3,
     rate: float = 0.2,
     penalty: float = 2.0,
+    min_gain: float = 6.0,
 ) -> BoostedTrees:
-    """Fit trees to the logistic loss by Newton steps, finding splits on feature histograms."""
+    """Fit trees to the logistic loss by Newton steps, finding splits on feature histograms.
+
+    A split's gain is about chi-squared if it is pure chance, and one below `min_gain` is not made.
+    """
     cuts = [_cuts(column) for column in rows.T]
     bins = np.array([np.searchsorted(cut, column) for cut, column in zip(cuts, rows.T)])
     width = 1 << depth
@@ -64,7 +68,9 @@ def fit_trees(
         slopes, curvatures = chances - labels, chances * (1 - chances)
         node = np.ones(len(labels), np.intp)
         for first in (1 << level for level in range(depth)):
-            feature, cut = _best_splits(bins, node - first, first, slopes, curvatures, penalty)
+            gains = _gains(bins, node - first, first, slopes, curvatures, penalty)
+            feature, cut = np.divmod(gains.argmax(axis=1), _BINS)
+            cut[gains.max(axis=1) < min_gain] = _BINS - 1
             features[tree, first : 2 * first] = feature
             thresholds[tree, first : 2 * first] = [cuts[f][c] for f, c in zip(feature, cut)]
             own_bin = bins[feature[node - first], np.arange(len(node))]
@@ -98,15 +104,15 @@ def _cuts(column: np.ndarray) -> np.ndarray:
     return np.concatenate([middles, np.full(_BINS - len(middles), np.inf)])
 
 
-def _best_splits(
+def _gains(
     bins: np.ndarray,
     node: np.ndarray,
     nodes: int,
     slopes: np.ndarray,
     curvatures: np.ndarray,
     penalty: float,
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each node of a level, the feature and last left bin that lower the loss most."""
+) -> np.ndarray:
+    """For each node of a level, what it gains by a split after each bin of each feature."""
 
     def left_sums(weights: np.ndarray) -> np.ndarray:
         sums = [np.bincount(cell, weights, nodes * _BINS) for cell in cells]
@@ -116,4 +122,4 @@ def _best_splits(
     slope, curvature = left_sums(slopes), left_sums(curvatures)
     right_slope, right_curvature = slope[..., -1:] - slope, curvature[..., -1:] - curvature
     gains = slope**2 / (curvature + penalty) + right_slope**2 / (right_curvature + penalty)
-    return np.divmod(gains.transpose(1, 0, 2).reshape(nodes, -1).argmax(axis=1), _BINS)
+    return (gains - gains[..., -1:]).transpose(1, 0, 2).reshape(nodes, -1)

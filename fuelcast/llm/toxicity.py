@@ -27,7 +27,6 @@ from fuelcast.llm.texts import (
     SYMBOL,
     Texts,
     as_mask,
-    count_pairs,
     map_texts,
     text_batches,
     valid_text,
@@ -55,13 +54,15 @@ FOLDS = 5
 STEM_LENGTHS = (4, 5, 7)
 NEARBY_WORDS = 5
 MAX_TERM_BYTES = 64
-# The least share of toxic texts among those with a term, for each grade of a learned lexicon.
-GRADES = (0.4, 0.6, 0.8, 0.95)
+# The least share of a term's uses that lie in toxic texts, for each grade of a learned lexicon.
+GRADES = (0.45, 0.6, 0.8, 0.95)
+# Harmless uses that every term is credited with, so that a rare one gets no grade by chance.
+IMAGINED_USES = 5
 
 
 @dataclass(frozen=True, eq=False)
 class Lexicon:
-    """Fixed `insults`, and learned `terms` with the share of toxic texts among those with each.
+    """Fixed `insults`, and learned `terms` with the share of their uses that were toxic.
 
     A term that ends in a hyphen is the beginning of a longer word.
     """
@@ -240,14 +241,13 @@ def _learn_lexicons(examples: DataFrame, size: int, insults: Sequence[str]) -> l
     """A lexicon without each fold, and one from all folds."""
 
     def toxic_share(left_out: int) -> Column:
-        toxic, texts = (
-            F.sum(F.when(F.col("fold") != left_out, F.col(name))) for name in ("toxic", "texts")
+        toxic, uses = (
+            F.sum(F.when(F.col("fold") != left_out, F.col(name))) for name in ("toxic", "uses")
         )
-        # Two imagined harmless texts keep terms that were seen only once or twice from high grades.
-        return F.when(toxic >= 2, toxic / (texts + 2)).otherwise(0.0)
+        return F.coalesce(toxic / (uses + IMAGINED_USES), F.lit(0.0))
 
     learned = (
-        examples.mapInArrow(_count_terms, "term string, fold bigint, toxic double, texts double")
+        examples.mapInArrow(_count_terms, "term string, fold bigint, toxic double, uses double")
         .where(F.octet_length("term") <= MAX_TERM_BYTES)
         .groupBy("term")
         .agg(F.array(*map(toxic_share, range(FOLDS + 1))).alias("shares"))
@@ -262,20 +262,20 @@ def _learn_lexicons(examples: DataFrame, size: int, insults: Sequence[str]) -> l
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term and fold, how many of a slice's texts have it and how many of them are toxic."""
+    """Each term's uses in a slice, and in its toxic texts. A word counts once per text."""
     for fold, rows, words in _by_fold(batches):
         is_toxic = as_mask(rows["toxic"])
         text, word, _ = words.frequencies
         for terms in words.terms():
             encoded = terms.dictionary_encode()
             term = encoded.indices.fill_null(-1).to_numpy()[word]
-            owner, term, _ = count_pairs(text[term >= 0], term[term >= 0])
+            owner, term = text[term >= 0], term[term >= 0]
             yield pa.record_batch(
                 {
                     "term": encoded.dictionary.cast(pa.string()),
                     "fold": np.full(len(encoded.dictionary), fold),
                     "toxic": np.bincount(term, is_toxic[owner]).astype(float),
-                    "texts": np.bincount(term).astype(float),
+                    "uses": np.bincount(term).astype(float),
                 }
             )
 
