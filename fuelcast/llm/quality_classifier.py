@@ -3,6 +3,9 @@
 Web text is a mixture of good and bad. Given the good share, the class prior, the loss on the bad
 part can be estimated as the loss on web text less the prior times the loss on trusted texts. That
 estimate is kept from going negative, which is what prevents overfitting (Kiryo et al., 2017).
+
+The trusted texts must be a fair sample of the good ones. If they are a narrow kind, the estimated
+prior comes out too low, and it is better to give one.
 """
 
 from dataclasses import dataclass, replace
