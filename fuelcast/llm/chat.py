@@ -1,6 +1,6 @@
 """Turning rows of chat turns into training texts with a loss mask, in Spark SQL alone.
 
-    <|start|>user<|message|>Hello<|break|>Anyone there?<|end|><|start|>assistant<|message|>Yes.<|end|>
+    <|start|>user<|message|>Hello<|break|>Awake?<|end|><|start|>assistant<|message|>Yes.<|end|>
 
 Adjacent turns of one role are merged into a block, in which a break marker still tells them apart.
 A control string inside a text or role gets a backslash after its first character, and a backslash

@@ -37,13 +37,13 @@ from fuelcast.operators.joins import join_lookup
 from fuelcast.sources.scratch import materialize
 
 _ITEM = "struct<item_words: array<bigint>, seeds: array<bigint>>"
-_EXCERPT = "struct<words: array<bigint>, starts: array<int>, ends: array<int>, seeds: array<bigint>>"
+_EXCERPT = "words array<bigint>, starts array<int>, ends array<int>, seeds array<bigint>"
 _TILES = "array<struct<pattern_start: int, text_start: int, length: int>>"
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """A document contains an item if tiles of `min_match` words or more cover `min_percent` of it."""
+    """A document holds an item if tiles of `min_match` words or more cover `min_percent` of it."""
 
     min_match: int = 4
     min_percent: int = 50
@@ -67,7 +67,7 @@ def benchmark_matches(
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, tiling: Tiling = DEFAULT_TILING
 ) -> DataFrame:
-    """For every row: `doc_id`, `contaminated`, `n_items` contained, and their best `coverage` or 0."""
+    """For every row: `doc_id`, `contaminated`, `n_items` held, and their best `coverage` or 0."""
     excerpts, matches = _search(docs, benchmark, tiling)
     found = matches.groupBy("row").agg(F.count("*").alias("n"), F.max("coverage").alias("best"))
     return excerpts.join(found, "row", "left").select(
@@ -179,7 +179,7 @@ def _items(texts: Texts, width: int) -> pa.StructArray:
 
 
 def _excerpts(texts: Texts, width: int, known: HashFilter) -> pa.StructArray:
-    """Each text's known seeds and the words under them, with a 0 for the word after each stretch."""
+    """Each text's known seeds and the words under them, with a 0 after each stretch of those."""
     words, hashes, firsts, seeds = _seeded(texts, width)
     is_known = known.may_contain(seeds)
     firsts, seeds = firsts[is_known], seeds[is_known]

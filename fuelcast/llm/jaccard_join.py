@@ -141,7 +141,7 @@ def _seniority() -> Column:
 def _shingle_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Every row's set `size`; and, as numbered nodes, the sets of the texts that may have links."""
     texts = docs.select("doc_id", digest_of(F.col("text")).alias("digest"), "text")
-    # A set may have only (100 - percent) % of its shingles to itself, so somewhat more is looked at.
+    # A linked set has at most (100 - percent) % to itself. Half as much again is looked at.
     share = min(1.0, 0.015 * (100 - similarity.percent) + 0.01)
     rows = materialize(
         texts.withColumn("set", _shingles("text", similarity.width, share)).select(
@@ -174,7 +174,8 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
         .drop("key")
         .distinct()
         .withColumn("set", _shingles("text", similarity.width))
-        .select(F.monotonically_increasing_id().alias("node"), "doc_id", "digest", "copies", "set.*")
+        .withColumn("node", F.monotonically_increasing_id())
+        .select("node", "doc_id", "digest", "copies", "set.*")
     )
     return rows.select("doc_id", "digest", "size"), materialize(sets, "shingle-sets")
 
@@ -191,7 +192,8 @@ def _rarest_first(sets: DataFrame, percent: int) -> DataFrame:
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("entries"))
         .join(sets.select("node", "doc_id", "size"), "node")
-        .withColumns({"shingles": F.col("entries.shingle"), "frequencies": F.col("entries.frequency")})
+        .withColumn("shingles", F.col("entries.shingle"))
+        .withColumn("frequencies", F.col("entries.frequency"))
     )
     planned = prefix_filter.with_prefix(ordered, percent)
     return materialize(planned.drop("entries", "frequencies"), "ordered-sets")

@@ -78,7 +78,7 @@ def cross_group_candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Candidates (`a`, `b`) that include every similar pair of sets whose `group` differs.
 
     In each posting list, the entries outside its largest group visit the rest, which is cut into
-    blocks. So the pairs inside that group are never formed, and a long list is shared by many tasks.
+    blocks. So the pairs inside that group are never formed, and many tasks share a long list.
     """
     entries = _entries(sets, percent)
     is_probe = F.col("is_probe")
@@ -116,7 +116,7 @@ def cross_group_candidates(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _entries(sets: DataFrame, percent: int) -> DataFrame:
-    """The postings. An entry lies in a pair's prefix if its `reach` is the pair's overlap or more."""
+    """The postings. An entry is in a pair's prefix if its `reach` is their overlap or more."""
     size = F.col("size")
     roles = [(True, F.col("matches")), *((False, F.lit(n + 1)) for n in range(MAX_MATCHES))]
     uses = F.array(*(F.struct(F.lit(r).alias("is_probe"), n.alias("demand")) for r, n in roles))

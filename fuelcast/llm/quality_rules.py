@@ -105,7 +105,8 @@ class QualityRules:
             is_entry = (n_words <= self.menu_entry_words) & entry.isin(*self.navigation_lines)
             is_menu = count(_SEPARATOR) >= F.greatest(F.lit(2), n_words / self.menu_entry_words)
             is_notice = (n_words <= self.notice_words) & let(F.lower(line), self._has_notice_phrase)
-            is_noisy = count(_ORNAMENT) > F.greatest(F.lit(2), n_words * self.max_ornaments_per_word)
+            most_ornaments = F.greatest(F.lit(2), n_words * self.max_ornaments_per_word)
+            is_noisy = count(_ORNAMENT) > most_ornaments
             failure = (
                 F.when(is_entry | is_menu, "navigation")
                 .when(is_notice, "boilerplate")
@@ -181,9 +182,10 @@ def _repeat_words(words: Column, width: int) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return total(
-            F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(width)))
-        )
+        def step(start: Column, i: Column) -> Column:
+            return F.least(F.get(starts, i + 1) - start, F.lit(width))
+
+        return total(F.transform(starts, step))
 
     def repeat_words(windows: Column) -> Column:
         count = let(let(sorted_with_starts(windows), starts_of_repeats), covered)

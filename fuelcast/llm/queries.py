@@ -50,7 +50,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance of being good, learned from good labels alone; bad ones are unused."""
+    """Every document's chance of being good, learned without reading a single bad label."""
     docs = DOCUMENTS.read(spark, data_dir)
     web = materialize(docs.select("doc_id", quality_features("text").alias("features")), "features")
     good_ids = training_labels(spark, data_dir).where("quality = 1").select("doc_id").distinct()

@@ -18,8 +18,9 @@ windows AS (
         SELECT
             row,
             start,
-            list(word) OVER (PARTITION BY row ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
-                AS eight
+            list(word) OVER (
+                PARTITION BY row ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING
+            ) AS eight
         FROM (SELECT row, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM parsed)
     )
     WHERE len(eight) = 8

@@ -20,6 +20,9 @@ from fuelcast.operators.ranking import number_rows
 
 PLACEMENT = ("region", "rack", "shard", "slot")
 
+_CHILD = "struct<path: string, weight: double, index: int>"
+_PLACE = "struct<region: string, rack: string, shard: int>"
+
 
 class Shard(NamedTuple):
     """A leaf of the tree. A rack or region weighs as much as its shards together."""
@@ -71,12 +74,10 @@ def locate(key: ColumnOrName, tree: Sequence[Shard], seed: int = 0) -> Column:
         for index, path in enumerate(nodes):
             child = {"path": json.dumps(path), "weight": weights[path], "index": index}
             children[path[:-1]].append(child)
-        level = _constant(
-            list(children.values()), "array<array<struct<path: string, weight: double, index: int>>>"
-        )
+        level = _constant(list(children.values()), f"array<array<{_CHILD}>>")
         chosen = F.array_min(F.transform(F.get(level, chosen), draw))["index"]
     places = [dict(zip(PLACEMENT, path)) for path in nodes]
-    return F.get(_constant(places, "array<struct<region: string, rack: string, shard: int>>"), chosen)
+    return F.get(_constant(places, f"array<{_PLACE}>"), chosen)
 
 
 def assign_shards(
@@ -105,7 +106,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write assigned rows to a new folder, as Parquet files in a subfolder per level of the tree."""
+    """Write assigned rows to a new folder, as Parquet files in subfolders that form the tree."""
     ordered = assigned.sortWithinPartitions(*PLACEMENT)
     ordered.write.partitionBy("region", "rack", "shard").parquet(path)
 

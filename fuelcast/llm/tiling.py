@@ -11,7 +11,7 @@ _BASE = 1_000_003
 
 
 class Tile(NamedTuple):
-    """`length` tokens that agree, from `pattern_start` in the pattern and `text_start` in the text."""
+    """A run of `length` tokens that agree, and where it starts in the pattern and the text."""
 
     pattern_start: int
     text_start: int
