@@ -1,6 +1,6 @@
 """From raw documents to token ids: filter, clean, deduplicate, decontaminate and encode.
 
-A stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before it kept and `sf_dir`
+A stage takes `(spark, docs, sf_dir)`: `docs` is all that the stage before it kept, and `sf_dir`
 is the corpus folder. All but the last return rows of `docs` with the same columns, whatever they
 are called. An empty table passes through every stage as an empty table, and texts of any length are
 processed whole.
