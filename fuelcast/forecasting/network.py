@@ -35,22 +35,23 @@ FEATURES = [
     "gap_to_neighbours",
 ]
 SERIES_MODELS = {"series_elastic_net": DEFAULT_NET, "series_least_squares": LEAST_SQUARES}
+PLAUSIBLE_SHARE = 0.3
+LARGEST_CHANGE = 0.2
 
 _DAY = ["snapshot_date", "fuel_code"]
 _SQUARES_PER_DEGREE = 10
-_PLAUSIBLE_SHARE = 0.3
-_LARGEST_LEARNED_CHANGE = 0.2
 
 
-def price_levels(daily: DataFrame) -> DataFrame:
+def price_levels(daily: DataFrame, plausible_share: float = PLAUSIBLE_SHARE) -> DataFrame:
     """Add each daily price's `level` and its `gap_to_market`, the day's median.
 
-    The level is the price, or the median if the price is too far from it to have been meant.
+    The level is the price, or the median if the price is further from it than `plausible_share` of
+    it, too far to have been meant. With infinity every price stands.
     """
     coded = daily.withColumn("fuel_code", fuel_code()).drop("fuel")
     markets = coded.groupBy(*_DAY).agg(F.percentile_approx("price", 0.5, 1000).alias("market"))
     price, market = F.col("price"), F.col("market")
-    level = F.when(F.abs(price - market) <= _PLAUSIBLE_SHARE * market, price).otherwise(market)
+    level = F.when(F.abs(price - market) <= plausible_share * market, price).otherwise(market)
     # Two rows per calendar day are broadcast, however many stations there are.
     compared = coded.join(F.broadcast(markets), _DAY)
     return compared.withColumns({"level": level, "gap_to_market": level - market}).drop("market")
@@ -89,9 +90,14 @@ def next_day_examples(
     )
 
 
-def fit_forest(examples: DataFrame, trees: int = 16, depth: int = 6) -> RandomForestRegressionModel:
-    """Learn the change from `level` to `next_price`, limited so that typing errors weigh little."""
-    limit = F.lit(_LARGEST_LEARNED_CHANGE)
+def fit_forest(
+    examples: DataFrame, trees: int = 16, depth: int = 6, largest_change: float = LARGEST_CHANGE
+) -> RandomForestRegressionModel:
+    """Learn the change from `level` to `next_price`.
+
+    Changes are cut to `largest_change`, so that typing errors weigh little; infinity leaves them.
+    """
+    limit = F.lit(largest_change)
     change = F.greatest(-limit, F.least(limit, F.col("next_price") - F.col("level")))
     forest = RandomForestRegressor(
         numTrees=trees, maxDepth=depth, minInstancesPerNode=10, predictionCol="change", seed=1
@@ -106,13 +112,19 @@ def with_forest_forecast(examples: DataFrame, forest: RandomForestRegressionMode
     return changes.withColumn("network_forest", forecast).drop("features", "change")
 
 
-def compare_models(daily: DataFrame, registry: DataFrame, held_out_share: float = 0.2) -> DataFrame:
+def compare_models(
+    daily: DataFrame,
+    registry: DataFrame,
+    held_out_share: float = 0.2,
+    plausible_share: float = PLAUSIBLE_SHARE,
+    largest_change: float = LARGEST_CHANGE,
+) -> DataFrame:
     """Train on the earlier days and report each `model`'s errors on the later ones, per fuel.
 
     All models are tested on the same prices. Where one has nothing to train on, it repeats
     today's price.
     """
-    levels = materialize(price_levels(daily), "price-levels")
+    levels = materialize(price_levels(daily, plausible_share), "price-levels")
     first, last = F.min("snapshot_date"), F.max("snapshot_date")
     held_out_days = F.ceil(F.datediff(last, first) * held_out_share).cast("int")
     trained_until = levels.agg(F.date_sub(last, held_out_days + 1)).first()[0]
@@ -124,7 +136,7 @@ def compare_models(daily: DataFrame, registry: DataFrame, held_out_share: float
     if training.isEmpty():
         tested = tested.withColumn("network_forest", F.col("price"))
     else:
-        tested = with_forest_forecast(tested, fit_forest(training))
+        tested = with_forest_forecast(tested, fit_forest(training, largest_change=largest_change))
 
     names = ["network_forest", *SERIES_MODELS, "repeat_today"]
     error = F.abs(F.col("forecast") - F.col("next_price"))
