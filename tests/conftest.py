@@ -28,15 +28,23 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_dataset() -> str:
+def sample_datasets() -> Path:
+    """The folder of sample datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_dataset(sample_datasets) -> str:
     """The smallest sample dataset."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(sample_datasets / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dataset() -> str:
+def medium_dataset(sample_datasets) -> str:
     """A sample dataset that is large enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(sample_datasets / "sf0.01")
 
 
 @pytest.fixture(scope="session")
