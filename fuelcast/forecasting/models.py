@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -19,6 +20,7 @@ from fuelcast.forecasting.regression import (
     running_moments,
 )
 from fuelcast.functions.fuels import fuel_code
+from fuelcast.functions.times import DAY
 from fuelcast.operators import cleaning, history, snapshots
 from fuelcast.operators.history import is_complete_pair, is_real_pair
 from fuelcast.operators.joins import join_lookup
@@ -35,13 +37,22 @@ def fit_series(pairs: DataFrame, net: ElasticNet = DEFAULT_NET) -> DataFrame:
     return fitted.select(*MODEL_COLUMNS)
 
 
-def fit_by_day(pairs: DataFrame, days: Sequence[date], net: ElasticNet = DEFAULT_NET) -> DataFrame:
+def fit_by_day(
+    pairs: DataFrame,
+    days: Sequence[date],
+    net: ElasticNet = DEFAULT_NET,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
     """The model that each series has on each `day`, from the pairs whose label was known before.
 
-    The history is read once, however many days there are. Undated pairs count from the start.
+    The pairs are read once, however many days there are. Undated ones count from the start, and so
+    do the moments in `earlier`, which stand for older pairs.
     """
     known_on = F.greatest(F.date_add("y_date", 1), F.lit(min(days))).alias("known_on")
     parts = pairs.where(is_complete_pair()).groupBy(*SERIES, known_on).agg(*moments())
+    if earlier is not None:
+        before_all = earlier.where(F.col("n") > 0).withColumn("known_on", F.lit(min(days) - DAY))
+        parts = parts.unionByName(before_all.select(*parts.columns))
     fitted = net.solve(running_moments(parts, SERIES, "known_on", include_current=True))
     replaced_on = F.lead("known_on").over(Window.partitionBy(*SERIES).orderBy("known_on"))
     in_use = F.filter(
@@ -61,6 +72,19 @@ def fit_recent(
     return fitted.select(*SERIES, "n", "last_seq", "slope", "intercept")
 
 
+def fit_recent_by_day(
+    pairs: DataFrame, days: Sequence[date], positions: int, net: ElasticNet = DEFAULT_NET
+) -> DataFrame:
+    """Like `fit_by_day`, on the last `positions` positions that a series had before each day."""
+
+    def on(day: date) -> DataFrame:
+        known = pairs.where(F.col("y_date").isNull() | (F.col("y_date") < day))
+        fitted = fit_recent(known, positions, net).where(F.col("n") > 0)
+        return fitted.select(F.lit(day).alias("day"), *MODEL_COLUMNS)
+
+    return reduce(DataFrame.unionByName, map(on, days))
+
+
 def fit_unpenalised(pairs: DataFrame) -> DataFrame:
     """The least-squares line of each series' real pairs, with `r2` unless x or y is constant."""
     fitted = LEAST_SQUARES.solve(pairs.where(is_real_pair()).groupBy(*SERIES).agg(*moments()))

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 from fuelcast.operators.joins import join_lookup
 
+MOMENTS = """
+    n bigint, cov double, mean_x double, var_x double, min_x double, max_x double, mean_y double,
+    var_y double, min_y double, max_y double
+"""
+
 
 @dataclass(frozen=True)
 class ElasticNet:
@@ -111,6 +116,14 @@ def pooled_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _finished(groups.agg(*_merged(lambda aggregate: aggregate)))
 
 
+def combined_moments(parts: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """Like `pooled_moments`, for groups of few parts, and with `others` aggregated alongside."""
+    group = Window.partitionBy(*keys)
+    origins = {f"origin_{axis}": F.max_by(f"mean_{axis}", "n").over(group) for axis in "xy"}
+    groups = parts.withColumns(origins).groupBy(*keys, *origins)
+    return _finished(groups.agg(*_merged(lambda aggregate: aggregate), *others))
+
+
 def _merged(over: Callable[[Column], Column]) -> list[Column]:
     """Sums around an origin inside the data, so that subtracting them later loses few digits."""
     n = F.col("n")

@@ -8,15 +8,9 @@ from pyspark.sql import functions as F
 
 from fuelcast import schemas
 from fuelcast.operators import cleaning, history, price_files, snapshots
-from fuelcast.operators.archives import MANIFEST, csv_members
-from fuelcast.operators.ranking import first_row
-from fuelcast.sources.inputs import (
-    read_archives,
-    read_file_names,
-    read_price_files,
-    read_registry,
-    read_table,
-)
+from fuelcast.operators.archives import MANIFEST, csv_members, ranked_members
+from fuelcast.operators.ranking import first_row, number_rows
+from fuelcast.sources.inputs import read_archives, read_price_files, read_registry, read_table
 from fuelcast.sources.paths import child
 from fuelcast.sources.scratch import cached
 from fuelcast.sources.stores import PairStore, read_station_files
@@ -24,6 +18,9 @@ from fuelcast.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+# A file is smaller than 2 GB, so its line numbers fit in this many bits.
+_LINE_BITS = 31
+
 
 def backfill_archives(
     spark: SparkSession,
@@ -36,18 +33,18 @@ def backfill_archives(
     """Replace the pair store with the history in quarterly `tar.gz` archives of daily files.
 
     An archive that does not unpack completely is left out. What each archive held, or that it was
-    unreadable, is recorded in the table `archive_manifest` inside the store.
+    unreadable, is recorded in the table `archive_manifest` inside the store. That list decides
+    which members a second pass parses, so their text is never kept or shuffled.
     """
     manifest = Table(spark, child(pair_store, "archive_manifest"), MANIFEST)
     stations = read_registry(spark, registry)
-    with cached(csv_members(read_archives(spark, archives))) as members:
-        listed = manifest.replace(members)
-        if unreadable := listed.where(~F.col("readable")).count():
-            logger.warning("Left out %d unreadable archives; see %s", unreadable, manifest.path)
-        names = snapshots.calendar(listed.where("readable"), "file_name")
-        files = members.where("readable")
-        pairs = _file_pairs(files, ["archive_name", "member_no"], names, stations, marker)
-        return PairStore(spark, pair_store).replace(pairs)
+    packed = read_archives(spark, archives)
+    listed = manifest.replace(csv_members(packed))
+    if unreadable := listed.where(~F.col("readable")).count():
+        logger.warning("Left out %d unreadable archives; see %s", unreadable, manifest.path)
+    wanted = _first_copies(listed.where("readable"), ["archive_name", "member_no"])
+    pairs = file_pairs(ranked_members(packed, wanted), wanted, stations, marker)
+    return PairStore(spark, pair_store).replace(pairs)
 
 
 def backfill_folder(
@@ -63,16 +60,9 @@ def backfill_folder(
     Files that share a name form one snapshot, and snapshots follow each other in name order.
     """
     files = read_price_files(spark, landing, price_files.SUFFIX)
-    names = read_file_names(spark, landing, price_files.SUFFIX)
-    # A later copy of the same text cannot hold a first price, so it is dropped before parsing.
-    texts = files.select("file_name", F.sha2("body", 256).alias("digest"), "file_path", "body")
-    pairs = _file_pairs(
-        first_row(texts, ["digest", "file_name"], ["file_path"]),
-        ["file_path"],
-        snapshots.calendar(names, "file_name"),
-        read_registry(spark, registry),
-        marker,
-    )
+    wanted = _first_copies(files.withColumn("digest", F.sha2("body", 256)), ["file_path"])
+    texts = files.join(wanted, ["file_path", "file_name"])
+    pairs = file_pairs(texts, wanted, read_registry(spark, registry), marker)
     return PairStore(spark, pair_store).replace(pairs)
 
 
@@ -101,12 +91,18 @@ def roll_forward(
     """Append one pair per new snapshot to each registered series that has history.
 
     Prices come from road stations only. Returns the added pairs; a snapshot that was applied
-    before adds none.
+    before adds none. One that comes after later ones were applied cannot be put in its place, and
+    is reported.
     """
     store = PairStore(spark, pair_store)
     stations = read_registry(spark, registry)
     lines = read_table(spark, reports, schemas.PRICE_REPORTS)
     with cached(history.road_prices_by_day(lines, stations)) as prices:
+        if missed := history.missed_days(store.read(), snapshots.distinct_days(prices, "day")):
+            logger.warning(
+                "Skipped the snapshots of %s, which the history has passed; run rebuild-pairs",
+                ", ".join(map(str, missed)),
+            )
         return store.append(history.daily_updates(store.read(), prices, stations, marker))
 
 
@@ -139,14 +135,24 @@ def import_station_files(spark: SparkSession, *, folder: str, pair_store: str) -
     return PairStore(spark, pair_store).replace(read_station_files(spark, folder))
 
 
-def _file_pairs(
-    files: DataFrame,
-    file_order: Sequence[str],
-    names: DataFrame,
-    registry: DataFrame,
-    marker: float | None,
+def file_pairs(
+    files: DataFrame, names: DataFrame, registry: DataFrame, marker: float | None
 ) -> DataFrame:
-    lines = price_files.parse_lines(price_files.strip_banner(files), drop_overlong=True)
-    prices = cleaning.keep_forecastable(lines)
-    quotes = history.station_quotes(prices, "file_name", [*file_order, "line_no"])
-    return history.snapshot_pairs(cleaning.keep_registered(quotes, registry), names, marker)
+    """The history in files that have a `rank`. `names` has every snapshot's `file_name`."""
+    texts = price_files.strip_banner(files.select("file_name", "rank", "body"))
+    prices = cleaning.keep_forecastable(price_files.parse_lines(texts, drop_overlong=True))
+    # One number for file and line lets first prices be found by hashing instead of sorting.
+    position = F.shiftleft("rank", _LINE_BITS) + F.col("line_no")
+    placed = prices.withColumn("position", position)
+    quotes = history.station_quotes(placed, "file_name", ["position"])
+    calendar = snapshots.calendar(names, "file_name")
+    return history.snapshot_pairs(cleaning.keep_registered(quotes, registry), calendar, marker)
+
+
+def _first_copies(files: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first copy of each text under each name, with its `rank` by `order`.
+
+    A later copy cannot hold a first price, so it need not be parsed.
+    """
+    firsts = first_row(files.select("file_name", "digest", *order), ["digest", "file_name"], order)
+    return number_rows(firsts.drop("digest"), order).withColumnRenamed("place", "rank")

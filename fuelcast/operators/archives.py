@@ -24,7 +24,7 @@ _MEMBER = "archive_name string, member_no int, member_name string"
 MANIFEST = f"{_MEMBER}, file_name string, readable boolean, size_bytes bigint, digest string"
 DAILY_FILES = f"{_MEMBER}, file_name string, body string"
 
-_UNPACKED = f"{_MEMBER}, content binary"
+_UNPACKED = f"{_MEMBER}, content binary, rank bigint"
 _UNREADABLE = -1
 _DAMAGE = (tarfile.TarError, zlib.error, EOFError, OSError, ValueError)
 _CHUNK_BYTES = 64 << 10
@@ -40,13 +40,8 @@ def csv_members(archives: DataFrame) -> DataFrame:
 
     Any other archive gives a single row that is not `readable`, even if it starts well.
     """
-    archives = archives.select("archive_name", "archive_bytes")
-    # Splits are sized by compressed bytes, which understates the work that they hold.
-    cores, size = archives.sparkSession.sparkContext.defaultParallelism, input_bytes(archives)
-    if _WORTH_A_TASK_BYTES < size < cores * ONE_TASK_BYTES:
-        archives = archives.repartition(min(cores, 1 + size // _WORTH_A_TASK_BYTES), "archive_name")
-    unpack = partial(_unpack, schema=to_arrow_schema(StructType.fromDDL(_UNPACKED)))
-    return archives.mapInArrow(unpack, _UNPACKED).select(
+    every_member = F.lit(None).cast("array<array<bigint>>").alias("ranks")
+    return _unpacked(archives.select("archive_name", "archive_bytes", every_member)).select(
         "archive_name",
         "member_no",
         (F.col("member_no") != _UNREADABLE).alias("readable"),
@@ -58,12 +53,39 @@ def csv_members(archives: DataFrame) -> DataFrame:
     )
 
 
+def ranked_members(archives: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `file_name` and `body` of the members that `wanted` gives a `rank`, with that rank.
+
+    The choice is joined to the compressed archives, so no unpacked text is shuffled.
+    """
+    ranks = F.sort_array(F.collect_list(F.array("member_no", "rank"))).alias("ranks")
+    chosen = archives.join(wanted.groupBy("archive_name").agg(ranks), "archive_name")
+    return _unpacked(chosen).select(
+        "rank",
+        F.substring_index("member_name", "/", -1).alias("file_name"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
+def _unpacked(archives: DataFrame) -> DataFrame:
+    # Splits are sized by compressed bytes, which understates the work that they hold.
+    cores, size = archives.sparkSession.sparkContext.defaultParallelism, input_bytes(archives)
+    if _WORTH_A_TASK_BYTES < size < cores * ONE_TASK_BYTES:
+        archives = archives.repartition(min(cores, 1 + size // _WORTH_A_TASK_BYTES), "archive_name")
+    unpack = partial(_unpack, schema=to_arrow_schema(StructType.fromDDL(_UNPACKED)))
+    return archives.mapInArrow(unpack, _UNPACKED)
+
+
 def _unpack(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows, held_bytes = [], 0
     for batch in batches:
-        for archive_name, data in zip(batch["archive_name"].to_pylist(), batch["archive_bytes"]):
+        names, choices = batch["archive_name"].to_pylist(), batch["ranks"].to_pylist()
+        for archive_name, data, choice in zip(names, batch["archive_bytes"], choices):
+            ranks = dict(choice or ())
             for number, name, content in _checked_members(data.as_py()):
-                rows.append((archive_name, number, name, content))
+                if choice is not None and number not in ranks:
+                    continue
+                rows.append((archive_name, number, name, content, ranks.get(number)))
                 held_bytes += len(content or b"")
                 if held_bytes >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                     yield pa.record_batch(list(zip(*rows)), schema=schema)

@@ -7,7 +7,10 @@ from fuelcast.functions.fuels import fuel_name
 from fuelcast.functions.geo import WORLD
 from fuelcast.functions.numbers import finite_or_null, is_finite
 from fuelcast.functions.times import SECOND, floor_time, utc_text
-from fuelcast.operators.cleaning import DAILY_KEY
+from fuelcast.operators.cleaning import DAILY_KEY, line_order
+
+# What puts documents in the order of their lines. Tables from elsewhere have only the last.
+LINE_ORDER = ["arrival", "line_no", "doc_id"]
 
 # Our columns, and the fields of the search index's mapping that they fill.
 INDEX_FIELDS = {
@@ -63,16 +66,11 @@ def merge_copies(documents: DataFrame) -> DataFrame:
 
 
 def daily_documents(documents: DataFrame) -> DataFrame:
-    """Per day and series, the first document that has a finite price."""
-    return (
-        documents.where(is_finite("price"))
-        .groupBy(*DAILY_KEY)
-        .agg(
-            F.min_by("price", "doc_id").alias("price"),
-            F.min_by("prediction", "doc_id").alias("prediction"),
-            F.min("doc_id").alias("doc_id"),
-        )
-    )
+    """Per day and series, the first document that has a finite price, as training takes it."""
+    order = [name for name in LINE_ORDER if name in documents.columns]
+    kept = ["price", "prediction", *order]
+    firsts = [F.min_by(name, line_order(order)).alias(name) for name in kept]
+    return documents.where(is_finite("price")).groupBy(*DAILY_KEY).agg(*firsts)
 
 
 def index_fields() -> list[Column]:

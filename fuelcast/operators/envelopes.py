@@ -1,5 +1,7 @@
 """The JSON envelopes in which whole price files travel through the topic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,12 @@ from fuelcast.operators.joins import join_lookup
 from fuelcast.operators.price_files import strip_preamble
 from fuelcast.operators.ranking import first_row
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # By default the parser takes a string of over 20 million characters for a syntax error.
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def fingerprint(files: DataFrame, key: str) -> DataFrame:
@@ -54,9 +61,9 @@ def carried_files(messages: DataFrame) -> DataFrame:
     return usable.drop("message_key", "message_value", "published_at", "defect")
 
 
-def distinct_files(messages: DataFrame) -> DataFrame:
+def distinct_files(messages: DataFrame, order: Sequence[str] = ("message_id",)) -> DataFrame:
     """Each distinct file once, from the first message that carries it."""
-    return first_row(carried_files(messages), ["hash"], ["message_id"])
+    return first_row(carried_files(messages), ["hash"], order)
 
 
 def inspect(messages: DataFrame) -> DataFrame:

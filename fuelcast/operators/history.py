@@ -12,7 +12,7 @@ from fuelcast.operators.cleaning import first_prices, keep_forecastable, keep_re
 from fuelcast.operators.joins import join_lookup
 from fuelcast.operators.ranking import last_row, top_rows_per_group
 from fuelcast.operators.registry import road_stations
-from fuelcast.operators.snapshots import distinct_days, with_place
+from fuelcast.operators.snapshots import distinct_days, newest, with_place
 from fuelcast.schemas import SERIES
 
 # What stands for an absent price in a backfill and in a daily update.
@@ -109,18 +109,24 @@ def snapshot_pairs(quotes: DataFrame, snapshots: DataFrame, marker: float | None
     return fill_missing(pair_per_fuel(adjacent_quotes(quotes, snapshots)), marker)
 
 
-def series_tails(pairs: DataFrame) -> DataFrame:
+def series_tails(pairs: DataFrame, *others: Column) -> DataFrame:
     """Where each series ends: `last_seq`, `last_price` and, if it has dated pairs, `last_day`.
 
-    Of several labels at the last position the greatest finite one counts.
+    Of several labels at the last position the greatest finite one counts. `others` are further
+    aggregates to take in the same pass.
     """
-    tail = F.max(F.struct("seq", finite_or_null("y_price").alias("price")))
     y_date = F.col("y_date") if "y_date" in pairs.columns else F.lit(None).cast("date")
-    return pairs.groupBy(*SERIES).agg(
+    return pairs.groupBy(*SERIES).agg(*tail_aggregates("seq", "y_price", y_date), *others)
+
+
+def tail_aggregates(seq: str, price: str, day: Column) -> list[Column]:
+    """Aggregates for the end of a series, from its pairs or from the ends of its parts."""
+    tail = F.max(F.struct(F.col(seq).alias("seq"), finite_or_null(price).alias("price")))
+    return [
         tail["seq"].alias("last_seq"),
         tail["price"].alias("last_price"),
-        F.max(y_date).alias("last_day"),
-    )
+        F.max(day).alias("last_day"),
+    ]
 
 
 def next_pairs(
@@ -164,6 +170,20 @@ def next_pairs(
     )
 
 
+def awaited_pairs(pairs: DataFrame) -> DataFrame:
+    """A pair without a label for each series that has none on the newest day of the dated pairs."""
+    tails = series_tails(pairs).withColumn("y_date", newest(pairs, "y_date"))
+    is_behind = F.col("y_date").isNotNull() & ~F.col("last_day").eqNullSafe(F.col("y_date"))
+    return tails.where(is_behind).select(
+        *SERIES,
+        (F.col("last_seq") + 1).alias("seq"),
+        F.col("last_price").alias("x_price"),
+        F.lit(None).cast("double").alias("y_price"),
+        F.col("last_day").alias("x_date"),
+        "y_date",
+    )
+
+
 def road_prices_by_day(reports: DataFrame, registry: DataFrame) -> DataFrame:
     """Each road station's first price per fuel and `day`, from loaded price lines."""
     lines = keep_forecastable(reports).withColumnRenamed("snapshot_date", "day")
@@ -180,6 +200,14 @@ def daily_updates(
     return next_pairs(tails, prices, days, marker=marker, start_new_series=False)
 
 
+def missed_days(pairs: DataFrame, days: Sequence[date]) -> list[date]:
+    """Those of the days that the dated pairs have gone past without ever taking them in."""
+    dated = pairs.where(F.col("y_date").isNotNull())
+    taken = dated.select(F.explode(F.array_compact(F.array("x_date", "y_date"))).alias("day"))
+    applied = distinct_days(taken, "day")
+    return sorted(day for day in set(days).difference(applied) if applied and day < applied[-1])
+
+
 def recent_pairs(pairs: DataFrame, positions: int = TWO_QUARTERS) -> DataFrame:
     """The rows in each series' last `positions` positions, repeats included, with `last_seq`."""
     ends = pairs.groupBy(*SERIES).agg(F.max("seq").alias("last_seq"))

@@ -1,25 +1,33 @@
-"""The order of snapshots. There is one a day, so their list does not grow with the stations."""
+"""The order of snapshots, which are named by a date or by a file name."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-MAX_SNAPSHOTS = 1_000_000
+from fuelcast.operators.joins import join_lookup
+from fuelcast.operators.ranking import number_rows
 
 
 def calendar(rows: DataFrame, snapshot: str) -> DataFrame:
-    """The distinct values of the `snapshot` column, each with its `place` in order, from 1."""
-    listed = rows.select(snapshot).distinct().agg(F.collect_list(snapshot).alias("all"))
-    too_many = F.raise_error(f"{snapshot} has too many values to be the name of a daily snapshot")
-    checked = F.when(F.size("all") > MAX_SNAPSHOTS, too_many).otherwise(F.sort_array("all"))
-    numbered = listed.select(F.posexplode(checked).alias("index", snapshot))
+    """The distinct values of the `snapshot` column, each with its `place` in order, from 1.
+
+    Dates are few, so one task sorts them. Names can be any number, and are numbered in ranges.
+    """
+    distinct = rows.select(snapshot).dropna().distinct()
+    if not _is_dated(distinct):
+        return number_rows(distinct, [snapshot]).withColumn("place", F.col("place").cast("int"))
+    listed = distinct.agg(F.sort_array(F.collect_list(snapshot)).alias("all"))
+    numbered = listed.select(F.posexplode("all").alias("index", snapshot))
     return numbered.select(snapshot, (F.col("index") + 1).alias("place"))
 
 
 def with_place(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add the `place` of each row's snapshot, from a `calendar`, which checks its own size."""
-    return rows.join(F.broadcast(snapshots), snapshots.columns[0])
+    """Add the `place` of each row's snapshot, from a `calendar`."""
+    if _is_dated(snapshots):
+        return rows.join(F.broadcast(snapshots), snapshots.columns[0])
+    return join_lookup(rows, snapshots, snapshots.columns[:1])
 
 
 def with_successor(snapshots: DataFrame, name: str) -> DataFrame:
@@ -38,3 +46,7 @@ def newest(rows: DataFrame, column: str) -> Column:
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The days in a date column, in order."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
+
+
+def _is_dated(snapshots: DataFrame) -> bool:
+    return snapshots.schema[0].dataType == DateType()

@@ -80,10 +80,11 @@ def enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     enriched = Table(spark, scratch_folder(spark, "enriched"), schema)
     stations = REGISTRY.read(spark, data_dir)
+    reports, state = REPORTS.path(data_dir), scratch_folder(spark, "state")
     run_batches(
-        cleaning.keep_forecastable(stream_table(spark, REPORTS.path(data_dir), REPORTS.schema)),
+        lambda: cleaning.keep_forecastable(stream_table(spark, reports, REPORTS.schema, state)),
         lambda prices, label: enriched.append(cleaning.enrich(prices, stations), label),
-        scratch_folder(spark, "state"),
+        state,
         CATCH_UP,
     )
     return enriched.read()

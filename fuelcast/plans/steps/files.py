@@ -38,9 +38,12 @@ def envelope_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the topic, and log the size of every message that is delivered."""
     schema = "message_id bigint, received_at timestamp, value_bytes bigint"
     log = Table(spark, scratch_folder(spark, "deliveries"), schema)
-    messages = open_topic(spark, MESSAGES.path(data_dir)).stream()
-    sized = messages.withColumn("value_bytes", F.octet_length("message_value"))
-    run_batches(sized, log.append, scratch_folder(spark, "state"), CATCH_UP)
+    topic, state = open_topic(spark, MESSAGES.path(data_dir)), scratch_folder(spark, "state")
+
+    def sized_messages() -> DataFrame:
+        return topic.stream(state).withColumn("value_bytes", F.octet_length("message_value"))
+
+    run_batches(sized_messages, log.append, state, CATCH_UP)
     return log.read()
 
 

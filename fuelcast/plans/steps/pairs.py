@@ -8,13 +8,13 @@ from fuelcast.operators import cleaning, history, price_files, snapshots
 from fuelcast.operators.history import PAIR_COLUMNS
 from fuelcast.plans.workspace import started_pair_store
 from fuelcast.sources.dataset import FILES, PAIRS, REGISTRY, REPORTS
-from fuelcast.sources.inputs import read_file_names, read_table
+from fuelcast.sources.inputs import read_price_files, read_table
 
 
 def snapshot_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the landed snapshots in the order in which a backfill takes them, by file name."""
-    names = read_file_names(spark, FILES.path(data_dir), price_files.SUFFIX)
-    return snapshots.calendar(names, "file_name")
+    files = read_price_files(spark, FILES.path(data_dir), price_files.SUFFIX)
+    return snapshots.calendar(files, "file_name")
 
 
 def snapshot_successor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def pair_store_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_store_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the stored pairs of all registered stations in one scan."""
-    pairs = read_table(spark, PAIRS.path(data_dir), PAIRS.schema)
+    pairs = read_table(spark, started_pair_store(spark, data_dir).path, PAIRS.schema)
     return cleaning.keep_registered(pairs, REGISTRY.read(spark, data_dir))
 
 

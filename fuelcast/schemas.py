@@ -29,4 +29,7 @@ DOCUMENT = """
     scored_at timestamp
 """
 SERVED_PRICES = f"doc_id bigint, index_name string, {DOCUMENT}, snapshot_date date"
-SERVING_TABLE = f"hash string, snapshot_date date, line_no bigint, registry_row bigint, {DOCUMENT}"
+SERVING_TABLE = f"""
+    hash string, arrival bigint, snapshot_date date, line_no bigint, registry_row bigint,
+    {DOCUMENT}, scored_on date
+"""

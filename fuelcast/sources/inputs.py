@@ -1,15 +1,15 @@
 """Readers for the data that others produce: registries, price files, archives and reports."""
 
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from fuelcast import schemas
 from fuelcast.sources import paths
-from fuelcast.sources.table import Table, open_table
+from fuelcast.sources.overlooked import RAW_FILE, overlooked_files, with_content
+from fuelcast.sources.scratch import cached
+from fuelcast.sources.table import Table, open_table, pattern_of, write_name
 
 # Column names in the publisher's station list, and ours.
 _PUBLISHER_COLUMNS = {
@@ -36,10 +36,22 @@ def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, location: str, schema: str, max_files: int | None = None
+    spark: SparkSession, location: str, schema: str, state: str, max_files: int | None = None
 ) -> DataFrame:
-    """Stream a folder that Parquet files arrive in, a table that is only appended to, or a file."""
+    """Stream a table that a job writes, a folder that Parquet files arrive in, or a file.
+
+    Of a table, the stream has the writes that are complete and current when it is opened. If the
+    table was replaced since a stream with this `state` first read it, opening fails, because the
+    rows that were already taken cannot be taken back.
+    """
     reader = _stream_reader(spark, max_files).schema(schema)
+    table = Table(spark, location, schema)
+    if table.attempts():
+        folders = table.folders()
+        if folders:
+            _require_same_start(table, folders[0], state)
+        pattern = paths.child(paths.literal(location), pattern_of(folders) if folders else "{none}")
+        return reader.option("basePath", location).parquet(pattern).select(*table.schema.names)
     if paths.is_file(spark, location):
         # The file source accepts a folder or a pattern, but not the plain name of a file.
         folder, _, name = paths.qualified(spark, location).rpartition("/")
@@ -67,41 +79,55 @@ def read_price_files(spark: SparkSession, landing: str, suffix: str = "") -> Dat
     """One row per fetched file whose name ends in `suffix`, with its whole text.
 
     `landing` is a folder of files, with one subfolder per feed, or a `*.parquet` table into which
-    such files were packed. Spark passes over files of zero bytes; a packed table keeps them.
+    such files were packed. Empty and hidden files count too.
     """
     if paths.is_parquet(landing):
         packed = read_table(spark, landing, schemas.PRICE_FILES)
         return packed.where(F.col("file_name").endswith(suffix))
-    return _as_price_files(_raw_files(spark.read, landing, suffix), landing)
-
-
-def read_file_names(spark: SparkSession, landing: str, suffix: str = "") -> DataFrame:
-    """The `file_name`s that occur in a landing location, including those of empty files."""
-    files = read_price_files(spark, landing, suffix)
-    if paths.is_parquet(landing):
-        return files.select("file_name")
-    names = {unquote(file.rpartition("/")[2]) for file in files.inputFiles()}
-    listed = spark.createDataFrame(zip(names), "file_name string")
-    return listed.where(F.col("file_name").endswith(suffix))
+    return _as_price_files(_all_files(spark, landing, suffix))
 
 
 def stream_price_files(
-    spark: SparkSession, landing: str, max_files: int | None = None, suffix: str = ""
+    spark: SparkSession, landing: str, state: str, max_files: int | None = None, suffix: str = ""
 ) -> DataFrame:
-    """Like `read_price_files`, as a stream with one record per new file."""
+    """Like `read_price_files`, as a stream with one record per new file.
+
+    A file must appear whole, as by renaming. Those that Spark's file source overlooks are copied
+    to a table in `state`, once per path, and streamed from there.
+    """
     if paths.is_parquet(landing):
-        packed = stream_table(spark, landing, schemas.PRICE_FILES, max_files)
+        packed = stream_table(spark, landing, schemas.PRICE_FILES, state, max_files)
         return packed.where(F.col("file_name").endswith(suffix))
-    return _as_price_files(_raw_files(_stream_reader(spark, max_files), landing, suffix), landing)
+    visible = _visible_files(_stream_reader(spark, max_files), spark, landing, suffix)
+    copies = Table(spark, paths.child(state, "overlooked_files"), RAW_FILE)
+    copies.create()
+    copied = copies.read().select("path")
+    with cached(overlooked_files(spark, landing, suffix).join(copied, "path", "left_anti")) as new:
+        if not new.isEmpty():
+            copies.append(with_content(new, landing))
+    overlooked = stream_table(spark, copies.path, RAW_FILE, state, max_files)
+    return _as_price_files(visible.unionByName(overlooked))
 
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """One row per archive, from a folder of `*.tar.gz` files or a `*.parquet` table of them."""
     if paths.is_parquet(location):
         return read_table(spark, location, schemas.ARCHIVES)
-    return _raw_files(spark.read, location, ".tar.gz").select(
-        _path_inside(spark, location).alias("archive_name"), F.col("content").alias("archive_bytes")
-    )
+    files = _all_files(spark, location, ".tar.gz")
+    return files.selectExpr("path AS archive_name", "content AS archive_bytes")
+
+
+def _require_same_start(table: Table, first_folder: str, state: str) -> None:
+    start = write_name(first_folder)
+    note = paths.child(state, "first_writes", table.path.rstrip("/").rpartition("/")[2])
+    noted = paths.is_file(table.spark, note) and paths.read_text(table.spark, note)
+    if not noted:
+        paths.write_text(table.spark, note, start)
+    elif noted != start:
+        raise RuntimeError(
+            f"{table.path} was replaced after the stream in {state} began to read it. "
+            "Start the job again with a new state folder and output."
+        )
 
 
 def _stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
@@ -110,22 +136,28 @@ def _stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamRead
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
-def _raw_files(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str) -> DataFrame:
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}"}
-    return reader.load(folder, format="binaryFile", schema=_BINARY_FILE, **options)
+def _all_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    visible = _visible_files(spark.read, spark, folder, suffix)
+    return visible.unionByName(with_content(overlooked_files(spark, folder, suffix), folder))
 
 
-def _path_inside(spark: SparkSession, folder: str) -> Column:
+def _visible_files(
+    reader: DataFrameReader | DataStreamReader, spark: SparkSession, folder: str, suffix: str
+) -> DataFrame:
+    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}"}
     prefix = paths.child(paths.qualified(spark, folder), "")
-    return F.substr("path", F.lit(len(prefix) + 1))
+    return reader.load(folder, format="binaryFile", schema=_BINARY_FILE, **options).select(
+        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
+    )
 
 
-def _as_price_files(files: DataFrame, landing: str) -> DataFrame:
-    file_path = _path_inside(files.sparkSession, landing)
+def _as_price_files(files: DataFrame) -> DataFrame:
     return files.select(
-        file_path.alias("file_path"),
-        F.regexp_extract(file_path, r"\A([^/]*)/", 1).alias("feed"),
-        F.substring_index(file_path, "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("fetched_at"),
+        F.col("path").alias("file_path"),
+        F.regexp_extract("path", r"\A([^/]*)/", 1).alias("feed"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modified_at").alias("fetched_at"),
         F.col("content").cast("string").alias("body"),
     )

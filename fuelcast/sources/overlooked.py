@@ -1,0 +1,101 @@
+"""The files that Spark's file sources pass over: empty ones, and those with a hidden name.
+
+Executors find and read them through Arrow's file systems, one task per group of subfolders. Hidden
+folders, Hadoop's checksums and copies in progress are no deliveries, and stay out.
+"""
+
+import logging
+import re
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fuelcast.sources import paths
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+logger = logging.getLogger(__name__)
+
+RAW_FILE = "path string, modified_at timestamp, content binary"
+_ENTRY = "path string, millis bigint, is_folder boolean"
+_ARROW_ENTRY = pa.schema({"path": pa.string(), "millis": pa.int64(), "is_folder": pa.bool_()})
+_ADDRESS = re.compile(r"(?P<scheme>[^:]+):(?://(?P<host>[^/]*))?(?P<path>.*)", re.DOTALL)
+
+
+def overlooked_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The `path` inside the folder and `modified_at` of each such file that ends in `suffix`."""
+    address = paths.qualified(spark, folder)
+
+    def expand(entries: DataFrame, recursive: bool) -> DataFrame:
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for entry in (entry for batch in batches for entry in batch.to_pylist()):
+                found = _list(address, entry["path"], recursive) if entry["is_folder"] else [entry]
+                yield pa.RecordBatch.from_pylist(list(found), _ARROW_ENTRY)
+
+        return entries.mapInArrow(list_folders, _ENTRY)
+
+    top = spark.sql("SELECT '' AS path, 0L AS millis, true AS is_folder")
+    subfolders = expand(top.where(F.lit(_is_reachable(address))), recursive=False)
+    spread = subfolders.repartition(spark.sparkContext.defaultParallelism, "path")
+    files = expand(spread, recursive=True).where(F.col("path").endswith(suffix))
+    return files.select("path", F.timestamp_millis("millis").alias("modified_at"))
+
+
+def with_content(files: DataFrame, folder: str) -> DataFrame:
+    """Add the `content` of the file at each `path` inside a folder."""
+    address = paths.qualified(files.sparkSession, folder)
+
+    def read(names: pa.Array) -> pa.Array:
+        file_system, root = _open(address)
+        contents = []
+        for name in names.to_pylist():
+            with file_system.open_input_stream(root + name, compression=None) as stream:
+                contents.append(stream.read())
+        return pa.array(contents, pa.binary())
+
+    return files.withColumn("content", F.arrow_udf(read, "binary")("path"))
+
+
+def _list(address: str, subfolder: str, recursive: bool) -> Iterator[dict]:
+    file_system, root = _open(address)
+    for info in file_system.get_file_info(FileSelector(root + subfolder, recursive=recursive)):
+        path = info.path.removeprefix(root)
+        if any(map(_is_hidden, path.split("/")[:-1])):
+            continue
+        if _is_overlooked(info):
+            yield {"path": path, "millis": info.mtime_ns // 1_000_000, "is_folder": False}
+        elif not (info.is_file or recursive or _is_hidden(info.base_name)):
+            yield {"path": path, "is_folder": True}
+
+
+def _is_overlooked(info: FileInfo) -> bool:
+    if not info.is_file or info.base_name.endswith((".crc", "._COPYING_")):
+        return False
+    return info.size == 0 or _is_hidden(info.base_name)
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def _is_reachable(address: str) -> bool:
+    try:
+        _open(address)
+    except (pa.ArrowException, OSError) as error:
+        logger.warning("Empty and hidden files in %s cannot be seen: %s", address, error)
+        return False
+    return True
+
+
+def _open(address: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a qualified Hadoop path, and the prefix of all that is inside it."""
+    parts = _ADDRESS.fullmatch(address)
+    scheme = parts["scheme"].replace("s3a", "s3")
+    file_system, top = FileSystem.from_uri(f"{scheme}://{parts['host'] or ''}/")
+    return file_system, f"{top.rstrip('/')}{parts['path'].rstrip('/')}/"

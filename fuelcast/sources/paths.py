@@ -28,11 +28,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved) and file_system.getFileStatus(resolved).isFile()
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths inside a folder that match a glob pattern; none if it does not exist."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, resolved = _resolve(spark, child(literal_folder, pattern))
-    return sorted(status.getPath().toString() for status in file_system.globStatus(resolved) or [])
+    file_system, resolved = _resolve(spark, child(literal(folder), pattern))
+    if not (statuses := file_system.globStatus(resolved)):
+        return []
+    # Fetching the paths as one string saves two calls into the JVM for each.
+    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(found).mkString("\0")
+    return sorted(joined.split("\0"))
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that it holds."""
+    file_system, resolved = _resolve(spark, folder)
+    file_system.delete(resolved, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -50,5 +65,5 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str):
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

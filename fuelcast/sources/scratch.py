@@ -4,18 +4,21 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fuelcast.session import overridden
-from fuelcast.sources.paths import child
+from fuelcast.sources.paths import child, remove
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder that `spark.checkpoint.dir` names.
@@ -39,11 +42,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     and can prune its columns. The shuffle files behind it are of no further use and are released.
     """
     path = scratch_folder(rows.sparkSession, purpose)
+    _short_lived.get([]).append(path)
     with overridden(rows.sparkSession, _RELEASE_SHUFFLE_FILES, True):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that `materialize` made inside this block, and no other."""
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in made:
+            remove(spark, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes use them. Lost blocks are recomputed."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fuelcast import schemas
+from fuelcast.functions.times import utc_date
 from fuelcast.schemas import SERIES
 from fuelcast.sources import paths
 from fuelcast.sources.inputs import read_table, stream_table
@@ -42,9 +43,9 @@ class ModelStore(KeyedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.MODELS, key=SERIES, optional=["last_seq"])
 
-    def read(self, before: str | None = None) -> DataFrame:
+    def read(self, before: str | None = None, **selection) -> DataFrame:
         """The current model of every series that has one."""
-        return super().read(before).where(F.col("n") > 0)
+        return super().read(before, **selection).where(F.col("n") > 0)
 
     def by_day(self) -> Table:
         """The models that the live job forecast with on each day."""
@@ -53,12 +54,17 @@ class ModelStore(KeyedTable):
 
 
 class ServingTable(Table):
-    """Scored documents, each with the file or snapshot, line and registry row that it came from."""
+    """Scored documents, each with the file or snapshot, line and registry row that it came from.
+
+    They are partitioned by `scored_on`, the UTC day of the time that the dashboard filters on.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(
-            spark, path, schemas.SERVING_TABLE, sort_by=["snapshot_date"], optional=["hash"]
-        )
+        layout = {"partition_by": ["scored_on"], "sort_by": ["scored_at"]}
+        super().__init__(spark, path, schemas.SERVING_TABLE, optional=["hash", "arrival"], **layout)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return super()._conform(rows.withColumn("scored_on", utc_date("scored_at")))
 
 
 def read_documents(spark: SparkSession, serving: str, prefix: str = SERVING_PREFIX) -> DataFrame:
@@ -66,17 +72,24 @@ def read_documents(spark: SparkSession, serving: str, prefix: str = SERVING_PREF
 
     `serving` is a folder of serving tables, or one `*.parquet` table that names them in
     `index_name`. Its files are listed here, once, so every query on the result sees the same
-    documents even while a job is adding more. A document without a `doc_id` of its own gets a
-    hash of its origin.
+    documents even while a job is adding more.
+
+    Documents from a folder also have `scored_on`, the `arrival` and `line_no` that order them, and
+    their `origin`, which is unique. Where they lack a `doc_id`, a hash of that stands in.
     """
     return _documents(spark, serving, prefix, partial(read_table, spark))
 
 
 def stream_documents(
-    spark: SparkSession, serving: str, max_files: int | None = None, prefix: str = SERVING_PREFIX
+    spark: SparkSession,
+    serving: str,
+    state: str,
+    max_files: int | None = None,
+    prefix: str = SERVING_PREFIX,
 ) -> DataFrame:
-    """Like `read_documents`, as a stream over the tables that exist when it starts."""
-    return _documents(spark, serving, prefix, partial(stream_table, spark, max_files=max_files))
+    """Like `read_documents`, as a stream over the tables that exist when it is opened."""
+    read = partial(stream_table, spark, state=state, max_files=max_files)
+    return _documents(spark, serving, prefix, read)
 
 
 def read_station_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,10 +107,13 @@ def _documents(
 
     def identified(table: str) -> DataFrame:
         name = F.lit(table.rpartition("/")[2])
-        origin = F.xxhash64(name, "hash", "snapshot_date", "line_no", "registry_row")
-        identity = {"doc_id": F.coalesce("doc_id", origin), "index_name": name}
+        line = ["doc_id", "hash", "snapshot_date", "line_no", "registry_row"]
+        origin = F.concat_ws("/", name, *line)
+        doc_id = F.coalesce("doc_id", F.xxhash64(origin))
+        identity = {"doc_id": doc_id, "index_name": name, "origin": origin}
         rows = read(table, f"doc_id bigint, {schemas.SERVING_TABLE}").withColumns(identity)
-        return rows.select(*StructType.fromDDL(schemas.SERVED_PRICES).names)
+        served = StructType.fromDDL(schemas.SERVED_PRICES).names
+        return rows.select(*served, "origin", "arrival", "line_no", "scored_on")
 
     tables = paths.matching(spark, serving, f"{prefix}*")
     if not tables:

@@ -8,22 +8,27 @@ showing the state in which it was read. A table has one writer at a time.
 
 import json
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fuelcast.operators.joins import join_lookup
 from fuelcast.sources import paths
+from fuelcast.sources.scratch import materialize
 
 _WRITE = "write"
+_MARKER = "_SUCCESS"
 _KEY_FILE = "_key.json"
 _FOLDER = re.compile(rf"{_WRITE}=(?P<number>\d+)-(?P<kind>full|added)-(?P<label>[\w-]*)\Z")
 
 
 class _Write(NamedTuple):
     folder: str
+    number: str
     is_full: bool
     label: str
 
@@ -57,47 +62,77 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._writes())
+        return any(map(self._is_complete, reversed(self._attempts())))
 
     def attempts(self) -> list[str]:
         """The folders of all writes that were ever begun, oldest first."""
         return paths.matching(self.spark, self.path, f"{_WRITE}=*")
 
     def labels(self) -> list[str]:
-        """The labels of all completed writes, oldest first."""
-        return [write.label for write in self._writes() if write.label]
+        """The labels of the writes that make up the table, oldest first."""
+        return [write.label for write in map(_parse, self.folders()) if write.label]
 
     def folders(self, before: str | None = None) -> list[str]:
-        """The folders that make up the table now, or just before the write labelled `before`."""
-        folders = []
-        for write in self._writes():
-            if write.label == before:
+        """The folders that make up the table now, or just before the write labelled `before`.
+
+        Folders older than the last full write are not opened.
+        """
+        attempts = self._attempts()
+        if end := self._completed(attempts, before):
+            attempts = attempts[: attempts.index(end)]
+        current = []
+        for write in reversed(attempts):
+            current.append(write.folder)
+            if write.is_full and self._is_complete(write):
                 break
-            if write.is_full:
-                folders.clear()
-            folders.append(write.folder)
-        return folders
+        return [marker.rpartition("/")[0] for marker in self._inside(current, _MARKER)]
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes, for a retention job to remove while no job runs."""
-        writes = self._writes()
-        used = set(self.folders())
-        if writes and writes[-1].label:
-            used.update(self.folders(before=writes[-1].label))
+        used = set(folders := self.folders())
+        if folders:
+            used.update(self.folders(before=_parse(folders[-1]).label))
         return [folder for folder in self.attempts() if folder not in used]
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """All rows, or those that were there before the write labelled `before`."""
-        return self._scan(self.folders(before))
+    def read(
+        self,
+        before: str | None = None,
+        *,
+        partitions: Collection | None = None,
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        """All rows, or those that were there before the write labelled `before`.
+
+        `partitions` lists the values of the first partition column whose files are to be opened.
+        With `keys`, only the rows that match one of its rows get past the scan.
+        """
+        opened = folders = self.folders(before)
+        if partitions is not None:
+            values = ",".join(map(str, partitions))
+            opened = self._inside(folders, f"{self._partition_by[0]}={{{values}}}")
+        if not opened:
+            return self.read_folders([])
+        rows = self._scan(opened)
+        if keys is not None:
+            wanted = materialize(keys.distinct(), "keys")
+            rows = join_lookup(rows, wanted, keys.columns, "left_semi")
+        return (self._settle(rows) if len(folders) > 1 else rows).select(*self.schema.names)
 
     def read_write(self, label: str) -> DataFrame:
         """The rows of one labelled write."""
-        return self._scan([write.folder for write in self._writes() if write.label == label])
+        write = self._completed(self._attempts(), label)
+        return self.read_folders([write.folder] if write else [])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders, as they were written."""
+        if not folders:
+            return self.spark.range(0).select().to(self.schema).limit(0)
+        return self._scan(folders).select(*self.schema.names)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self.replace(self._scan([]))
+            self.replace(self.read_folders([]))
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
@@ -108,10 +143,10 @@ class Table:
         return self._write(rows, "added", label)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        if label in self.labels():
-            return self.read_write(label)
-        attempts = self.attempts()
-        number = int(_FOLDER.search(attempts[-1])["number"]) + 1 if attempts else 0
+        attempts = self._attempts()
+        if done := self._completed(attempts, label):
+            return self.read_folders([done.folder])
+        number = int(attempts[-1].number) + 1 if attempts else 0
         name = f"{_WRITE}={number:010d}-{kind}-{label}"
         if not _FOLDER.match(name):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
@@ -125,29 +160,38 @@ class Table:
         folder = paths.child(self.path, name)
         writer = rows.write.format(self._format).partitionBy(*self._partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
-        return self._scan([folder])
+        return self.read_folders([folder])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if lacking := set(self.schema.names) - {*rows.columns, *self._optional}:
             raise ValueError(f"Rows for {self.path} lack the columns {sorted(lacking)}")
         return rows.to(self.schema)
 
-    def _scan(self, folders: list[str], *, with_write: bool = False) -> DataFrame:
-        if not folders:
-            return self.spark.range(0).select().to(self.schema).limit(0)
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.format(self._format).schema(self.schema)
-        rows = reader.option("basePath", self.path).load(folders)
-        return rows.selectExpr(*self.schema.names, *([_WRITE] if with_write else []))
-
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for marker in paths.matching(self.spark, self.path, f"{_WRITE}=*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            name = _FOLDER.search(folder)
-            writes.append(_Write(folder, name["kind"] == "full", name["label"]))
-        if not writes and self._holds_other_data():
+        return reader.option("basePath", self.path).load(list(folders))
+
+    def _settle(self, rows: DataFrame) -> DataFrame:
+        """The rows that count, of those from several writes."""
+        return rows
+
+    def _attempts(self) -> list[_Write]:
+        attempts = list(map(_parse, self.attempts()))
+        if not attempts and self._holds_other_data():
             raise ValueError(f"{self.path} holds plain Parquet data, which a table would ignore")
-        return writes
+        return attempts
+
+    def _completed(self, attempts: list[_Write], label: str | None) -> _Write | None:
+        labelled = (write for write in attempts if label and write.label == label)
+        return next(filter(self._is_complete, labelled), None)
+
+    def _is_complete(self, write: _Write) -> bool:
+        return paths.is_file(self.spark, paths.child(write.folder, _MARKER))
+
+    def _inside(self, folders: Sequence[str], pattern: str) -> list[str]:
+        if not folders:
+            return []
+        return paths.matching(self.spark, self.path, f"{pattern_of(folders)}/{pattern}")
 
     def _holds_other_data(self) -> bool:
         files = paths.matching(self.spark, self.path, "*.parquet")
@@ -170,6 +214,7 @@ class KeyedTable(Table):
         key: Sequence[str],
         version: Sequence[str] = (),
         merge_after: int | None = 16,
+        partition_by: Sequence[str] = (),
         optional: Sequence[str] = (),
     ):
         """Of a key's rows the greatest by the SQL expressions in `version` wins, then the newest.
@@ -177,19 +222,14 @@ class KeyedTable(Table):
         `~column` makes the lowest integer win. After `merge_after` writes the table is rewritten
         as one; pass None if its keys keep growing, so that rewriting costs more than it saves.
         """
-        super().__init__(spark, path, schema, sort_by=key, optional=optional)
+        super().__init__(
+            spark, path, schema, partition_by=partition_by, sort_by=key, optional=optional
+        )
         self._key = list(key)
         self._version = list(version)
         self._merge_after = merge_after
         self._rule = json.dumps({"schema": schema, "key": self._key, "version": self._version})
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The winning row of every key, now or before the write labelled `before`."""
-        folders = self.folders(before)
-        if len(folders) <= 1:
-            return self._scan(folders)
-        return self._winners(self._scan(folders, with_write=True))
-
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert or update the given rows, of which there must be one per key."""
         folders = self.folders()
@@ -198,15 +238,14 @@ class KeyedTable(Table):
         else:
             # Stored writes are named by digits, which sort before any word.
             incoming = self._conform(rows).withColumn(_WRITE, F.lit("incoming"))
-            stored = self._scan(folders, with_write=True)
-            self.replace(self._winners(incoming.unionByName(stored)), label)
+            self.replace(self._settle(incoming.unionByName(self._scan(folders))), label)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if not self.exists():
             paths.write_text(self.spark, paths.child(self.path, _KEY_FILE), self._rule)
         return super()._write(rows, kind, label)
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+    def _settle(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in self.schema.names if name not in self._key])
         winner = F.max_by(values, F.struct(*map(F.expr, self._version), _WRITE)).alias("winner")
         winners = rows.groupBy(*self._key).agg(winner).select(*self._key, "winner.*")
@@ -219,3 +258,21 @@ def open_table(spark: SparkSession, path: str, schema: str) -> Table:
     if paths.is_file(spark, key_file):
         return KeyedTable(spark, path, **json.loads(paths.read_text(spark, key_file)))
     return Table(spark, path, schema)
+
+
+def write_name(folder: str) -> str:
+    """What tells a write from all others of its table, in a form that can serve as a label."""
+    return folder.rpartition("=")[2]
+
+
+def pattern_of(folders: Sequence[str]) -> str:
+    """A glob for exactly these folders of a table. Ten numbers in a row shrink to their prefix."""
+    prefixes = {_parse(folder).number for folder in folders}
+    while full := {stem for stem, n in Counter(p[:-1] for p in prefixes).items() if n == 10}:
+        prefixes = {prefix[:-1] if prefix[:-1] in full else prefix for prefix in prefixes}
+    return f"{_WRITE}={{{','.join(sorted(prefixes))}}}*"
+
+
+def _parse(folder: str) -> _Write:
+    name = _FOLDER.search(folder)
+    return _Write(folder, name["number"], name["kind"] == "full", name["label"])

@@ -1,4 +1,7 @@
-"""The topic that carries whole price files from the publishing job to the live jobs."""
+"""The topic that carries whole price files from the publishing job to the live jobs.
+
+In a stream of messages, `message_id` tells them apart and `arrival` puts them in order.
+"""
 
 from urllib.parse import urlsplit
 
@@ -9,6 +12,9 @@ from fuelcast import schemas
 from fuelcast.sources.inputs import stream_table
 from fuelcast.sources.table import Table
 
+# The most partitions that a Kafka topic may have for its messages to get distinct ids.
+MAX_PARTITIONS = 1 << 16
+
 
 class FolderTopic:
     """A folder of Parquet files that stands for a topic."""
@@ -17,9 +23,10 @@ class FolderTopic:
         self._spark = spark
         self._table = Table(spark, path, schemas.MESSAGES)
 
-    def stream(self, limit: int | None = None) -> DataFrame:
-        """The messages as a stream, in micro-batches of at most `limit` files."""
-        return stream_table(self._spark, self._table.path, schemas.MESSAGES, limit)
+    def stream(self, state: str, limit: int | None = None) -> DataFrame:
+        """The messages in order of their offsets, in micro-batches of at most `limit` files."""
+        messages = stream_table(self._spark, self._table.path, schemas.MESSAGES, state, limit)
+        return messages.withColumn("arrival", F.col("message_id"))
 
     def publish(self, records: DataFrame, label: str) -> None:
         """Append `key`, `value` and `timestamp` records, once per label.
@@ -50,22 +57,27 @@ class KafkaTopic:
         self._name = name
         self._connection = {"kafka.bootstrap.servers": servers}
 
-    def stream(self, limit: int | None = None) -> DataFrame:
-        """The messages as a stream, in micro-batches of at most `limit` messages."""
+    def stream(self, state: str, limit: int | None = None) -> DataFrame:
+        """The messages, in micro-batches of at most `limit`.
+
+        Offsets count per partition, so the id is made of both, and the order is that of time.
+        """
         options = {**self._connection, "subscribe": self._name, "startingOffsets": "earliest"}
         if limit:
             options["maxOffsetsPerTrigger"] = limit
         return self._spark.readStream.load(format="kafka", **options).select(
-            F.col("offset").alias("message_id"),
+            (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("message_id"),
             F.col("key").alias("message_key"),
             F.col("value").alias("message_value"),
             F.col("timestamp").alias("received_at"),
+            F.unix_micros("timestamp").alias("arrival"),
         )
 
     def publish(self, records: DataFrame, label: str) -> None:
-        """Send `key` and `value` records at least once; readers drop the repeats by hash."""
+        """Send `key`, `value` and `timestamp` records at least once; readers drop the repeats."""
         options = {**self._connection, "topic": self._name, "kafka.max.request.size": 16 << 20}
-        records.select("key", "value").write.save(format="kafka", mode="append", **options)
+        sent = records.select("key", "value", "timestamp")
+        sent.write.save(format="kafka", mode="append", **options)
 
 
 def open_topic(spark: SparkSession, location: str) -> FolderTopic | KafkaTopic:

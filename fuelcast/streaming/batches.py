@@ -1,5 +1,6 @@
 """Running a stream as a series of labelled micro-batches."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,8 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fuelcast.session import overridden
 from fuelcast.sources.paths import child
+from fuelcast.sources.scratch import short_lived_scratch
 from fuelcast.sources.table import KeyedTable
 
+StreamOpener = Callable[[], DataFrame]
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -29,17 +32,18 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_batches(stream: DataFrame, handle: BatchHandler, state: str, pace: Pace) -> None:
+def run_batches(open_stream: StreamOpener, handle: BatchHandler, state: str, pace: Pace) -> None:
     """Call `handle` with every micro-batch and its label, until the stream ends or fails.
 
     A retried batch has the same label, so tables skip the writes that it had already completed.
-    The label includes the checkpoint's id, because a new checkpoint counts from 0 again.
+    The label includes the checkpoint's id, because a new checkpoint counts from 0 again. Whatever
+    a batch materializes is removed when it ends.
     """
-    _await(_start(stream, "append", handle, state, pace))
+    _keep_up(open_stream, lambda stream: _start(stream, "append", handle, state), pace)
 
 
 def upsert_aggregates(
-    aggregates: DataFrame, table: KeyedTable, state: str, pace: Pace, state_partitions: int
+    open_stream: StreamOpener, table: KeyedTable, state: str, pace: Pace, state_partitions: int
 ) -> None:
     """Keep a table equal to a streaming aggregation, by upserting the groups that change."""
 
@@ -50,31 +54,42 @@ def upsert_aggregates(
         else:
             table.upsert(changed, label)
 
-    # Every partition writes a state file in every micro-batch, even if it holds nothing.
-    with overridden(aggregates.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
-        query = _start(aggregates, "update", upsert, state, pace)
-    _await(query)
+    def start(aggregates: DataFrame) -> StreamingQuery:
+        # Every partition writes a state file in every micro-batch, even if it holds nothing.
+        with overridden(table.spark, "spark.sql.shuffle.partitions", state_partitions):
+            return _start(aggregates, "update", upsert, state)
 
+    _keep_up(open_stream, start, pace)
 
-def _start(
-    stream: DataFrame, output_mode: str, handle: BatchHandler, state: str, pace: Pace
-) -> StreamingQuery:
+
+def _keep_up(
+    open_stream: StreamOpener, start: Callable[[DataFrame], StreamingQuery], pace: Pace
+) -> None:
+    """Catch up once, or once per interval. Opening the stream anew shows it the latest commits."""
+    while True:
+        began = time.monotonic()
+        stream = open_stream()
+        query = start(stream)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if not pace.interval:
+            return
+        [interval] = stream.sparkSession.sql(f"SELECT INTERVAL {pace.interval}").first()
+        time.sleep(max(0, began + interval.total_seconds() - time.monotonic()))
+
+
+def _start(stream: DataFrame, output_mode: str, handle: BatchHandler, state: str) -> StreamingQuery:
     def labelled(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{batch_id}")
+        with short_lived_scratch(batch.sparkSession):
+            handle(batch, f"{query_id}-{batch_id}")
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", child(state, "checkpoint"))
-        .trigger(**trigger)
+        .trigger(availableNow=True)
         .foreachBatch(labelled)
         .start()
     )
-
-
-def _await(query: StreamingQuery) -> None:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()

@@ -1,6 +1,7 @@
 """Reading the topic. A daily file is fetched several times, so repeats must be recognised."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from fuelcast.operators import cleaning, envelopes, price_files, snapshots
 from fuelcast.sources.inputs import read_registry
 from fuelcast.sources.paths import child
 from fuelcast.sources.scratch import cached
-from fuelcast.sources.table import Table
+from fuelcast.sources.table import KeyedTable, Table
 from fuelcast.sources.topic import open_topic
 from fuelcast.streaming.batches import CATCH_UP, BatchHandler, Pace, run_batches
 
+MESSAGE_ORDER = ["arrival", "message_id"]
+
 _SEEN_FILES = "hash string, message_id bigint, received_at timestamp"
 _PASSED_MESSAGES = "message_id bigint, hash string, received_at timestamp, text_bytes bigint"
 _CLEAN_PRICES = """
@@ -37,19 +40,23 @@ def for_each_new_file(
     first formed, which a retry does not change.
 
     Hashes are remembered in a table rather than with `dropDuplicates`, which would keep any one
-    of a file's copies, not the first, and would send all of them to a single task.
+    of a file's copies, not the first, and would send all of them to a single task. Only those
+    that occur in the micro-batch are read out of it.
     """
-    seen = Table(spark, child(state, "seen_files"), _SEEN_FILES)
+    seen = KeyedTable(spark, child(state, "seen_files"), _SEEN_FILES, key=["hash"])
 
     def take_new(messages: DataFrame, label: str) -> None:
-        known = seen.read(before=label).select("hash")
-        with cached(envelopes.distinct_files(messages).join(known, "hash", "left_anti")) as files:
-            handle(files, label)
-            seen.append(files, label)
+        with cached(envelopes.distinct_files(messages, MESSAGE_ORDER)) as files:
+            known = seen.read(before=label, keys=files.select("hash"))
+            unseen = files.join(known, "hash", "left_anti")
+            handle(unseen, label)
+            seen.upsert(unseen, label)
+
+    def open_stream() -> DataFrame:
+        messages = open_topic(spark, topic).stream(state, pace.batch_limit)
+        return messages.withColumn("taken_at", F.current_timestamp() if clock is None else clock)
 
-    taken_at = F.current_timestamp() if clock is None else clock
-    stream = open_topic(spark, topic).stream(pace.batch_limit).withColumn("taken_at", taken_at)
-    run_batches(stream, take_new, state, pace)
+    run_batches(open_stream, take_new, state, pace)
 
 
 def file_prices(files: DataFrame) -> DataFrame:
@@ -108,7 +115,8 @@ def drop_recent_repeats(
             passed.append(_after_silence(timeline, memory), label)
             recent.replace(_still_blocking(timeline, memory), label)
 
-    run_batches(open_topic(spark, topic).stream(pace.batch_limit), filter_batch, state, pace)
+    open_stream = partial(open_topic(spark, topic).stream, state, pace.batch_limit)
+    run_batches(open_stream, filter_batch, state, pace)
     return passed.read()
 
 

@@ -1,6 +1,7 @@
 """Jobs that watch the landing folder and take each new file as one record."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +68,8 @@ def publish_files(
         if oversize := written.where(~F.col("published")).count():
             logger.warning("Held back %d oversize files; see %s", oversize, receipts.path)
 
-    run_batches(stream_price_files(spark, landing, pace.batch_limit), publish, state, pace)
+    fetches = partial(stream_price_files, spark, landing, state, pace.batch_limit)
+    run_batches(fetches, publish, state, pace)
     return receipts.read()
 
 
@@ -91,6 +93,8 @@ def apply_corrections(
         offers = prices.select(*key, "price", *fetch, "line_no")
         table.upsert(last_row(offers, key, [*fetch, reversed_order("line_no")]), label)
 
-    fetches = stream_price_files(spark, landing, pace.batch_limit, price_files.SUFFIX)
+    def fetches() -> DataFrame:
+        return stream_price_files(spark, landing, state, pace.batch_limit, price_files.SUFFIX)
+
     run_batches(fetches, upsert, state, pace)
     return table.read()

@@ -1,30 +1,52 @@
 """The live forecast: from the topic to served documents and a growing history.
 
 The unit of learning is the UTC day on which files arrive, not the micro-batch. A day's prices are
-forecast with models trained on earlier days, and give each series one new pair. So the result is
-the same whether a micro-batch holds part of a day or, after an outage, many days, and the number
-of Spark jobs depends on neither the days nor the stations.
+forecast with models trained on earlier days, and give each series one new pair.
+
+Only the data closes a day: it is open until a price of a later day arrives. A series gets its pair
+as soon as it reports, and a pair without a label when a day closes without it. So as long as days
+arrive in order, the result depends on neither the clock, the size of the micro-batches nor
+restarts. A price for a day that is already closed is still forecast and served. It cannot enter the
+history, so it is reported and set aside in the table `late_prices` of the job's state.
 """
 
+import logging
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast import schemas
-from fuelcast.forecasting.models import fit_by_day, fit_series, score
+from fuelcast.forecasting.models import (
+    MODEL_COLUMNS,
+    fit_by_day,
+    fit_recent_by_day,
+    fit_series,
+    score,
+)
 from fuelcast.forecasting.regression import DEFAULT_NET, ElasticNet
-from fuelcast.functions.times import utc_date
 from fuelcast.jobs.history import backfill_archives
 from fuelcast.operators import cleaning, history
 from fuelcast.operators.documents import as_documents
 from fuelcast.operators.registry import road_stations
+from fuelcast.operators.snapshots import distinct_days
 from fuelcast.schemas import SERIES
 from fuelcast.sources.inputs import read_registry, read_table
+from fuelcast.sources.paths import child
 from fuelcast.sources.scratch import cached
 from fuelcast.sources.stores import ModelStore, PairStore, ServingTable
+from fuelcast.sources.table import Table
 from fuelcast.streaming.batches import CATCH_UP, Pace
-from fuelcast.streaming.intake import file_prices, for_each_new_file
+from fuelcast.streaming.intake import MESSAGE_ORDER, file_prices, for_each_new_file
+from fuelcast.streaming.summaries import SeriesSummaries
+
+logger = logging.getLogger(__name__)
+
+LATE_PRICES = """
+    day date, hash string, line_no bigint, station_id bigint, fuel_code int, price double
+"""
 
 
 def forecast_and_retrain(
@@ -37,13 +59,15 @@ def forecast_and_retrain(
     serving_table: str,
     state: str,
     net: ElasticNet = DEFAULT_NET,
+    positions: int | None = None,
     pace: Pace = CATCH_UP,
     clock: Column | None = None,
 ) -> DataFrame:
     """Retrain all models, forecast and serve the new prices, then add them to the history.
 
-    Returns the serving table. A retried micro-batch reads the history as it was before its first
-    attempt, so it never trains on itself.
+    Returns the serving table. Models are fitted once a day, on the whole history or on each series'
+    last `positions` pairs; 182 are two quarters. A retried micro-batch reads the history as it was
+    before its first attempt, so it never trains on itself.
     """
     pairs = PairStore(spark, pair_store)
     models = ModelStore(spark, model_store)
@@ -53,14 +77,11 @@ def forecast_and_retrain(
     def forecast(files: DataFrame, label: str) -> None:
         stations = read_registry(spark, registry)
         with cached(_road_prices(files, stations)) as prices:
-            days = _arrival_days(prices)
-            if not days:
+            if not (days := distinct_days(prices, "day")):
                 return
-            stored = pairs.read(before=label)
-            with cached(_new_pairs(stored, prices, days, pace)) as added:
-                fitted = fit_by_day(stored.unionByName(added), list(days), net)
-                by_day = models.by_day().append(fitted, label)
-                models.replace(by_day.where(F.col("day") == max(days)), label)
+            past = _Past(pairs, state, label)
+            with cached(past.continued_with(prices, days)) as added:
+                by_day = _daily_models(models, past, added, days, net, positions)
                 scored = cleaning.enrich(score(prices, by_day, [*SERIES, "day"]), stations)
                 serving.append(as_documents(scored, F.col("taken_at")), label)
                 pairs.append(added, label)
@@ -108,16 +129,21 @@ def extend_history(
     pace: Pace = CATCH_UP,
     clock: Column | None = None,
 ) -> DataFrame:
-    """Append one pair per day to every series, starting those that are new; return the store."""
+    """Append one pair per day to every series, starting those that are new.
+
+    Returns the store as it would be if the open day closed now: with a provisional pair, which is
+    not stored and has no label, for each series that has yet to report.
+    """
     pairs = PairStore(spark, pair_store)
 
     def extend(files: DataFrame, label: str) -> None:
         with cached(_road_prices(files, read_registry(spark, registry))) as prices:
-            if days := _arrival_days(prices):
-                pairs.append(_new_pairs(pairs.read(before=label), prices, days, pace), label)
+            if days := distinct_days(prices, "day"):
+                pairs.append(_Past(pairs, state, label).continued_with(prices, days), label)
 
     for_each_new_file(spark, topic, extend, state, pace, clock)
-    return pairs.read()
+    stored = pairs.read()
+    return stored.unionByName(history.awaited_pairs(stored))
 
 
 def install(
@@ -132,6 +158,7 @@ def install(
     state: str,
     marker: float | None = history.BACKFILL_MARKER,
     net: ElasticNet = DEFAULT_NET,
+    positions: int | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Build the history from the archives and, once that has succeeded, run the live forecast.
@@ -151,6 +178,7 @@ def install(
         serving_table=serving_table,
         state=state,
         net=net,
+        positions=positions,
         pace=pace,
     )
 
@@ -169,25 +197,65 @@ def _road_prices(files: DataFrame, registry: DataFrame) -> DataFrame:
     return cleaning.keep_registered(file_prices(files), road_stations(registry))
 
 
-def _arrival_days(prices: DataFrame) -> dict[date, bool]:
-    """The days of a micro-batch, and whether each was over when the batch was taken."""
-    return dict(prices.select("day", utc_date("taken_at") > F.col("day")).distinct().collect())
+class _Past:
+    """The history as it was before the micro-batch with this label."""
 
+    def __init__(self, pairs: PairStore, state: str, label: str):
+        self.label = label
+        self.summaries = SeriesSummaries(pairs.spark, child(state, "series"))
+        self.summaries.catch_up(pairs, before=label)
+        self.open_day = self.summaries.open_day() or date.min
+        self._pairs = pairs
+        self._late = Table(pairs.spark, child(state, "late_prices"), LATE_PRICES)
 
-def _new_pairs(
-    stored: DataFrame, prices: DataFrame, days: dict[date, bool], pace: Pace
-) -> DataFrame:
-    """The pairs for a micro-batch's prices, and for the series that a closed day has left out.
+    def pairs(self) -> DataFrame:
+        """All pairs, for what the summaries cannot answer."""
+        return self._pairs.read(before=self.label)
 
-    A series counts as absent only once the day is closed: when a later day has arrived, or when
-    the day is over and the batch held everything that was waiting. Its label is then null rather
-    than a marker, so that the models do not learn from it.
-    """
-    left_open = stored.agg(F.max("y_date")).first()[0]
-    closed = sorted({*days, left_open} - {None})
-    if pace.batch_limit or not days.get(closed[-1]):
+    def continued_with(self, prices: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The pairs that the prices of these days add, after the late ones are set aside.
+
+        The label of an absent series is null rather than a marker, so no model learns from it.
+        """
+        is_late = F.col("day").isin([day for day in days if day < self.open_day])
+        if days[0] < self.open_day:
+            count = self._late.append(prices.where(is_late), self.label).count()
+            logger.warning("Set aside %d prices of closed days in %s", count, self._late.path)
+
+        timely = prices.where(~is_late)
+        closed = sorted({*(day for day in days if day > self.open_day), self.open_day} - {date.min})
         closed.pop()
-    firsts = cleaning.first_prices(prices, [*SERIES, "day"], ["message_id", "line_no"])
-    return history.next_pairs(
-        history.series_tails(stored), firsts, closed, marker=None, start_new_series=True
-    )
+        tails = self.summaries.read(keys=None if closed else timely.select(*SERIES))
+        firsts = cleaning.first_prices(timely, [*SERIES, "day"], [*MESSAGE_ORDER, "line_no"])
+        return history.next_pairs(tails, firsts, closed, marker=None, start_new_series=True)
+
+
+def _daily_models(
+    store: ModelStore,
+    past: _Past,
+    added: DataFrame,
+    days: Sequence[date],
+    net: ElasticNet,
+    positions: int | None,
+) -> DataFrame:
+    """The models of a micro-batch's days. Those of a day are fitted and saved when it opens."""
+
+    def fitted(chosen: list[date]) -> DataFrame:
+        if positions:
+            return fit_recent_by_day(past.pairs().unionByName(added), chosen, positions, net)
+        if chosen[0] <= past.open_day:
+            return fit_by_day(past.pairs().unionByName(added), chosen, net)
+        return fit_by_day(added, chosen, net, earlier=past.summaries.read())
+
+    by_day = store.by_day()
+    saved = by_day.read_folders(by_day.folders(before=past.label)[-1:])
+    saved = saved.where(F.col("day").isin([day for day in days if day == past.open_day]))
+    is_saved = past.open_day in days and not saved.isEmpty()
+
+    models = [saved] if is_saved else []
+    if due := [day for day in days if day > past.open_day or day == past.open_day and not is_saved]:
+        models.append(by_day.append(fitted(due), past.label))
+        store.replace(models[-1].where(F.col("day") == due[-1]), past.label)
+    if late := [day for day in days if day < past.open_day]:
+        models.append(fitted(late))
+    return reduce(DataFrame.union, (part.select("day", *MODEL_COLUMNS) for part in models))

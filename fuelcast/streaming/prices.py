@@ -29,8 +29,10 @@ _DAILY_STATS = """
 """
 _LAST_PRICES = "station_id bigint, fuel string, snapshot_date date, price double"
 _ALERTS = f"{_LAST_PRICES}, previous_date date, previous_price double"
-_ACTIVE_SPANS = "station_id bigint, first_seen date, last_seen date"
-_OUTAGES = "station_id bigint, last_seen date, back_on date, silent_days int"
+_STATION_OUTAGES = """
+    station_id bigint, first_seen date, last_seen date,
+    ended_outages array<struct<last_seen: date, back_on: date>>
+"""
 
 
 def keep_latest_prices(
@@ -47,9 +49,12 @@ def keep_latest_prices(
     def upsert(lines: DataFrame, label: str) -> None:
         table.upsert(last_row(lines, key, [F.expr(term) for term in recency]), label)
 
-    stream = _stream_reports(spark, reports, pace).dropna(subset=_SERIES)
-    priced = stream.where(F.col("is_self").isin(0, 1) & is_finite("price"))
-    run_batches(priced.select(*table.schema.names), upsert, state, pace)
+    def priced_lines() -> DataFrame:
+        stream = _stream_reports(spark, reports, state, pace).dropna(subset=_SERIES)
+        priced = stream.where(F.col("is_self").isin(0, 1) & is_finite("price"))
+        return priced.select(*table.schema.names)
+
+    run_batches(priced_lines, upsert, state, pace)
     return table.read()
 
 
@@ -67,36 +72,33 @@ def keep_daily_stats(
 
     Lateness follows from each line's own arrival time rather than a watermark, so it does not
     depend on batch boundaries, and late lines are counted instead of vanishing. A micro-batch
-    reads back only the days that it touches.
+    looks for repeats only in the days that it touches, and merges its figures into the stored ones.
     """
-    day = ["snapshot_date", "fuel"]
-    stats = KeyedTable(spark, output, _DAILY_STATS, key=day)
+    stats = KeyedTable(spark, output, _DAILY_STATS, key=["snapshot_date", "fuel"])
     set_aside = Table(spark, late_lines, schemas.PRICE_REPORTS)
-    counted = Table(spark, child(state, "counted_lines"), _COUNTED_LINES, sort_by=["snapshot_date"])
+    counted = Table(
+        spark, child(state, "counted_lines"), _COUNTED_LINES, partition_by=["snapshot_date"]
+    )
+    line = ["snapshot_date", "line_no"]
 
     def update(lines: DataFrame, label: str) -> None:
-        is_touched = F.col("snapshot_date").isin(snapshots.distinct_days(lines, "snapshot_date"))
-        before = counted.read(before=label).where(is_touched)
+        days = snapshots.distinct_days(lines, "snapshot_date")
+        repeats = counted.read(before=label, partitions=days, keys=lines.select(*line))
 
         def unseen(rows: DataFrame) -> DataFrame:
-            return rows.distinct().join(before, ["snapshot_date", "line_no"], "left_anti")
+            return rows.distinct().join(repeats, line, "left_anti")
 
         added = counted.append(unseen(lines.select(*counted.schema.names)), label)
         set_aside.append(unseen(lines.where("is_late")), label)
-        timely = F.when(~F.col("is_late"), F.col("price"))
-        figures = [
-            F.count(timely).alias("timely_lines"),
-            F.count_if("is_late").alias("late_lines"),
-            F.avg(timely).alias("mean_price"),
-            F.min(timely).alias("min_price"),
-            F.max(timely).alias("max_price"),
-        ]
-        stats.upsert(added.unionByName(before).groupBy(*day).agg(*figures), label)
-
-    delay = F.unix_micros("ingested_at") - F.unix_micros(utc_midnight("snapshot_date"))
-    stream = cleaning.keep_forecastable(_stream_reports(spark, reports, pace))
-    is_late = delay >= micros(timedelta(hours=grace_hours))
-    run_batches(stream.withColumn("is_late", is_late), update, state, pace)
+        so_far = stats.read(before=label).where(F.col("snapshot_date").isin(days))
+        stats.upsert(_with_lines(so_far, added), label)
+
+    def judged_lines() -> DataFrame:
+        delay = F.unix_micros("ingested_at") - F.unix_micros(utc_midnight("snapshot_date"))
+        stream = cleaning.keep_forecastable(_stream_reports(spark, reports, state, pace))
+        return stream.withColumn("is_late", delay >= micros(timedelta(hours=grace_hours)))
+
+    run_batches(judged_lines, update, state, pace)
     return stats.read()
 
 
@@ -118,13 +120,17 @@ def alert_on_jumps(
     known = KeyedTable(spark, child(state, "last_prices"), _LAST_PRICES, key=_SERIES)
 
     def compare(lines: DataFrame, label: str) -> None:
-        with cached(_advances(lines, known.read(before=label))) as advances:
+        last_prices = known.read(before=label, keys=lines.select(*_SERIES))
+        with cached(_advances(lines, last_prices)) as advances:
             move = F.abs(F.col("price") - F.col("previous_price"))
             alerts.append(advances.where(move > threshold * F.col("previous_price")), label)
             known.upsert(advances.where("is_last"), label)
 
-    stream = cleaning.keep_comparable(_stream_reports(spark, reports, pace))
-    run_batches(stream.drop("is_self", "reported_at"), compare, state, pace)
+    def comparable_lines() -> DataFrame:
+        stream = cleaning.keep_comparable(_stream_reports(spark, reports, state, pace))
+        return stream.drop("is_self", "reported_at")
+
+    run_batches(comparable_lines, compare, state, pace)
     return alerts.read()
 
 
@@ -139,27 +145,62 @@ def track_outages(
 ) -> DataFrame:
     """Keep the spells of at least `min_silent_days` in which a station sent nothing.
 
-    The state is each station's spans of activity between outages. A late line joins or adds a
-    span, and so shortens, splits or cancels an outage.
+    The table has a row per station with its outages, and a micro-batch rewrites only the stations
+    that it names. A late line shortens, splits or cancels an outage. See `read_outages`.
     """
-    outages = Table(spark, output, _OUTAGES)
-    activity = Table(spark, child(state, "active_spans"), _ACTIVE_SPANS)
+    stations = _outage_table(spark, output)
 
-    def update(sightings: DataFrame, label: str) -> None:
-        known = sightings.distinct().unionByName(activity.read(before=label))
-        spans = activity.replace(_joined_spans(known, min_silent_days), label)
-        outages.replace(_silences(spans).where(F.col("silent_days") >= min_silent_days), label)
+    def update(lines: DataFrame, label: str) -> None:
+        known = _active_spans(stations.read(before=label, keys=lines.select("station_id")))
+        day = F.col("snapshot_date")
+        sightings = lines.select("station_id", day.alias("first_seen"), day.alias("last_seen"))
+        spans = sightings.distinct().unionByName(known)
+        stations.upsert(_outages_per_station(spans, min_silent_days), label)
 
     # Lines without a station stay in, as they too show how far the snapshots have got.
-    day = F.col("snapshot_date")
-    stream = _stream_reports(spark, reports, pace)
-    sightings = stream.select("station_id", day.alias("first_seen"), day.alias("last_seen"))
-    run_batches(sightings, update, state, pace)
-    return outages.read()
+    def all_lines() -> DataFrame:
+        return _stream_reports(spark, reports, state, pace).select("station_id", "snapshot_date")
 
+    run_batches(all_lines, update, state, pace)
+    return read_outages(spark, output, min_silent_days)
 
-def _stream_reports(spark: SparkSession, reports: str, pace: Pace) -> DataFrame:
-    return stream_table(spark, reports, schemas.PRICE_REPORTS, pace.batch_limit)
+
+def read_outages(spark: SparkSession, table: str, min_silent_days: int = 3) -> DataFrame:
+    """One row per outage that `track_outages` has kept. An open one runs to the newest snapshot."""
+    stations = _outage_table(spark, table).read()
+    ongoing = F.struct("last_seen", F.lit(None).cast("date").alias("back_on"))
+    last_silent_day = F.coalesce(F.date_sub("back_on", 1), snapshots.newest(stations, "last_seen"))
+    return (
+        stations.where(F.col("station_id").isNotNull())
+        .select("station_id", F.inline(F.array_append("ended_outages", ongoing)))
+        .withColumn("silent_days", F.datediff(last_silent_day, "last_seen"))
+        .where(F.col("silent_days") >= min_silent_days)
+    )
+
+
+def _stream_reports(spark: SparkSession, reports: str, state: str, pace: Pace) -> DataFrame:
+    return stream_table(spark, reports, schemas.PRICE_REPORTS, state, pace.batch_limit)
+
+
+def _with_lines(stats: DataFrame, lines: DataFrame) -> DataFrame:
+    """Daily statistics after more lines are counted in."""
+    timely_price = F.when(~F.col("is_late"), F.col("price"))
+    singles = lines.withColumns(
+        {
+            "timely_lines": (~F.col("is_late")).cast("bigint"),
+            "late_lines": F.col("is_late").cast("bigint"),
+            **dict.fromkeys(["mean_price", "min_price", "max_price"], timely_price),
+        }
+    )
+    count, total = F.sum("timely_lines"), F.sum(F.col("mean_price") * F.col("timely_lines"))
+    days = stats.unionByName(singles.select(*stats.columns)).groupBy("snapshot_date", "fuel")
+    return days.agg(
+        count.alias("timely_lines"),
+        F.sum("late_lines").alias("late_lines"),
+        F.try_divide(total, count).alias("mean_price"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    )
 
 
 def _advances(lines: DataFrame, known: DataFrame) -> DataFrame:
@@ -186,24 +227,29 @@ def _advances(lines: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _joined_spans(spans: DataFrame, min_silent_days: int) -> DataFrame:
-    """Join each station's spans wherever too few days lie between them to be an outage."""
-    in_order = Window.partitionBy("station_id").orderBy("first_seen", "last_seen")
-    reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("after_outage", F.datediff("first_seen", reached) > min_silent_days)
-        .withColumn("span", F.count_if("after_outage").over(in_order))
-        .groupBy("station_id", "span")
-        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-    )
+def _outage_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, _STATION_OUTAGES, key=["station_id"], version=["last_seen"])
 
 
-def _silences(spans: DataFrame) -> DataFrame:
-    """The silent days after each span, up to the next one or through the newest snapshot."""
-    back_on = F.lead("first_seen").over(Window.partitionBy("station_id").orderBy("first_seen"))
-    last_silent_day = F.coalesce(F.date_sub("back_on", 1), snapshots.newest(spans, "last_seen"))
+def _active_spans(stations: DataFrame) -> DataFrame:
+    """The spans of days before, between and after each station's outages."""
+    starts = F.array_prepend("ended_outages.back_on", F.col("first_seen")).alias("first_seen")
+    ends = F.array_append("ended_outages.last_seen", F.col("last_seen")).alias("last_seen")
+    bounds = stations.select("station_id", starts, ends)
+    return bounds.select("station_id", F.inline(F.arrays_zip("first_seen", "last_seen")))
+
+
+def _outages_per_station(spans: DataFrame, min_silent_days: int) -> DataFrame:
+    """Each station with the gaps between its spans of activity that are long enough to count."""
+    in_order = Window.partitionBy("station_id").orderBy("first_seen", "last_seen")
+    reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.struct(reached.alias("last_seen"), F.col("first_seen").alias("back_on"))
     return (
-        spans.where(F.col("station_id").isNotNull())
-        .withColumn("back_on", back_on)
-        .withColumn("silent_days", F.datediff(last_silent_day, "last_seen"))
+        spans.withColumn("outage", F.when(F.datediff("first_seen", reached) > min_silent_days, gap))
+        .groupBy("station_id")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sort_array(F.collect_list("outage")).alias("ended_outages"),
+        )
     )

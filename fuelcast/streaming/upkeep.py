@@ -1,5 +1,7 @@
 """Jobs that keep charts, a search index, accuracy figures and models current as data arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,7 @@ from fuelcast.forecasting.regression import DEFAULT_NET, ElasticNet
 from fuelcast.functions.times import DAY
 from fuelcast.operators import history, snapshots
 from fuelcast.operators.cleaning import DAILY_KEY
-from fuelcast.operators.documents import daily_documents, for_search_index, index_fields
-from fuelcast.operators.joins import join_lookup
+from fuelcast.operators.documents import LINE_ORDER, daily_documents, for_search_index, index_fields
 from fuelcast.reports.dashboard import timeline
 from fuelcast.schemas import SERIES
 from fuelcast.sources.inputs import stream_table
@@ -22,9 +23,10 @@ from fuelcast.streaming.batches import CATCH_UP, Pace, run_batches, upsert_aggre
 
 _TIMELINE = "fuel string, bucket_start timestamp, documents bigint, price double, prediction double"
 _TIMELINE_PARTITIONS = 4
+_STATION_BUCKETS = 16
 _DAILY_DOCUMENTS = """
-    snapshot_date date, station_id string, fuel string, doc_id bigint, price double,
-    prediction double
+    snapshot_date date, station_id string, fuel string, arrival bigint, line_no bigint,
+    doc_id bigint, price double, prediction double
 """
 _ACCURACY = """
     target_date date, fuel string, matches bigint, mae double, rmse double, naive_mae double
@@ -39,7 +41,10 @@ def keep_timeline(
     There is no watermark, so no document is too late. The state grows by two rows a minute.
     """
     table = KeyedTable(spark, output, _TIMELINE, key=["bucket_start", "fuel"])
-    minutes = timeline(stream_documents(spark, serving, pace.batch_limit), ["fuel"])
+
+    def minutes() -> DataFrame:
+        return timeline(stream_documents(spark, serving, state, pace.batch_limit), ["fuel"])
+
     upsert_aggregates(minutes, table, state, pace, _TIMELINE_PARTITIONS)
     return table.read()
 
@@ -55,19 +60,21 @@ def feed_search_index(
 ) -> DataFrame:
     """Send new documents to an Elasticsearch index, and return those that it would refuse.
 
-    Documents are sent under their ids, so a retry overwrites instead of repeating them. The
+    Documents are sent under their origin, so a retry overwrites instead of repeating them. The
     Elasticsearch connector for Spark must be on the class path.
     """
     refused = Table(spark, child(state, "refused"), schemas.SERVED_PRICES)
-    options = {"es.nodes": nodes, "es.mapping.id": "doc_id", "es.mapping.exclude": "doc_id"}
+    options = {"es.nodes": nodes, "es.mapping.id": "origin", "es.mapping.exclude": "origin"}
 
     def send(documents: DataFrame, label: str) -> None:
         fitted = for_search_index(documents)
-        accepted = fitted.where("accepted").select("doc_id", *index_fields())
+        origin = F.col("origin" if "origin" in fitted.columns else "doc_id").alias("origin")
+        accepted = fitted.where("accepted").select(origin, *index_fields())
         accepted.write.save(index, format="es", mode="append", **options)
         refused.append(fitted.where(~F.col("accepted")), label)
 
-    run_batches(stream_documents(spark, serving, pace.batch_limit), send, state, pace)
+    open_stream = partial(stream_documents, spark, serving, state, pace.batch_limit)
+    run_batches(open_stream, send, state, pace)
     return refused.read()
 
 
@@ -77,7 +84,7 @@ def track_accuracy(
     """Keep the error of the served forecasts per target day and fuel, against repeating the price.
 
     Forecasts wait in a table for the next day's price, however late it comes. A micro-batch
-    recomputes only the days that its documents forecast or settle.
+    opens and recomputes only the days that its documents forecast or settle.
     """
     figures = KeyedTable(spark, output, _ACCURACY, key=["target_date", "fuel"])
     waiting = KeyedTable(
@@ -85,8 +92,10 @@ def track_accuracy(
         child(state, "daily_documents"),
         _DAILY_DOCUMENTS,
         key=DAILY_KEY,
-        version=["~doc_id"],
+        version=[f"~{column}" for column in LINE_ORDER],
         merge_after=None,
+        partition_by=["snapshot_date"],
+        optional=LINE_ORDER,
     )
 
     def update(documents: DataFrame, label: str) -> None:
@@ -94,11 +103,14 @@ def track_accuracy(
         days = snapshots.distinct_days(waiting.read_write(label), "snapshot_date")
         targets = {*days, *[day + DAY for day in days]}
         needed = {*targets, *[day - DAY for day in days]}
-        daily = waiting.read().where(F.col("snapshot_date").isin(needed))
+        daily = waiting.read(partitions=needed)
         figures.upsert(accuracy(daily).where(F.col("target_date").isin(targets)), label)
 
-    documents = stream_documents(spark, serving, pace.batch_limit)
-    run_batches(documents.select(*waiting.schema.names), update, state, pace)
+    def open_stream() -> DataFrame:
+        documents = stream_documents(spark, serving, state, pace.batch_limit)
+        return documents.drop(*set(documents.columns).difference(waiting.schema.names))
+
+    run_batches(open_stream, update, state, pace)
     return figures.read().where(F.col("matches") > 0)
 
 
@@ -115,20 +127,27 @@ def update_models(
 ) -> DataFrame:
     """Keep each series' model fitted to its last `positions` positions as its pairs arrive.
 
-    Only the series in a micro-batch are refitted and upserted. Every `trim_after` batches the
-    state sheds the pairs that have left their window.
+    Only the series in a micro-batch are refitted and upserted, and only their stations' buckets of
+    the state are opened. Every `trim_after` batches it sheds the pairs that have left their window.
     """
     models = ModelStore(spark, model_store)
-    kept = Table(spark, child(state, "recent_pairs"), schemas.PAIRS)
+    kept = Table(
+        spark,
+        child(state, "recent_pairs"),
+        f"{schemas.PAIRS}, bucket int",
+        partition_by=["bucket"],
+        sort_by=SERIES,
+    )
+    bucket = F.pmod(F.hash("station_id"), F.lit(_STATION_BUCKETS))
 
     def refit(arrived: DataFrame, label: str) -> None:
-        earlier = kept.read(before=label)
-        arrived = kept.append(arrived, label)
-        changed = arrived.select(*SERIES).distinct()
-        affected = arrived.unionByName(join_lookup(earlier, changed, SERIES, "left_semi"))
-        models.upsert(fit_recent(affected, positions, net), label)
+        arrived = kept.append(arrived.withColumn("bucket", bucket), label)
+        buckets = [row.bucket for row in arrived.select("bucket").distinct().collect()]
+        earlier = kept.read(before=label, partitions=buckets, keys=arrived.select(*SERIES))
+        models.upsert(fit_recent(arrived.unionByName(earlier), positions, net), label)
         if len(kept.folders()) > trim_after:
             kept.replace(history.recent_pairs(kept.read(), positions), f"{label}-trimmed")
 
-    run_batches(stream_table(spark, pairs, schemas.PAIRS, pace.batch_limit), refit, state, pace)
+    open_stream = partial(stream_table, spark, pairs, schemas.PAIRS, state, pace.batch_limit)
+    run_batches(open_stream, refit, state, pace)
     return models.read()

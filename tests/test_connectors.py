@@ -7,14 +7,16 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from fuelcast import schemas
+from fuelcast.sources.stores import ServingTable
 from fuelcast.sources.topic import open_topic
+from fuelcast.streaming.intake import MESSAGE_ORDER
 from fuelcast.streaming.upkeep import feed_search_index
-from tests.builders import frame, moment, write_rows
+from tests.builders import day, frame, moment, write_rows
 from tests.comparing import rows_of
 
 # The host names are made up for the tests.
 TOPIC = "kafka://one.invalid:9092,two.invalid:9092/prices"
-RECORDS = "offset bigint, key binary, value binary, timestamp timestamp"
+RECORDS = "offset bigint, key binary, value binary, timestamp timestamp, partition int"
 
 
 @pytest.fixture
@@ -33,11 +35,15 @@ def sent(monkeypatch) -> list[tuple]:
     return writes
 
 
-def test_kafka_records_become_messages(spark):
-    row = (5, b"key", b"value", moment(1))
-    with patch.object(DataStreamReader, "load", return_value=frame(spark, RECORDS, [row])) as load:
-        messages = open_topic(spark, TOPIC).stream(limit=10)
-    assert messages.toArrow() == frame(spark, schemas.MESSAGES, [row]).toArrow()
+def test_kafka_records_get_distinct_ids_and_the_order_of_time(spark):
+    rows = [(5, b"k", b"late", moment(2), 0), (5, b"k", b"early", moment(1), 1)]
+    records = frame(spark, RECORDS, rows)
+    with patch.object(DataStreamReader, "load", return_value=records) as load:
+        messages = open_topic(spark, TOPIC).stream("unused", limit=10)
+    assert messages.drop("arrival").dtypes == frame(spark, schemas.MESSAGES, []).dtypes
+    first, second = messages.sort(*MESSAGE_ORDER).collect()
+    assert (first.message_value, second.message_value) == (b"early", b"late")
+    assert first.message_id != second.message_id
     assert load.call_args.kwargs == {
         "format": "kafka",
         "kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092",
@@ -47,11 +53,21 @@ def test_kafka_records_become_messages(spark):
     }
 
 
-def test_kafka_is_sent_keys_and_values(spark, sent):
-    open_topic(spark, TOPIC).publish(frame(spark, RECORDS, [(5, b"key", b"value")]), "batch")
-    [(_, options, rows)] = sent
+def test_kafka_is_sent_keys_values_and_times(spark, sent):
+    open_topic(spark, TOPIC).publish(frame(spark, RECORDS, [(5, b"k", b"v", moment(1))]), "batch")
+    [(_, options, [row])] = sent
     assert options["topic"] == "prices"
-    assert rows == [{"key": b"key", "value": b"value"}]
+    assert row.pop("timestamp").timestamp() == moment(1).timestamp()
+    assert row == {"key": b"k", "value": b"v"}
+
+
+def test_our_own_documents_are_indexed_under_their_whole_origin(spark, tmp_path, places, sent):
+    line = {"hash": "h", "snapshot_date": day(1), "line_no": 4, "registry_row": 2}
+    table = ServingTable(spark, str(tmp_path / "serving/prices"))
+    table.append(frame(spark, schemas.SERVING_TABLE, [{**line, "scored_at": moment(1)}]))
+    feed_search_index(spark, nodes="index.invalid", **places("serving", "state"))
+    [(_, options, [row])] = sent
+    assert row[options["es.mapping.id"]] == "prices/h/2024-01-01/4/2"
 
 
 def test_the_index_is_sent_valid_documents_under_their_ids(spark, tmp_path, places, sent):

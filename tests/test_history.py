@@ -1,5 +1,7 @@
 """Building and extending the training history, on a case worked out by hand."""
 
+from unittest.mock import patch
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +12,7 @@ from fuelcast.operators.history import PAIR_COLUMNS
 from fuelcast.plans.forecasts import next_day_forecast
 from fuelcast.sources.dataset import PAIRS, REGISTRY, REPORTS
 from fuelcast.sources.stores import PairStore
-from tests.builders import day, land, price_file, report, station, write_rows
+from tests.builders import day, land, price_file, report, station, tar_gz, write_rows
 from tests.comparing import assert_same_rows, rows_of
 
 # Station 2 skips a snapshot, 3 is on a motorway, 9 is unregistered, and day 3 has no snapshot.
@@ -98,6 +100,29 @@ def test_rolling_forward_equals_a_rebuild_if_nobody_is_ever_absent(spark, tmp_pa
     assert rolled == rows_of(history.rebuild_pairs(spark, reports=whole, **where))
 
 
+def test_a_snapshot_that_comes_too_late_is_reported(spark, tmp_path, places, registry, caplog):
+    where = {"registry": registry, **places("pair_store")}
+    history.rebuild_pairs(spark, reports=loaded(tmp_path, 1, 2, 5), **where)
+    history.roll_forward(spark, reports=loaded(tmp_path, 1, 2, 5), **where)
+    assert "Skipped" not in caplog.text
+    history.roll_forward(spark, reports=loaded(tmp_path, 4), **where)
+    assert f"snapshots of {day(4)}," in caplog.text and "rebuild-pairs" in caplog.text
+
+
+def test_a_repeated_member_is_parsed_once_and_no_line_sorted(spark, tmp_path, places, registry):
+    members = [(f"{on}.csv", price_file(day(on), f"1;Benzina;1.{on};1;x")) for on in (1, 2)]
+    land(tmp_path / "archives/a.tar.gz", tar_gz(members * 2))
+    land(tmp_path / "archives/b.tar.gz", tar_gz([*members, ("2.csv", members[0][1])]))
+    with patch.object(history, "file_pairs", wraps=history.file_pairs) as parse:
+        where = places("archives", "pair_store")
+        stored = history.backfill_archives(spark, registry=registry, **where)
+    assert rows_of(stored.where("fuel_code = 0"), "x_price", "y_price") == [(1.1, 1.2)]
+    parsed = rows_of(parse.call_args.args[0], "rank", "file_name")
+    assert parsed == [(1, "1.csv"), (2, "2.csv"), (3, "2.csv")]
+    plan = history.file_pairs(*parse.call_args.args)._jdf.queryExecution().executedPlan()
+    assert "SortAggregate" not in plan.toString()
+
+
 def test_the_newest_snapshot_is_forecast_from_the_earlier_ones(spark, tmp_path, registry):
     loaded(tmp_path, 1, 2, 4, 5)
     forecasts = rows_of(next_day_forecast(spark, str(tmp_path)), "station_id", "n", "prediction")

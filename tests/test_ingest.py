@@ -7,10 +7,12 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fuelcast import schemas
 from fuelcast.functions.hashing import hmac_sha256
 from fuelcast.jobs import ingest
+from fuelcast.operators import envelopes
 from fuelcast.plans.registry_sql import REFRESH_REGISTRY
 from fuelcast.sources.dataset import EXTRACTS, REGISTRY
 from fuelcast.sources.inputs import read_registry, read_table
@@ -54,6 +56,35 @@ def test_each_fetch_is_published_once_and_whole(spark, tmp_path, places, caplog)
         assert sent == {"event": {"original": body}, "hash": key.decode(), "@version": 1}
 
 
+def test_empty_and_hidden_files_get_one_receipt_each(spark, tmp_path, places):
+    landing = tmp_path / "a landing%20folder"
+    where = {"landing": str(landing), **places("topic", "state")}
+    bodies = {"a.csv": "a", "empty.csv": "", "_b.csv": "bb", "feed/1/.c.csv": "ccc", "_d=1": "d"}
+    for name, body in {**bodies, "feed/_temporary/e.csv": "", "feed/.f.csv.crc": "f"}.items():
+        land(landing / name, body)
+    publish_files(spark, fingerprint_key="k", **where)
+
+    bodies["feed/2/empty.csv"] = ""
+    land(landing / "feed/2/empty.csv", "")
+    receipts = run_with_interruptions(lambda: publish_files(spark, fingerprint_key="k", **where))
+    assert rows_of(receipts, "file_path", "body_bytes", "ingested_at") == sorted(
+        (name, len(body), moment(1).replace(tzinfo=None)) for name, body in bodies.items()
+    )
+
+
+def test_an_archive_of_no_bytes_is_reported_unreadable(spark, tmp_path, places):
+    land(tmp_path / "archives/q1.tar.gz", b"")
+    manifest = ingest.unpack(spark, **places("archives", "output"))
+    assert rows_of(manifest, "archive_name", "readable") == [("q1.tar.gz", False)]
+
+
+def test_a_very_large_envelope_is_decoded(spark):
+    start, end = F.lit('{"hash":"h","event":{"original":"'), F.lit('"}}')
+    value = F.concat(start, F.repeat("id", 21_000_000), end)
+    decoded = envelopes.decode(spark.range(1).select(value.cast("binary").alias("message_value")))
+    assert rows_of(decoded.select("defect", F.length("body"))) == [(None, 21_000_000)]
+
+
 def test_a_file_is_loaded_once_even_if_loads_are_interrupted(spark, tmp_path, places):
     first = price_file(day(1), "1;Benzina;1.8;1;x;extra", "1;Benzina;1.8;1;x")
     land(tmp_path / "landing/a/1.csv", first)

@@ -1,6 +1,7 @@
 """The live forecast: batch boundaries, retries, restarts and the closing of days."""
 
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from fuelcast import schemas
 from fuelcast.jobs.history import import_pairs
-from fuelcast.operators.history import PAIR_COLUMNS
+from fuelcast.operators.history import PAIR_COLUMNS, awaited_pairs
 from fuelcast.plans.streams_sql import STREAM_EXTEND_HISTORY, STREAM_FORECAST_AND_RETRAIN
 from fuelcast.plans.workspace import line_forecasts
 from fuelcast.sources.dataset import MESSAGES, PAIRS, REGISTRY
+from fuelcast.sources.inputs import read_table
 from fuelcast.sources.stores import ModelStore, PairStore
 from fuelcast.streaming import live
 from fuelcast.streaming.batches import Pace
@@ -21,6 +23,7 @@ from tests.builders import (
     day,
     deliver,
     envelope,
+    frame,
     land,
     moment,
     price_file,
@@ -52,6 +55,12 @@ def send(where):
     return send
 
 
+def new_pairs(spark, where):
+    """The pairs that the live job has stored, and those that the open day still waits for."""
+    stored = PairStore(spark, where["pair_store"]).read()
+    return stored.union(awaited_pairs(stored)).dropna(subset="y_date").select(*PAIR_COLUMNS)
+
+
 def test_failures_and_days_cut_in_two_change_nothing(spark, small_dataset, where):
     where["registry"] = REGISTRY.path(small_dataset)
     import_pairs(spark, pairs=PAIRS.path(small_dataset), pair_store=where["pair_store"])
@@ -67,8 +76,73 @@ def test_failures_and_days_cut_in_two_change_nothing(spark, small_dataset, where
 
     connection = connect(small_dataset)
     assert_matches_sql(line_forecasts(served), STREAM_FORECAST_AND_RETRAIN, connection)
-    added = PairStore(spark, where["pair_store"]).read().where(F.col("y_date").isNotNull())
-    assert_matches_sql(added.select(*PAIR_COLUMNS), STREAM_EXTEND_HISTORY, connection)
+    assert_matches_sql(new_pairs(spark, where), STREAM_EXTEND_HISTORY, connection)
+
+
+@pytest.mark.parametrize("pace", [Pace(), Pace(batch_limit=1)])
+def test_resuming_within_a_past_day_changes_nothing(spark, medium_dataset, where, pace):
+    where["registry"] = REGISTRY.path(medium_dataset)
+    import_pairs(spark, pairs=PAIRS.path(medium_dataset), pair_store=where["pair_store"])
+    messages = pq.read_table(MESSAGES.path(medium_dataset)).sort_by("message_id").to_pylist()
+    days = [message["received_at"].date() for message in messages]
+    cut = days.index(days[len(days) // 2]) + 14
+    assert days[cut - 1] == days[cut]
+
+    for part in (messages[:cut], messages[cut:]):
+        deliver(where["topic"], schemas.MESSAGES, part)
+        served = live.forecast_and_retrain(spark, pace=pace, **where)
+    connection = connect(medium_dataset)
+    assert_matches_sql(line_forecasts(served), STREAM_FORECAST_AND_RETRAIN, connection)
+    assert_matches_sql(new_pairs(spark, where), STREAM_EXTEND_HISTORY, connection)
+
+
+def test_a_price_for_a_closed_day_is_served_but_set_aside(spark, where, send, caplog):
+    for on in (1, 2, 3, 4):
+        send(on, 11, {1: on / 10 + 1})
+    live.forecast_and_retrain(spark, **where)
+    before = rows_of(new_pairs(spark, where))
+    send(3, 22, {1: 9.0, 2: 8.0})
+    served = live.forecast_and_retrain(spark, **where)
+
+    assert rows_of(served.where("price > 5"), "price", "prediction") == [(8.0, None), (9.0, 1.2)]
+    assert rows_of(new_pairs(spark, where)) == before
+    late = read_table(spark, f"{where['state']}/late_prices", live.LATE_PRICES)
+    assert rows_of(late, "day", "price") == [(day(3), 8.0), (day(3), 9.0)]
+    assert "Set aside 2 prices" in caplog.text
+
+
+def test_old_pairs_are_read_once_and_models_fitted_once_a_day(spark, where, send):
+    store, models = PairStore(spark, where["pair_store"]), ModelStore(spark, where["model_store"])
+    old_pairs = frame(spark, schemas.PAIRS, [(1, 0, 0, 1.0, 1.5), (2, 0, 0, 2.0, 2.5)])
+    store.replace(old_pairs.coalesce(1))
+    [old_file] = Path(where["pair_store"]).glob("*/*.parquet")
+    send(1, 11, {1: 1.7})
+    live.forecast_and_retrain(spark, **where)
+
+    # The file is corrupted on purpose, so that reading it again would fail.
+    old_file.write_bytes(b"unreadable")
+    send(1, 22, {2: 2.7})
+    send(2, 11, {1: 1.8, 2: 2.8})
+    served = live.forecast_and_retrain(spark, pace=Pace(batch_limit=1), **where)
+    expected = [(1.7, 1.5), (1.8, 1.6), (2.7, 2.5), (2.8, 2.6)]
+    assert_same_rows(rows_of(served, "price", "prediction"), expected)
+    assert len(models.attempts()) == len(models.by_day().attempts()) == 2
+
+
+def test_a_replaced_history_is_noticed(spark, where, send):
+    for on, label in ((1, 1.5), (2, 3.5)):
+        pairs = frame(spark, schemas.PAIRS, [(1, 0, 0, 1.0, label)])
+        PairStore(spark, where["pair_store"]).replace(pairs)
+        send(on, 11, {1: 1.7})
+        served = live.forecast_and_retrain(spark, **where)
+    assert rows_of(served, "prediction") == [(1.5,), (3.5,)]
+
+
+def test_training_can_be_kept_to_the_latest_pairs(spark, where, send):
+    for on in range(1, 6):
+        send(on, 11, {1: on / 10 + 1})
+    served = live.forecast_and_retrain(spark, positions=2, **where).dropna(subset="prediction")
+    assert_same_rows(rows_of(served, "price", "prediction"), [(1.3, 1.2), (1.4, 1.25), (1.5, 1.35)])
 
 
 def test_a_station_is_absent_only_once_its_day_is_over(spark, where, send):

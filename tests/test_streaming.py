@@ -9,13 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fuelcast import schemas
+from fuelcast.jobs.history import compact_pairs
 from fuelcast.plans import streams_sql as sql
 from fuelcast.sources.dataset import FILES, MESSAGES, PAIRS, REGISTRY, REPORTS, SERVED, DatasetTable
 from fuelcast.sources.inputs import read_table, stream_table
-from fuelcast.sources.stores import ModelStore
+from fuelcast.sources.stores import ModelStore, PairStore
+from fuelcast.sources.table import KeyedTable
 from fuelcast.streaming import intake, landing, prices, upkeep
 from fuelcast.streaming.batches import Pace, run_batches
-from tests.builders import NAN, day, deliver, envelope, land, moment, price_file, report
+from tests.builders import NAN, day, deliver, envelope, frame, land, moment, price_file, report
 from tests.comparing import assert_matches_sql, connect, rows_of
 from tests.interruptions import Interruption, run_with_interruptions, run_with_lost_caches
 
@@ -100,9 +102,10 @@ def test_with_an_interval_a_job_waits_for_new_input(spark, tmp_path, inbox):
         deliver(inbox, "number int", [(2,)])
 
     deliver(inbox, "number int", [(1,)])
-    stream = stream_table(spark, inbox, "number int")
+    state = str(tmp_path / "state")
+    open_stream = partial(stream_table, spark, inbox, "number int", state)
     with pytest.raises(StreamingQueryException, match="Interruption"):
-        run_batches(stream, handle, str(tmp_path / "state"), Pace(interval="100 milliseconds"))
+        run_batches(open_stream, handle, state, Pace(interval="100 milliseconds"))
     assert seen == [(1,), (2,)]
 
 
@@ -155,3 +158,22 @@ def test_only_changed_models_are_written_and_stale_ones_go(spark, tmp_path, inbo
     assert rows_of(store.read_write(store.labels()[-1]), "station_id", "n") == [(2, 0)]
     kept = read_table(spark, str(tmp_path / "state/recent_pairs"), schemas.PAIRS)
     assert rows_of(kept, "station_id", "seq") == [(1, 0), (2, 182)]
+
+
+def test_models_count_each_pair_once_after_backfills_and_a_compaction(spark, tmp_path, places):
+    store = PairStore(spark, str(tmp_path / "pairs"))
+    for _ in range(2):
+        store.replace(frame(spark, schemas.PAIRS, [(1, 0, 0, 1.7, 1.8), (1, 0, 1, 1.8, 1.9)]))
+    compact_pairs(spark, pair_store=store.path)
+    models = upkeep.update_models(spark, **places("pairs", "model_store", "state"))
+    assert rows_of(models, "n") == [(2,)]
+
+
+def test_state_is_cut_down_to_the_batchs_keys_before_it_is_shuffled(spark, tmp_path):
+    state = KeyedTable(spark, str(tmp_path), "id bigint, write_no int", key=["id"])
+    for write_no in range(2):
+        state.upsert(spark.range(5000).selectExpr("id", f"{write_no} AS write_no"))
+    chosen = state.read(keys=spark.range(2))
+    assert rows_of(chosen) == [(0, 1), (1, 1)]
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")

@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fuelcast.sources import paths
 from fuelcast.sources.inputs import read_table, stream_table
 from fuelcast.sources.scratch import cached, materialize, scratch_folder
-from fuelcast.sources.table import KeyedTable, Table
+from fuelcast.sources.table import KeyedTable, Table, pattern_of
 from fuelcast.streaming.batches import CATCH_UP, run_batches
 from tests.builders import frame, write_rows
 from tests.comparing import rows_of
@@ -72,13 +74,71 @@ def test_an_unfinished_write_is_ignored_and_done_again(table, rows):
     assert len(table.unused_folders()) == 1
 
 
-def test_a_stream_follows_the_additions_to_a_table(spark, table, rows, tmp_path):
-    copy = Table(spark, str(tmp_path / "copy"), SCHEMA)
+def streamed(table: Table, state: Path) -> list[tuple]:
+    """Catch up with a table, and return all that the stream with this state has ever seen."""
+    copy = Table(table.spark, str(state / "copy"), SCHEMA)
+    open_stream = partial(stream_table, table.spark, table.path, SCHEMA, str(state))
+    run_batches(open_stream, copy.append, str(state), CATCH_UP)
+    return rows_of(copy.read())
+
+
+def test_a_stream_follows_the_additions_to_a_table(table, rows, tmp_path):
     for number in (1, 2, 2):
         table.append(rows((number, 1)), f"batch-{number}")
-        stream = stream_table(spark, table.path, SCHEMA)
-        run_batches(stream, copy.append, str(tmp_path / "state"), CATCH_UP)
-    assert rows_of(copy.read()) == [(1, 1), (2, 1)]
+        seen = streamed(table, tmp_path / "state")
+    assert seen == [(1, 1), (2, 1)]
+
+
+def test_a_stream_takes_a_write_only_once_it_is_complete(table, rows, tmp_path):
+    table.append(rows((1, 1)), "batch")
+    abandon_last_write(table)
+    assert not streamed(table, tmp_path / "state")
+    table.append(rows((1, 1)), "batch")
+    table.append(rows((2, 1)), "slow")
+    abandon_last_write(table)
+    assert streamed(table, tmp_path / "state") == [(1, 1)]
+    (max(Path(table.path).iterdir()) / "_SUCCESS").touch()
+    assert streamed(table, tmp_path / "state") == [(1, 1), (2, 1)]
+
+
+def test_a_stream_skips_superseded_writes_and_stops_at_a_replacement(table, rows, tmp_path):
+    for version in (1, 2):
+        table.replace(rows((1, version)))
+    assert streamed(table, tmp_path / "state") == [(1, 2)]
+    table.replace(rows((1, 3)))
+    with pytest.raises(RuntimeError, match="was replaced"):
+        streamed(table, tmp_path / "state")
+    assert streamed(table, tmp_path / "new state") == [(1, 3)]
+
+
+def test_partitions_are_streamed_and_can_be_read_alone(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, partition_by=["version"])
+    table.append(rows((1, 1), (2, 2)))
+    table.append(rows((3, 2), (4, 3)))
+    assert streamed(table, tmp_path / "state") == rows_of(table.read())
+    chosen = table.read(partitions=[2, 9])
+    assert rows_of(chosen) == [(2, 2), (3, 2)] and len(chosen.inputFiles()) == 2
+    assert not rows_of(table.read(partitions=[]))
+
+
+def test_the_pattern_of_many_writes_is_short():
+    folders = [f"t/write={number:010d}-added-" for number in range(9, 201)]
+    assert pattern_of(folders[:11]) == "write={0000000009,000000001}*"
+    assert pattern_of(folders[91:]) == "write={00000001,0000000200}*"
+
+
+def test_a_micro_batch_removes_what_it_materialized_and_nothing_else(table, rows, tmp_path):
+    def exists(result) -> bool:
+        return paths.is_file(table.spark, result.inputFiles()[0])
+
+    def handle(batch, label) -> None:
+        made.append(materialize(batch, "test"))
+        assert exists(made[-1])
+
+    made, state = [materialize(table.append(rows((1, 1))), "test")], str(tmp_path / "state")
+    open_stream = partial(stream_table, table.spark, table.path, SCHEMA, state)
+    run_batches(open_stream, handle, state, CATCH_UP)
+    assert list(map(exists, made)) == [True, False]
 
 
 def test_the_state_that_a_retry_would_read_is_not_reported_unused(table, rows):
