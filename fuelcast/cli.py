@@ -70,7 +70,9 @@ _SHARED_OPTIONS = {
     "marker": "what is stored for an absent price, or 'none' for null",
     "penalty": "strength of the elastic net; 0 gives least squares",
     "mix": "share of the penalty that is L1",
-    "interval": "keep running, with a micro-batch this often, such as '1 minute'",
+    "positions": "how many of each series' latest pairs count; 182 are two quarters",
+    "bucket_minutes": "width of the charts' buckets; by default it follows the time range",
+    "interval": "keep running, and catch up this often, such as '1 minute'",
     "batch_limit": "most files, or Kafka messages, in one micro-batch",
 }
 
@@ -121,19 +123,20 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return options.function(spark, **_arguments(options.function, options))
 
 
-def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+def _add_options(command: argparse.ArgumentParser, function: Callable, preset=None) -> None:
     """One option per parameter that text can give; a dataclass contributes its fields."""
     for name, parameter in inspect.signature(function).parameters.items():
         if dataclasses.is_dataclass(parameter.annotation):
-            _add_options(command, parameter.annotation)
+            _add_options(command, parameter.annotation, parameter.default)
         elif convert := _converter(parameter.annotation):
             flag = f"--{name.replace('_', '-')}"
-            is_required = parameter.default is parameter.empty
+            default = getattr(preset, name, parameter.default)
+            is_required = default is parameter.empty
             text = _SHARED_OPTIONS.get(name, "")
-            if not is_required and parameter.default is not None:
-                text += f" (default: {parameter.default})"
+            if not is_required and default is not None:
+                text += f" (default: {default})"
             command.add_argument(
-                flag, type=convert, required=is_required, default=parameter.default, help=text
+                flag, type=convert, required=is_required, default=default, help=text
             )
 
 

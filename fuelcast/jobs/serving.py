@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast import schemas
-from fuelcast.functions.times import DAY
+from fuelcast.functions.geo import Box
+from fuelcast.functions.times import DAY, MINUTE
 from fuelcast.operators.documents import for_search_index, merge_copies
 from fuelcast.reports import dashboard
-from fuelcast.reports.dashboard import SAVED_SPAN, TimeRange
+from fuelcast.reports.dashboard import SAVED_SPAN, SAVED_VIEWPORT, TimeRange
 from fuelcast.sources.paths import child
 from fuelcast.sources.stores import read_documents
 from fuelcast.sources.table import Table
@@ -23,15 +24,21 @@ def refresh_dashboard(
     end: datetime | None = None,
     station_id: str | None = None,
     fuel: str | None = None,
+    bucket_minutes: int | None = None,
+    viewport: Box = SAVED_VIEWPORT,
 ) -> DataFrame:
     """Compute all of the dashboard's panels from one state of the serving tables.
 
-    The range ends at the newest document and spans two hours, unless its ends are given.
+    The range ends at the newest document and spans two hours, unless its ends are given. Unless
+    `bucket_minutes` is given, the charts' buckets follow the range: a minute for two hours, a day
+    for a quarter.
     """
     documents = read_documents(spark, serving)
     end = end or TimeRange.latest(documents).end
     time_range = TimeRange(start or (end and end - SAVED_SPAN), end)
-    return dashboard.all_panels(dashboard.of_series(documents, station_id, fuel), time_range)
+    width = bucket_minutes * MINUTE if bucket_minutes else time_range.automatic_width()
+    chosen = dashboard.of_series(documents, station_id, fuel)
+    return dashboard.all_panels(chosen, time_range, width, viewport)
 
 
 def chart_series(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fuelcast.functions.fuels import PETROL, is_main_fuel
 from fuelcast.functions.geo import Box, tile_x, tile_y
 from fuelcast.functions.numbers import is_finite
-from fuelcast.functions.times import MINUTE, floor_time, micros, utc_text
+from fuelcast.functions.times import MINUTE, floor_time, micros, utc_date, utc_text
 from fuelcast.operators.documents import latitude, longitude
 from fuelcast.operators.ranking import (
     last_row,
@@ -29,6 +29,10 @@ MUNICIPALITIES_SHOWN = 59
 BRANDS_SHOWN = 30
 OPTIONS_SHOWN = 5
 
+# An automatic bucket has the first of these widths, in minutes, that a chart has room for.
+_AUTOMATIC_MINUTES = (1, 5, 10, 30, 60, 180, 720, 1440, 7 * 1440, 30 * 1440, 365 * 1440)
+_AUTOMATIC_BUCKETS = 120
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MERCATOR_LATITUDE = 85
 
@@ -42,13 +46,22 @@ class TimeRange:
 
     @classmethod
     def latest(cls, documents: DataFrame, span: timedelta = SAVED_SPAN) -> "TimeRange":
-        """The `span` up to the newest document."""
+        """The `span` up to the newest document, which is sought in the newest partition only."""
+        if "scored_on" in documents.columns:
+            newest_day = F.lit(documents.agg(F.max("scored_on")).first()[0]).cast("date")
+            documents = _on_days(documents, newest_day, newest_day)
         newest = documents.agg(F.unix_micros(F.max("scored_at"))).first()[0]
         if newest is None:
             return cls(None, None)
         end = _EPOCH + timedelta(microseconds=newest)
         return cls(end - span, end)
 
+    def automatic_width(self) -> timedelta:
+        """The narrowest round bucket of which a chart of this range needs few enough."""
+        span = self.end - self.start if self.start and self.end else timedelta()
+        widths = [minutes * MINUTE for minutes in _AUTOMATIC_MINUTES]
+        return next((width for width in widths if span <= _AUTOMATIC_BUCKETS * width), widths[-1])
+
     def bounds(self) -> tuple[Column, Column]:
         """Both ends as literals, which filters push down to the scan."""
         return F.lit(self.start).cast("timestamp"), F.lit(self.end).cast("timestamp")
@@ -57,6 +70,8 @@ class TimeRange:
 def in_time_range(documents: DataFrame, time_range: TimeRange | None = None) -> DataFrame:
     """The documents scored in a range; by default the saved span up to the newest document."""
     bounds = (time_range or TimeRange.latest(documents)).bounds()
+    if "scored_on" in documents.columns:
+        documents = _on_days(documents, *map(utc_date, bounds))
     return documents.where(F.col("scored_at").between(*bounds))
 
 
@@ -230,7 +245,12 @@ def expected_drops(documents: DataFrame, size: int = 10) -> DataFrame:
     return ranked.select("fuel", "place", *shown, "expected_drop")
 
 
-def all_panels(documents: DataFrame, time_range: TimeRange) -> DataFrame:
+def all_panels(
+    documents: DataFrame,
+    time_range: TimeRange,
+    width: timedelta = MINUTE,
+    viewport: Box = SAVED_VIEWPORT,
+) -> DataFrame:
     """Every chart as `panel`, `label` and `amount`. Each reads only the columns that it shows."""
     shown = in_time_range(documents, time_range)
     minute = F.substring_index(utc_text("bucket_start"), ":", 2)
@@ -239,16 +259,22 @@ def all_panels(documents: DataFrame, time_range: TimeRange) -> DataFrame:
         value = F.col(amount).cast("double")
         return rows.select(name.alias("panel"), label.alias("label"), value.alias("amount"))
 
-    charts = fuel_timeline(shown).unpivot(
+    charts = fuel_timeline(shown, width).unpivot(
         ["fuel", "bucket_start"], ["price", "prediction"], "metric", "value"
     )
     chart = F.concat(F.when(F.col("fuel") == PETROL, "petrol_").otherwise("diesel_"), "metric")
     towns = municipality_shares(shown)
+    points = in_viewport(shown, viewport).groupBy().count()
     panels = [
         panel(charts.where(F.col("value").isNotNull()), chart, minute, "value"),
-        panel(record_counts(documents, time_range), F.lit("records"), minute, "documents"),
+        panel(record_counts(documents, time_range, width), F.lit("records"), minute, "documents"),
         panel(towns, F.lit("municipalities"), F.col("municipality"), "documents"),
         panel(brand_weights(shown), F.lit("brands"), F.col("brand"), "weight"),
-        panel(in_viewport(shown).groupBy().count(), F.lit("map"), F.lit("points"), "count"),
+        panel(points, F.lit("map"), F.lit("points"), "count"),
     ]
     return reduce(DataFrame.unionByName, panels).where(F.lit(time_range.end is not None))
+
+
+def _on_days(documents: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Leave the partitions of other days unopened. A table without partitions is read whole."""
+    return documents.where(F.col("scored_on").isNull() | F.col("scored_on").between(first, last))

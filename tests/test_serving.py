@@ -2,6 +2,7 @@
 
 import json
 import math
+import shutil
 from datetime import UTC
 from pathlib import Path
 
@@ -9,14 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from fuelcast import schemas
+from fuelcast.functions.geo import Box
 from fuelcast.jobs import forecast, serving
-from fuelcast.operators.documents import INDEX_FIELDS
+from fuelcast.operators.documents import INDEX_FIELDS, daily_documents
 from fuelcast.reports import dashboard
 from fuelcast.sources.dataset import SERVED
 from fuelcast.sources.inputs import read_table
-from fuelcast.sources.stores import ModelStore
+from fuelcast.sources.stores import ModelStore, ServingTable, read_documents
 from fuelcast.streaming.upkeep import keep_timeline
-from tests.builders import frame, moment, report, station, write_rows
+from tests.builders import day, frame, moment, report, station, write_rows
 from tests.comparing import rows_of
 
 LINES = [
@@ -73,6 +75,38 @@ def test_the_dashboard_obeys_its_time_range_and_controls(spark, tables):
     assert rows_of(charted, "station_id", "documents", "price") == [("2", 1, 1.6)]
 
 
+def test_buckets_follow_the_range_and_the_map_can_be_moved(spark, tables):
+    def shown(panel: str, **settings) -> list[tuple]:
+        panels = serving.refresh_dashboard(spark, serving=tables, start=moment(1), **settings)
+        return rows_of(panels.where(f"panel = '{panel}'"), "label", "amount")
+
+    quarter = shown("records", end=moment(91))
+    assert len(quarter) == 91 and quarter[1] == ("2024-01-02 00:00", 2.0)
+    assert len(shown("records", end=moment(2), bucket_minutes=60)) == 25
+    assert shown("map") == [("points", 4.0)]
+    assert shown("map", viewport=Box(west=0, east=1, south=0, north=1)) == [("points", 0.0)]
+
+
+def test_a_refresh_opens_only_the_days_that_it_shows(spark, tables, tmp_path):
+    copy = shutil.copytree(tables, tmp_path / "serving")
+    # These files are corrupted on purpose, so that opening them would fail.
+    for file in (older := list(copy.glob("*/*/scored_on=2024-01-01/*.parquet"))):
+        file.write_bytes(b"unreadable")
+    panels = serving.refresh_dashboard(spark, serving=str(copy), end=moment(2, 12))
+    assert older and ("map", "points", 2.0) in rows_of(panels)
+
+
+def test_the_first_line_of_the_first_file_is_a_days_document(spark, tmp_path):
+    series = {"snapshot_date": day(1), "station_id": "1", "fuel": "Benzina", "scored_at": moment(1)}
+    lines = [
+        {**series, "hash": f"h{file}", "arrival": file, "line_no": line, "price": file + line / 100}
+        for file in range(1, 6)
+        for line in range(6 - file, 9)
+    ]
+    ServingTable(spark, str(tmp_path / "prices")).append(frame(spark, schemas.SERVING_TABLE, lines))
+    assert rows_of(daily_documents(read_documents(spark, str(tmp_path))), "price") == [(1.05,)]
+
+
 def test_serving_tables_can_be_streamed(spark, tables, places):
     minutes = keep_timeline(spark, serving=tables, **places("output", "state"))
     assert rows_of(minutes, "price", "documents") == [(1.6, 1), (1.8, 2), (1.9, 1)]
