@@ -8,24 +8,19 @@ from fuelcast.sources.dataset import SERVED
 from fuelcast.sources.stores import read_documents
 
 
-def union_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the documents of all the serving tables that the dashboard spans."""
-    return read_documents(spark, SERVED.path(data_dir))
-
-
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the documents of the two hours up to the newest one."""
-    return dashboard.in_time_range(union_serving_tables(spark, data_dir))
+    return dashboard.in_time_range(_documents(spark, data_dir))
 
 
 def filter_bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the documents inside the map's saved viewport."""
-    return dashboard.in_viewport(union_serving_tables(spark, data_dir))
+    return dashboard.in_viewport(_documents(spark, data_dir))
 
 
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the petrol documents of the station that heads the station control's list."""
-    documents = union_serving_tables(spark, data_dir)
+    documents = _documents(spark, data_dir)
     busiest = dashboard.station_choices(documents, size=1).first()
     return dashboard.of_series(documents, busiest and busiest["station_id"], PETROL)
 
@@ -47,7 +42,7 @@ def brand_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the municipalities with the most stations, over all time."""
-    documents = union_serving_tables(spark, data_dir)
+    documents = _documents(spark, data_dir)
     size = dashboard.MUNICIPALITIES_SHOWN
     return dashboard.top_terms(documents, "municipality", size, counted="station_id")
 
@@ -55,3 +50,7 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def _chart(spark: SparkSession, data_dir: str, fuel: str) -> DataFrame:
     documents = dashboard.of_series(filter_time_range(spark, data_dir), fuel=fuel)
     return dashboard.fuel_timeline(documents).drop("fuel")
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_documents(spark, SERVED.path(data_dir))

@@ -5,8 +5,6 @@ from fuelcast.plans.shared_sql import DOCUMENTS, RECENT
 
 _CHART = f"SELECT * EXCLUDE (fuel) FROM ({FUEL_PRICE_TIMELINE})"
 
-UNION_SERVING_TABLES = f"WITH {DOCUMENTS} FROM documents"
-
 FILTER_TIME_RANGE = f"WITH {RECENT} FROM recent"
 
 FILTER_BOUNDING_BOX = f"WITH {DOCUMENTS} FROM documents WHERE {IN_VIEWPORT}"

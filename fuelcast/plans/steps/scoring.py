@@ -59,9 +59,10 @@ def model_store_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Get models as the live job without retraining does: fit them only if none are saved."""
-    saved = live.saved_or_new_models(spark, PAIRS.path(data_dir), scratch_folder(spark, "models"))
-    return saved.select(*MODEL_COLUMNS)
+    """Get models twice, as the live job without retraining does: first fitted, then as saved."""
+    locations = PAIRS.path(data_dir), scratch_folder(spark, "models")
+    live.saved_or_new_models(spark, *locations)
+    return live.saved_or_new_models(spark, *locations).select(*MODEL_COLUMNS)
 
 
 def model_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
