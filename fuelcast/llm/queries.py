@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast.llm import bpe
-from fuelcast.llm.dataset import BENCHMARK, DOCUMENTS, fold, is_held_out_of_labels, training_labels
+from fuelcast.llm.chat import format_conversations
+from fuelcast.llm.dataset import (
+    BENCHMARK,
+    CONVERSATIONS,
+    DOCUMENTS,
+    fold,
+    is_held_out_of_labels,
+    training_labels,
+)
 from fuelcast.llm.decontamination import contamination_report
 from fuelcast.llm.expressions import once
 from fuelcast.llm.jaccard_join import Similarity, similar_groups
@@ -68,6 +76,11 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(*measures, *(name for name in report.columns if name not in measures))
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as one training text, with the spans of the assistant's turns."""
+    return format_conversations(CONVERSATIONS.read(spark, data_dir))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place among eight shards, and its shard once a ninth opens a new region."""
     utf8 = F.coalesce("text", F.lit("")).cast("binary")
@@ -100,7 +113,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's component under links of 85% Jaccard similarity of four-word shingles."""
+    """Every document's component under links of Jaccard similarity 0.85 on four-word shingles."""
     return similar_groups(DOCUMENTS.read(spark, data_dir), Similarity(width=4, percent=85))
 
 
