@@ -6,6 +6,8 @@ are called. An empty table passes through every stage as an empty table, and tex
 processed whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from fuelcast.llm.jaccard_join import drop_near_duplicates
 from fuelcast.llm.quality_rules import clean_documents
 from fuelcast.llm.queries import encode_documents
 from fuelcast.llm.toxicity import drop_toxic, train_toxicity_model
+from fuelcast.session import build_session
 from fuelcast.sources.scratch import materialize
 
 
@@ -71,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
