@@ -59,8 +59,8 @@ NEAR_DUPLICATE = Similarity()
 def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> DataFrame:
     """Every link between two different texts: `doc_id`, `other_id` and their `jaccard` similarity.
 
-    A text goes by the least id among its copies. The result is quadratic in the size of a crowd of
-    near copies; `similar_groups` avoids that.
+    A text goes by its representative, which `copy_classes` gives for every document. The result is
+    quadratic in the size of a crowd of near copies; `similar_groups` avoids that.
     """
     _, sets = _shingle_sets(docs, similarity)
     ordered = _rarest_first(sets, similarity.percent)
@@ -71,6 +71,14 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> D
     return links.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard")
 
 
+def copy_classes(docs: DataFrame) -> DataFrame:
+    """For every row: `doc_id`, and `representative_id`, the least id that has the same text."""
+    rows = docs.select("doc_id", digest_of(F.col("text")).alias("digest"))
+    rows = materialize(rows, "text-digests")
+    firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("representative_id"))
+    return join_lookup(rows, firsts, ["digest"]).drop("digest")
+
+
 def similar_groups(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> DataFrame:
     """For every row: `doc_id`, `n_shingles`, `component_id` and `component_size`.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fuelcast.llm import prefix_filter, queries
 from fuelcast.llm.jaccard_join import (
     Similarity,
+    copy_classes,
     drop_near_duplicates,
     similar_groups,
     similar_pairs,
@@ -67,6 +68,13 @@ def test_every_link_is_found(spark, width, percent):
     assert_same_rows(rows_of(similar_pairs(frame(spark, DOCS, rows), similarity)), expected)
 
 
+def test_copies_are_linked_through_their_representatives(spark):
+    text = prose(1, 104)
+    docs = frame(spark, DOCS, [(4, text), (2, text), (None, text), (3, f"{text} x"), (7, None)])
+    assert rows_of(similar_pairs(docs)) == [(2, 3, 100 / 101)]
+    assert rows_of(copy_classes(docs)) == [(None, 2), (2, 2), (3, 3), (4, 2), (7, 7)]
+
+
 def test_components_with_the_plans_for_large_data(spark, at_scale, monkeypatch):
     monkeypatch.setattr(prefix_filter, "BLOCK", 2)
     rows, similarity = mutated_families(7), Similarity(4, 85)
