@@ -19,7 +19,7 @@ from fuelcast.forecasting.regression import (
     predicted,
     running_moments,
 )
-from fuelcast.functions.fuels import fuel_code
+from fuelcast.functions.fuels import FUEL_CODES, fuel_code
 from fuelcast.functions.times import DAY
 from fuelcast.operators import cleaning, history, snapshots
 from fuelcast.operators.history import is_complete_pair, is_real_pair
@@ -119,8 +119,15 @@ def with_model(prices: DataFrame, models: DataFrame, keys: Sequence[str] = SERIE
 
 def score(prices: DataFrame, models: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add each price's `prediction` for the next day, and the `n` pairs that it rests on."""
-    forecast = {"prediction": predicted(F.col("price")), "n": F.coalesce("n", F.lit(0))}
-    return with_model(prices, models, keys).withColumns(forecast).drop("slope", "intercept")
+    return _with_forecast(with_model(prices, models, keys))
+
+
+def score_at_road_stations(prices: DataFrame, models: DataFrame, registry: DataFrame) -> DataFrame:
+    """`score` and `enrich` in one. The lookups are joined first, so the prices move only once."""
+    fuels = F.explode(F.lit(list(FUEL_CODES)))
+    series = cleaning.road_attributes(registry).withColumn("fuel_code", fuels)
+    lookup = series.join(models.select(*MODEL_COLUMNS), SERIES, "left")
+    return _with_forecast(join_lookup(prices, lookup, SERIES))
 
 
 def forecast_newest_snapshot(
@@ -139,7 +146,7 @@ def forecast_newest_snapshot(
 
     current = prices.where(F.col("snapshot_date") == today)
     lines = cleaning.distinct_lines(current, *SERIES, "fuel", "price")
-    return cleaning.enrich(score(lines, fit_series(pairs, net)), registry).select(
+    return score_at_road_stations(lines, fit_series(pairs, net), registry).select(
         "line_no", "registry_row", "snapshot_date", "station_id", "fuel", "price", "n", "prediction"
     )
 
@@ -198,3 +205,8 @@ def forecast_cold_starts(
         .withColumns({"n": F.coalesce("n", F.lit(0)), "prediction": predicted(F.col("price"))})
         .drop("slope", "intercept")
     )
+
+
+def _with_forecast(prices: DataFrame) -> DataFrame:
+    forecast = {"prediction": predicted(F.col("price")), "n": F.coalesce("n", F.lit(0))}
+    return prices.withColumns(forecast).drop("slope", "intercept")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast import schemas
-from fuelcast.forecasting.models import fit_series, score
+from fuelcast.forecasting.models import fit_series, score_at_road_stations
 from fuelcast.forecasting.regression import DEFAULT_NET, ElasticNet
 from fuelcast.operators import cleaning
 from fuelcast.operators.documents import as_documents
@@ -49,6 +49,6 @@ def serve_forecasts(
     lines = cleaning.distinct_lines(prices, *SERIES, "price", "ingested_at")
     unserved = lines.join(served, ["snapshot_date", "line_no"], "left_anti")
     models = fit_series(read_table(spark, pair_store, schemas.PAIRS), net)
-    scored = cleaning.enrich(score(unserved, models), read_registry(spark, registry))
+    scored = score_at_road_stations(unserved, models, read_registry(spark, registry))
     table.append(as_documents(scored, clock=F.col("ingested_at")))
     return table.read()

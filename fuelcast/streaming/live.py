@@ -25,6 +25,7 @@ from fuelcast.forecasting.models import (
     fit_recent_by_day,
     fit_series,
     score,
+    score_at_road_stations,
 )
 from fuelcast.forecasting.regression import DEFAULT_NET, ElasticNet
 from fuelcast.jobs.history import backfill_archives
@@ -112,7 +113,7 @@ def forecast_with_saved_models(
 
     def forecast(files: DataFrame, label: str) -> None:
         models = saved_or_new_models(spark, pair_store, model_store, net)
-        scored = cleaning.enrich(score(file_prices(files), models), read_registry(spark, registry))
+        scored = score_at_road_stations(file_prices(files), models, read_registry(spark, registry))
         serving.append(as_documents(scored, F.col("taken_at")), label)
 
     for_each_new_file(spark, topic, forecast, state, pace, clock)

@@ -14,7 +14,7 @@ from fuelcast.plans import streams_sql as sql
 from fuelcast.sources.dataset import FILES, MESSAGES, PAIRS, REGISTRY, REPORTS, SERVED, DatasetTable
 from fuelcast.sources.inputs import read_table, stream_table
 from fuelcast.sources.stores import ModelStore, PairStore
-from fuelcast.sources.table import KeyedTable
+from fuelcast.sources.table import KeyedTable, Table
 from fuelcast.streaming import intake, landing, prices, upkeep
 from fuelcast.streaming.batches import Pace, run_batches
 from tests.builders import NAN, day, deliver, envelope, frame, land, moment, price_file, report
@@ -177,3 +177,19 @@ def test_state_is_cut_down_to_the_batchs_keys_before_it_is_shuffled(spark, tmp_p
     assert rows_of(chosen) == [(0, 1), (1, 1)]
     plan = chosen._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
+def test_the_memory_of_seen_files_stays_in_few_folders(spark, tmp_path, inbox):
+    for number in range(20):
+        files = [(2 * number, f"new {number}"), (2 * number + 1, f"new {number // 2}")]
+        messages = [(offset, None, envelope(name, ""), moment(1)) for offset, name in files]
+        deliver(inbox, schemas.MESSAGES, messages)
+    state, taken, folders = str(tmp_path / "state"), [], []
+
+    def note(files, label) -> None:
+        taken.extend(rows_of(files, "message_id"))
+        folders.append(len(Table(spark, f"{state}/seen_files", "hash string").folders()))
+
+    intake.for_each_new_file(spark, inbox, note, state, ONE_FILE_AT_A_TIME)
+    assert taken == [(2 * number,) for number in range(20)]
+    assert folders == [*range(17), 1, 2, 3]
