@@ -43,9 +43,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, purpose)
     _short_lived.get([]).append(path)
-    with overridden(rows.sparkSession, _RELEASE_SHUFFLE_FILES, True):
-        rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, path)
+
+
+@contextmanager
+def materialized_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for a large result: the folder that it makes is removed on leaving."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _written(rows, path)
+    finally:
+        remove(rows.sparkSession, path)
 
 
 @contextmanager
@@ -74,6 +82,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with overridden(rows.sparkSession, _RELEASE_SHUFFLE_FILES, True):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="fuelcast-", ignore_cleanup_errors=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fuelcast.sources import paths
 from fuelcast.sources.inputs import read_table, stream_table
-from fuelcast.sources.scratch import cached, materialize, scratch_folder
+from fuelcast.sources.scratch import cached, materialize, materialized_briefly, scratch_folder
 from fuelcast.sources.table import KeyedTable, Table, pattern_of
 from fuelcast.streaming.batches import CATCH_UP, run_batches
 from tests.builders import frame, write_rows
@@ -189,6 +189,12 @@ def test_intermediate_results_lie_in_the_shared_folder(spark, rows):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_brief_result_is_removed_but_what_was_made_from_it_stays(spark, rows):
+    with materialized_briefly(rows((1, 1)), "test") as brief:
+        lasting, file = materialize(brief, "test"), brief.inputFiles()[0]
+    assert not paths.is_file(spark, file) and rows_of(lasting) == [(1, 1)]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
