@@ -36,7 +36,7 @@ from fuelcast.llm.texts import (
 from fuelcast.operators.components import with_component
 from fuelcast.operators.joins import join_lookup
 from fuelcast.operators.ranking import top_rows_per_group
-from fuelcast.sources.scratch import materialize
+from fuelcast.sources.scratch import materialize, materialized_briefly
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -94,7 +94,6 @@ def similar_groups(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) ->
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> DataFrame:
     """One row of each component, as it was: the one with the least id, ties settled by content."""
-    key = document_key(F.col("doc_id"), F.col("digest"))
     leaders = _with_leaders(docs, similarity).where(
         F.col("leader").isNull() | (F.col("leader") == _seniority())
     )
@@ -105,9 +104,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
         F.btrim("text", F.lit(_WHITE_SPACE.decode())).alias("trimmed"),
     )
     has_word = F.coalesce(F.col("trimmed") != "", F.lit(False))
-    worded = keyed.where(has_word).select("original", key.alias("key"))
+    worded = keyed.where(has_word).select("original", _key())
     distinct = top_rows_per_group(worded, ["key"], [F.xxhash64(F.to_json("original"))], 1)
-    kept = distinct.join(leaders.select(key.alias("key")), "key", "left_semi")
+    kept = distinct.join(leaders.select(_key()), "key", "left_semi")
     return kept.select("original.*").union(keyed.where(~has_word).select("original.*"))
 
 
@@ -142,6 +141,10 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return join_lookup(rows, led, ["digest"], "left")
 
 
+def _key() -> Column:
+    return document_key(F.col("doc_id"), F.col("digest")).alias("key")
+
+
 def _seniority() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "digest")
 
@@ -151,14 +154,31 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
     texts = docs.select("doc_id", digest_of(F.col("text")).alias("digest"), "text")
     # A linked set has at most (100 - percent) % to itself. Half as much again is looked at.
     share = min(1.0, 0.015 * (100 - similarity.percent) + 0.01)
-    rows = materialize(
-        texts.withColumn("set", _shingles("text", similarity.width, share)).select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", "digest", "set.*"
-        ),
-        "shingle-samples",
+    sliced = texts.withColumn("set", _shingles("text", similarity.width, share)).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "digest", "set.*"
     )
+    with materialized_briefly(sliced, "shingle-slices") as slices:
+        rows = materialize(slices.select("doc_id", "digest", "size"), "set-sizes")
+        hopeful = materialize(_hopeful_texts(slices, similarity.percent), "hopeful-texts")
+    likely, _ = split_by_filter(texts.select("*", _key()), hopeful, "key")
+    sets = (
+        likely.join(hopeful, "key")
+        .drop("key")
+        .distinct()
+        .withColumn("set", _shingles("text", similarity.width))
+        .withColumn("node", F.monotonically_increasing_id())
+        .select("node", "doc_id", "digest", "copies", "set.*")
+    )
+    return rows, materialize(sets, "shingle-sets")
+
+
+def _hopeful_texts(slices: DataFrame, percent: int) -> DataFrame:
+    """One `key` per text, with its `copies`, unless its unshared shingles rule out every link.
+
+    All rows show the same range of hashes, so a shingle that is alone there is alone in the corpus.
+    """
     lonely = (
-        rows.select("row", F.explode("shingles").alias("shingle"))
+        slices.select("row", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("frequency"), F.min("row").alias("row"))
         .where("frequency = 1")
@@ -166,26 +186,14 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
         .agg(F.count("*").alias("lonely"))
     )
     size = F.col("size")
-    shared = size - F.coalesce("lonely", F.lit(0))
-    key = document_key(F.col("doc_id"), F.col("digest")).alias("key")
-    hopeful = materialize(
-        rows.join(lonely, "row", "left")
-        .where((size > 0) & (100 * shared >= similarity.percent * size))
+    most_shared = size - F.coalesce("lonely", F.lit(0))
+    return (
+        slices.join(lonely, "row", "left")
+        .where((size > 0) & (100 * most_shared >= percent * size))
         .groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        .select(key, "copies"),
-        "hopeful-texts",
-    )
-    likely, _ = split_by_filter(texts.select("*", key), hopeful, "key")
-    sets = (
-        likely.join(hopeful, "key")
-        .drop("key")
-        .distinct()
-        .withColumn("set", _shingles("text", similarity.width))
-        .withColumn("node", F.monotonically_increasing_id())
-        .select("node", "doc_id", "digest", "copies", "set.*")
+        .select(_key(), "copies")
     )
-    return rows.select("doc_id", "digest", "size"), materialize(sets, "shingle-sets")
 
 
 def _rarest_first(sets: DataFrame, percent: int) -> DataFrame:
