@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fuelcast.functions import ColumnOrName, as_column
-from fuelcast.llm.expressions import counting_to, let, offsets_of
+from fuelcast.llm.expressions import in_blocks, let, offsets_of
 
 # Control strings of widely used chat templates, which a tokenizer might also act on.
 FOREIGN_CONTROLS = (
@@ -82,8 +82,7 @@ def format_conversations(
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     collected = turns.groupBy(*keys).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    blocks = let(F.col("turns"), _merge_same_roles)
-    rendered = let(blocks, lambda merged: _render(merged, template))
+    rendered = let(_merge_same_roles(F.col("turns")), lambda blocks: _render(blocks, template))
     return collected.select(*collected.columns[:-1], F.inline(F.array(rendered)))
 
 
@@ -121,19 +120,24 @@ def loss_text(
 def _merge_same_roles(turns: Column) -> Column:
     """The runs of sorted turns that share a role, as structs of `role` and `texts`."""
 
-    def opens_run(place: Column) -> Column:
-        return ~F.get(turns, place - 1)["role"].eqNullSafe(F.get(turns, place - 2)["role"])
+    def run(role: Column, texts: Column) -> Column:
+        return F.array(F.struct(role.alias("role"), texts.alias("texts")))
 
-    def gather(starts: Column) -> Column:
-        def run(start: Column, index: Column) -> Column:
-            end = F.coalesce(F.get(starts, index + 1), F.size(turns) + 1)
-            role = F.element_at(turns, start)["role"]
-            texts = F.slice(turns, start, end - start)["text"]
-            return F.struct(role.alias("role"), texts.alias("texts"))
+    def joined(left: Column, right: Column) -> Column:
+        last, first = F.get(left, F.size(left) - 1), F.get(right, 0)
+        fused = F.concat(
+            F.slice(left, 1, F.size(left) - 1),
+            run(first["role"], F.concat(last["texts"], first["texts"])),
+            F.slice(right, 2, F.size(right) - 1),
+        )
+        return F.when(last["role"] == first["role"], fused).otherwise(F.concat(left, right))
 
-        return F.transform(starts, run)
+    def merged(parts: Column) -> Column:
+        no_runs = F.array().cast("array<struct<role: string, texts: array<string>>>")
+        return F.aggregate(parts, no_runs, joined)
 
-    return let(F.filter(counting_to(F.size(turns)), opens_run), gather)
+    singles = F.transform(turns, lambda turn: run(turn["role"], F.array(turn["text"])))
+    return merged(F.transform(in_blocks(singles), merged))
 
 
 def _render(blocks: Column, template: ChatTemplate) -> Column:

@@ -27,12 +27,23 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, number: so_far + number)
 
 
-def offsets_of(lengths: Column) -> Column:
-    """Where pieces of the given lengths start, from 0, when they are laid end to end.
+def in_blocks(items: Column) -> Column:
+    """An array cut into short ones.
 
-    Appending to an array copies it, so the sums are taken inside blocks and then over the blocks.
+    A fold that builds an array copies it at every step. Folding inside blocks, and then over the
+    blocks, keeps that cheap however long the input is.
     """
 
+    def cut(whole: Column) -> Column:
+        numbers = counting_to(F.ceil(F.size(whole) / _BLOCK).cast("int"))
+        return F.transform(numbers, lambda block: F.slice(whole, (block - 1) * _BLOCK + 1, _BLOCK))
+
+    return let(items, cut)
+
+
+def offsets_of(lengths: Column) -> Column:
+    """Where pieces of the given lengths start, from 0, when they are laid end to end."""
+
     def running(numbers: Column, start: Column) -> Column:
         sums = F.aggregate(
             numbers,
@@ -41,16 +52,10 @@ def offsets_of(lengths: Column) -> Column:
         )
         return F.slice(sums, 1, F.size(numbers))
 
-    def in_blocks(numbers: Column) -> Column:
-        count = F.ceil(F.size(numbers) / _BLOCK).cast("int")
-        return F.transform(
-            counting_to(count), lambda block: F.slice(numbers, (block - 1) * _BLOCK + 1, _BLOCK)
-        )
-
     def across(blocks: Column) -> Column:
         return F.flatten(F.zip_with(blocks, running(F.transform(blocks, total), F.lit(0)), running))
 
-    return let(let(lengths, in_blocks), across)
+    return let(in_blocks(lengths), across)
 
 
 def once(value: Column) -> Column:
