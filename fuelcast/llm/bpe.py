@@ -34,6 +34,9 @@ REMEMBERED_BYTES = 32 << 20
 WINDOW_BYTES = 64
 
 _ID = np.dtype("<u4")
+# The input of one query, and the ids in one of its groups, which bound DuckDB's memory.
+_QUERY_BYTES = 256 << 10
+_LONGEST_RUN = 4096
 
 # Each step lays the unsettled words out as (word, position, token, next token) rows, joins them to
 # the merges, and contracts the pair of least rank and, among equals, least position.
@@ -157,7 +160,7 @@ class _Codec:
         if not np.isin(ids, self._ids).all():
             raise ValueError(f"No token has the id {np.setdiff1d(ids, self._ids)[0]}")
         is_cut = np.append(np.isin(ids, self._opening_ids), True)
-        is_cut[bounds] = True
+        is_cut[bounds] = is_cut[::_LONGEST_RUN] = True
         cuts = np.flatnonzero(is_cut)
         words = _pack(ids, cuts).dictionary_encode()
         data, word_bounds = _flatten(self._join_pieces(words.dictionary).take(words.indices))
@@ -181,7 +184,7 @@ class _Codec:
 
     def _merge(self, words: pa.Array) -> pa.Array:
         merged = []
-        for part in slices(words, limit=256 << 10):
+        for part in slices(words, _QUERY_BYTES):
             data, bounds = _flatten(words[part])
             tokens = pa.ListArray.from_arrays(bounds.astype(np.int32), self._byte_ids[data])
             numbers = np.arange(len(tokens), dtype=np.int32)
@@ -193,13 +196,13 @@ class _Codec:
     def _merge_in_windows(self, words: pa.Array) -> pa.Array:
         pieces = dict(zip(self._ids.tolist(), self._words[: len(self._ids)].to_pylist()))
         encoded = []
-        for part in slices(words, limit=256 << 10):
+        for part in slices(words, _QUERY_BYTES):
             encoded += _WindowMerger(self._merge, pieces).encode(words[part].to_pylist())
         return pa.array(encoded, pa.binary())
 
     def _join_pieces(self, words: pa.Array) -> pa.Array:
         joined = []
-        for part in slices(words, limit=256 << 10):
+        for part in slices(words, _QUERY_BYTES):
             ids, bounds = _flatten(words[part], _ID)
             word = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
             rows = {"word": word, "place": np.arange(len(ids)), "id": ids.astype(np.int32)}
