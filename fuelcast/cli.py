@@ -73,7 +73,7 @@ _SHARED_OPTIONS = {
     "positions": "how many of each series' latest pairs count; 182 are two quarters",
     "bucket_minutes": "width of the charts' buckets; by default it follows the time range",
     "interval": "keep running, and catch up this often, such as '1 minute'",
-    "batch_limit": "most files, or Kafka messages, in one micro-batch",
+    "batch_limit": "most table writes, files or Kafka messages in one micro-batch",
 }
 
 

@@ -7,9 +7,10 @@ from pyspark.sql.types import StructType
 
 from fuelcast import schemas
 from fuelcast.sources import paths
+from fuelcast.sources.cursors import release_writes
 from fuelcast.sources.overlooked import RAW_FILE, overlooked_files, with_content
 from fuelcast.sources.scratch import cached
-from fuelcast.sources.table import Table, open_table, pattern_of, write_name
+from fuelcast.sources.table import Table, open_table, pattern_of
 
 # Column names in the publisher's station list, and ours.
 _PUBLISHER_COLUMNS = {
@@ -40,18 +41,16 @@ def stream_table(
 ) -> DataFrame:
     """Stream a table that a job writes, a folder that Parquet files arrive in, or a file.
 
-    Of a table, the stream has the writes that are complete and current when it is opened. If the
-    table was replaced since a stream with this `state` first read it, opening fails, because the
-    rows that were already taken cannot be taken back.
+    Of a table, the stream has writes that are complete and current when it is opened. They are
+    taken whole and in order, so there `max_files` counts writes.
     """
-    reader = _stream_reader(spark, max_files).schema(schema)
     table = Table(spark, location, schema)
     if table.attempts():
-        folders = table.folders()
-        if folders:
-            _require_same_start(table, folders[0], state)
+        folders = release_writes(table, state, max_files)
         pattern = paths.child(paths.literal(location), pattern_of(folders) if folders else "{none}")
-        return reader.option("basePath", location).parquet(pattern).select(*table.schema.names)
+        reader = _stream_reader(spark, None).schema(schema).option("basePath", location)
+        return reader.parquet(pattern).select(*table.schema.names)
+    reader = _stream_reader(spark, max_files).schema(schema)
     if paths.is_file(spark, location):
         # The file source accepts a folder or a pattern, but not the plain name of a file.
         folder, _, name = paths.qualified(spark, location).rpartition("/")
@@ -117,19 +116,6 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     return files.selectExpr("path AS archive_name", "content AS archive_bytes")
 
 
-def _require_same_start(table: Table, first_folder: str, state: str) -> None:
-    start = write_name(first_folder)
-    note = paths.child(state, "first_writes", table.path.rstrip("/").rpartition("/")[2])
-    noted = paths.is_file(table.spark, note) and paths.read_text(table.spark, note)
-    if not noted:
-        paths.write_text(table.spark, note, start)
-    elif noted != start:
-        raise RuntimeError(
-            f"{table.path} was replaced after the stream in {state} began to read it. "
-            "Start the job again with a new state folder and output."
-        )
-
-
 def _stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     # By default Spark ignores a new file whose time stamp is a week behind the newest it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fuelcast.session import overridden
+from fuelcast.sources.cursors import has_backlog
 from fuelcast.sources.paths import child
 from fuelcast.sources.scratch import short_lived_scratch
 from fuelcast.sources.table import KeyedTable
@@ -21,8 +22,8 @@ class Pace:
     """How a streaming job takes its input.
 
     With an `interval`, such as "1 minute", it keeps running; without one it works through what
-    has arrived and stops. `batch_limit` bounds the files, or Kafka messages, per micro-batch.
-    Files are then taken by modification time, so those written together may come in any order.
+    has arrived and stops. `batch_limit` bounds a micro-batch: in whole writes of a stored table,
+    in Kafka messages, or in files of a plain folder, which are then taken by modification time.
     """
 
     interval: str | None = None
@@ -39,7 +40,7 @@ def run_batches(open_stream: StreamOpener, handle: BatchHandler, state: str, pac
     The label includes the checkpoint's id, because a new checkpoint counts from 0 again. Whatever
     a batch materializes is removed when it ends.
     """
-    _keep_up(open_stream, lambda stream: _start(stream, "append", handle, state), pace)
+    _keep_up(open_stream, lambda stream: _start(stream, "append", handle, state), state, pace)
 
 
 def upsert_aggregates(
@@ -59,11 +60,11 @@ def upsert_aggregates(
         with overridden(table.spark, "spark.sql.shuffle.partitions", state_partitions):
             return _start(aggregates, "update", upsert, state)
 
-    _keep_up(open_stream, start, pace)
+    _keep_up(open_stream, start, state, pace)
 
 
 def _keep_up(
-    open_stream: StreamOpener, start: Callable[[DataFrame], StreamingQuery], pace: Pace
+    open_stream: StreamOpener, start: Callable[[DataFrame], StreamingQuery], state: str, pace: Pace
 ) -> None:
     """Catch up once, or once per interval. Opening the stream anew shows it the latest commits."""
     while True:
@@ -74,6 +75,8 @@ def _keep_up(
             query.awaitTermination()
         finally:
             query.stop()
+        if pace.batch_limit and has_backlog(stream.sparkSession, state):
+            continue
         if not pace.interval:
             return
         [interval] = stream.sparkSession.sql(f"SELECT INTERVAL {pace.interval}").first()

@@ -12,7 +12,7 @@ from fuelcast.sources import paths
 from fuelcast.sources.inputs import read_table, stream_table
 from fuelcast.sources.scratch import cached, materialize, materialized_briefly, scratch_folder
 from fuelcast.sources.table import KeyedTable, Table, pattern_of
-from fuelcast.streaming.batches import CATCH_UP, run_batches
+from fuelcast.streaming.batches import CATCH_UP, Pace, run_batches
 from tests.builders import frame, write_rows
 from tests.comparing import rows_of
 
@@ -111,6 +111,22 @@ def test_a_stream_skips_superseded_writes_and_stops_at_a_replacement(table, rows
     assert streamed(table, tmp_path / "new state") == [(1, 3)]
 
 
+def test_a_batch_limit_takes_whole_writes_in_order(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, partition_by=["id"])
+    writes = [[(1, 1), (2, 1), (3, 1)], [(1, 2), (2, 2)], [(3, 3)]]
+    table.create()
+    for written in writes:
+        table.append(rows(*written))
+    state, batches = str(tmp_path / "state"), []
+    run_batches(
+        partial(stream_table, spark, table.path, SCHEMA, state, max_files=1),
+        lambda batch, label: batches.append(rows_of(batch)),
+        state,
+        Pace(batch_limit=1),
+    )
+    assert batches == writes
+
+
 def test_partitions_are_streamed_and_can_be_read_alone(spark, rows, tmp_path):
     table = Table(spark, str(tmp_path / "table"), SCHEMA, partition_by=["version"])
     table.append(rows((1, 1), (2, 2)))
