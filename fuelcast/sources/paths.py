@@ -18,13 +18,13 @@ def is_parquet(location: str) -> bool:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as Spark's file sources report it."""
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = resolve(spark, path)
     return file_system.makeQualified(resolved).toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names one existing file."""
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = resolve(spark, path)
     return file_system.exists(resolved) and file_system.getFileStatus(resolved).isFile()
 
 
@@ -35,7 +35,7 @@ def literal(path: str) -> str:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths inside a folder that match a glob pattern; none if it does not exist."""
-    file_system, resolved = _resolve(spark, child(literal(folder), pattern))
+    file_system, resolved = resolve(spark, child(literal(folder), pattern))
     if not (statuses := file_system.globStatus(resolved)):
         return []
     # Fetching the paths as one string saves two calls into the JVM for each.
@@ -44,26 +44,21 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(joined.split("\0"))
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a folder with all that it holds."""
-    file_system, resolved = _resolve(spark, folder)
-    file_system.delete(resolved, True)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = resolve(spark, path)
     with closing(file_system.open(resolved)) as stream:
         return stream.readAllBytes().decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file."""
-    file_system, resolved = _resolve(spark, path)
+    file_system, resolved = resolve(spark, path)
     with closing(file_system.create(resolved)) as stream:
         stream.write(text.encode())
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -11,13 +11,31 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from fuelcast.session import overridden
-from fuelcast.sources.paths import child, remove
+from fuelcast.sources.paths import child, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
+class _Result:
+    """A folder under a new, random name, which this object alone writes and may remove."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._path = scratch_folder(spark, purpose)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        with overridden(self._spark, _RELEASE_SHUFFLE_FILES, True):
+            rows.write.parquet(self._path)
+        return self._spark.read.schema(rows.schema).parquet(self._path)
+
+    def remove(self) -> None:
+        file_system, folder = resolve(self._spark, self._path)
+        file_system.delete(folder, True)
+
+
+_short_lived: ContextVar[list[_Result]] = ContextVar("short_lived")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,32 +59,32 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     A written table is used instead of `checkpoint()` because Spark then plans with its true size
     and can prune its columns. The shuffle files behind it are of no further use and are released.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
-    _short_lived.get([]).append(path)
-    return _written(rows, path)
+    result = _Result(rows.sparkSession, purpose)
+    _short_lived.get([]).append(result)
+    return result.write(rows)
 
 
 @contextmanager
 def materialized_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like `materialize`, for a large result: the folder that it makes is removed on leaving."""
-    path = scratch_folder(rows.sparkSession, purpose)
+    result = _Result(rows.sparkSession, purpose)
     try:
-        yield _written(rows, path)
+        yield result.write(rows)
     finally:
-        remove(rows.sparkSession, path)
+        result.remove()
 
 
 @contextmanager
-def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+def short_lived_scratch() -> Iterator[None]:
     """On leaving, remove the folders that `materialize` made inside this block, and no other."""
-    made: list[str] = []
+    made: list[_Result] = []
     outer = _short_lived.set(made)
     try:
         yield
     finally:
         _short_lived.reset(outer)
-        for folder in made:
-            remove(spark, folder)
+        for result in made:
+            result.remove()
 
 
 @contextmanager
@@ -82,12 +100,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    with overridden(rows.sparkSession, _RELEASE_SHUFFLE_FILES, True):
-        rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="fuelcast-", ignore_cleanup_errors=True)

@@ -86,7 +86,7 @@ def _keep_up(
 def _start(stream: DataFrame, output_mode: str, handle: BatchHandler, state: str) -> StreamingQuery:
     def labelled(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with short_lived_scratch(batch.sparkSession):
+        with short_lived_scratch():
             handle(batch, f"{query_id}-{batch_id}")
 
     return (
