@@ -8,13 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast.functions import ColumnOrName
 
 # How much text a task works on at once. A longer text is taken alone, and whole.
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Kinds of character, as bits, and the Unicode property of each.
 LETTER, DIGIT, SPACE, CAPITAL, MARK, PUNCTUATION, SYMBOL = (1 << bit for bit in range(7))
@@ -108,6 +109,16 @@ class Tokens:
         return count_pairs(self.text_of, self.codes)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session send texts to Python one slice at a time, unless its user chose a size.
+
+    Spark's default batch is sixteen slices, and is buffered several times outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        # A batch ends only after the row that passes the limit, so that is set a little lower.
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
+
+
 def valid_text(text: ColumnOrName) -> Column:
     """A text as tasks expect it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -120,6 +131,8 @@ def map_texts(
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from function(Texts(batch[part]) for batch in batches for part in slices(batch))
+        # The worker outlives the task, and would hold on to its peak memory while it is idle.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, data_type)(valid_text(text))
 

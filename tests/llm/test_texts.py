@@ -10,7 +10,15 @@ from fuelcast.llm import bloom
 from fuelcast.llm.expressions import offsets_of
 from fuelcast.llm.pre_tokens import SPLIT_PATTERN, pre_tokens
 from fuelcast.llm.sampling import bounded_sample
-from fuelcast.llm.texts import LETTER, Texts, Tokens, map_texts, slices
+from fuelcast.llm.texts import (
+    LETTER,
+    SLICE_BYTES,
+    Texts,
+    Tokens,
+    map_texts,
+    slices,
+    use_small_batches,
+)
 from tests.comparing import rows_of
 
 TRICKY = st.text(" \n\t\u00a0\u2003\x85\x1c'stredvlmA1٣.é😀\u0301", max_size=12)
@@ -44,6 +52,17 @@ def test_slices_are_bounded_but_never_cut_a_text():
     assert list(slices(values, limit=4)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
 
 
+def test_small_batches_hold_one_slice_each(spark):
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    session = spark.newSession()
+    use_small_batches(session)
+    text = F.lpad(F.col("id").cast("string"), 4000, "x")
+    sizes = session.range(0, 3000, 1, 1).select(F.arrow_udf(batch_bytes, "bigint")(text))
+    assert SLICE_BYTES / 2 < rows_of(sizes)[-1][0] <= SLICE_BYTES
+
+
 def test_broken_utf8_is_replaced(spark):
     # The bytes are corrupted on purpose.
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
