@@ -16,6 +16,7 @@ from fuelcast.llm.decontamination import drop_contaminated
 from fuelcast.llm.jaccard_join import drop_near_duplicates
 from fuelcast.llm.quality_rules import clean_documents
 from fuelcast.llm.queries import encode_documents
+from fuelcast.llm.texts import use_small_batches
 from fuelcast.llm.toxicity import drop_toxic, train_toxicity_model
 from fuelcast.session import build_session
 from fuelcast.sources.scratch import materialize
@@ -27,6 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Null and empty texts stay, and so does everything if no row is labelled. Repeated rows and rows
     without an id are judged like any other.
     """
+    use_small_batches(spark)
     return drop_toxic(docs, train_toxicity_model(docs, training_labels(spark, sf_dir)))
 
 
@@ -43,6 +45,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A null id comes last. Null and empty texts belong to no group and all stay.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -51,11 +54,13 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts stay. Repeated rows and rows without an id are judged like any other.
     """
+    use_small_batches(spark)
     return drop_contaminated(docs, BENCHMARK.read(spark, sf_dir))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's packed token ids, with digests of them and of their decoding; null is empty."""
+    use_small_batches(spark)
     return encode_documents(docs)
 
 
