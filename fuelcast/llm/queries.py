@@ -25,6 +25,7 @@ from fuelcast.llm.pre_tokens import tokenizer_file
 from fuelcast.llm.quality_classifier import quality_features, train_quality_model
 from fuelcast.llm.quality_rules import DEFAULT_RULES
 from fuelcast.llm.sharding import assign_shards, even_tree, locate
+from fuelcast.llm.texts import use_small_batches
 from fuelcast.llm.token_counts import count_tokens
 from fuelcast.llm.toxicity import THRESHOLD, train_toxicity_model
 from fuelcast.operators.joins import join_lookup
@@ -39,7 +40,7 @@ SHARDS = 8
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A third of them is held out from training."""
-    docs = DOCUMENTS.read(spark, data_dir)
+    docs = _documents(spark, data_dir)
     filters = train_language_filters(docs.where(fold(3) != 1))
     predicted = docs.select("doc_id", filters.predict("text").alias("best"))
     held_out = fold(3).eqNullSafe(1).alias("held_out")
@@ -48,18 +49,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it is longer than a model's context."""
-    counts = count_tokens(DOCUMENTS.read(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER))
+    counts = count_tokens(_documents(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds at least half of a benchmark item."""
-    return contamination_report(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+    return contamination_report(_documents(spark, data_dir), BENCHMARK.read(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being good, learned without reading a single bad label."""
-    docs = DOCUMENTS.read(spark, data_dir)
+    docs = _documents(spark, data_dir)
     web = materialize(docs.select("doc_id", quality_features("text").alias("features")), "features")
     good_ids = training_labels(spark, data_dir).where("quality = 1").select("doc_id").distinct()
     trusted = materialize(join_lookup(web, good_ids, ["doc_id"], "left_semi"), "trusted-features")
@@ -69,7 +70,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word measures, the lines that cleaning removes, and whether it is kept."""
-    docs = DOCUMENTS.read(spark, data_dir)
+    docs = _documents(spark, data_dir)
     assessed = docs.select("doc_id", once(DEFAULT_RULES.assess("text")).alias("result"))
     report = assessed.select("doc_id", "result.*").drop("clean_text")
     measures = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -84,7 +85,7 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place among eight shards, and its shard once a ninth opens a new region."""
     utf8 = F.coalesce("text", F.lit("")).cast("binary")
-    manifest = DOCUMENTS.read(spark, data_dir).select(
+    manifest = _documents(spark, data_dir).select(
         "doc_id",
         (F.length(utf8).cast("bigint") + 1).alias("size"),
         F.crc32(utf8).alias("text_crc32"),
@@ -102,19 +103,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic."""
-    docs = DOCUMENTS.read(spark, data_dir)
+    docs = _documents(spark, data_dir)
     model = train_toxicity_model(docs, training_labels(spark, data_dir))
     return _verdicts(docs.withColumn("score", model.score("text")), THRESHOLD)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes decoded from them."""
-    return encode_documents(DOCUMENTS.read(spark, data_dir)).drop("token_ids")
+    return encode_documents(_documents(spark, data_dir)).drop("token_ids")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component under links of Jaccard similarity 0.85 on four-word shingles."""
-    return similar_groups(DOCUMENTS.read(spark, data_dir), Similarity(width=4, percent=85))
+    return similar_groups(_documents(spark, data_dir), Similarity(width=4, percent=85))
 
 
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -129,6 +130,11 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     )
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return DOCUMENTS.read(spark, data_dir)
+
+
 def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out_of_labels().alias("held_out"), "score", predicted)
