@@ -18,9 +18,6 @@ from fuelcast.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
-# A file is smaller than 2 GB, so its line numbers fit in this many bits.
-_LINE_BITS = 31
-
 
 def backfill_archives(
     spark: SparkSession,
@@ -141,9 +138,7 @@ def file_pairs(
     """The history in files that have a `rank`. `names` has every snapshot's `file_name`."""
     texts = price_files.strip_banner(files.select("file_name", "rank", "body"))
     prices = cleaning.keep_forecastable(price_files.parse_lines(texts, drop_overlong=True))
-    # One number for file and line lets first prices be found by hashing instead of sorting.
-    position = F.shiftleft("rank", _LINE_BITS) + F.col("line_no")
-    placed = prices.withColumn("position", position)
+    placed = prices.withColumn("position", price_files.line_position("rank"))
     quotes = history.station_quotes(placed, "file_name", ["position"])
     calendar = snapshots.calendar(names, "file_name")
     return history.snapshot_pairs(cleaning.keep_registered(quotes, registry), calendar, marker)

@@ -1,12 +1,13 @@
 """Jobs that turn what arrives from outside into tables."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast import schemas
-from fuelcast.operators import envelopes, price_files
+from fuelcast.operators import consolidation, envelopes, price_files
 from fuelcast.operators.archives import DAILY_FILES, MANIFEST, csv_members
 from fuelcast.operators.ranking import first_row
 from fuelcast.operators.registry import as_entries, merge_entries
@@ -20,6 +21,9 @@ from fuelcast.sources.inputs import (
 from fuelcast.sources.paths import child
 from fuelcast.sources.scratch import cached, materialize
 from fuelcast.sources.table import Table
+from fuelcast.sources.topic import open_topic
+
+logger = logging.getLogger(__name__)
 
 _LOADED_FILES = "digest string, file_path string, snapshot_date date, body string"
 _LOADED_LINES = f"file_path string, line_no bigint, snapshot_date date, {schemas.PRICE_LINE}"
@@ -65,13 +69,47 @@ def load_files(spark: SparkSession, *, landing: str, output: str) -> DataFrame:
 
 def triage_topic(spark: SparkSession, *, topic: str, quarantine: str) -> DataFrame:
     """Return the status of every message, and put the unusable ones, unchanged, in quarantine."""
-    messages = read_table(spark, topic, schemas.MESSAGES)
+    messages = open_topic(spark, topic).read()
     inspected = materialize(envelopes.inspect(messages), "inspected-messages")
     unusable = inspected.where(F.col("defect").isNotNull())
     Table(spark, quarantine, f"{schemas.MESSAGES}, defect string").replace(unusable)
     return envelopes.triage(inspected)
 
 
+def consolidate_prices(
+    spark: SparkSession,
+    *,
+    archives: str,
+    landing: str,
+    topic: str,
+    reports: str,
+    price_history: str,
+) -> DataFrame:
+    """Replace the price history with one price per day, station, fuel and mode from all sources.
+
+    Archives are trusted most, then landed files, messages and loaded lines. Within a source the
+    last text wins, so corrections count, and within a text the first line. The table is partitioned
+    by `snapshot_date`. Unreadable archives, undated members and unusable messages are left out, and
+    listed in the table `unusable` inside it.
+    """
+    deliveries = consolidation.Deliveries(
+        archives=read_archives(spark, archives),
+        files=read_price_files(spark, landing, price_files.SUFFIX),
+        messages=open_topic(spark, topic).read(),
+    )
+    loaded = read_table(spark, reports, schemas.PRICE_REPORTS)
+    listed = materialize(consolidation.list_texts(deliveries), "listed-texts")
+
+    unusable = Table(spark, child(price_history, "unusable"), consolidation.UNUSABLE_TEXTS)
+    if count := unusable.replace(listed.where(F.col("defect").isNotNull())).count():
+        logger.warning("Left out %d archives, members and messages; see %s", count, unusable.path)
+
+    lines = consolidation.ranked_lines(deliveries, consolidation.rank_texts(listed))
+    layout = {"partition_by": ["snapshot_date"], "sort_by": ["station_id"]}
+    history = Table(spark, price_history, consolidation.PRICE_HISTORY, **layout)
+    return history.replace(consolidation.settle_prices(lines, loaded))
+
+
 def import_registry(spark: SparkSession, *, stations: str, registry: str) -> DataFrame:
     """Replace the registry with a Parquet file of stations that has the publisher's columns."""
     table = Table(spark, registry, schemas.REGISTRY, sort_by=["station_id"])

@@ -18,6 +18,9 @@ BANNER_WORD = "Estrazione"
 SEPARATOR = ";"
 FIELD_COUNT = 5
 
+# A file is smaller than 2 GB, so its line numbers fit in this many bits.
+_LINE_BITS = 31
+
 
 def is_csv() -> Column:
     """Whether `file_name` is that of a finished price file."""
@@ -40,10 +43,19 @@ def banner_date() -> Column:
     return _date_in(first_line, rf"\A{BANNER_WORD} del ([0-9]{{4}})-([0-9]{{2}})-([0-9]{{2}})\z")
 
 
+def name_date() -> Column:
+    """The valid date in a `file_name` like `prices-20240422.csv`, or null."""
+    return _date_in(F.col("file_name"), r"\Aprices-([0-9]{4})([0-9]{2})([0-9]{2})\.csv\z")
+
+
 def file_date() -> Column:
     """The day that a landed file describes: by its banner, else its name, else its fetch time."""
-    in_name = _date_in(F.col("file_name"), r"\Aprices-([0-9]{4})([0-9]{2})([0-9]{2})\.csv\z")
-    return F.coalesce(banner_date(), in_name, utc_date("fetched_at"))
+    return F.coalesce(banner_date(), name_date(), utc_date("fetched_at"))
+
+
+def line_position(file_rank: str) -> Column:
+    """One number for a file's rank and `line_no`, so that first lines are found without sorting."""
+    return F.shiftleft(file_rank, _LINE_BITS) + F.col("line_no")
 
 
 def strip_preamble(files: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fuelcast.jobs import ingest
 from fuelcast.plans.workspace import publish_to
-from fuelcast.sources.dataset import ARCHIVES, FILES, MESSAGES
+from fuelcast.sources.dataset import ARCHIVES, FILES, MESSAGES, REPORTS
 from fuelcast.sources.scratch import scratch_folder
 
 
@@ -35,3 +35,15 @@ def triage_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.triage_topic(
         spark, topic=MESSAGES.path(data_dir), quarantine=scratch_folder(spark, "quarantine")
     )
+
+
+def consolidate_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge archives, landed files, messages and loaded lines into one dated price history."""
+    return ingest.consolidate_prices(
+        spark,
+        archives=ARCHIVES.path(data_dir),
+        landing=FILES.path(data_dir),
+        topic=MESSAGES.path(data_dir),
+        reports=REPORTS.path(data_dir),
+        price_history=scratch_folder(spark, "price-history"),
+    )

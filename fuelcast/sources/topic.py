@@ -1,6 +1,6 @@
 """The topic that carries whole price files from the publishing job to the live jobs.
 
-In a stream of messages, `message_id` tells them apart and `arrival` puts them in order.
+Among a topic's messages, `message_id` tells them apart and `arrival` puts them in order.
 """
 
 from urllib.parse import urlsplit
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast import schemas
-from fuelcast.sources.inputs import stream_table
+from fuelcast.sources.inputs import read_table, stream_table
 from fuelcast.sources.table import Table
 
 # The most partitions that a Kafka topic may have for its messages to get distinct ids.
@@ -23,6 +23,11 @@ class FolderTopic:
         self._spark = spark
         self._table = Table(spark, path, schemas.MESSAGES)
 
+    def read(self) -> DataFrame:
+        """All the messages that the folder holds now."""
+        messages = read_table(self._spark, self._table.path, schemas.MESSAGES)
+        return messages.withColumn("arrival", F.col("message_id"))
+
     def stream(self, state: str, limit: int | None = None) -> DataFrame:
         """The messages in order of their offsets, in micro-batches of at most `limit` files."""
         messages = stream_table(self._spark, self._table.path, schemas.MESSAGES, state, limit)
@@ -56,22 +61,16 @@ class KafkaTopic:
         self._spark = spark
         self._name = name
         self._connection = {"kafka.bootstrap.servers": servers}
+        self._subscription = {**self._connection, "subscribe": name, "startingOffsets": "earliest"}
 
-    def stream(self, state: str, limit: int | None = None) -> DataFrame:
-        """The messages, in micro-batches of at most `limit`.
+    def read(self) -> DataFrame:
+        """All the messages that the brokers still retain."""
+        return _as_messages(self._spark.read.load(format="kafka", **self._subscription))
 
-        Offsets count per partition, so the id is made of both, and the order is that of time.
-        """
-        options = {**self._connection, "subscribe": self._name, "startingOffsets": "earliest"}
-        if limit:
-            options["maxOffsetsPerTrigger"] = limit
-        return self._spark.readStream.load(format="kafka", **options).select(
-            (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("message_id"),
-            F.col("key").alias("message_key"),
-            F.col("value").alias("message_value"),
-            F.col("timestamp").alias("received_at"),
-            F.unix_micros("timestamp").alias("arrival"),
-        )
+    def stream(self, state: str, limit: int | None = None) -> DataFrame:
+        """The messages, in micro-batches of at most `limit`."""
+        options = {**self._subscription, **({"maxOffsetsPerTrigger": limit} if limit else {})}
+        return _as_messages(self._spark.readStream.load(format="kafka", **options))
 
     def publish(self, records: DataFrame, label: str) -> None:
         """Send `key`, `value` and `timestamp` records at least once; readers drop the repeats."""
@@ -86,3 +85,14 @@ def open_topic(spark: SparkSession, location: str) -> FolderTopic | KafkaTopic:
     if address.scheme == "kafka":
         return KafkaTopic(spark, address.netloc, address.path.strip("/"))
     return FolderTopic(spark, location)
+
+
+def _as_messages(records: DataFrame) -> DataFrame:
+    """Kafka counts offsets per partition, so the id is made of both, and time gives the order."""
+    return records.select(
+        (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("message_id"),
+        F.col("key").alias("message_key"),
+        F.col("value").alias("message_value"),
+        F.col("timestamp").alias("received_at"),
+        F.unix_micros("timestamp").alias("arrival"),
+    )

@@ -9,6 +9,7 @@ import tarfile
 import zlib
 from collections import Counter
 from collections.abc import Iterable
+from datetime import date
 
 
 def csv_members(data: bytes) -> list[tuple[str, bytes]] | None:
@@ -21,12 +22,12 @@ def csv_members(data: bytes) -> list[tuple[str, bytes]] | None:
         return None
 
 
-def price_lines(text: str) -> list[tuple]:
-    """The line number and five typed fields of each data line that is not too long."""
+def price_lines(text: str, keep_overlong: bool = False) -> list[tuple]:
+    """The line number and five typed fields of each data line, by default unless it is too long."""
     lines = re.split(r"\r?\n", text)[2 if text.startswith("Estrazione") else 1 :]
     parsed = []
     for line_no, line in enumerate(lines):
-        if line and line.count(";") < 5:
+        if line and (keep_overlong or line.count(";") < 5):
             station, fuel, price, mode, reported = (line + ";;;;").split(";")[:5]
             numbers = (_integer(station, 64), _decimal(price), _integer(mode, 32))
             parsed.append((line_no, numbers[0], fuel or None, *numbers[1:], reported or None))
@@ -53,6 +54,34 @@ def history(files: Iterable[tuple[str, str]], registered: set[int]) -> list[tupl
     return pairs
 
 
+def dated_lines(texts: Iterable[tuple]) -> list[tuple]:
+    """(day, station, fuel, mode, price, source) for texts given as (source, name, day, text)."""
+    lines = []
+    for source, name, arrived_on, text in texts:
+        in_banner = _date(r"Estrazione del (\d{4})-(\d\d)-(\d\d)", re.split(r"\r?\n", text)[0])
+        if on := in_banner or _date(r"prices-(\d{4})(\d\d)(\d\d)\.csv", name) or arrived_on:
+            for _, station, fuel, price, mode, _ in price_lines(text, keep_overlong=True):
+                lines.append((on, station, fuel, mode, price, source))
+    return lines
+
+
+def first_offers(lines: Iterable[tuple]) -> list[tuple]:
+    """The first usable of the `dated_lines` of each key, with the number of its distinct prices."""
+    offers = {}
+    for *key, price, source in lines:
+        if None not in (*key, price) and key[-1] in (0, 1) and math.isfinite(price):
+            offers.setdefault(tuple(key), {}).setdefault(price, source)
+    return [(*key, *next(iter(prices.items())), len(prices)) for key, prices in offers.items()]
+
+
+def _date(pattern: str, text: str) -> date | None:
+    match = re.fullmatch(pattern, text, re.ASCII)
+    try:
+        return match and date(*map(int, match.groups()))
+    except ValueError:
+        return None
+
+
 def _integer(text: str, bits: int) -> int | None:
     is_valid = re.fullmatch("-?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
     return int(text) if is_valid else None

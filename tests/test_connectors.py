@@ -3,7 +3,7 @@
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from fuelcast import schemas
@@ -53,6 +53,14 @@ def test_kafka_records_get_distinct_ids_and_the_order_of_time(spark):
     }
 
 
+def test_batch_jobs_read_kafka_from_its_earliest_offsets(spark):
+    records = frame(spark, RECORDS, [(5, b"k", b"v", moment(1), partition) for partition in (0, 1)])
+    with patch.object(DataFrameReader, "load", return_value=records) as load:
+        messages = open_topic(spark, TOPIC).read()
+    assert len(set(rows_of(messages, "message_id"))) == 2
+    assert load.call_args.kwargs["startingOffsets"] == "earliest"
+
+
 def test_kafka_is_sent_keys_values_and_times(spark, sent):
     open_topic(spark, TOPIC).publish(frame(spark, RECORDS, [(5, b"k", b"v", moment(1))]), "batch")
     [(_, options, [row])] = sent
