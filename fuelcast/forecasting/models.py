@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelcast.forecasting.regression import (
@@ -48,7 +47,7 @@ def fit_by_day(
     The pairs are read once, however many days there are. Undated ones count from the start, and so
     do the moments in `earlier`, which stand for older pairs.
     """
-    known_on = F.greatest(F.date_add("y_date", 1), F.lit(min(days))).alias("known_on")
+    known_on = _known_on(days).alias("known_on")
     parts = pairs.where(is_complete_pair()).groupBy(*SERIES, known_on).agg(*moments())
     if earlier is not None:
         before_all = earlier.where(F.col("n") > 0).withColumn("known_on", F.lit(min(days) - DAY))
@@ -75,14 +74,22 @@ def fit_recent(
 def fit_recent_by_day(
     pairs: DataFrame, days: Sequence[date], positions: int, net: ElasticNet = DEFAULT_NET
 ) -> DataFrame:
-    """Like `fit_by_day`, on the last `positions` positions that a series had before each day."""
+    """Like `fit_by_day`, on the last `positions` positions that a series had before each day.
 
-    def on(day: date) -> DataFrame:
-        known = pairs.where(F.col("y_date").isNull() | (F.col("y_date") < day))
-        fitted = fit_recent(known, positions, net).where(F.col("n") > 0)
-        return fitted.select(F.lit(day).alias("day"), *MODEL_COLUMNS)
-
-    return reduce(DataFrame.unionByName, map(on, days))
+    One pass finds where the windows end and one fits them, however many days there are. Each window
+    is summed afresh: subtracting a wild pair that has left it would leave a rounding error behind.
+    """
+    later_days = F.filter(F.lit(list(days)), lambda day: day >= F.col("known_on"))
+    ends = (
+        pairs.groupBy(*SERIES, _known_on(days).alias("known_on"))
+        .agg(F.max("seq").alias("seq"))
+        .withColumn("day", F.explode(later_days))
+        .groupBy(*SERIES, "day")
+        .agg(F.max("seq").alias("last_seq"))
+    )
+    is_inside = (_known_on(days) <= F.col("day")) & (F.col("seq") > F.col("last_seq") - positions)
+    windows = join_lookup(pairs.where(is_complete_pair()), ends, SERIES).where(is_inside)
+    return net.solve(windows.groupBy(*SERIES, "day").agg(*moments())).select("day", *MODEL_COLUMNS)
 
 
 def fit_unpenalised(pairs: DataFrame) -> DataFrame:
@@ -207,6 +214,11 @@ def forecast_cold_starts(
     )
 
 
+def _known_on(days: Sequence[date]) -> Column:
+    """The day from which a pair is trained on; the first of `days` if it is older or undated."""
+    return F.greatest(F.date_add("y_date", 1), F.lit(min(days)))
+
+
 def _with_forecast(prices: DataFrame) -> DataFrame:
     forecast = {"prediction": predicted(F.col("price")), "n": F.coalesce("n", F.lit(0))}
     return prices.withColumns(forecast).drop("slope", "intercept")

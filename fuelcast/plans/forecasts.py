@@ -53,7 +53,7 @@ def score_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
         pair_store=PAIRS.path(data_dir),
         serving_table=scratch_folder(spark, "prices"),
     )
-    return served.drop("hash", "arrival", "scored_on")
+    return served.drop("hash", "arrival", "n", "scored_on")
 
 
 def train_unpenalised_models(spark: SparkSession, data_dir: str) -> DataFrame:

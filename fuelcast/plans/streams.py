@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelcast.operators.history import PAIR_COLUMNS
+from fuelcast.operators.history import PAIR_COLUMNS, TWO_QUARTERS
 from fuelcast.plans.workspace import (
     line_forecasts,
     live_locations,
@@ -36,6 +36,18 @@ def stream_forecast_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame
     return line_forecasts(served)
 
 
+def stream_forecast_two_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live job on a moving history: retrain each series on its past two quarters only."""
+    served = live.forecast_and_retrain(
+        spark,
+        topic=MESSAGES.path(data_dir),
+        pair_store=started_pair_store(spark, data_dir).path,
+        positions=TWO_QUARTERS,
+        **live_locations(spark, data_dir),
+    )
+    return line_forecasts(served, "n")
+
+
 def stream_forecast_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live job without retraining: forecast each new price with the saved models."""
     served = live.forecast_with_saved_models(

@@ -27,6 +27,25 @@ FROM live_prices
 
 STREAM_FORECAST_AND_RETRAIN = f"WITH {ENVELOPES},{LIVE_FORECASTS}"
 
+STREAM_FORECAST_TWO_QUARTERS = f"""
+WITH {ENVELOPES},{LIVE_PRICES},{LIVE_PAIRS},
+history AS (
+    SELECT * RENAME (day AS learnt_on) FROM live_pairs UNION ALL BY NAME FROM training_pairs
+),
+windows AS (
+    FROM (SELECT station_id, fuel_code, day FROM firsts) JOIN history USING (station_id, fuel_code)
+    WHERE coalesce(learnt_on < day, true)
+    QUALIFY seq > max(seq) OVER (PARTITION BY station_id, fuel_code, day) - 182
+),
+daily_models AS (
+    SELECT station_id, fuel_code, day, {fitted_line()}
+    FROM windows WHERE {COMPLETE_PAIR} GROUP BY station_id, fuel_code, day
+)
+SELECT hash, line_no, registry_row, station_id, fuel, price, coalesce(n, 0) AS n,
+    intercept + slope * price AS prediction
+FROM live_prices LEFT JOIN daily_models USING (station_id, fuel_code, day)
+"""
+
 STREAM_FORECAST_SAVED_MODELS = f"""
 WITH {ENVELOPES},{LIVE_PRICES},{MODELS}
 SELECT hash, line_no, registry_row, station_id, fuel, price, intercept + slope * price AS prediction

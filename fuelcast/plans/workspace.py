@@ -52,8 +52,8 @@ def stream_locations(spark: SparkSession) -> dict[str, str]:
     return {"output": scratch_folder(spark, "output"), "state": scratch_folder(spark, "state")}
 
 
-def line_forecasts(served: DataFrame) -> DataFrame:
-    """From a live job's serving table, each forecast with its line and registry row."""
+def line_forecasts(served: DataFrame, *details: str) -> DataFrame:
+    """From a live job's serving table, each forecast with its line, registry row and `details`."""
     station_id = F.col("station_id").cast("bigint")
     origin = ["hash", "line_no", "registry_row"]
-    return served.select(*origin, station_id, "fuel", "price", "prediction")
+    return served.select(*origin, station_id, "fuel", "price", *details, "prediction")

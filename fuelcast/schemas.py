@@ -31,5 +31,5 @@ DOCUMENT = """
 SERVED_PRICES = f"doc_id bigint, index_name string, {DOCUMENT}, snapshot_date date"
 SERVING_TABLE = f"""
     hash string, arrival bigint, snapshot_date date, line_no bigint, registry_row bigint,
-    {DOCUMENT}, scored_on date
+    {DOCUMENT}, n bigint, scored_on date
 """

@@ -56,12 +56,14 @@ class ModelStore(KeyedTable):
 class ServingTable(Table):
     """Scored documents, each with the file or snapshot, line and registry row that it came from.
 
-    They are partitioned by `scored_on`, the UTC day of the time that the dashboard filters on.
+    `n` is the number of pairs that a forecast rests on. Documents are partitioned by `scored_on`,
+    the UTC day of the time that the dashboard filters on.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         layout = {"partition_by": ["scored_on"], "sort_by": ["scored_at"]}
-        super().__init__(spark, path, schemas.SERVING_TABLE, optional=["hash", "arrival"], **layout)
+        optional = ["hash", "arrival", "n"]
+        super().__init__(spark, path, schemas.SERVING_TABLE, optional=optional, **layout)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return super()._conform(rows.withColumn("scored_on", utc_date("scored_at")))

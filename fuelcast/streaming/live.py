@@ -41,7 +41,7 @@ from fuelcast.sources.stores import ModelStore, PairStore, ServingTable
 from fuelcast.sources.table import Table
 from fuelcast.streaming.batches import CATCH_UP, Pace
 from fuelcast.streaming.intake import MESSAGE_ORDER, file_prices, for_each_new_file
-from fuelcast.streaming.summaries import SeriesSummaries
+from fuelcast.streaming.summaries import RecentPairs, SeriesSummaries
 
 logger = logging.getLogger(__name__)
 
@@ -66,10 +66,12 @@ def forecast_and_retrain(
 ) -> DataFrame:
     """Retrain all models, forecast and serve the new prices, then add them to the history.
 
-    Returns the serving table. Models are fitted once a day, on the whole history or on each series'
-    last `positions` pairs; 182 are two quarters. A retried micro-batch reads the history as it was
-    before its first attempt, so it never trains on itself.
+    Returns the serving table. Models are fitted once a day, on the whole history or on a moving
+    window of each series' last `positions` pairs; 182 are two quarters. A retried micro-batch reads
+    the history as it was before its first attempt, so it never trains on itself.
     """
+    if positions is not None and positions < 1:
+        raise ValueError("A training window must hold at least one position")
     pairs = PairStore(spark, pair_store)
     models = ModelStore(spark, model_store)
     serving = ServingTable(spark, serving_table)
@@ -207,12 +209,19 @@ class _Past:
         self.summaries.catch_up(pairs, before=label)
         self.open_day = self.summaries.open_day() or date.min
         self._pairs = pairs
+        self._windows = child(state, "recent_pairs")
         self._late = Table(pairs.spark, child(state, "late_prices"), LATE_PRICES)
 
     def pairs(self) -> DataFrame:
         """All pairs, for what the summaries cannot answer."""
         return self._pairs.read(before=self.label)
 
+    def recent_pairs(self, positions: int) -> DataFrame:
+        """All the pairs that a window of this length can hold after the open day."""
+        recent = RecentPairs(self._pairs.spark, self._windows, positions)
+        recent.catch_up(self._pairs, before=self.label)
+        return recent.read()
+
     def continued_with(self, prices: DataFrame, days: Sequence[date]) -> DataFrame:
         """The pairs that the prices of these days add, after the late ones are set aside.
 
@@ -242,9 +251,11 @@ def _daily_models(
     """The models of a micro-batch's days. Those of a day are fitted and saved when it opens."""
 
     def fitted(chosen: list[date]) -> DataFrame:
+        looks_back = chosen[0] <= past.open_day
         if positions:
-            return fit_recent_by_day(past.pairs().unionByName(added), chosen, positions, net)
-        if chosen[0] <= past.open_day:
+            earlier = past.pairs() if looks_back else past.recent_pairs(positions)
+            return fit_recent_by_day(earlier.unionByName(added), chosen, positions, net)
+        if looks_back:
             return fit_by_day(past.pairs().unionByName(added), chosen, net)
         return fit_by_day(added, chosen, net, earlier=past.summaries.read())
 

@@ -1,5 +1,6 @@
-"""One row per series that sums up its pairs, so that the live jobs never reread the history."""
+"""What the live jobs keep about the pair store, so that they never reread the whole history."""
 
+from abc import ABC, abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,20 +9,18 @@ from pyspark.sql import functions as F
 from fuelcast.forecasting.regression import MOMENTS, combined_moments, moments
 from fuelcast.operators import history
 from fuelcast.schemas import SERIES
+from fuelcast.sources.paths import child
 from fuelcast.sources.stores import PairStore
-from fuelcast.sources.table import KeyedTable, write_name
-
-_TAILS = "station_id bigint, fuel_code int, last_seq bigint, last_price double, last_day date"
+from fuelcast.sources.table import KeyedTable, Table, write_name
 
+# How many additions the recent pairs take before those that have left their window are dropped.
+TRIM_AFTER = 16
 
-class SeriesSummaries(KeyedTable):
-    """Each series' tail, and the moments of its complete pairs.
+_TAILS = "station_id bigint, fuel_code int, last_seq bigint, last_price double, last_day date"
 
-    Every write is labelled with the last write of the pair store that it accounts for.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{_TAILS}, {MOMENTS}", key=SERIES)
+class _Follower(Table, ABC):
+    """A table derived from the pair store. A write's label names the last one it accounts for."""
 
     def catch_up(self, pairs: PairStore, before: str | None = None) -> None:
         """Merge in what was appended to the store since; start again only if it was replaced."""
@@ -30,17 +29,58 @@ class SeriesSummaries(KeyedTable):
         reached = next(reversed(self.labels()), None)
         if reached not in names:
             if folders:
-                self.replace(_summarise(pairs.read_folders(folders)), names[-1])
+                self._start_from(pairs.read_folders(folders), names[-1])
         elif fresh := folders[names.index(reached) + 1 :]:
-            added = pairs.read_folders(fresh)
-            parts = _summarise(added).unionByName(self.read(keys=added.select(*SERIES)))
-            tails = history.tail_aggregates("last_seq", "last_price", F.col("last_day"))
-            self.upsert(combined_moments(parts, SERIES, *tails), names[-1])
+            self._take_in(pairs.read_folders(fresh), names[-1])
+
+    @abstractmethod
+    def _start_from(self, pairs: DataFrame, label: str) -> None:
+        """Replace the table with what these pairs give."""
+
+    @abstractmethod
+    def _take_in(self, added: DataFrame, label: str) -> None:
+        """Account for further pairs."""
+
+
+class SeriesSummaries(_Follower, KeyedTable):
+    """Each series' tail, and the moments of its complete pairs."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, f"{_TAILS}, {MOMENTS}", key=SERIES)
 
     def open_day(self) -> date | None:
         """The newest day that any series has a pair for. More of its prices may still come."""
         return self.read_folders(self.folders()).agg(F.max("last_day")).first()[0]
 
+    def _start_from(self, pairs: DataFrame, label: str) -> None:
+        self.replace(_summarise(pairs), label)
+
+    def _take_in(self, added: DataFrame, label: str) -> None:
+        parts = _summarise(added).unionByName(self.read(keys=added.select(*SERIES)))
+        tails = history.tail_aggregates("last_seq", "last_price", F.col("last_day"))
+        self.upsert(combined_moments(parts, SERIES, *tails), label)
+
+
+class RecentPairs(_Follower, PairStore):
+    """The pairs in each series' last `positions` positions, and those that left them lately.
+
+    Its size does not grow with the history. Each window length has a table of its own in `folder`,
+    so the length may change between two runs of a job.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, positions: int):
+        super().__init__(spark, child(folder, f"last_{positions}"))
+        self._positions = positions
+
+    def _start_from(self, pairs: DataFrame, label: str) -> None:
+        self.replace(history.recent_pairs(pairs, self._positions), label)
+
+    def _take_in(self, added: DataFrame, label: str) -> None:
+        if len(self.folders()) <= TRIM_AFTER:
+            self.append(added, label)
+        else:
+            self._start_from(self.read().unionByName(added), label)
+
 
 def _summarise(pairs: DataFrame) -> DataFrame:
     return history.series_tails(pairs, *moments(history.is_complete_pair()))
