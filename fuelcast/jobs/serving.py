@@ -1,17 +1,21 @@
 """Jobs over the serving tables that the dashboard spans: those whose name starts with `prices`."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast import schemas
-from fuelcast.functions.geo import Box
-from fuelcast.functions.times import DAY, MINUTE
+from fuelcast.functions.geo import WORLD, Box
+from fuelcast.functions.times import DAY, MINUTE, SECOND
 from fuelcast.operators.documents import for_search_index, merge_copies
 from fuelcast.reports import dashboard
-from fuelcast.reports.dashboard import SAVED_SPAN, SAVED_VIEWPORT, TimeRange
+from fuelcast.reports.dashboard import SAVED_SPAN, SAVED_VIEWPORT, TimeRange, View
+from fuelcast.reports.search import matching_stations
 from fuelcast.sources.paths import child
+from fuelcast.sources.scratch import short_lived_scratch
 from fuelcast.sources.stores import read_documents
 from fuelcast.sources.table import Table
 
@@ -36,11 +40,58 @@ def refresh_dashboard(
     documents = read_documents(spark, serving)
     end = end or TimeRange.latest(documents).end
     time_range = TimeRange(start or (end and end - SAVED_SPAN), end)
-    width = bucket_minutes * MINUTE if bucket_minutes else time_range.automatic_width()
+    width = bucket_minutes * MINUTE if bucket_minutes else max(MINUTE, time_range.automatic_width())
     chosen = dashboard.of_series(documents, station_id, fuel)
     return dashboard.all_panels(chosen, time_range, width, viewport)
 
 
+def explore(
+    spark: SparkSession,
+    *,
+    serving: str,
+    output: str,
+    view_name: str = "view",
+    start: datetime | None = None,
+    end: datetime | None = None,
+    viewport: Box = WORLD,
+    station_id: str | None = None,
+    fuel: str | None = None,
+    bucket_seconds: int | None = None,
+) -> DataFrame:
+    """Compute the dashboard's panels and map points for any time range and viewport.
+
+    By default the view covers all documents and the whole world. Unless `bucket_seconds` is given,
+    the charts' buckets follow the range, from a second to a year. Returns the panels; the map's
+    points replace the table in `output` that has the view's name.
+    """
+    documents = read_documents(spark, serving)
+    width = None if bucket_seconds is None else bucket_seconds * SECOND
+    view = View(view_name, TimeRange.covering(documents, start, end), viewport, width)
+    return show_views(dashboard.of_series(documents, station_id, fuel), [view], output)
+
+
+def show_views(documents: DataFrame, views: Sequence[View], output: str) -> DataFrame:
+    """Return the panels of all views, and write each one's map points to a table in `output`.
+
+    Points have their tooltip fields and a `place` that counts from the newest.
+    """
+    for view in views:
+        location = child(output, view.name)
+        points = Table(documents.sparkSession, location, dashboard.MAP_POINTS, sort_by=["place"])
+        with short_lived_scratch():
+            points.replace(dashboard.view_points(documents, view))
+    return reduce(DataFrame.unionByName, (dashboard.view_panels(documents, view) for view in views))
+
+
+def find_stations(spark: SparkSession, *, serving: str, searches: Sequence[str]) -> DataFrame:
+    """Find the stations whose manager, name and address hold all the words of a search.
+
+    Words must match whole and with their accents; case, order and punctuation do not matter. Each
+    station comes with its number of matching documents and the details of the last one.
+    """
+    return matching_stations(read_documents(spark, serving), searches)
+
+
 def chart_series(
     spark: SparkSession, *, serving: str, station_id: str | None = None, fuel: str | None = None
 ) -> DataFrame:

@@ -3,18 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fuelcast.functions.geo import WORLD, Box
+from fuelcast.functions.times import DAY, MINUTE
 from fuelcast.jobs import serving
 from fuelcast.reports import dashboard, sketches
 from fuelcast.sources.dataset import SERVED
 from fuelcast.sources.scratch import scratch_folder
 from fuelcast.sources.stores import read_documents
 
+WESTERN_VIEWPORT = Box(west=6, east=15, south=37, north=47)
+SAMPLE_SEARCHES = ("stazione nord", "LOCALITÀ", "Carburanti S.r.l.", "lavaggio bar")
+
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute all of the dashboard's charts from one state of the serving tables."""
     return serving.refresh_dashboard(spark, serving=SERVED.path(data_dir))
 
 
+def explore_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the dashboard for the last quarter of an hour, the week before last and all time."""
+    documents = _documents(spark, data_dir)
+    all_time = dashboard.TimeRange.covering(documents)
+    views = [
+        dashboard.View("recent", all_time.before_end(15 * MINUTE)),
+        dashboard.View("past_week", all_time.before_end(14 * DAY, 7 * DAY), WESTERN_VIEWPORT),
+        dashboard.View("all", all_time, WORLD),
+    ]
+    return serving.show_views(documents, views, scratch_folder(spark, "map-points"))
+
+
+def search_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stations by words in their manager, name or address."""
+    return serving.find_stations(spark, serving=SERVED.path(data_dir), searches=SAMPLE_SEARCHES)
+
+
 def fuel_price_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the last petrol and diesel price, and the last forecast, of each minute."""
     return dashboard.fuel_timeline(_recent(spark, data_dir))

@@ -107,6 +107,85 @@ UNION ALL SELECT 'brands', brand, weight FROM ({BRAND_CLOUD}) WHERE counted = 'b
 UNION ALL SELECT 'map', 'points', count(*) FROM ({MAP_POINTS}) HAVING EXISTS (FROM charts)
 """
 
+EXPLORE_DASHBOARD = f"""
+WITH {DOCUMENTS},
+ends AS (
+    SELECT min(scored_at) AS oldest, max(scored_at) AS newest FROM documents HAVING count(*) > 0
+),
+settings(view_name, starts, stops, west, east, south, north) AS (
+    SELECT 'recent', newest - INTERVAL 15 MINUTE, newest, 14.58984, 15.46875, 37.43997, 37.71859
+    FROM ends
+    UNION ALL SELECT 'past_week', newest - INTERVAL 14 DAY, newest - INTERVAL 7 DAY, 6, 15, 37, 47
+    FROM ends
+    UNION ALL SELECT 'all', oldest, newest, -180, 180, -90, 90 FROM ends
+),
+widths AS (
+    SELECT 1000000::BIGINT * unnest([
+        1, 5, 10, 30, 60, 300, 600, 1800, 3600, 10800, 43200, 86400, 604800, 2592000, 31536000
+    ]) AS us
+),
+views AS (
+    SELECT settings.*,
+        coalesce(min(us) FILTER (120 * us >= epoch_us(stops) - epoch_us(starts)), max(us)) AS width
+    FROM settings, widths GROUP BY ALL
+),
+shown AS (
+    SELECT *, epoch_us(scored_at) // width AS bucket
+    FROM documents JOIN views ON scored_at BETWEEN starts AND stops
+),
+buckets AS (
+    SELECT view_name,
+        unnest(generate_series(epoch_us(starts) // width, epoch_us(stops) // width)) AS bucket
+    FROM views
+),
+charts AS (
+    SELECT view_name, if(fuel = 'Benzina', 'petrol_', 'diesel_') || metric AS panel, bucket, amount
+    FROM (
+        SELECT view_name, fuel, bucket, {LAST_VALUES}
+        FROM shown WHERE fuel IN ('Benzina', 'Gasolio') GROUP BY ALL
+    ) UNPIVOT (amount FOR metric IN (price, prediction))
+    UNION ALL SELECT view_name, 'records', bucket, nullif(count(doc_id), 0)
+    FROM buckets LEFT JOIN shown USING (view_name, bucket) GROUP BY ALL
+),
+terms AS (
+    SELECT view_name, field, term, count(*) AS documents,
+        row_number() OVER (PARTITION BY view_name, field ORDER BY term) AS place
+    FROM shown UNPIVOT (term FOR field IN (municipality, brand)) GROUP BY view_name, field, term
+),
+points AS (
+    FROM shown WHERE lon_lat[1] BETWEEN west AND east AND lon_lat[2] BETWEEN south AND north
+),
+panels AS (
+    SELECT view_name, panel, strftime(make_timestamp(bucket * width), '%Y-%m-%d %H:%M:%S') AS label,
+        amount
+    FROM charts JOIN views USING (view_name)
+    UNION ALL SELECT view_name, 'municipalities', term, documents
+    FROM terms WHERE field = 'municipality' AND place <= 59
+    UNION ALL SELECT view_name, 'brands', term, 1 FROM terms WHERE field = 'brand' AND place <= 30
+    UNION ALL SELECT view_name, 'map', 'points', count(doc_id)
+    FROM views LEFT JOIN points USING (view_name) GROUP BY view_name
+)
+SELECT view_name, panel, label, width // 1000000 AS bucket_seconds, amount
+FROM panels JOIN views USING (view_name)
+"""
+
+_WORD = r"'[\p{L}\p{M}\p{Nd}]+'"
+
+SEARCH_STATIONS = f"""
+WITH {DOCUMENTS},
+searches(search_text) AS (
+    VALUES ('stazione nord'), ('LOCALITÀ'), ('Carburanti S.r.l.'), ('lavaggio bar')
+)
+SELECT search_text, station_id, count(*) OVER found AS documents, manager, station_name, address,
+    municipality, scored_at
+FROM documents JOIN searches ON list_has_all(
+    regexp_extract_all(lower(concat_ws(' ', manager, station_name, address)), {_WORD}),
+    regexp_extract_all(lower(search_text), {_WORD})
+)
+WINDOW found AS (PARTITION BY search_text, station_id)
+QUALIFY row_number() OVER (found ORDER BY scored_at DESC, doc_id DESC) = 1
+"""
+
 EXPECTED_PRICE_DROPS = f"""
 WITH {DOCUMENTS},
 latest AS (

@@ -1,6 +1,7 @@
 """The dashboard's controls, charts and map, each as a query over served documents."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import reduce
@@ -11,7 +12,16 @@ from pyspark.sql import functions as F
 from fuelcast.functions.fuels import PETROL, is_main_fuel
 from fuelcast.functions.geo import Box, tile_x, tile_y
 from fuelcast.functions.numbers import is_finite
-from fuelcast.functions.times import MINUTE, floor_time, micros, utc_date, utc_text
+from fuelcast.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    floor_time,
+    micros,
+    utc_date,
+    utc_text,
+)
 from fuelcast.operators.documents import latitude, longitude
 from fuelcast.operators.ranking import (
     last_row,
@@ -29,9 +39,20 @@ MUNICIPALITIES_SHOWN = 59
 BRANDS_SHOWN = 30
 OPTIONS_SHOWN = 5
 
-# An automatic bucket has the first of these widths, in minutes, that a chart has room for.
-_AUTOMATIC_MINUTES = (1, 5, 10, 30, 60, 180, 720, 1440, 7 * 1440, 30 * 1440, 365 * 1440)
+MAP_POINTS = """
+    doc_id bigint, place bigint, station_id string, fuel string, brand string, station_name string,
+    price double, prediction double, scored_at timestamp, lon double, lat double
+"""
+
+# An automatic bucket has the first of these widths that a chart has room for.
+_AUTOMATIC_WIDTHS = (
+    *(count * SECOND for count in (1, 5, 10, 30)),
+    *(count * MINUTE for count in (1, 5, 10, 30)),
+    *(count * HOUR for count in (1, 3, 12)),
+    *(count * DAY for count in (1, 7, 30, 365)),
+)
 _AUTOMATIC_BUCKETS = 120
+_BUCKETS_PER_TASK = 1_000_000
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MERCATOR_LATITUDE = 85
@@ -47,26 +68,51 @@ class TimeRange:
     @classmethod
     def latest(cls, documents: DataFrame, span: timedelta = SAVED_SPAN) -> "TimeRange":
         """The `span` up to the newest document, which is sought in the newest partition only."""
-        if "scored_on" in documents.columns:
-            newest_day = F.lit(documents.agg(F.max("scored_on")).first()[0]).cast("date")
-            documents = _on_days(documents, newest_day, newest_day)
-        newest = documents.agg(F.unix_micros(F.max("scored_at"))).first()[0]
-        if newest is None:
-            return cls(None, None)
-        end = _EPOCH + timedelta(microseconds=newest)
-        return cls(end - span, end)
+        end = _extreme_time(documents, F.max)
+        return cls(end and end - span, end)
+
+    @classmethod
+    def covering(
+        cls, documents: DataFrame, start: datetime | None = None, end: datetime | None = None
+    ) -> "TimeRange":
+        """A range that runs to the oldest or the newest document where an end is not given."""
+        return cls(start or _extreme_time(documents, F.min), end or _extreme_time(documents, F.max))
+
+    @property
+    def span(self) -> timedelta:
+        """How long the range is; zero if it lacks an end or ends before it starts."""
+        return max(self.end - self.start, timedelta()) if self.start and self.end else timedelta()
+
+    def before_end(self, start: timedelta, end: timedelta = timedelta()) -> "TimeRange":
+        """The range whose ends lie so long before this one's end."""
+        return TimeRange(self.end and self.end - start, self.end and self.end - end)
 
     def automatic_width(self) -> timedelta:
         """The narrowest round bucket of which a chart of this range needs few enough."""
-        span = self.end - self.start if self.start and self.end else timedelta()
-        widths = [minutes * MINUTE for minutes in _AUTOMATIC_MINUTES]
-        return next((width for width in widths if span <= _AUTOMATIC_BUCKETS * width), widths[-1])
+        fitting = (width for width in _AUTOMATIC_WIDTHS if self.span <= _AUTOMATIC_BUCKETS * width)
+        return next(fitting, _AUTOMATIC_WIDTHS[-1])
 
     def bounds(self) -> tuple[Column, Column]:
         """Both ends as literals, which filters push down to the scan."""
         return F.lit(self.start).cast("timestamp"), F.lit(self.end).cast("timestamp")
 
 
+@dataclass(frozen=True)
+class View:
+    """What the dashboard is set to show. Without a `width`, its buckets follow the time range."""
+
+    name: str
+    time_range: TimeRange
+    viewport: Box = SAVED_VIEWPORT
+    width: timedelta | None = None
+
+    def __post_init__(self):
+        if not re.fullmatch(r"[^\W_][\w-]*", self.name):
+            raise ValueError(f"A view's name must be fit to name a folder: {self.name!r}")
+        if self.width is not None and (self.width < SECOND or self.width % SECOND):
+            raise ValueError("A bucket must be one or more whole seconds wide")
+
+
 def in_time_range(documents: DataFrame, time_range: TimeRange | None = None) -> DataFrame:
     """The documents scored in a range; by default the saved span up to the newest document."""
     bounds = (time_range or TimeRange.latest(documents)).bounds()
@@ -116,8 +162,10 @@ def record_counts(
 ) -> DataFrame:
     """The documents in every bucket that the range touches; null where there are none."""
     first, last = (F.unix_micros(floor_time(end, width)) for end in time_range.bounds())
-    starts = F.transform(F.sequence(first, last, F.lit(micros(width))), F.timestamp_micros)
-    buckets = documents.sparkSession.range(1).select(F.explode(starts).alias("bucket_start"))
+    most = time_range.span // width + 2
+    steps = documents.sparkSession.range(most, numPartitions=1 + most // _BUCKETS_PER_TASK)
+    start = first + F.col("id") * micros(width)
+    buckets = steps.where(start <= last).select(F.timestamp_micros(start).alias("bucket_start"))
     counts = (
         in_time_range(documents, time_range)
         .groupBy(floor_time("scored_at", width).alias("bucket_start"))
@@ -250,10 +298,12 @@ def all_panels(
     time_range: TimeRange,
     width: timedelta = MINUTE,
     viewport: Box = SAVED_VIEWPORT,
+    *,
+    show_seconds: bool = False,
 ) -> DataFrame:
     """Every chart as `panel`, `label` and `amount`. Each reads only the columns that it shows."""
     shown = in_time_range(documents, time_range)
-    minute = F.substring_index(utc_text("bucket_start"), ":", 2)
+    bucket = F.substring_index(utc_text("bucket_start"), ":", 3 if show_seconds else 2)
 
     def panel(rows: DataFrame, name: Column, label: Column, amount: str) -> DataFrame:
         value = F.col(amount).cast("double")
@@ -266,8 +316,8 @@ def all_panels(
     towns = municipality_shares(shown)
     points = in_viewport(shown, viewport).groupBy().count()
     panels = [
-        panel(charts.where(F.col("value").isNotNull()), chart, minute, "value"),
-        panel(record_counts(documents, time_range, width), F.lit("records"), minute, "documents"),
+        panel(charts.where(F.col("value").isNotNull()), chart, bucket, "value"),
+        panel(record_counts(documents, time_range, width), F.lit("records"), bucket, "documents"),
         panel(towns, F.lit("municipalities"), F.col("municipality"), "documents"),
         panel(brand_weights(shown), F.lit("brands"), F.col("brand"), "weight"),
         panel(points, F.lit("map"), F.lit("points"), "count"),
@@ -275,6 +325,32 @@ def all_panels(
     return reduce(DataFrame.unionByName, panels).where(F.lit(time_range.end is not None))
 
 
+def view_panels(documents: DataFrame, view: View) -> DataFrame:
+    """`all_panels` of a view, with its `view_name` and the `bucket_seconds` of its charts."""
+    width = view.width or view.time_range.automatic_width()
+    return all_panels(documents, view.time_range, width, view.viewport, show_seconds=True).select(
+        F.lit(view.name).alias("view_name"),
+        "panel",
+        "label",
+        F.lit(width // SECOND).cast("bigint").alias("bucket_seconds"),
+        "amount",
+    )
+
+
+def view_points(documents: DataFrame, view: View) -> DataFrame:
+    """The `map_layer` of a view."""
+    return map_layer(in_time_range(documents, view.time_range), view.viewport)
+
+
+def _extreme_time(documents: DataFrame, extreme: Callable[[str], Column]) -> datetime | None:
+    """The least or the greatest scoring time, sought in the one partition that can hold it."""
+    if "scored_on" in documents.columns:
+        day = F.lit(documents.agg(extreme("scored_on")).first()[0]).cast("date")
+        documents = _on_days(documents, day, day)
+    elapsed = documents.agg(F.unix_micros(extreme("scored_at"))).first()[0]
+    return None if elapsed is None else _EPOCH + timedelta(microseconds=elapsed)
+
+
 def _on_days(documents: DataFrame, first: Column, last: Column) -> DataFrame:
     """Leave the partitions of other days unopened. A table without partitions is read whole."""
     return documents.where(F.col("scored_on").isNull() | F.col("scored_on").between(first, last))

@@ -228,6 +228,7 @@ def _pairs(chance: Random) -> list:
 def _served(chance: Random) -> list:
     newest = moment(9, 12.505)
     ages = [0, 0, 20, 60, 3600, 7199, 7200, 7200, 7201, 86_400, 200_000]
+    names = [*_NAMES, 'say "\\\n\u2028', "Stazione", "Località NORD"]
     points = [[lon, lat] for lat, lon in _POSITIONS] + [None, [], [15.0], [15.0, 37.5, 1.0]]
     return [
         (
@@ -237,7 +238,7 @@ def _served(chance: Random) -> list:
             chance.choice(_FUELS[:-1]),
             _price(chance),
             _price(chance),
-            *(chance.choice([*_NAMES, 'say "\\\n\u2028']) for _ in range(5)),
+            *(chance.choice(names) for _ in range(5)),
             chance.choice(points),
             newest - timedelta(seconds=chance.choice(ages)),
             day(chance.choice([1, 2, 3, 5, 6, 7, 8, 9])),
