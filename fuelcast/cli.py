@@ -45,11 +45,14 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     ingest.unpack,
     ingest.load_files,
     ingest.triage_topic,
+    ingest.consolidate_prices,
     ingest.import_registry,
     ingest.update_registry,
     forecast.train,
     forecast.serve_forecasts,
     serving.refresh_dashboard,
+    serving.explore,
+    serving.find_stations,
     serving.chart_series,
     serving.merge_tables,
     serving.export_documents,
@@ -62,6 +65,7 @@ _SHARED_OPTIONS = {
     "reports": "table of parsed price lines",
     "registry": "table of stations",
     "pair_store": "table of training pairs",
+    "price_history": "table of dated prices of all fuels",
     "model_store": "table of saved models",
     "serving_table": "table that documents are added to; the dashboard reads those named prices*",
     "serving": "folder of serving tables, or a *.parquet table of documents",
@@ -72,6 +76,8 @@ _SHARED_OPTIONS = {
     "mix": "share of the penalty that is L1",
     "positions": "how many of each series' latest pairs count; 182 are two quarters",
     "bucket_minutes": "width of the charts' buckets; by default it follows the time range",
+    "bucket_seconds": "width of the charts' buckets; by default it follows the time range",
+    "searches": "one or more searches, each a quoted list of words",
     "interval": "keep running, and catch up this often, such as '1 minute'",
     "batch_limit": "most table writes, files or Kafka messages in one micro-batch",
 }
@@ -135,8 +141,9 @@ def _add_options(command: argparse.ArgumentParser, function: Callable, preset=No
             text = _SHARED_OPTIONS.get(name, "")
             if not is_required and default is not None:
                 text += f" (default: {default})"
+            values = "+" if parameter.annotation == Sequence[str] else None
             command.add_argument(
-                flag, type=convert, required=is_required, default=default, help=text
+                flag, type=convert, nargs=values, required=is_required, default=default, help=text
             )
 
 
@@ -155,7 +162,7 @@ def _converter(annotation) -> Callable[[str], object] | None:
         return _number_or_none
     is_optional = type(None) in typing.get_args(annotation)
     kind = typing.get_args(annotation)[0] if is_optional else annotation
-    return {str: str, int: int, float: float, datetime: _instant}.get(kind)
+    return {str: str, Sequence[str]: str, int: int, float: float, datetime: _instant}.get(kind)
 
 
 def _number_or_none(text: str) -> float | None:
