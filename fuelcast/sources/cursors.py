@@ -18,7 +18,7 @@ def release_writes(table: Table, state: str, limit: int | None) -> list[str]:
     """
     if not (folders := table.folders()):
         return []
-    note = paths.child(state, _CURSORS, table.path.rstrip("/").rpartition("/")[2])
+    note = _note(table, state)
     cursor, first = _read(table.spark, note), write_name(folders[0])
     if cursor.get("first", first) != first:
         raise RuntimeError(
@@ -32,12 +32,21 @@ def release_writes(table: Table, state: str, limit: int | None) -> list[str]:
     return released
 
 
+def waiting_writes(table: Table, state: str) -> int:
+    """How many of a table's writes a limit kept from the stream when it was last opened."""
+    return _read(table.spark, _note(table, state)).get("waiting", 0)
+
+
 def has_backlog(spark: SparkSession, state: str) -> bool:
     """Whether a limit kept some writes from the stream when it was last opened."""
     notes = paths.matching(spark, state, f"{_CURSORS}/*")
     return any(_read(spark, note).get("waiting") for note in notes)
 
 
+def _note(table: Table, state: str) -> str:
+    return paths.child(state, _CURSORS, table.path.rstrip("/").rpartition("/")[2])
+
+
 def _read(spark: SparkSession, note: str) -> dict:
     text = paths.is_file(spark, note) and paths.read_text(spark, note)
     return json.loads(text or "{}")

@@ -6,10 +6,17 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from fuelcast import schemas
+from fuelcast.operators.ranking import number_rows
 from fuelcast.sources import paths
-from fuelcast.sources.cursors import release_writes
-from fuelcast.sources.overlooked import RAW_FILE, overlooked_files, with_content
-from fuelcast.sources.scratch import cached
+from fuelcast.sources.cursors import release_writes, waiting_writes
+from fuelcast.sources.folders import (
+    LISTED_FILE,
+    is_reachable,
+    list_files,
+    read_contents,
+    stream_contents,
+)
+from fuelcast.sources.scratch import cached, materialize, short_lived_scratch
 from fuelcast.sources.table import Table, open_table, pattern_of
 
 # Column names in the publisher's station list, and ours.
@@ -91,21 +98,21 @@ def stream_price_files(
 ) -> DataFrame:
     """Like `read_price_files`, as a stream with one record per new file.
 
-    A file must appear whole, as by renaming. Those that Spark's file source overlooks are copied
-    to a table in `state`, once per path, and streamed from there.
+    A file must appear whole, as by renaming. Executors note each new path in a table in `state`.
+    That table is what is streamed, and each micro-batch reads the files that its rows name.
     """
     if paths.is_parquet(landing):
         packed = stream_table(spark, landing, schemas.PRICE_FILES, state, max_files)
         return packed.where(F.col("file_name").endswith(suffix))
-    visible = _visible_files(_stream_reader(spark, max_files), spark, landing, suffix)
-    copies = Table(spark, paths.child(state, "overlooked_files"), RAW_FILE)
-    copies.create()
-    copied = copies.read().select("path")
-    with cached(overlooked_files(spark, landing, suffix).join(copied, "path", "left_anti")) as new:
-        if not new.isEmpty():
-            copies.append(with_content(new, landing))
-    overlooked = stream_table(spark, copies.path, RAW_FILE, state, max_files)
-    return _as_price_files(visible.unionByName(overlooked))
+    if not is_reachable(spark, landing):
+        reader = _stream_reader(spark, max_files)
+        return _as_price_files(_visible_files(reader, spark, landing, suffix))
+    arrivals = Table(spark, paths.child(state, "landed_files"), LISTED_FILE)
+    # A backlog is worked off up to its last batch before the folder is listed again.
+    if not max_files or waiting_writes(arrivals, state) <= 1:
+        _note_arrivals(arrivals, list_files(spark, landing, suffix), max_files)
+    listed = stream_table(spark, arrivals.path, LISTED_FILE, state, 1 if max_files else None)
+    return _as_price_files(stream_contents(listed, landing))
 
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
@@ -116,6 +123,19 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     return files.selectExpr("path AS archive_name", "content AS archive_bytes")
 
 
+def _note_arrivals(arrivals: Table, files: DataFrame, max_files: int | None) -> None:
+    """Append the files with a new path: at once, or oldest first in writes of `max_files`."""
+    with cached(files.join(arrivals.read(), "path", "left_anti")) as new, short_lived_scratch():
+        if new.isEmpty():
+            arrivals.create()
+        elif not max_files:
+            arrivals.append(new)
+        else:
+            queue = materialize(number_rows(new, ["millis", "path"]), "new-files")
+            for first in range(1, queue.count() + 1, max_files):
+                arrivals.append(queue.where(F.col("place").between(first, first + max_files - 1)))
+
+
 def _stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     # By default Spark ignores a new file whose time stamp is a week behind the newest it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
@@ -123,8 +143,9 @@ def _stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamRead
 
 
 def _all_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    visible = _visible_files(spark.read, spark, folder, suffix)
-    return visible.unionByName(with_content(overlooked_files(spark, folder, suffix), folder))
+    if not is_reachable(spark, folder):
+        return _visible_files(spark.read, spark, folder, suffix)
+    return read_contents(materialize(list_files(spark, folder, suffix), "listed-files"), folder)
 
 
 def _visible_files(
