@@ -29,7 +29,8 @@ _UNREADABLE = -1
 _DAMAGE = (tarfile.TarError, zlib.error, EOFError, OSError, ValueError)
 _CHUNK_BYTES = 64 << 10
 _WORTH_A_TASK_BYTES = 256 << 10
-_BATCH_BYTES = 32 << 20
+# Text that is handed on is held several times over: as bytes, as Arrow data and as a message.
+_BATCH_BYTES = 1 << 20
 _BATCH_ROWS = 10_000
 
 _Member = tuple[int, str | None, bytes | None]

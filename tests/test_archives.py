@@ -2,12 +2,13 @@
 
 import gzip
 import hashlib
+import tracemalloc
 
 import pytest
 
 from fuelcast import schemas
 from fuelcast.jobs import history, ingest
-from fuelcast.operators.archives import DAILY_FILES, csv_members
+from fuelcast.operators.archives import _UNPACKED, DAILY_FILES, _unpack, csv_members
 from fuelcast.plans.history import backfill_from_archives
 from fuelcast.plans.ingest import unpack_archives
 from fuelcast.plans.streams import backfill_then_forecast
@@ -101,6 +102,23 @@ def test_an_archive_too_large_to_hold_is_unpacked_whole(spark):
     assert rows_of(members, "member_no", "size_bytes") == [(0, size), (1, size), (2, size)]
 
 
+@pytest.mark.parametrize(("archives", "members"), [(200, 1), (1, 200)])
+def test_a_task_holds_little_of_the_text_that_it_unpacks(spark, archives, members):
+    size = 100_000
+    archive = tar_gz((f"{number}.csv", b"x" * size) for number in range(members))
+    rows = [(str(number), archive) for number in range(archives)]
+    packed = arrow_table(f"{schemas.ARCHIVES}, ranks array<array<bigint>>", rows)
+    batches = _unpack(packed.to_batches(), arrow_table(_UNPACKED, []).schema)
+    tracemalloc.start()
+    try:
+        sizes = [len(content.as_py()) for batch in batches for content in batch["content"]]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sizes == [size] * archives * members
+    assert peak_bytes < sum(sizes) / 4
+
+
 def test_unpacking_a_folder_stores_the_texts_unchanged(spark, tmp_path, places):
     text = "\ufeffcittà\r\n;;\n"
     members = [("x/a.csv", text), ("b.CSV", ""), ("c.csv", None)]
