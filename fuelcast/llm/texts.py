@@ -12,10 +12,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fuelcast.functions import ColumnOrName
+from fuelcast.session import limit_python_batches
 
 # How much text a task works on at once. A longer text is taken alone, and whole.
 SLICE_BYTES = 4 << 20
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Kinds of character, as bits, and the Unicode property of each.
 LETTER, DIGIT, SPACE, CAPITAL, MARK, PUNCTUATION, SYMBOL = (1 << bit for bit in range(7))
@@ -114,9 +114,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
     Spark's default batch is sixteen slices, and is buffered several times outside the JVM's heap.
     """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        # A batch ends only after the row that passes the limit, so that is set a little lower.
-        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
+    limit_python_batches(spark, SLICE_BYTES)
 
 
 def valid_text(text: ColumnOrName) -> Column:

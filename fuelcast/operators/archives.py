@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fuelcast.operators.sizes import ONE_TASK_BYTES, input_bytes
+from fuelcast.session import limit_python_batches
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -69,6 +70,7 @@ def ranked_members(archives: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _unpacked(archives: DataFrame) -> DataFrame:
+    limit_python_batches(archives.sparkSession)
     # Splits are sized by compressed bytes, which understates the work that they hold.
     cores, size = archives.sparkSession.sparkContext.defaultParallelism, input_bytes(archives)
     if _WORTH_A_TASK_BYTES < size < cores * ONE_TASK_BYTES:

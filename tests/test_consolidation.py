@@ -2,9 +2,12 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fuelcast.jobs.ingest import consolidate_prices
+from fuelcast.operators.archives import csv_members
 from fuelcast.operators.consolidation import PRICE_HISTORY, UNUSABLE_TEXTS
 from fuelcast.plans.ingest import consolidate_price_history
 from fuelcast.plans.shared_sql import ENVELOPES, utc
@@ -126,3 +129,17 @@ def test_unusable_input_is_listed_and_a_rerun_changes_nothing(spark, tmp_path, c
 
 def test_empty_sources_give_an_empty_history(consolidate):
     assert not rows_of(consolidate())
+
+
+def test_archives_reach_a_task_a_few_at_a_time(spark, monkeypatch):
+    def batch_sizes(batches, schema):
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([{"member_no": batch.num_rows}], schema)
+
+    monkeypatch.setattr("fuelcast.operators.archives._unpack", batch_sizes)
+    # The archives are made up for the test: 100 KB of filler each.
+    name = F.col("id").cast("string")
+    filler = F.lpad(name, 100_000, "x").cast("binary").alias("archive_bytes")
+    packed = spark.newSession().range(0, 200, 1, 1).select(name.alias("archive_name"), filler)
+    sizes = [size for (size,) in rows_of(csv_members(packed), "member_no")]
+    assert sum(sizes) == 200 and max(sizes) <= 40
