@@ -8,10 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fuelcast.llm import bloom, queries
+from fuelcast.llm import bloom, decontamination, queries
 from fuelcast.llm.dataset import BENCHMARK, DOCUMENTS
 from fuelcast.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
 from fuelcast.llm.tiling import greedy_tiles
+from fuelcast.sources.scratch import materialize
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import DOCS, odd_rows, prose, with_clashes
@@ -91,6 +92,21 @@ def test_odd_rows(spark):
     assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(with_clashes(spark, odd_rows()))
 
 
+def test_documents_are_decoded_a_few_at_a_time(spark, monkeypatch):
+    setting, reader_rows = "spark.sql.parquet.columnarReaderBatchSize", {}
+
+    def watched(rows, purpose):
+        reader_rows[purpose] = int(spark.conf.get(setting))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(decontamination, "materialize", watched)
+    one, before = [(1, " ".join(ITEM))], spark.conf.get(setting)
+    report = contamination_report(frame(spark, DOCS, one), frame(spark, ITEMS, one))
+    assert rows_of(report) == [(1, True, 1, 1.0)]
+    assert reader_rows["excerpts"] <= 128
+    assert spark.conf.get(setting) == before
+
+
 def test_empty_tables(spark):
     one = [(1, " ".join(ITEM))]
     reports = [
