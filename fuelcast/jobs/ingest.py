Settle and write the price history from one shuffle

Symptom: consolidate_price_history shuffled about six times as many bytes as it read.
Evidence: On 0.07 GB, some six million lines crossed three shuffles that merged almost nothing: by key and price (147 MB), by key (176 MB) and by day for the write (102 MB).
Fix: Shuffle the lines once into ranges of the key, so one sort settles the prices and orders the files. Parsed lines are stored briefly, and stations with very many lines are still merged before the shuffle.
Effect: at 1 GB of input CPU 1388 -> 957 s, shuffle 4.60 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 2.88 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 839 -> 436 MB; at 6 GB of input CPU 6186 -> 3690 s, shuffle 26.18 -> 7.45 GB, spill 5.77 -> 0.00 GB, read 8.18 -> 17.11 GB, longest task 106 -> 53 s, peak JVM execution memory of a task 877 -> 436 MB; with hot keys, at 1 GB of input CPU 1206 -> 986 s, shuffle 4.22 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 2.85 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 839 -> 436 MB.

@@ -19,7 +19,7 @@ from fuelcast.sources.inputs import (
     read_table,
 )
 from fuelcast.sources.paths import child
-from fuelcast.sources.scratch import cached, materialize
+from fuelcast.sources.scratch import cached, materialize, materialized_briefly
 from fuelcast.sources.table import Table
 from fuelcast.sources.topic import open_topic
 
@@ -105,9 +105,10 @@ def consolidate_prices(
         logger.warning("Left out %d archives, members and messages; see %s", count, unusable.path)
 
     lines = consolidation.ranked_lines(deliveries, consolidation.rank_texts(listed))
-    layout = {"partition_by": ["snapshot_date"], "sort_by": ["station_id"]}
+    layout = {"partition_by": ["snapshot_date"], "sort_by": ["station_id"], "presorted": True}
     history = Table(spark, price_history, consolidation.PRICE_HISTORY, **layout)
-    return history.replace(consolidation.settle_prices(lines, loaded))
+    with materialized_briefly(lines.select(*consolidation.RANKED_PRICE), "text-lines") as parsed:
+        return history.replace(consolidation.settle_prices(parsed, loaded))
 
 
 def import_registry(spark: SparkSession, *, stations: str, registry: str) -> DataFrame:

@@ -7,18 +7,21 @@ by digest, without their content. That list settles which copies are parsed and
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelcast.functions.numbers import is_finite
 from fuelcast.functions.times import utc_date
 from fuelcast.operators import envelopes, price_files
 from fuelcast.operators.archives import csv_members, ranked_members
+from fuelcast.operators.joins import crowded_keys
 from fuelcast.operators.ranking import last_row, number_rows
 
 # Where a price can come from, the least trusted first.
 SOURCES = ["report", "message", "file", "archive"]
 PRICE_KEY = ["snapshot_date", "station_id", "fuel", "is_self"]
+# All that `settle_prices` needs of a text's line.
+RANKED_PRICE = [*PRICE_KEY, "price", "source", "position"]
 
 PRICE_HISTORY = """
     snapshot_date date, station_id bigint, fuel string, is_self int, price double, source string,
@@ -91,15 +94,41 @@ def ranked_lines(deliveries: Deliveries, ranked: DataFrame) -> DataFrame:
 def settle_prices(text_lines: DataFrame, reports: DataFrame) -> DataFrame:
     """Per day, station, fuel and mode: the winning price, its source and the `distinct_prices`.
 
-    A loaded line wins only where no text has the price. Both steps aggregate plain numbers, so they
-    hash instead of sorting, and a chain's many equal lines are merged before they are shuffled.
+    A loaded line wins only where no text has the price. Lines are shuffled once, into ranges of the
+    key, and the result is in that order. Both inputs are scanned repeatedly, so store them first.
     """
     loaded = reports.withColumn("source", F.lit("report"))
     lines = text_lines.unionByName(loaded, allowMissingColumns=True)
     is_named = F.col("station_id").isNotNull() & F.col("fuel").isNotNull()
-    offers = (
-        lines.where(is_named & F.col("is_self").isin(0, 1) & is_finite("price"))
-        .withColumn("trust", _trust())
+    kept = lines.where(is_named & F.col("is_self").isin(0, 1) & is_finite("price"))
+    # Adding zero turns -0.0 into 0.0.
+    price = (F.col("price") + 0.0).alias("price")
+    offers = kept.select(*PRICE_KEY, price, _trust().alias("trust"), "position", "line_no")
+
+    # In order of price, a key's last offer has seen all the others, and its rank counts the prices.
+    by_price = Window.partitionBy(*PRICE_KEY).orderBy("price")
+    so_far = by_price.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    firsts = (F.min_by("price", order).over(so_far) for order in ("position", "line_no"))
+    return (
+        _merge_chains(offers)
+        .repartitionByRange(*PRICE_KEY)
+        .select(
+            *PRICE_KEY,
+            F.coalesce(*firsts).alias("price"),
+            F.element_at(F.lit(SOURCES), F.max("trust").over(so_far)).alias("source"),
+            F.dense_rank().over(by_price).cast("bigint").alias("distinct_prices"),
+            F.lead("price").over(by_price).isNull().alias("is_last"),
+        )
+        .where("is_last")
+        .drop("is_last")
+    )
+
+
+def _merge_chains(offers: DataFrame) -> DataFrame:
+    """Leave one offer per key and price of the stations whose lines could swamp a task."""
+    chains = F.broadcast(crowded_keys(offers, ["station_id"]))
+    merged = (
+        offers.join(chains, "station_id", "left_semi")
         .groupBy(*PRICE_KEY, "price")
         .agg(
             F.max("trust").alias("trust"),
@@ -107,11 +136,7 @@ def settle_prices(text_lines: DataFrame, reports: DataFrame) -> DataFrame:
             F.min("line_no").alias("line_no"),
         )
     )
-    return offers.groupBy(*PRICE_KEY).agg(
-        F.coalesce(F.min_by("price", "position"), F.min_by("price", "line_no")).alias("price"),
-        F.element_at(F.lit(SOURCES), F.max("trust")).alias("source"),
-        F.count("*").alias("distinct_prices"),
-    )
+    return offers.join(chains, "station_id", "left_anti").unionByName(merged)
 
 
 def _trust() -> Column:

@@ -33,6 +33,12 @@ def join_lookup(
     return rows.join(F.broadcast(lookup), list(keys), how)
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one task should get; at most the `MAX_HOT_KEYS` largest."""
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_TASK)
+    return crowded.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS).select(*keys)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_task: int
 ) -> DataFrame:

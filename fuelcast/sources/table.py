@@ -50,8 +50,12 @@ class Table:
         sort_by: Sequence[str] = (),
         optional: Sequence[str] = (),
         file_format: str = "parquet",
+        presorted: bool = False,
     ):
-        """`sort_by` orders rows inside each file; `optional` columns may be left out of a write."""
+        """`sort_by` orders rows inside each file; `optional` columns may be left out of a write.
+
+        Rows are shuffled by `partition_by`, unless they come `presorted` into even ranges of it.
+        """
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
@@ -59,6 +63,7 @@ class Table:
         self._sort_by = list(sort_by)
         self._optional = list(optional)
         self._format = file_format
+        self._presorted = presorted
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -152,7 +157,7 @@ class Table:
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
 
         rows = self._conform(rows)
-        if self._partition_by:
+        if self._partition_by and not self._presorted:
             # Unlike a repartition, a rebalance splits a value that holds many of the rows.
             rows = rows.hint("rebalance", *self._partition_by)
         if self._sort_by:

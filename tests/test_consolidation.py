@@ -1,14 +1,16 @@
 """One price history from archives, landed files, messages and loaded lines."""
 
+import re
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fuelcast.jobs.ingest import consolidate_prices
 from fuelcast.operators.archives import csv_members
-from fuelcast.operators.consolidation import PRICE_HISTORY, UNUSABLE_TEXTS
+from fuelcast.operators.consolidation import PRICE_HISTORY, UNUSABLE_TEXTS, settle_prices
 from fuelcast.plans.ingest import consolidate_price_history
 from fuelcast.plans.shared_sql import ENVELOPES, utc
 from fuelcast.sources.dataset import ARCHIVES, FILES, MESSAGES, REPORTS
@@ -127,6 +129,61 @@ def test_unusable_input_is_listed_and_a_rerun_changes_nothing(spark, tmp_path, c
     assert {Path(file).parent.name for file in history.inputFiles()} == {"snapshot_date=2024-01-01"}
 
 
+@pytest.mark.parametrize("rows_per_task", [1, 100])
+def test_odd_and_repeated_lines_of_chains_and_others(consolidate, monkeypatch, rows_per_task):
+    monkeypatch.setattr("fuelcast.operators.joins.ROWS_PER_TASK", rows_per_task)
+    # The malformed lines are made up for the test.
+    body = price_file(day(1), "1;GPL;-0.0;1", "1;GPL;0;1", ";GPL;1;1", "1;;1;1", "1;GPL;NaN;1")
+    lines = [
+        *[report(1, 5, 2, "GPL", 2.5), report(1, 6, 2, "GPL", 2.0), report(1, 7, 2, "GPL", 3.0)],
+        *[report(1, None, 3, "GPL", 1.0), report(1, 8, 3, "GPL", 1.5)],
+        report(1, None, 4, "GPL", 1.0),
+        report(1, 9, 5, "GPL", 1.0) | {"snapshot_date": None},
+        *[report(1, 1, 2, "GPL", None), report(1, 2, None, "GPL", 1.0), report(1, 3, 2, None, 1.0)],
+        report(1, 4, 2, "GPL", 1.0, is_self=None),
+    ]
+    history = consolidate(files=[("a", "feed", "p.csv", moment(1), body)], reports=lines * 2)
+    price = F.col("price").cast("string")
+    assert rows_of(history, "station_id", "snapshot_date", price, "source", "distinct_prices") == [
+        (1, day(1), "0.0", "file", 1),
+        (2, day(1), "2.5", "report", 3),
+        (3, day(1), "1.5", "report", 2),
+        (4, day(1), None, "report", 1),
+        (5, None, "1.0", "report", 1),
+    ]
+
+
+def test_prices_are_settled_and_written_from_one_shuffle_and_sort(consolidate, monkeypatch):
+    plans, save = [], DataFrameWriter.save
+
+    def note_plan(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_plan)
+    consolidate(reports=[report(1, 0, 1, "GPL", 0.7)])
+    after_all_lines = plans[-1].partition("Union")[0]
+    assert re.findall(r"- (Exchange|Sort) ", after_all_lines) == ["Sort", "Exchange"]
+
+
+def test_a_chain_is_merged_before_its_lines_meet_in_one_task(spark, at_scale):
+    lines = spark.range(0, 1000, numPartitions=4).selectExpr(
+        "DATE '2024-01-01' AS snapshot_date",
+        "if(id < 900, 0, id) AS station_id",
+        "'GPL' AS fuel",
+        "1 AS is_self",
+        "double(3 - id % 3) AS price",
+        "id AS line_no",
+    )
+    texts = lines.withColumnRenamed("line_no", "position").withColumn("source", F.lit("file"))
+    settled = settle_prices(texts.where("position > 0"), lines)
+    assert (day(1), 0, "GPL", 1, 2.0, "file", 3) in settled.collect()
+    step = settled._jdf.queryExecution().executedPlan().finalPhysicalPlan()
+    while step.nodeName() != "ShuffleQueryStage":
+        step = step.children().head()
+    assert step.getRuntimeStatistics().rowCount().get() == 3 + 2 * 100
+
+
 def test_empty_sources_give_an_empty_history(consolidate):
     assert not rows_of(consolidate())
 
