Handle the n-grams that words share once in language identification

Symptom: document_languages took 365 CPU seconds a GB, 311 of them in Python.
Evidence: Prediction took 124 and training 51 task seconds on 0.51 GB. A profile put most of that in hashing, looking up and counting the same n-grams again for every word that holds them, and each slice sent its own counts to the JVM.
Fix: Find the distinct character windows of the words first and handle only the n-grams that begin them, adding up a bounded number of counts within the task. Hashes, filters and scores stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 422 -> 295 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 2434 -> 1244 s, shuffle 0.18 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 214 -> 181 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -23,6 +23,7 @@ from fuelcast.llm.texts import (
     code_points,
     extend_hashes,
     map_texts,
+    slices,
     text_batches,
     valid_text,
     window_hashes,
@@ -32,6 +33,55 @@ from fuelcast.sources.scratch import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
+# Bounds on a task's memory: the bytes of words that it cuts into windows at once, and the n-gram
+# counts that it keeps back to add later texts to them.
+_WORD_BYTES = 1 << 20
+_HELD_COUNTS = 500_000
+# Hashing passes over its input many times, so it takes no more characters than stay in a CPU cache.
+_HASHED_AT_ONCE = 1 << 15
+_BLANK, _FILLER = " ", "\0"
+
+
+class _Windows:
+    """The `width` characters from each position of some words, as codes into distinct ones.
+
+    Words are lower-cased, set between blanks and filled up, so each n-gram is the beginning of one
+    window. Words share most of their windows, whose n-grams are then handled once for all of them.
+    """
+
+    def __init__(self, words: pa.Array, width: int):
+        parts = _BLANK, _BLANK.ljust(width - 1, _FILLER), ""
+        head, tail, nothing = (pa.scalar(text, pa.large_string()) for text in parts)
+        padded = pc.binary_join_element_wise(head, pc.utf8_lower(words), tail, nothing)
+        lengths = pc.utf8_length(padded).to_numpy()
+        word_of = np.repeat(np.arange(len(padded), dtype=np.int32), lengths)
+        self._characters = code_points(Texts(padded).data)
+        self._counts = lengths - width + 1
+
+        starts, hashes = [], []
+        for first in range(0, len(word_of), _HASHED_AT_ONCE):
+            part = slice(first, first + _HASHED_AT_ONCE + width - 1)
+            part_starts, part_hashes = window_hashes(self._characters[part], word_of[part], width)
+            starts.append(first + part_starts)
+            hashes.append(part_hashes)
+        starts, hashes = np.concatenate(starts), np.concatenate(hashes)
+        encoded = pa.array(hashes).dictionary_encode()
+        self._codes = encoded.indices.to_numpy().astype(np.intp)
+        self._examples = np.zeros(len(encoded.dictionary), np.intp)
+        self._examples[self._codes] = starts
+
+    def character(self, place: int) -> np.ndarray:
+        """The character at a place, from 0, of each distinct window."""
+        return self._characters[place:][self._examples]
+
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """Add up a value per distinct window for each word."""
+        return np.add.reduceat(values[self._codes], np.cumsum(self._counts) - self._counts)
+
+    def uses(self, word_uses: np.ndarray) -> np.ndarray:
+        """How often each distinct window occurs, given how often each word does."""
+        return np.bincount(self._codes, np.repeat(word_uses.astype(float), self._counts))
+
 
 @dataclass(frozen=True)
 class FilterShape:
@@ -41,21 +91,28 @@ class FilterShape:
     cells: int = 1 << 21
     hashes: int = 3
 
-    def n_grams(self, words: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, the n-grams of the distinct words: their word's code and their hash."""
-        blank, nothing = (pa.scalar(text, pa.large_string()) for text in (" ", ""))
-        padded = pc.binary_join_element_wise(blank, pc.utf8_lower(words.vocabulary), blank, nothing)
-        characters = code_points(Texts(padded).data)
-        word_of = np.repeat(np.arange(len(padded)), pc.utf8_length(padded).to_numpy())
-        for order in self.orders:
-            starts, hashes = window_hashes(characters, word_of, order)
-            has_letter = (characters[starts] != ord(" ")) | (order > 1)
-            yield word_of[starts[has_letter]], hashes[has_letter]
+    def windows(self, words: Tokens) -> Iterator[tuple[slice, _Windows]]:
+        """Stretches of the distinct words, each with its windows of the greatest length."""
+        for part in slices(words.vocabulary, _WORD_BYTES):
+            yield part, _Windows(words.vocabulary[part], max(self.orders))
+
+    def n_grams(self, windows: _Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, whether each distinct window begins with an n-gram, and its hash."""
+        hashes = np.uint64(0)
+        for order in range(1, max(self.orders) + 1):
+            last = windows.character(order - 1)
+            hashes = extend_hashes(hashes, last)
+            for _ in range(self.orders.count(order)):
+                yield last != ord(_FILLER if order > 1 else _BLANK), hashes
 
     def cells_of(self, n_grams: np.ndarray) -> Iterator[np.ndarray]:
         """Each hash function's cell for every n-gram."""
+        size = np.uint64(self.cells)
         for seed in range(self.hashes):
-            yield (extend_hashes(n_grams, seed) % np.uint64(self.cells)).astype(np.intp)
+            hashes = extend_hashes(n_grams, seed)
+            # The remainder: NumPy divides by a constant faster than it computes `%`.
+            hashes -= hashes // size * size
+            yield hashes.view(np.int64)
 
 
 DEFAULT_SHAPE = FilterShape()
@@ -87,19 +144,14 @@ class LanguageFilters:
 
     def _predict(self, texts: Texts) -> pa.StructArray:
         words = _words(texts)
-        hits = np.zeros((len(self.languages), len(texts)))
         text, word, frequency = words.frequencies()
-        looked_up = [(owner, self._containing(grams)) for owner, grams in self.shape.n_grams(words)]
-        owners, masks = map(np.concatenate, zip(*looked_up))
-
-        def per_text(counted: np.ndarray) -> np.ndarray:
-            per_word = np.bincount(counted, minlength=len(words.vocabulary))
-            return np.bincount(text, per_word[word] * frequency, len(texts))
-
-        n_grams = per_text(owners)
-        for language in range(len(self.languages)):
-            byte, bit = divmod(language, 8)
-            hits[language] = per_text(owners[masks[:, byte] & (1 << bit) != 0])
+        tallies = np.zeros((1 + len(self.languages), len(texts)))
+        for part, windows in self.shape.windows(words):
+            inside = (part.start <= word) & (word < part.stop)
+            owner, index, times = text[inside], word[inside] - part.start, frequency[inside]
+            for row, per_word in enumerate(self._tallies(windows)):
+                tallies[row] += np.bincount(owner, per_word[index] * times, len(texts))
+        n_grams, hits = tallies[0], tallies[1:]
 
         chance = self.false_positive_rates[:, None]
         shares = np.clip((hits / np.maximum(n_grams, 1) - chance) / (1 - chance), 0, 1)
@@ -108,6 +160,15 @@ class LanguageFilters:
         names = pa.array([*self.languages, UNDETERMINED]).take(shares.argmax(axis=0))
         return pa.StructArray.from_arrays([names, pa.array(shares.max(axis=0))], ["lang", "score"])
 
+    def _tallies(self, windows: _Windows) -> Iterator[np.ndarray]:
+        """How many n-grams each word has, and then how many of them each language contains."""
+        looked_up = [(has, self._containing(grams)) for has, grams in self.shape.n_grams(windows)]
+        is_n_gram, masks = map(np.stack, zip(*looked_up))
+        yield windows.total(is_n_gram.sum(axis=0))
+        for language in range(len(self.languages)):
+            byte, bit = divmod(language, 8)
+            yield windows.total((is_n_gram & (masks[..., byte] & (1 << bit) != 0)).sum(axis=0))
+
     def _containing(self, n_grams: np.ndarray) -> np.ndarray:
         masks = [self.masks.take(cells, axis=0) for cells in self.shape.cells_of(n_grams)]
         return np.bitwise_and.reduce(masks)
@@ -180,15 +241,41 @@ def _sliced(shape: FilterShape, filters: dict[str, bytes]) -> LanguageFilters:
 def _count_n_grams(
     shape: FilterShape, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    totals: dict[tuple[pa.Scalar, int], pa.RecordBatch] = {}
+    held = 0
+    for language, order, n_grams, counts in _n_gram_uses(shape, batches):
+        if earlier := totals.pop((language, order), None):
+            n_grams = np.concatenate([earlier["n_gram"], n_grams])
+            counts = np.concatenate([earlier["n"], counts])
+            held -= len(earlier)
+        total = _added_up(language, n_grams, counts)
+        if held + len(total) > _HELD_COUNTS:
+            yield total
+        else:
+            totals[language, order] = total
+            held += len(total)
+    yield from totals.values()
+
+
+def _n_gram_uses(
+    shape: FilterShape, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.Scalar, int, np.ndarray, np.ndarray]]:
+    """A language, a length, some n-grams of that length, which may repeat, and their counts."""
     for batch, texts in text_batches(batches):
         for language in batch["lang"].unique():
             words = _words(Texts(texts.array.filter(pc.equal(batch["lang"], language))))
-            uses = np.bincount(words.codes)
-            for word, hashes in shape.n_grams(words):
-                n_grams = pa.array(hashes.view(np.int64)).dictionary_encode()
-                counts = np.bincount(n_grams.indices.to_numpy(), uses[word]).astype(float)
-                names = pa.repeat(language, len(counts))
-                yield pa.record_batch({"lang": names, "n_gram": n_grams.dictionary, "n": counts})
+            word_uses = np.bincount(words.codes)
+            for part, windows in shape.windows(words):
+                uses = windows.uses(word_uses[part])
+                for order, (is_n_gram, hashes) in zip(sorted(shape.orders), shape.n_grams(windows)):
+                    yield language, order, hashes[is_n_gram].view(np.int64), uses[is_n_gram]
+
+
+def _added_up(language: pa.Scalar, n_grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    encoded = pa.array(n_grams).dictionary_encode()
+    sums = np.bincount(encoded.indices.to_numpy(), counts).astype(float, copy=False)
+    names = pa.repeat(language, len(sums))
+    return pa.record_batch({"lang": names, "n_gram": encoded.dictionary, "n": sums})
 
 
 def _words(texts: Texts) -> Tokens:

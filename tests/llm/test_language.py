@@ -1,13 +1,20 @@
 """Language identification: held-out accuracy, crowded filters and odd rows."""
 
 import string
+from collections import Counter
+from functools import reduce
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from fuelcast.llm import queries
+from fuelcast.llm import language, queries
 from fuelcast.llm.dataset import DOCUMENTS, fold
-from fuelcast.llm.language import FilterShape, train_language_filters
+from fuelcast.llm.language import FilterShape, LanguageFilters, train_language_filters
+from fuelcast.llm.texts import Texts, extend_hashes
 from tests.builders import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import DOCS, odd_rows, prose, with_clashes
@@ -20,6 +27,26 @@ def predictions(spark, filters, *texts) -> list[tuple]:
     return [row[1:] for row in rows_of(predicted, "doc_id", "best.lang", "best.score")]
 
 
+def plain_n_grams(text: str | None, orders: tuple[int, ...]) -> np.ndarray:
+    words = [f" {word.lower()} " for word in regex.findall(r"[\p{L}\p{M}]+", text or "")]
+    grams = [word[at : at + n] for word in words for n in orders for at in range(len(word) - n + 1)]
+    start = np.zeros(1, np.uint64)
+    hashes = [reduce(extend_hashes, map(ord, gram), start)[0] for gram in grams if gram != " "]
+    return np.array(hashes, np.uint64)
+
+
+def random_filters(shape: FilterShape) -> LanguageFilters:
+    masks = np.random.default_rng(0).integers(0, 4, (shape.cells, 1), np.uint8)
+    return LanguageFilters(shape, ("a", "b"), masks, np.zeros(2))
+
+
+def counts_of_a_task(shape: FilterShape, examples: list[tuple]) -> list[tuple]:
+    schema = pa.schema({"lang": pa.string(), "text": pa.string()})
+    batches = (pa.record_batch([[lang], [text]], schema=schema) for lang, text in examples)
+    counted = language._count_n_grams(shape, batches)
+    return [tuple(row.values()) for batch in counted for row in batch.to_pylist()]
+
+
 def test_held_out_documents_are_identified(spark, medium_dataset):
     result = queries.document_languages(spark, medium_dataset)
     held_out = result.join(DOCUMENTS.read(spark, medium_dataset), "doc_id").where("held_out")
@@ -67,6 +94,48 @@ def test_odd_rows_and_ties(spark):
     assert [0 <= score <= 1 for (score,) in rows_of(scored)] == [True] * len(odd_rows())
 
 
+@pytest.mark.parametrize("orders", [(1, 2, 3, 4, 5), (1,), (2,), (7, 3), (4, 2, 2), (40,)])
+@pytest.mark.parametrize("limit", [7, 10**6])
+def test_counts_and_scores_are_those_of_every_single_n_gram(monkeypatch, orders, limit):
+    for name in ("_WORD_BYTES", "_HELD_COUNTS", "_HASHED_AT_ONCE"):
+        monkeypatch.setattr(language, name, limit)
+    # The garbled texts are made up for the test.
+    odd = [None, "", "12 !", "a", "a\0b\0\0", "Éa e\u0301\u0301 漢字😀𐐀", "ab" * 30, "Ab aB"]
+    texts, shape = [*odd, prose(0, 40), *odd], FilterShape(orders, cells=1009, hashes=2)
+    examples = [("ab"[number % 2], text) for number, text in enumerate(texts)]
+    counted = Counter()
+    for lang, n_gram, n in counts_of_a_task(shape, examples):
+        counted[lang, n_gram % 2**64] += n
+    assert counted == Counter(
+        (lang, n_gram) for lang, text in examples for n_gram in plain_n_grams(text, orders).tolist()
+    )
+
+    filters = random_filters(shape)
+    for text, best in zip(texts, filters._predict(Texts(pa.array(texts))).to_pylist()):
+        masks = filters._containing(plain_n_grams(text, orders))
+        hits = max(np.count_nonzero(masks & bit) for bit in (1, 2))
+        assert best["score"] == hits / max(len(masks), 1)
+
+
+def test_what_words_share_is_not_looked_up_for_each(monkeypatch):
+    sizes, containing = [], LanguageFilters._containing
+
+    def note_size(filters, n_grams):
+        sizes.append(len(n_grams))
+        return containing(filters, n_grams)
+
+    monkeypatch.setattr(LanguageFilters, "_containing", note_size)
+    words = ["".join(letters) for letters in product("ab", repeat=10)]
+    random_filters(FilterShape())._predict(Texts(pa.array([" ".join(words)])))
+    assert 0 < sum(sizes) < len(words)
+
+
+def test_a_task_hands_on_one_count_per_n_gram():
+    once = counts_of_a_task(FilterShape(), [("a", prose(0, 40))])
+    thrice = counts_of_a_task(FilterShape(), [("a", prose(0, 40))] * 3)
+    assert sorted(thrice) == sorted((lang, n_gram, 3 * n) for lang, n_gram, n in once)
+
+
 def test_empty_tables(spark):
     filters = train_language_filters(frame(spark, EXAMPLES, []))
     assert predictions(spark, filters, "text") == [("und", 0.0)]
