Count and rank a province's prices in one shuffle

Symptom: province_price_index shuffled 60 MB to read 36 MB.
Evidence: After the daily prices (31 MB) it shuffled by group and price (17 MB), stored the counts and shuffled them by group (11 MB). Counting before the shuffle still left 1.39 of 1.78 million rows, as a province has few stations.
Fix: When the registry shows that provinces are small, shuffle once by day, province and fuel, and count, rank and sum up there. Large provinces and small inputs keep the former plan, and nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 410 -> 271 s, shuffle 1.16 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.29 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 385 -> 285 MB; at 6 GB of input CPU 1483 -> 947 s, shuffle 8.87 -> 4.76 GB, spill 0.30 -> 0.00 GB, read 2.09 -> 1.71 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1009 -> 772 MB; with hot keys, at 1 GB of input CPU 368 -> 238 s, shuffle 1.01 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.28 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 318 -> 268 MB.

@@ -6,7 +6,7 @@ values are counted first, and a large group is ranked in narrow bands of values,
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fuelcast.functions import ColumnOrName, as_column
@@ -21,16 +21,17 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> D
     return rows.groupBy(*keys, as_column(value).alias("value")).count()
 
 
-def with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_ranks(counts: DataFrame, keys: Sequence[str], *, small_groups: bool = False) -> DataFrame:
     """Add to value counts their group's size `n`, and how many values have been `reached` so far.
 
     Group the result by `keys`, which must not be null, to aggregate with `value_at` or `median`.
+    With `small_groups`, every group is known to fit in a task, so a `window` will do for that too.
     """
     group = Window.partitionBy(*keys)
-    if not fits_one_task(counts):
+    if not small_groups and not fits_one_task(counts):
         # Prices repeat a lot, so the counts of a large input often turn out to be small.
         counts = materialize(counts, "value-counts")
-    if fits_one_task(counts):
+    if small_groups or fits_one_task(counts):
         reached = F.sum("count").over(group.orderBy("value"))
         return counts.withColumns({"reached": reached, "n": F.sum("count").over(group)})
 
@@ -45,15 +46,16 @@ def with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranked.drop("band", "below")
 
 
-def value_at(position: Column) -> Column:
+def value_at(position: Column, window: WindowSpec | None = None) -> Column:
     """An aggregate for the value at an ascending position, from 1, which may depend on `n`."""
-    return F.min(F.when(F.col("reached") >= position, F.col("value")))
+    value = F.min(F.when(F.col("reached") >= position, F.col("value")))
+    return value.over(window) if window else value
 
 
-def median() -> Column:
+def median(window: WindowSpec | None = None) -> Column:
     """An aggregate for the middle value; of an even number, the mean of the middle two."""
     half = F.col("n") / 2
-    return value_at(F.ceil(half)) / 2 + value_at(F.floor(half) + 1) / 2
+    return value_at(F.ceil(half), window) / 2 + value_at(F.floor(half) + 1, window) / 2
 
 
 def _band(value: Column) -> Column:

@@ -1,23 +1,28 @@
 """Price levels by province, brand, kind of road and kind of service."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelcast.functions.fuels import is_main_fuel
 from fuelcast.functions.numbers import is_positive
 from fuelcast.functions.times import week_start
 from fuelcast.operators.cleaning import DAILY_KEY
-from fuelcast.operators.joins import join_lookup
+from fuelcast.operators.joins import ROWS_PER_TASK, join_lookup
 from fuelcast.operators.quantiles import median, value_counts, with_ranks
 from fuelcast.operators.ranking import top_rows_per_group
 from fuelcast.operators.registry import MOTORWAY, ROAD, is_road_station, station_attributes
+from fuelcast.operators.sizes import fits_one_task
 
 _PROVINCE_DAY = ["snapshot_date", "province", "fuel"]
+# Prices are quoted to a tenth of a cent, and those of a day lie within about half a euro.
+_USUAL_DISTINCT_PRICES = 500
 
 
 def province_index(daily: DataFrame, registry: DataFrame) -> DataFrame:
     """Per day, province and fuel: the number of stations and their low, high, mean and median."""
     located = daily.join(_in_a_province(registry), "station_id")
+    if not fits_one_task(located) and _has_small_provinces(registry):
+        return _index_in_one_shuffle(located)
     ranked = with_ranks(value_counts(located, _PROVINCE_DAY, "price"), _PROVINCE_DAY)
     return ranked.groupBy(*_PROVINCE_DAY).agg(
         F.sum("count").alias("stations"),
@@ -98,6 +103,33 @@ def motorway_premiums(daily: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def _index_in_one_shuffle(located: DataFrame) -> DataFrame:
+    """The rows of `province_index`, with each group counted, ranked and summed up by one task."""
+    counts = value_counts(located.repartition(*_PROVINCE_DAY), _PROVINCE_DAY, "price")
+    # Ranked rows are in order, so a window sums them up without the memory of another aggregate.
+    group = Window.partitionBy(*_PROVINCE_DAY)
+    levels = with_ranks(counts, _PROVINCE_DAY, small_groups=True).select(
+        *_PROVINCE_DAY,
+        F.col("n").alias("stations"),
+        F.min("value").over(group).alias("min_price"),
+        F.max("value").over(group).alias("max_price"),
+        (F.sum(F.col("value") * F.col("count")).over(group) / F.col("n")).alias("mean_price"),
+        median(group).alias("median_price"),
+        (F.col("reached") == F.col("n")).alias("is_last"),
+    )
+    return levels.where("is_last").drop("is_last")
+
+
+def _has_small_provinces(registry: DataFrame) -> bool:
+    """Whether a province's prices of a day always fit in a task, and are too few to repeat much.
+
+    Otherwise it pays to count equal prices in a shuffle of their own, before a group meets.
+    """
+    sizes = registry.dropna(subset="province").groupBy("province").count()
+    are_small = (F.max("count") <= ROWS_PER_TASK) & (F.avg("count") <= _USUAL_DISTINCT_PRICES)
+    return bool(sizes.select(are_small).first()[0])
+
+
 def _in_a_province(registry: DataFrame, *attributes: str) -> DataFrame:
     stations = station_attributes(registry, "province", *attributes)
     return stations.where(F.col("province").isNotNull())
